@@ -1,0 +1,14 @@
+"""Control over how often a costly expression is evaluated."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(**columns: Column) -> Column:
+    """Select the named columns so that each is evaluated once per row.
+
+    The optimizer copies an ordinary projection into every filter and branch that uses it, which multiplies
+    the cost of scanning a whole file's text. It does not look through a generator, so this emits the values
+    from a generator of exactly one row.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
