@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.learning import evaluation, jobs
+from voxelmill.learning.nearest import nearest_background
+from voxelmill.operators.samples import to_samples
+from voxelmill.operators.vectors import Edges
 from voxelmill.session import fresh_folder
 from voxelmill.sources.tables import DataFolder
 
@@ -58,3 +61,8 @@ def predict_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort neighbourhoods into eight textures without labels, to see which of them mix the two classes."""
     return jobs.cluster_neighbourhoods(DataFolder(spark, data_dir).voxels(), CUBE, 8, fresh_folder(spark, "textures"))
+
+
+def nearest_background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A background look-alike for each full 3x3x3 foreground sample, pointing to tracing errors and hard cases."""
+    return nearest_background(to_samples(DataFolder(spark, data_dir).voxels(), CUBE, edges=Edges.SKIP))
