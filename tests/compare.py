@@ -1,5 +1,7 @@
 """Compare DataFrames with expected rows or with a DuckDB query, ignoring row order."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,8 @@ def in_order(tuples):
 def run_sql(statement, data_dir):
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            location = Path(data_dir, f"{table}.parquet")
+            database.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(table)
         return database.sql(statement).to_arrow_table()
 
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.awkward_data import write_awkward_data
 from voxelmill.session import SHARED_FOLDER_SETTING, build_session
 
 pytest.register_assert_rewrite("tests.compare")
@@ -36,6 +37,13 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_data_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_data(spark, folder)
+    return folder
+
+
 @pytest.fixture
 def output(tmp_path):
     """A location that does not exist yet."""

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns exactly what its SQL does on the sample data."""
+"""Every query that SQL can state returns exactly what its SQL does on the sample data and on corner cases."""
 
 from importlib import import_module
 
@@ -16,5 +16,7 @@ def queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, statement):
+@pytest.mark.parametrize("folder", ["small_data_dir", "awkward_data_dir"])
+def test_query_matches_sql(spark, request, folder, query, statement):
+    data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), statement, data_dir)

@@ -21,7 +21,8 @@ DEFAULT_EDGE = (32, 32, 16)
 
 # A voxel travels as one 64-bit number: its value above the low byte of each coordinate. A byte is enough
 # to place it, because a tile with its halo spans at most 256 cells along each axis.
-MAX_HALO = 64
+_MAX_HALO = 64
+MAX_FRAME_SIZE = 2 * _MAX_HALO + 1
 _COORDINATE_SHIFTS = (0, 8, 16)
 _VALUE_SHIFT = 24
 
@@ -56,9 +57,9 @@ class Tiling:
     def reaching(cls, offsets: Iterable[Offset], edge: Offset = DEFAULT_EDGE) -> "Tiling":
         """Tiles whose halo covers all `offsets`. Edges grow from `edge` until the halo is the smaller part."""
         halo = tuple(max(map(abs, axis)) for axis in zip(*offsets))
-        if max(halo) > MAX_HALO:
-            raise ValueError(f"A neighbourhood can reach at most {MAX_HALO} cells from its centre")
-        wanted = (min(max(side, 4 * reach), 2 * MAX_HALO) for side, reach in zip(edge, halo))
+        if max(halo) > _MAX_HALO:
+            raise ValueError(f"A neighbourhood can span at most {MAX_FRAME_SIZE} cells along an axis")
+        wanted = (min(max(side, 4 * reach), 2 * _MAX_HALO) for side, reach in zip(edge, halo))
         return cls(halo, tuple(1 << (side - 1).bit_length() for side in wanted))
 
     def cut(self, voxels: DataFrame, per_volume: DataFrame | None = None) -> DataFrame:

@@ -25,6 +25,10 @@ class PlaneStore:
         self.table = LoadTable(spark, output.planes, f"{_PLANE_SCHEMA}, action string", key=PLANE_KEY)
         self.quarantine = LoadTable(spark, output.quarantine, QUARANTINE_SCHEMA)
 
+    def next_load(self) -> int:
+        """A load number that no earlier merge has used, even one that was stopped part-way."""
+        return self.quarantine.next_load()
+
     def merge(self, load: int, deliveries: DataFrame, volumes: DataFrame) -> None:
         """Store the delivered planes that are new or raise a revision. Load numbers must rise.
 
