@@ -1,6 +1,7 @@
 """A small data folder full of corner cases. All of it, the corrupted text included, is made up for the tests."""
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from tests.builders import day, listing, plane, random_cells, record, stack_file, table, tiff
 
@@ -116,4 +117,4 @@ def write_awkward_data(spark, folder):
         "run_requests": list(enumerate(REQUESTS)),
     }
     for name, rows in tables.items():
-        table(spark, name, rows).write.parquet(f"{folder}/{name}.parquet")
+        pq.write_table(table(spark, name, rows).toArrow(), f"{folder}/{name}.parquet")

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
@@ -108,7 +107,7 @@ def test_averaged_scores_do_not_depend_on_the_orientation(spark):
         for volume_id, move in enumerate(moves)
         for row in voxel_rows(volume_id, *(brute_force.turn(channel, move) for channel in bright_fibres(1)))
     ]
-    scores = {row[:4]: row[4:] for row in rows(jobs.orientation_averaged_scores(model, table(spark, VOXEL_SCHEMA, turned), CUBE))}
+    scores = {row[:4]: row[4:] for row in rows(jobs.orientation_averaged_scores(model, table(spark, VOXEL_SCHEMA, turned)))}
     for x, y, z in brute_force.labelled(*bright_fibres(1)):
         assert len({scores[volume_id, *move[x, y], z] for volume_id, move in enumerate(moves)}) == 1
 
@@ -135,10 +134,30 @@ def test_clusters_explain_most_of_the_spread(spark, data_dir):
     assert within <= 0.6 * spread(vectors.neighbours)
 
 
+def test_the_distance_model_is_the_least_squares_fit(spark):
+    rng = np.random.default_rng(0)
+    targets = rng.integers(0, 5, 500)
+    vectors = rng.integers(0, 100, (500, 3)) + 30 * targets[:, None]
+    samples = table(spark, "target int, neighbours array<int>", zip(targets.tolist(), vectors.tolist())).repartition(7)
+    model = models.fit_distance_model(samples, Frame(3, 1, 1))
+    expected = np.linalg.lstsq(np.column_stack([np.sqrt(vectors), np.ones(500)]), targets)[0]
+    np.testing.assert_allclose([*model.weights, model.intercept], expected, rtol=1e-3)
+
+
+def test_comparing_frames_in_one_pass_equals_trying_each_alone(spark):
+    rng = np.random.default_rng(0)
+    noise = [voxels(spark, random_cells(rng, (9, 8, 4)), random_cells(rng, (9, 8, 4), [0, 9]), number) for number in (1, 2)]
+    frames = [Frame(1, 3, 1), Frame(3, 1, 3)]
+    report = dict(rows(evaluation.compare_frames(noise[0].union(noise[1]), frames, F.col("volume_id") == 2), "frame", "auc"))
+    for frame in frames:
+        alone = models.score(jobs.train_classifier(noise[0], frame), evaluation.full_width_samples(noise[1], frame))
+        assert report[str(frame)] == pytest.approx(auc(alone.toArrow().to_pandas(), "score"), abs=1e-3)
+
+
 def test_the_saved_classifier_gives_the_same_scores(spark, output):
     unseen = voxels(spark, *bright_fibres(1), volume_id=2)
     scored = jobs.train_and_test(voxels(spark, *bright_fibres(0)).union(unseen).union(unseen), CUBE, F.col("volume_id") == 2, output)
-    again = models.score(LogisticRegressionModel.load(output), evaluation.full_width_samples(unseen, CUBE))
+    again = models.score(models.LinearModel.load(spark, output), evaluation.full_width_samples(unseen, CUBE))
     assert rows(scored) == rows(again, *scored.columns)
     assert scored.where("predicted != label").count() <= 0.05 * scored.count()
 

@@ -146,9 +146,9 @@ def test_missing_cells_can_be_skipped_or_filled(spark):
     assert rows(complete.drop("volume_id")) == [row for row in ragged if len(row[-1]) == 27] != []
 
     filled = vectors_by_position(samples.to_samples(voxels(spark, image, dist), CUBE, edges=Edges.FILL))
-    for *at, _, _, present in ragged:
+    for *at, brightness, _, _ in ragged:
         frame = brute_force.frame_around(tuple(at), (3, 3, 3))
-        assert filled[tuple(at)] == [image.get(cell, sum(present) // len(present)) for cell in frame]
+        assert filled[tuple(at)] == [image.get(cell, brightness) for cell in frame]
 
 
 def test_every_image_voxel_has_a_neighbourhood(spark):

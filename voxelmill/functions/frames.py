@@ -38,5 +38,10 @@ class Frame:
         box = itertools.product(*(range(-radius, radius + 1) for radius in self.radii))
         return sorted(box, key=lambda offset: not any(offset))
 
+    def positions_of(self, inner: "Frame") -> list[int]:
+        """Where in this frame's vector each position of a smaller frame's vector is."""
+        position = {offset: number for number, offset in enumerate(self.offsets)}
+        return [position[offset] for offset in inner.offsets]
+
 
 CUBE = Frame(3, 3, 3)

@@ -54,11 +54,15 @@ def cells_in_bounds(x: Column, y: Column, z: Column, z_dim: Column, frame: Frame
     if mode == Mode.GEOMETRIC:
         return math.prod([span(x, rx, x_end), span(y, ry, y_end), span(z, rz, z_dim - 1)]).cast("int")
 
-    def cells_in_plane(plane: Column) -> Column:
-        # A cell in the extra column is stored one row further on, so that column runs out one row sooner.
-        last_row = (z_dim - plane) * F.col("y_dim") - 1
-        inner_columns = span(x, rx, x_end - 1) * span(y, ry, F.least(y_end, last_row))
-        extra_column = (F.abs(x - x_end) <= rx).cast("int") * span(y, ry, F.least(y_end, last_row - 1))
-        return F.when(plane >= 0, inner_columns + extra_column).otherwise(0)
-
-    return sum(cells_in_plane(z + dz) for dz in range(-rz, rz + 1)).cast("int")
+    # A cell in the extra row is stored one plane further on, so that row runs out a plane sooner. A cell in the
+    # extra column is stored one row further on, which is the next plane from the last row onwards.
+    def touches(centre: Column, radius: int, line: Column) -> Column:
+        return (F.abs(centre - line) <= radius).cast("int")
+
+    y_dim = F.col("y_dim")
+    planes, but_last = span(z, rz, z_dim - 1), span(z, rz, z_dim - 2)
+    corner_planes = span(z, rz, z_dim - 2 - (y_dim == 1).cast("int"))
+    extra_row = touches(y, ry, y_dim)
+    inner_column = span(y, ry, y_dim - 1) * planes + extra_row * but_last
+    extra_column = span(y, ry, y_dim - 2) * planes + touches(y, ry, y_dim - 1) * but_last + extra_row * corner_planes
+    return (span(x, rx, x_end - 1) * inner_column + touches(x, rx, x_end) * extra_column).cast("int")

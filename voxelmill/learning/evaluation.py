@@ -1,31 +1,28 @@
-"""Measure classifiers on volumes they have not seen.
+"""Measure classifiers on volumes they have not seen. `held_out` is a condition on volume_id.
 
 Splits are made by whole volumes: neighbouring voxels share most of their cells, so a split by voxel would
 test a model on nearly the rows it was trained on.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import astuple
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame
-from voxelmill.functions.labels import BACKGROUND, FOREGROUND
-from voxelmill.learning.models import class_counts, fit_classifier, score
+from voxelmill.functions.labels import BACKGROUND, FOREGROUND, class_name
+from voxelmill.learning.models import class_index, class_moments, fit_classifier
+from voxelmill.learning.moments import narrowed, sample_count, sum_moments
 from voxelmill.operators import compat
 from voxelmill.operators.samples import to_samples, turned_vectors
 from voxelmill.operators.vectors import Edges
-from voxelmill.session import cached, materialize
 
-
-class Trial(NamedTuple):
-    """How a classifier did. The area under the ROC curve is None if either side lacks a class."""
-
-    train_rows: int
-    test_rows: int
-    auc: float | None
+# Log odds are ranked in bins of this width and up to this size, so a ROC curve has a bounded number of points.
+_ODDS_STEP = 1 / 256
+_ODDS_LIMIT = 128
 
 
 def full_width_samples(voxels: DataFrame, frame: Frame) -> DataFrame:
@@ -33,62 +30,81 @@ def full_width_samples(voxels: DataFrame, frame: Frame) -> DataFrame:
     return to_samples(voxels, frame, edges=Edges.FILL)
 
 
-def area_under_roc(scored: DataFrame) -> float:
-    """The chance that a foreground sample has a higher `score` than a background sample."""
-    outcomes = scored.select("score", (F.col("label") == FOREGROUND).cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(outcomes)
+def areas_under_roc(samples: DataFrame, log_odds: Sequence[Column]) -> DataFrame:
+    """For each expression, by its index `model`, the `test_rows` and the `auc`, null if a class is missing."""
+    limited = F.least(F.greatest("log_odds", F.lit(-_ODDS_LIMIT)), F.lit(_ODDS_LIMIT))
+    foreground, background = F.col(FOREGROUND), F.col(BACKGROUND)
+    outranked = F.sum(background).over(Window.partitionBy("model").orderBy("bin")) - background / 2
+    return (
+        samples.select("label", F.posexplode(F.array(*log_odds)).alias("model", "log_odds"))
+        .groupBy("model", F.floor(limited / _ODDS_STEP).alias("bin"))
+        .agg(*(F.count_if(F.col("label") == label).alias(label) for label in (FOREGROUND, BACKGROUND)))
+        .withColumn("outranked", outranked)
+        .groupBy("model")
+        .agg(
+            F.sum(foreground + background).alias("test_rows"),
+            F.try_divide(F.sum(foreground * F.col("outranked")), F.sum(foreground).cast("double") * F.sum(background)).alias("auc"),
+        )
+    )
 
 
-def run_trial(train: DataFrame, test: DataFrame, frame: Frame) -> Trial:
-    """Fit a classifier to `train` and measure it on `test`. Both are read several times."""
-    train_counts, test_counts = class_counts(train), class_counts(test)
-    auc = None
-    if len(train_counts) == len(test_counts) == 2:
-        auc = area_under_roc(score(fit_classifier(train, frame, train_counts), test))
-    return Trial(sum(train_counts.values()), sum(test_counts.values()), auc)
+def _trials(trainings: Sequence[tuple[np.ndarray, Frame]], test: DataFrame, read_with: Frame) -> list[dict]:
+    """Fit a classifier to each pair of class moments and frame, and test all of them in one pass."""
+    log_odds = [fit_classifier(moments, frame).response(read_with) for moments, frame in trainings]
+    measured = {row.model: row for row in areas_under_roc(test, log_odds).collect()}
+    return [
+        {
+            "train_rows": sample_count(moments),
+            "test_rows": measured[model].test_rows if measured else 0,
+            "auc": measured[model].auc if measured and all(map(sample_count, moments)) else None,
+        }
+        for model, (moments, _) in enumerate(trainings)
+    ]
 
 
 def cross_validate(voxels: DataFrame, frame: Frame, folds: int) -> DataFrame:
     """Per volume, its labelled voxels of each class and how many a model trained on the other folds gets right."""
-    fold = F.pmod("volume_id", F.lit(folds)).cast("int")
-    samples = materialize(full_width_samples(voxels, frame).withColumn("fold", fold), "samples")
-    scored = None
-    for held_out in range(folds):
-        model = fit_classifier(samples.where(F.col("fold") != held_out), frame)
-        predictions = score(model, samples.where(F.col("fold") == held_out))
-        scored = predictions if scored is None else scored.union(predictions)
-    label, labels = F.col("label"), (FOREGROUND, BACKGROUND)
-    return scored.groupBy("volume_id", "fold").agg(
-        *(F.count_if(label == name).alias(f"{name}_count") for name in labels),
-        *(F.count_if((label == name) & (F.col("predicted") == name)).alias(f"{name}_hits") for name in labels),
+    fold, label = F.col("fold"), F.col("label")
+    samples = full_width_samples(voxels, frame).withColumn("fold", F.pmod("volume_id", F.lit(folds)).cast("int"))
+    per_fold = np.array(np.split(sum_moments(samples, frame, 2 * fold + class_index(), 2 * folds), folds))
+    classifiers = (fit_classifier(np.delete(per_fold, number, axis=0).sum(axis=0), frame) for number in range(folds))
+    log_odds = F.coalesce(*(F.when(fold == number, model.response()) for number, model in enumerate(classifiers)))
+    return (
+        samples.select("volume_id", fold, label, (class_name(log_odds >= 0) == label).alias("hit"))
+        .groupBy("volume_id", fold)
+        .agg(
+            *(F.count_if(label == name).alias(f"{name}_count") for name in (FOREGROUND, BACKGROUND)),
+            *(F.count_if((label == name) & F.col("hit")).alias(f"{name}_hits") for name in (FOREGROUND, BACKGROUND)),
+        )
     )
 
 
 def compare_frames(voxels: DataFrame, frames: Sequence[Frame], held_out: Column) -> DataFrame:
     """One trial per frame. The `chosen` frame has the best result, and the fewest cells among equals."""
-    trials = {}
-    for frame in frames:
-        with cached(full_width_samples(voxels, frame)) as samples:
-            trials[frame] = run_trial(samples.where(~held_out), samples.where(held_out), frame)
-    best = max(frames, key=lambda frame: (trials[frame].auc or 0, -frame.cell_count))
-    return voxels.sparkSession.createDataFrame(
-        [(str(frame), frame.cell_count, *trial, frame == best) for frame, trial in trials.items()],
-        "frame string, frame_cells int, train_rows bigint, test_rows bigint, auc double, chosen boolean",
-    )
+    widest = Frame(*map(max, zip(*map(astuple, frames))))
+    moments = class_moments(full_width_samples(voxels.where(~held_out), widest), widest)
+    trainings = [(narrowed(moments, widest, frame), frame) for frame in frames]
+    trials = dict(zip(frames, _trials(trainings, full_width_samples(voxels.where(held_out), widest), widest)))
+    best = max(frames, key=lambda frame: (trials[frame]["auc"] or 0, -frame.cell_count))
+    rows = [
+        {"frame": str(frame), "frame_cells": frame.cell_count, **trial, "chosen": frame == best}
+        for frame, trial in trials.items()
+    ]
+    schema = "frame string, frame_cells int, train_rows bigint, test_rows bigint, auc double, chosen boolean"
+    return voxels.sparkSession.createDataFrame(pa.Table.from_pylist(rows), schema)
 
 
 def compare_augmentations(voxels: DataFrame, volumes: DataFrame, frame: Frame, held_out: Column) -> DataFrame:
     """One trial each for training on unturned, properly turned and legacy samples, all tested on unturned ones."""
     listed = voxels.join(volumes, "volume_id", "left_semi")
     training = listed.where(~held_out)
-    training_sets: Mapping[str, DataFrame] = {
+    training_sets = {
         "unturned": full_width_samples(training, frame),
         "geometric": turned_vectors(training, frame, edges=Edges.FILL),
         "compat": compat.augment(training, volumes, frame, edges=Edges.FILL),
     }
-    rows = []
-    with cached(full_width_samples(listed.where(held_out), frame)) as test:
-        for name, samples in training_sets.items():
-            with cached(samples.select("label", "neighbours")) as train:
-                rows.append((name, *run_trial(train, test, frame)))
-    return voxels.sparkSession.createDataFrame(rows, "training_set string, train_rows bigint, test_rows bigint, auc double")
+    trainings = [(class_moments(samples, frame), frame) for samples in training_sets.values()]
+    trials = _trials(trainings, full_width_samples(listed.where(held_out), frame), frame)
+    rows = [{"training_set": name, **trial} for name, trial in zip(training_sets, trials)]
+    schema = "training_set string, train_rows bigint, test_rows bigint, auc double"
+    return voxels.sparkSession.createDataFrame(pa.Table.from_pylist(rows), schema)

@@ -1,6 +1,7 @@
 """Jobs that train a model on a voxels table and apply it. `held_out` is a condition on volume_id."""
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,46 +10,47 @@ from voxelmill.functions.frames import Frame
 from voxelmill.functions.labels import BACKGROUND_START
 from voxelmill.learning import models
 from voxelmill.learning.evaluation import full_width_samples
+from voxelmill.learning.models import LinearModel
 from voxelmill.operators.samples import neighbourhoods, turned_vectors
 from voxelmill.operators.vectors import Edges
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, IMAGE, VOXEL_KEY
-from voxelmill.session import cached, materialize
+from voxelmill.session import materialize
 
 
-def train_classifier(voxels: DataFrame, frame: Frame) -> LogisticRegressionModel:
+def train_classifier(voxels: DataFrame, frame: Frame) -> LinearModel:
     """Fit the foreground classifier to all labelled voxels."""
-    with cached(full_width_samples(voxels, frame).select("label", "neighbours")) as samples:
-        return models.fit_classifier(samples, frame)
+    return models.fit_classifier(models.class_moments(full_width_samples(voxels, frame), frame), frame)
 
 
 def train_and_test(voxels: DataFrame, frame: Frame, held_out: Column, model_path: str) -> DataFrame:
     """Train on the other volumes, save the model, and score every labelled voxel of the held-out ones."""
     paths.require_new(voxels.sparkSession, model_path)
     model = train_classifier(voxels.where(~held_out), frame)
-    model.save(model_path)
+    model.save(voxels.sparkSession, model_path)
     return models.score(model, full_width_samples(voxels.where(held_out), frame)).select(
         *VOXEL_KEY, "label", "score", "predicted"
     )
 
 
-def segment_untraced(voxels: DataFrame, frame: Frame, model_path: str, predictions_path: str) -> DataFrame:
+def segment_untraced(voxels: DataFrame, model_path: str, predictions_path: str) -> DataFrame:
     """Score every voxel of the volumes without any distance with a saved model, and store the predictions."""
     traced = voxels.where(in_channel(DIST)).select("volume_id").distinct()
     untraced = voxels.where(in_channel(IMAGE)).join(materialize(traced, "traced-volumes"), "volume_id", "left_anti")
-    scored = models.score(LogisticRegressionModel.load(model_path), neighbourhoods(untraced, frame, edges=Edges.FILL))
+    model = LinearModel.load(voxels.sparkSession, model_path)
+    scored = models.score(model, neighbourhoods(untraced, model.frame, edges=Edges.FILL))
     predictions = scored.select(*VOXEL_KEY, "brightness", "score", "predicted")
     predictions.write.parquet(predictions_path)
     return voxels.sparkSession.read.schema(predictions.schema).parquet(predictions_path)
 
 
-def orientation_averaged_scores(model: LogisticRegressionModel, voxels: DataFrame, frame: Frame) -> DataFrame:
+def orientation_averaged_scores(model: LinearModel, voxels: DataFrame) -> DataFrame:
     """Each labelled voxel's lowest, mean and highest score over the eight orientations of its frame."""
     # Adding whole numbers gives the same mean in any order, so turning a volume cannot change even its last digit.
     resolution = 1 << 52
     mean = F.sum((F.col("score") * resolution).cast("long")) / (F.count("*") * resolution)
     return (
-        models.score(model, turned_vectors(voxels, frame, edges=Edges.FILL))
+        models.score(model, turned_vectors(voxels, model.frame, edges=Edges.FILL))
         .groupBy(*VOXEL_KEY, "label")
         .agg(
             F.min("score").alias("min_score"),
@@ -65,8 +67,7 @@ def predict_distance(voxels: DataFrame, frame: Frame, held_out: Column) -> DataF
         traced = neighbourhoods(voxels.where(volumes), frame, edges=Edges.FILL).dropna(subset="distance")
         return traced.withColumn("target", F.least("distance", F.lit(BACKGROUND_START)))
 
-    with cached(centres(~held_out).select("target", "neighbours")) as training:
-        model = models.fit_distance_model(training, frame)
+    model = models.fit_distance_model(centres(~held_out), frame)
     return models.estimate_distance(model, centres(held_out)).select(*VOXEL_KEY, "target", "estimate")
 
 
@@ -77,6 +78,7 @@ def cluster_neighbourhoods(voxels: DataFrame, frame: Frame, kinds: int, model_pa
     vectors = materialize(complete, "vectors")
     if vectors.isEmpty():
         return vectors.drop("neighbours").withColumn("cluster_id", F.lit(0))
-    model = models.fit_textures(vectors, kinds)
+    points = vectors.withColumn("features", array_to_vector(F.col("neighbours"))).drop("neighbours")
+    model = KMeans(k=kinds, seed=7, maxIter=10, predictionCol="cluster_id").fit(points)
     model.save(model_path)
-    return models.assign_textures(model, vectors).drop("neighbours")
+    return model.transform(points).drop("features")

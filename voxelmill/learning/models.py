@@ -1,79 +1,103 @@
-"""Spark ML models over fixed-width neighbourhood vectors. They see only brightness, never position or distance."""
+"""Linear models over full-width neighbourhood vectors. They see only brightness, never position or distance."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from dataclasses import astuple, dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame
-from voxelmill.functions.labels import BACKGROUND, BACKGROUND_START, FOREGROUND, class_name
+from voxelmill.functions.labels import BACKGROUND_START, FOREGROUND, class_name
+from voxelmill.learning.moments import sample_count, sum_moments
 
-_SEED = 7
+# Added to every variance, so that constant or duplicate cells cannot make the fit singular.
+_RIDGE = 1e-3
 
 
-def _with_features(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("features", array_to_vector(F.col("neighbours")))
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept plus one weight for the square root of each brightness in a frame."""
 
+    frame: Frame
+    weights: tuple[float, ...]
+    intercept: float
 
-def _blank_sample(like: DataFrame, frame: Frame) -> DataFrame:
-    """One dark background voxel. With nothing else to learn from, a model learns that everything is background."""
-    return like.sparkSession.range(1).select(
-        F.lit(BACKGROUND).alias("label"),
-        F.lit(BACKGROUND_START).alias("target"),
-        F.array_repeat(F.lit(0), frame.cell_count).alias("neighbours"),
-    )
+    @classmethod
+    def constant(cls, frame: Frame, value: float) -> "LinearModel":
+        """A model that answers `value` whatever it sees."""
+        return cls(frame, (0.0,) * frame.cell_count, float(value))
 
+    def response(self, read_with: Frame | None = None) -> Column:
+        """The model's value for the column `neighbours`, which may have been read with a wider frame."""
+        positions = F.lit(np.array((read_with or self.frame).positions_of(self.frame), np.int32))
+        terms = F.arrays_zip(positions.alias("position"), F.lit(np.array(self.weights)).alias("weight"))
+        return F.aggregate(
+            terms,
+            F.lit(self.intercept),
+            lambda total, term: total + term["weight"] * F.sqrt(F.get("neighbours", term["position"])),
+        )
 
-def class_counts(samples: DataFrame) -> dict[str, int]:
-    """The number of samples of each class that occurs."""
-    return dict(samples.groupBy("label").count().collect())
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a one-row Parquet table, refusing an existing `path`."""
+        fields = {"frame": np.array(astuple(self.frame)), "weights": np.array(self.weights), "intercept": self.intercept}
+        row = spark.range(0, 1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in fields.items()))
+        row.write.parquet(path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """Read back what `save` stored."""
+        row = spark.read.schema("frame array<bigint>, weights array<double>, intercept double").parquet(path).first()
+        return cls(Frame(*row.frame), tuple(row.weights), row.intercept)
 
-def fit_classifier(samples: DataFrame, frame: Frame, counts: dict[str, int] | None = None) -> LogisticRegressionModel:
-    """Learn the label by logistic regression. Pass `counts` if the `class_counts` are already known.
 
-    Foreground is rare, so both classes are given the same total weight and a score of 0.5 balances their recalls.
-    """
-    counts = class_counts(samples) if counts is None else counts
-    if not counts:
-        samples, counts = _blank_sample(samples, frame), {BACKGROUND: 1}
-    foreground = F.col("label") == FOREGROUND
-    class_size = F.when(foreground, counts.get(FOREGROUND)).otherwise(counts.get(BACKGROUND))
-    weighted = _with_features(samples).select(
-        "features", foreground.cast("double").alias("label"), (sum(counts.values()) / class_size).alias("weight")
-    )
-    return LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=20, tol=1e-3).fit(weighted)
-
-
-def score(model: LogisticRegressionModel, samples: DataFrame) -> DataFrame:
-    """Add each sample's `score`, from 0 for background to 1 for foreground, and the class `predicted` from it."""
-    scored = model.transform(_with_features(samples).withColumnRenamed("label", "known_label"))
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.withColumnRenamed("known_label", "label").select(
-        *samples.columns, probability.alias("score"), class_name(probability >= 0.5).alias("predicted")
-    )
+def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    averages = moments / sample_count(moments)
+    mean = averages[-1, :-1]
+    return mean, averages[:-1, :-1] - np.outer(mean, mean) + _RIDGE * np.eye(len(mean))
+
+
+def class_index() -> Column:
+    """A sample's label as 0 for background and 1 for foreground."""
+    return (F.col("label") == FOREGROUND).cast("int")
 
 
-def fit_distance_model(samples: DataFrame, frame: Frame) -> LinearRegressionModel:
-    """Learn the `target` distance by ridge regression, which takes a single pass over the samples."""
-    if samples.isEmpty():
-        samples = _blank_sample(samples, frame)
-    return LinearRegression(labelCol="target", regParam=1e-3, solver="normal").fit(_with_features(samples))
+def class_moments(samples: DataFrame, frame: Frame) -> np.ndarray:
+    """The moments of the background and of the foreground samples."""
+    return sum_moments(samples, frame, class_index(), 2)
 
 
-def estimate_distance(model: LinearRegressionModel, samples: DataFrame) -> DataFrame:
-    """Add each sample's `estimate`, limited to the range between a fibre and the start of the background."""
-    estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(BACKGROUND_START)))
-    return model.transform(_with_features(samples)).select(*samples.columns, estimate.alias("estimate"))
+def fit_classifier(moments: np.ndarray, frame: Frame) -> LinearModel:
+    """Linear discriminant analysis on `class_moments`. The response is the log odds of foreground.
+
+    Foreground is rare, so both classes get equal weight and even odds balance their recalls. Without any
+    foreground to learn from everything is called background, and the other way about.
+    """
+    has_background, has_foreground = map(sample_count, moments)
+    if not (has_background and has_foreground):
+        return LinearModel.constant(frame, np.inf if has_foreground else -np.inf)
+    (dark, dark_spread), (bright, bright_spread) = map(_mean_and_covariance, moments)
+    weights = np.linalg.solve((dark_spread + bright_spread) / 2, bright - dark)
+    return LinearModel(frame, tuple(weights.tolist()), float(-weights @ (bright + dark) / 2))
+
+
+def score(classifier: LinearModel, samples: DataFrame) -> DataFrame:
+    """Add each sample's `score`, from 0 for background to 1 for foreground, and the class `predicted` from it."""
+    scored = samples.withColumn("score", 1 / (1 + F.exp(-classifier.response())))
+    return scored.withColumn("predicted", class_name(F.col("score") >= 0.5))
 
 
-def fit_textures(samples: DataFrame, kinds: int) -> KMeansModel:
-    """Group the vectors into at most `kinds` clusters by k-means."""
-    return KMeans(k=kinds, seed=_SEED, maxIter=10, predictionCol="cluster_id").fit(_with_features(samples))
+def fit_distance_model(samples: DataFrame, frame: Frame) -> LinearModel:
+    """Least squares for the samples' `target`, a whole distance from 0 up to where the background begins."""
+    targets = np.arange(BACKGROUND_START + 1)
+    moments = sum_moments(samples, frame, F.col("target"), len(targets))
+    if not sample_count(moments):
+        return LinearModel.constant(frame, BACKGROUND_START)
+    mean, covariance = _mean_and_covariance(moments.sum(axis=0))
+    *mean_products, mean_target = targets @ moments[:, -1] / sample_count(moments)
+    weights = np.linalg.solve(covariance, mean_products - mean * mean_target)
+    return LinearModel(frame, tuple(weights.tolist()), float(mean_target - weights @ mean))
 
 
-def assign_textures(model: KMeansModel, samples: DataFrame) -> DataFrame:
-    """Add the `cluster_id` of the centre nearest to each vector."""
-    return model.transform(_with_features(samples)).drop("features")
+def estimate_distance(model: LinearModel, samples: DataFrame) -> DataFrame:
+    """Add each sample's `estimate`, limited to the range of the targets."""
+    return samples.withColumn("estimate", F.least(F.greatest(model.response(), F.lit(0)), F.lit(BACKGROUND_START)))

@@ -48,13 +48,13 @@ def nearest_background(
     levels, indexed = _build_index(background, cell_size, max_fanout)
 
     audit = materialize(foreground.orderBy(F.xxhash64("id")).limit(_AUDIT_SIZE), "audit")
-    exact = materialize(_closest(audit, background, 1).select("id", F.col("gap").alias("least_gap")), "audit-gaps")
+    exact = materialize(_compare(audit, background, 1).groupBy("id").agg(F.min("gap").alias("least_gap")), "audit-gaps")
     probes = 4
     while True:
         routed = foreground
         for centres in levels:
-            routed = _route(routed, centres, probes)
-        matches = materialize(_closest(routed, indexed, 1).drop("vector"), "matches")
+            routed = _descend(_best(_compare(routed, centres, probes), probes))
+        matches = materialize(_best(_compare(routed, indexed, 1).drop("vector"), 1), "matches")
         close_enough = (F.col("gap") <= tolerance * F.col("least_gap")).cast("int")
         (share,) = matches.join(exact, "id").agg(F.avg(close_enough)).first()
         if share is None or share >= audited_share:
@@ -66,11 +66,12 @@ def nearest_background(
 def _build_index(points: DataFrame, cell_size: int, max_fanout: int) -> tuple[list[DataFrame], DataFrame]:
     """The centres of each level, as points whose id is the cell they stand for, and the points in their final cells."""
     cells = max(points.count() / cell_size, 1)
-    depth = math.ceil(math.log(cells, max_fanout))
+    # A cell's centres fit one block, so each point is compared once and goes to exactly one cell.
+    depth = math.ceil(math.log(cells, min(max_fanout, _BLOCK_SIZE)))
     levels = []
     for _ in range(depth):
         levels.append(_fit_centres(points, fanout=math.ceil(cells ** (1 / depth))))
-        points = _route(points, levels[-1], 1)
+        points = _descend(_compare(points, levels[-1], 1))
     return levels, points
 
 
@@ -90,13 +91,19 @@ def _fit_centres(points: DataFrame, fanout: int) -> DataFrame:
     return materialize(sample.groupBy("cell").applyInArrow(fit, "cell bigint, id bigint, vector array<int>"), "centres")
 
 
-def _route(points: DataFrame, centres: DataFrame, probes: int) -> DataFrame:
-    """Move each point one level down, into the cells of its closest centres."""
-    return materialize(_closest(points, centres, probes).select(F.col("match").alias("cell"), "id", "vector"), "routed")
+def _descend(found: DataFrame) -> DataFrame:
+    """Move points one level down, into the cells of the centres that they were matched with."""
+    return materialize(found.select(F.col("match").alias("cell"), "id", "vector"), "routed")
 
 
-def _closest(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """Each query's id and vector with its `count` closest candidates in the same cells, as `match` and `gap`.
+def _best(found: DataFrame, count: int) -> DataFrame:
+    """Keep each query's `count` closest matches."""
+    place = F.row_number().over(Window.partitionBy("id").orderBy("gap", "match"))
+    return found.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _compare(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Each query's id and vector with its `count` closest candidates in each block of its cell, as `match` and `gap`.
 
     Both sides of a crowded cell are cut into blocks, and every block of one side meets every block of the other.
     """
@@ -127,8 +134,7 @@ def _closest(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame
 
     schema = queries.select("id", "vector").schema.add("match", candidates.schema["id"].dataType).add("gap", "long")
     found = grouped(queries, "query", "candidate").cogroup(grouped(candidates, "candidate", "query"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("gap", "match"))
-    return found.applyInArrow(compare, schema).withColumn("place", place).where(F.col("place") <= count).drop("place")
+    return found.applyInArrow(compare, schema)
 
 
 def _matrix(points: pa.Table) -> np.ndarray:

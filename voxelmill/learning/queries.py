@@ -42,15 +42,15 @@ def frame_size_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_untraced_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all traced volumes and predict every voxel of the scans that nobody has traced yet."""
     voxels, output = DataFolder(spark, data_dir).voxels(), fresh_folder(spark, "segmentation")
-    jobs.train_classifier(voxels, CUBE).save(f"{output}/model")
-    return jobs.segment_untraced(voxels, CUBE, f"{output}/model", f"{output}/predictions")
+    jobs.train_classifier(voxels, CUBE).save(spark, f"{output}/model")
+    return jobs.segment_untraced(voxels, f"{output}/model", f"{output}/predictions")
 
 
 def orientation_averaged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for unseen voxels that do not depend on how the scan was turned."""
     voxels = DataFolder(spark, data_dir).voxels()
     model = jobs.train_classifier(voxels.where(~_held_out()), CUBE)
-    return jobs.orientation_averaged_scores(model, voxels.where(_held_out()), CUBE)
+    return jobs.orientation_averaged_scores(model, voxels.where(_held_out()))
 
 
 def predict_distance(spark: SparkSession, data_dir: str) -> DataFrame:

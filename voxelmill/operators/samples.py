@@ -23,7 +23,7 @@ def labelled_centres(voxels: DataFrame) -> DataFrame:
     return voxels.where(wanted).withColumn("is_centre", is_centre)
 
 
-def _as_samples(vectors: DataFrame) -> DataFrame:
+def as_samples(vectors: DataFrame) -> DataFrame:
     """Name the centre's brightness and label, and drop centres that have a distance but no brightness."""
     return vectors.where(F.col("value").isNotNull()).withColumns(
         {"brightness": F.col("value"), "label": label_of(F.col("tag"))}
@@ -39,7 +39,7 @@ def neighbourhoods(
     tiles = tiling.cut(both_channels.withColumn("is_centre", in_channel(DIST)))
     vectors = read_vectors(tiling, tiles, [frame.offsets], edges=edges, every_cell=True)
     distance = F.col("tag").cast("int").alias("distance")
-    return _as_samples(vectors).select(*VOXEL_KEY, "brightness", distance, "label", "neighbours")
+    return as_samples(vectors).select(*VOXEL_KEY, "brightness", distance, "label", "neighbours")
 
 
 def to_samples(
@@ -48,7 +48,7 @@ def to_samples(
     """Every foreground and background voxel with its vector. Other voxels only appear as neighbours."""
     tiling = Tiling.reaching(frame.offsets, tile_edge)
     vectors = read_vectors(tiling, tiling.cut(labelled_centres(voxels)), [frame.offsets], edges=edges)
-    return _as_samples(vectors).select(*VOXEL_KEY, "brightness", "label", "neighbours")
+    return as_samples(vectors).select(*VOXEL_KEY, "brightness", "label", "neighbours")
 
 
 def tiling_for_turns(frames: Sequence[Frame], tile_edge: Offset = DEFAULT_EDGE) -> Tiling:
@@ -63,7 +63,7 @@ def _read_turned(
     """Turn the frame instead of the volume, so that all orientations come from one shuffle of the voxels."""
     views = [ORIENTATIONS[variant].source_offsets(frame) for variant in variants]
     vectors = read_vectors(tiling, tiles, views, edges=edges, keep=keep)
-    return _as_samples(vectors).withColumn("orientation", orientation_array(variants)[F.col("view")])
+    return as_samples(vectors).withColumn("orientation", orientation_array(variants)[F.col("view")])
 
 
 def turned_vectors(voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT) -> DataFrame:

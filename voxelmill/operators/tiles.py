@@ -73,9 +73,11 @@ class Tiling:
         buffers small and makes both shuffles move arrays instead of single voxels.
         """
         rows = voxels.withColumn("packed", packed_voxel(F.col("value")))
+        patch_key = ("volume_id", "z", "tile_x", "tile_y", "is_centre")
         patches = (
             self._assign(self._assign(rows, "x"), "y")
-            .groupBy("volume_id", "z", "tile_x", "tile_y", "is_centre")
+            # Spark sorts the rows of this aggregation, and does so fastest if the first key tells groups apart.
+            .groupBy(F.xxhash64(*patch_key), *patch_key)
             .agg(F.collect_set("packed").alias("patch"))
         )
         details = []

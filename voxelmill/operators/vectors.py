@@ -20,7 +20,7 @@ class Edges(Enum):
     OMIT = auto()
     """Leave those cells out, so the vector is shorter."""
     FILL = auto()
-    """Put the mean of the other cells in their place, so every vector has full width."""
+    """Put the centre's value, or 0 without one, in their place, so every vector has full width."""
     SKIP = auto()
     """Give no row for that centre."""
 
@@ -82,6 +82,5 @@ def _look_up(tile: Tile, frames: np.ndarray, edges: Edges) -> tuple[np.ndarray,
         rows = rows[lengths == width]
         values = values[rows]
     else:
-        mean = values.sum(axis=1) // np.maximum(lengths, 1)
-        values = np.where(present, values, mean.astype(np.int32)[:, None])
+        values = np.where(present, values, values[:, -1:])
     return rows, pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, values.ravel())

@@ -75,7 +75,8 @@ def readable_cells(coordinates: DataFrame, volumes: DataFrame, frame: Frame) ->
 
     A volume is as deep as its greatest z. Whether the cells have a value plays no part.
     """
-    grids = with_shape(coordinates.groupBy("volume_id").agg((F.max("z").cast("long") + 1).alias("z_dim")), volumes)
+    depths = coordinates.groupBy("volume_id").agg((F.max("z").cast("long") + 1).alias("z_dim"))
     x, y, z, z_dim = map(F.col, ("x", "y", "z", "z_dim"))
     counts = (cells_in_bounds(x, y, z, z_dim, frame, mode).alias(f"{mode}_cells") for mode in Mode)
-    return coordinates.select(*VOXEL_KEY).distinct().join(grids, "volume_id").select(*VOXEL_KEY, *counts)
+    listed = with_shape(coordinates.select(*VOXEL_KEY).distinct(), volumes)
+    return listed.join(depths, "volume_id").select(*VOXEL_KEY, *counts)

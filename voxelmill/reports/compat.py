@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.functions.grid import flat_index
+from voxelmill.functions.grid import flat_index, turned_position
 from voxelmill.functions.labels import is_background, is_foreground, is_labelled
-from voxelmill.functions.orientations import VARIANTS
-from voxelmill.operators.compat import moved_voxels
+from voxelmill.functions.orientations import VARIANTS, orientation_array
+from voxelmill.functions.values import Mode
 from voxelmill.operators.voxels import align_channels, join_channels, with_shape
 from voxelmill.schema import VOXEL_KEY
 
@@ -31,14 +31,18 @@ def compat_divergence(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
     # With classes as +1, -1 and 0 for neither, the product of two says whether they agree.
     distance = F.col("distance")
     sign = F.when(is_foreground(distance), 1).when(is_background(distance), -1).otherwise(0)
-    imaged = align_channels(voxels).where(F.col("brightness").isNotNull()).select(*VOXEL_KEY, sign.alias("sign"))
+    imaged = with_shape(align_channels(voxels).dropna(subset="brightness").select(*VOXEL_KEY, sign.alias("sign")), volumes)
 
     x, y, z = map(F.col, "xyz")
-    on_grid = (x <= F.col("x_dim")) & (y <= F.col("y_dim"))
-    reads = moved_voxels(imaged.where(F.col("sign") != 0), volumes).select(
-        "volume_id", "turn", "sign", flat_index(x, y, z).alias("index"), on_grid.alias("on_grid")
+    moved_x, moved_y = turned_position(F.col("orientation"), x, y, Mode.COMPAT)
+    on_grid = (moved_x <= F.col("x_dim")) & (moved_y <= F.col("y_dim"))
+    reads = (
+        imaged.where(F.col("sign") != 0)
+        .select("*", F.posexplode(orientation_array()).alias("turn", "orientation"))
+        .select("volume_id", "turn", "sign", flat_index(moved_x, moved_y, z).alias("index"), on_grid.alias("on_grid"))
     )
-    centres = with_shape(imaged, volumes).select("volume_id", flat_index(x, y, z).alias("index"), F.col("sign").alias("centre"))
+    # Each index occurs once on this side, so its partitions are even and can be hashed instead of sorted.
+    centres = imaged.select("volume_id", flat_index(x, y, z).alias("index"), F.col("sign").alias("centre")).hint("shuffle_hash")
     agreement = F.when(F.col("on_grid"), F.col("sign") * F.col("centre"))
     counts = (
         reads.join(centres, ["volume_id", "index"], "left")
