@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
+from tests.awkward_data import TEXTS
 from tests.builders import cells, tiff, write_files
 from tests.compare import rows, run_sql
 from voxelmill.cli import main
@@ -54,6 +55,9 @@ def test_commands_on_a_data_folder(spark, awkward_data_dir, tmp_path, capsys):
         run(f"{command} {awkward_data_dir} {'3 3 3' if command == 'refresh' else ''} {tmp_path}/{number}")
         assert not spark.read.parquet(f"{tmp_path}/{number}/{part}").isEmpty()
 
+    run(f"export {tmp_path}/1/planes {tmp_path}/exported")
+    assert Path(tmp_path, "exported/texts/100_image.txt").read_text() == TEXTS[0]
+
 
 def test_existing_output_is_refused(spark, scans, capsys):
     with pytest.raises(SystemExit, match="1"):

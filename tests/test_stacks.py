@@ -168,3 +168,15 @@ def test_sample_stacks_become_a_training_set(spark, data_dir, plain_stacks):
         for volume_id, (_, image, dist) in whole_pairs(plain_stacks, has_shape).items()
         for sample in brute_force.oriented_samples(cells(image), cells(dist), image.shape[:0:-1], (3, 3, 3))
     )
+
+
+def test_sample_stacks_become_legacy_text(spark, data_dir, plain_stacks):
+    expected = []
+    for volume_id, (_, image, dist) in whole_pairs(plain_stacks, has_enough_bytes).items():
+        channels = cells(image.view(np.int8)), cells(dist.view(np.int8))
+        for variant, _, _, *sample, vector in brute_force.compat_samples(*channels, image.shape[:0:-1], (3, 3, 3)):
+            line = "(({},{},{}),({},{},List({})))".format(*sample, ", ".join(map(str, vector)))
+            names = [variant, "neighours"] if variant == "rotate0_nomirror" else [variant]
+            expected += [(volume_id, f"{volume_id}_{name}", line) for name in names]
+    written = jobs.stacks_to_training_set_compat(spark, data_dir).toArrow()
+    assert sorted(zip(*written.to_pydict().values())) == sorted(expected)

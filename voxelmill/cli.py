@@ -10,6 +10,7 @@ from voxelmill.functions.frames import Frame
 from voxelmill.functions.values import Mode
 from voxelmill.learning import queries as learning_queries
 from voxelmill.operators import queries as operator_queries
+from voxelmill.operators.planes import signed_planes
 from voxelmill.operators.tiles import MAX_FRAME_SIZE
 from voxelmill.plans import conversion, ingest, launch, training_set
 from voxelmill.plans import queries as job_queries
@@ -85,6 +86,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.ingest_planes(data.volumes(), *map(data.table, ("stack_files", "volume_texts", "scan_planes")), args.output)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a planes table, such as the one from ingest, as one text file per volume."""
+    conversion.export_planes(signed_planes(spark.read.parquet(args.input)), args.output)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a data folder's plane deliveries into stored planes and samples."""
     data, store = DataFolder(spark, args.input), SampleStore(spark, args.output, Frame(*args.size))
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_reload)
     add(_ingest)
+    add(_export)
     add(_refresh, with_size=True)
     add(_launch)
     stream = add(_stream, job=list(_STREAMS))

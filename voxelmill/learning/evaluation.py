@@ -17,6 +17,7 @@ from voxelmill.functions.labels import BACKGROUND, FOREGROUND, class_name
 from voxelmill.learning.models import class_index, class_moments, fit_classifier
 from voxelmill.learning.moments import narrowed, sample_count, sum_moments
 from voxelmill.operators import compat
+from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.operators.samples import to_samples, turned_vectors
 from voxelmill.operators.vectors import Edges
 
@@ -96,7 +97,7 @@ def compare_frames(voxels: DataFrame, frames: Sequence[Frame], held_out: Column)
 
 def compare_augmentations(voxels: DataFrame, volumes: DataFrame, frame: Frame, held_out: Column) -> DataFrame:
     """One trial each for training on unturned, properly turned and legacy samples, all tested on unturned ones."""
-    listed = voxels.join(volumes, "volume_id", "left_semi")
+    listed = join_by_volume(voxels, volumes.select("volume_id"), "left_semi")
     training = listed.where(~held_out)
     training_sets = {
         "unturned": full_width_samples(training, frame),

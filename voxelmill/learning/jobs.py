@@ -11,6 +11,7 @@ from voxelmill.functions.labels import BACKGROUND_START
 from voxelmill.learning import models
 from voxelmill.learning.evaluation import full_width_samples
 from voxelmill.learning.models import LinearModel
+from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.operators.samples import neighbourhoods, turned_vectors
 from voxelmill.operators.vectors import Edges
 from voxelmill.operators.voxels import in_channel
@@ -36,7 +37,7 @@ def train_and_test(voxels: DataFrame, frame: Frame, held_out: Column, model_path
 def segment_untraced(voxels: DataFrame, model_path: str, predictions_path: str) -> DataFrame:
     """Score every voxel of the volumes without any distance with a saved model, and store the predictions."""
     traced = voxels.where(in_channel(DIST)).select("volume_id").distinct()
-    untraced = voxels.where(in_channel(IMAGE)).join(materialize(traced, "traced-volumes"), "volume_id", "left_anti")
+    untraced = join_by_volume(voxels.where(in_channel(IMAGE)), materialize(traced, "traced-volumes"), "left_anti")
     model = LinearModel.load(voxels.sparkSession, model_path)
     scored = models.score(model, neighbourhoods(untraced, model.frame, edges=Edges.FILL))
     predictions = scored.select(*VOXEL_KEY, "brightness", "score", "predicted")

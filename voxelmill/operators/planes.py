@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from voxelmill.functions.evaluation import computed_once
 from voxelmill.functions.grid import flat_index, plane_size, source_position
 from voxelmill.functions.orientations import VARIANTS, orientation_array, swap
-from voxelmill.functions.values import Mode, quotient, read_byte, unsigned
-from voxelmill.operators.voxels import with_shape
+from voxelmill.functions.values import Mode, quotient, read_byte, signed, unsigned
+from voxelmill.operators.catalogue import with_shape
 from voxelmill.schema import PLANE_KEY, SHAPE
 
 
@@ -21,6 +21,11 @@ def unsigned_planes(planes: DataFrame) -> DataFrame:
     return planes.withColumn("pixels", F.transform("pixels", unsigned))
 
 
+def signed_planes(planes: DataFrame) -> DataFrame:
+    """The planes with their pixels as -128..127."""
+    return planes.withColumn("pixels", F.transform("pixels", signed))
+
+
 def to_voxels(planes: DataFrame, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
     """Unnest planes into a voxels table, reading each stored byte as `mode` does."""
     cells = planes.select(*PLANE_KEY, "x_dim", F.posexplode("pixels").alias("index", "stored"))

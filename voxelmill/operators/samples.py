@@ -75,7 +75,7 @@ def turned_vectors(voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT
 
 def listed_tiles(tiling: Tiling, voxels: DataFrame, volumes: DataFrame) -> DataFrame:
     """The tiles that `augment_tiles` reads: those of the listed volumes, with each volume's shape."""
-    return tiling.cut(labelled_centres(voxels), volumes.select("volume_id", *SHAPE))
+    return tiling.cut(labelled_centres(voxels), SHAPE, volumes)
 
 
 def augment_tiles(tiling: Tiling, tiles: DataFrame, frame: Frame, variants: Sequence[str] = VARIANTS) -> DataFrame:

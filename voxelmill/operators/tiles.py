@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Offset
+from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.session import task_count
 
 TILE_KEY = ("volume_id", "tile_x", "tile_y", "tile_z")
@@ -62,28 +63,28 @@ class Tiling:
         wanted = (min(max(side, 4 * reach), 2 * _MAX_HALO) for side, reach in zip(edge, halo))
         return cls(halo, tuple(1 << (side - 1).bit_length() for side in wanted))
 
-    def cut(self, voxels: DataFrame, per_volume: DataFrame | None = None) -> DataFrame:
+    def cut(self, voxels: DataFrame, details: Sequence[str] = (), volumes: DataFrame | None = None) -> DataFrame:
         """Group (volume_id, x, y, z, value, is_centre) rows into one row per tile.
 
         A centre is a position to compute something for; it goes to the `centres` of the one tile whose core
         holds it. Any other row goes to the `cells` of every tile that can see it. Copies of a row count once.
-        With `per_volume`, only its volumes are kept, and their tiles gain its other columns.
+        Tiles also get the per-volume columns named in `details`. If `volumes` is given they are taken from
+        there, and only its volumes are kept.
 
         Rows are first combined, on the map side, into one patch per tile and plane. That keeps aggregation
         buffers small and makes both shuffles move arrays instead of single voxels.
         """
         rows = voxels.withColumn("packed", packed_voxel(F.col("value")))
-        patch_key = ("volume_id", "z", "tile_x", "tile_y", "is_centre")
+        patch_key = ("volume_id", "z", "tile_x", "tile_y", "is_centre", *(details if volumes is None else ()))
         patches = (
             self._assign(self._assign(rows, "x"), "y")
             # Spark sorts the rows of this aggregation, and does so fastest if the first key tells groups apart.
             .groupBy(F.xxhash64(*patch_key), *patch_key)
             .agg(F.collect_set("packed").alias("patch"))
+            .select(*patch_key, "patch")
         )
-        details = []
-        if per_volume is not None:
-            patches = patches.join(per_volume, "volume_id")
-            details = per_volume.drop("volume_id").columns
+        if volumes is not None:
+            patches = join_by_volume(patches, volumes.select("volume_id", *details))
         is_centre = F.col("is_centre")
         return (
             self._assign(patches, "z")

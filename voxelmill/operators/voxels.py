@@ -11,7 +11,9 @@ from voxelmill.functions.frames import Frame
 from voxelmill.functions.grid import cells_in_bounds
 from voxelmill.functions.labels import UNKNOWN, label_of
 from voxelmill.functions.values import Mode, unsigned
+from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.schema import DIST, IMAGE, SHAPE, VOXEL_KEY
+from voxelmill.session import materialize
 
 
 def in_channel(channel: str) -> Column:
@@ -19,15 +21,6 @@ def in_channel(channel: str) -> Column:
     return F.col("channel") == channel
 
 
-def with_shape(rows: DataFrame, volumes: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each row's x_dim and y_dim from the catalogue; an inner join drops volumes that are not listed.
-
-    The catalogue grows with the data, so there is no broadcast hint: Spark broadcasts it while it is small,
-    and beyond that adaptive execution splits the partitions of the largest volumes.
-    """
-    return rows.join(volumes.select("volume_id", *SHAPE), "volume_id", how)
-
-
 def label_voxels(stored: DataFrame) -> DataFrame:
     """Label each distance voxel, given as a signed byte, under both readings of that byte."""
     value = F.col("value")
@@ -76,7 +69,7 @@ def readable_cells(coordinates: DataFrame, volumes: DataFrame, frame: Frame) ->
     A volume is as deep as its greatest z. Whether the cells have a value plays no part.
     """
     depths = coordinates.groupBy("volume_id").agg((F.max("z").cast("long") + 1).alias("z_dim"))
+    grids = materialize(depths.join(volumes.select("volume_id", *SHAPE), "volume_id"), "grids")
     x, y, z, z_dim = map(F.col, ("x", "y", "z", "z_dim"))
     counts = (cells_in_bounds(x, y, z, z_dim, frame, mode).alias(f"{mode}_cells") for mode in Mode)
-    listed = with_shape(coordinates.select(*VOXEL_KEY).distinct(), volumes)
-    return listed.join(depths, "volume_id").select(*VOXEL_KEY, *counts)
+    return join_by_volume(coordinates.select(*VOXEL_KEY).distinct(), grids).select(*VOXEL_KEY, *counts)

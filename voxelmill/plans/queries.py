@@ -73,6 +73,13 @@ def stacks_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set.build_from_stacks(data.volumes(), data.location("stack_files"), CUBE, output)
 
 
+def stacks_to_training_set_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the nine legacy text folders, written straight from each volume's pair of stacks."""
+    data, output = DataFolder(spark, data_dir), fresh_folder(spark, "training-set")
+    lines = training_set.build_from_stacks(data.volumes(), data.location("stack_files"), CUBE, output, Mode.COMPAT)
+    return lines.select("volume_id", "folder", "line")
+
+
 def planes_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 3x3x5 samples, in eight orientations, of the volumes that arrive as planes."""
     data, output = DataFolder(spark, data_dir), fresh_folder(spark, "training-set")

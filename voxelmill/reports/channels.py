@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.labels import BACKGROUND, FOREGROUND, UNKNOWN, is_foreground, label_of
-from voxelmill.operators.voxels import align_channels, join_channels, with_shape
+from voxelmill.operators.voxels import align_channels, join_channels
 
 
 def label_balance(voxels: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def channel_alignment(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
         (F.sum("image") - F.sum("both")).alias("image_only_count"),
         (F.sum("dist") - F.sum("both")).alias("dist_only_count"),
     )
-    listed = F.col("x_dim").isNotNull().alias("listed")
-    return with_shape(per_volume, volumes, "left").select("volume_id", listed, *per_volume.columns[1:])
+    listed = volumes.select("volume_id", F.lit(True).alias("listed"))
+    return listed.join(per_volume, "volume_id", "right").fillna({"listed": False})
 
 
 def label_overlay_projection(voxels: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from voxelmill.functions.grid import flat_index, turned_position
 from voxelmill.functions.labels import is_background, is_foreground, is_labelled
 from voxelmill.functions.orientations import VARIANTS, orientation_array
 from voxelmill.functions.values import Mode
-from voxelmill.operators.voxels import align_channels, join_channels, with_shape
+from voxelmill.operators.catalogue import with_shape
+from voxelmill.operators.voxels import align_channels, join_channels
 from voxelmill.schema import VOXEL_KEY
 
 

@@ -13,8 +13,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins with the catalogue are keyed by volume, and one volume can hold a large share of the rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A training set has many small files, and a megabyte of voxels is enough work for a task of its own.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python line behind every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

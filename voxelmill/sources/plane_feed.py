@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.grid import plane_size
-from voxelmill.operators.voxels import with_shape
+from voxelmill.operators.catalogue import with_shape
 from voxelmill.schema import PLANE_KEY, SHAPE
 from voxelmill.sources.files import OK
 

@@ -12,6 +12,7 @@ from voxelmill.functions.formats import SECTION_SEPARATOR
 from voxelmill.functions.grid import plane_size
 from voxelmill.functions.values import INTEGER_PATTERN, Mode, quotient
 from voxelmill.schema import DIST, IMAGE, PLANE_KEY, SHAPE
+from voxelmill.session import task_count
 from voxelmill.sources.files import MISSING_OR_EMPTY, OK, attach_files, volume_number
 
 BAD_SECTIONS = "bad_sections"
@@ -116,7 +117,7 @@ def check_texts(volumes: DataFrame, files: DataFrame, mode: Mode = Mode.GEOMETRI
 
 
 def text_planes(checked: DataFrame) -> DataFrame:
-    """The planes of each file that is ok, with the numbers as written."""
+    """The planes of each file that is ok, with the numbers as written. Many tasks parse a large file's planes."""
     channels = F.array(
         *(
             F.struct(F.lit(name).alias("channel"), F.col(f"{name}_depth").alias("z_dim"), F.col(name).alias("section"))
@@ -127,5 +128,6 @@ def text_planes(checked: DataFrame) -> DataFrame:
         checked.where(F.col("status") == OK)
         .select("volume_id", *SHAPE, F.inline(channels))
         .select("*", F.posexplode(_whole_planes(F.col("section"))).alias("z", "text"))
+        .repartition(task_count(checked.sparkSession), "volume_id", "z")
         .select(*PLANE_KEY, *SHAPE, "z_dim", F.split(F.rtrim("text", F.lit(",")), ",").cast("array<int>").alias("pixels"))
     )
