@@ -48,6 +48,10 @@ REQUESTS = [
 ]
 
 
+def _arrival(number):
+    return LATE if number % 2 else EARLY
+
+
 def _voxel_tables(rng):
     """Volumes that span several tiles, are one cell wide, lack a channel or a plane, are uniform, or are unlisted."""
     shapes = {1: (35, 3, 18), -2: (1, 1, 4), 2**40: (1, 5, 3), 4: (5, 1, 3), 5: (9, 10, 3), 6: (3, 3, 3), 7: (3, 3, 3)}
@@ -94,7 +98,7 @@ def _records(rng):
         for (x, y, z), value in random_cells(rng, (3, 3, 2), values, density=0.7).items()
     ] + [("dist", text) for text in RECORD_TEXTS]
     records = [
-        record(number, channel, text, sent=None if number % 7 == 0 else day(1, number % 3, 59), received=(LATE, EARLY)[number % 2])
+        record(number, channel, text, sent=day(1, number % 3, 59) if number % 7 else None, received=_arrival(number))
         for number, (channel, text) in enumerate(texts)
     ]
     return records[::-1] + records[::4]
@@ -105,11 +109,12 @@ def write_awkward_data(spark, folder):
     voxel_volumes, image, dist = _voxel_tables(rng)
     plane_volumes, planes = _planes(rng)
     text_volumes = [listing(100 + number, 2, 2, "text") for number in range(len(TEXTS) + 1)]
-    stacks = [stack_file(f"{folder_name}30_{channel}.tiff", tiff([[[0, 9]]])) for folder_name in ("", "ö/0") for channel in ("image", "dist")]
+    names = ["30_image.tiff", "30_dist.tiff", "ö/030_image.tiff", "ö/030_dist.tiff"]
+    stacks = [stack_file(name, tiff([[[0, 9]]])) for name in names]
     tables = {
         "scan_volumes": [*voxel_volumes, *plane_volumes, *text_volumes, listing(30, 2, 1, "stack")],
         "stack_files": [*stacks, stack_file("31_image.tiff", None), stack_file("31_dist.tiff", b"?")],
-        "volume_texts": [(f"{100 + number}_image.txt", (EARLY, LATE)[number % 2], text) for number, text in enumerate(TEXTS)],
+        "volume_texts": [(f"{100 + number}_image.txt", _arrival(number), text) for number, text in enumerate(TEXTS)],
         "scan_planes": planes,
         "voxel_records": _records(rng),
         "image_voxels": image,

@@ -61,10 +61,14 @@ def compat_samples(image, dist, shape, size):
     for variant, move in moves(width + 1, height + 1):
         for (x, y, z), name in labelled(image, dist).items():
             p, q = move[x, y]
-            frame = frame_around((p, q, z), size)
-            places = [(c * height + b) * width + a for a, b, c in frame if 0 <= a <= width and 0 <= b <= height and c >= 0]
+            places = [
+                (c * height + b) * width + a
+                for a, b, c in frame_around((p, q, z), size)
+                if 0 <= a <= width and 0 <= b <= height and c >= 0
+            ]
             values = [stored[place] for place in places if place in stored]
-            found.append((variant, x, y, -y if variant == "rotate270_nomirror" else p, q, z, image[x, y, z], name, values))
+            reported_x = -y if variant == "rotate270_nomirror" else p
+            found.append((variant, x, y, reported_x, q, z, image[x, y, z], name, values))
     return sorted(found)
 
 

@@ -14,7 +14,8 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # Four cores, and one retry for a task that fails.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

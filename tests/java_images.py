@@ -17,7 +17,8 @@ def _reader(spark, content):
 def compression(spark, content):
     """The compression code of the first page."""
     metadata = _reader(spark, content).getImageMetadata(0)
-    return spark._jvm.javax.imageio.plugins.tiff.TIFFDirectory.createFromMetadata(metadata).getTIFFField(259).getAsInt(0)
+    tags = spark._jvm.javax.imageio.plugins.tiff.TIFFDirectory.createFromMetadata(metadata)
+    return tags.getTIFFField(259).getAsInt(0)
 
 
 def _ends_properly(content):

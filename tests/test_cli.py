@@ -23,7 +23,8 @@ def run(command):
 
 @pytest.fixture
 def scans(tmp_path):
-    return write_files(tmp_path / "scans", {"1_image.tiff": tiff(IMAGE), "1_dist.tiff": tiff(DIST), "2_dist.tiff": tiff(DIST)})
+    contents = {"1_image.tiff": tiff(IMAGE), "1_dist.tiff": tiff(DIST), "2_dist.tiff": tiff(DIST)}
+    return write_files(tmp_path / "scans", contents)
 
 
 @pytest.mark.parametrize("options", ["", "--resume"])
@@ -33,7 +34,8 @@ def test_convert_then_build(spark, scans, tmp_path, options):
 
     expected = brute_force.oriented_samples(cells(IMAGE), cells(DIST), (3, 2), (3, 1, 3))
     assert rows(spark.read.parquet(f"{tmp_path}/built/samples"), *SAMPLE_COLUMNS) == expected
-    assert ("2_image.tiff", "missing_or_empty") in rows(spark.read.parquet(f"{tmp_path}/converted/quarantine"), "item", "reason")
+    quarantine = spark.read.parquet(f"{tmp_path}/converted/quarantine")
+    assert ("2_image.tiff", "missing_or_empty") in rows(quarantine, "item", "reason")
 
 
 def test_compat_build_from_stacks_then_reload(spark, scans, tmp_path):
@@ -67,7 +69,14 @@ def test_existing_output_is_refused(spark, scans, capsys):
 
 @pytest.mark.parametrize(
     "command",
-    ["", "build in out", "build in 3 three 3 out", "build in 3 -3 3 out", "build in 3 3 3 out --resume --stacks", "query nothing in out"],
+    [
+        "",
+        "build in out",
+        "build in 3 three 3 out",
+        "build in 3 -3 3 out",
+        "build in 3 3 3 out --resume --stacks",
+        "query nothing in out",
+    ],
 )
 def test_bad_command_lines_are_refused(command):
     with pytest.raises(SystemExit, match="2"):

@@ -1,6 +1,7 @@
 """Frames, orientations, labels, number parsing and boundary rules."""
 
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from voxelmill import Frame, Mode
 from voxelmill.functions import grid
 from voxelmill.functions.labels import is_labelled, label_of
 from voxelmill.functions.orientations import orientation_array
-from voxelmill.functions.values import parse_int, signed, unsigned
+from voxelmill.functions.values import integer_pattern, parse_int, signed, unsigned
 
 
 @pytest.mark.parametrize("size", [(3, 3, 3), (5, 3, 1), (1, 1, 1), (4, 0, 2)])
@@ -58,6 +59,15 @@ def test_only_plain_32_bit_integers_parse(spark):
     assert dict(rows(texts, "text", parse_int(F.col("text")))) == sound | dict.fromkeys(unsound)
 
 
+@pytest.mark.parametrize(("least", "most"), [(-128, 255), (-(2**31), 2**31 - 1)])
+def test_the_integer_pattern_has_exact_bounds(least, most):
+    pattern = re.compile(integer_pattern(least, most))
+    steps = [multiple * 10**power for multiple in range(-30, 31) for power in range(11)]
+    for number in {anchor + step for anchor in (least, 0, most) for step in steps}:
+        for text in (f"{number}", f"{number:+}", f"{number:04}", f"{number:+011}", f"{number:030}"):
+            assert bool(pattern.fullmatch(text)) == (least <= number <= most), text
+
+
 @pytest.mark.parametrize("mode", list(Mode))
 def test_positions_turn_like_an_array_and_back(spark, mode):
     extra = int(mode == Mode.COMPAT)
@@ -65,7 +75,8 @@ def test_positions_turn_like_an_array_and_back(spark, mode):
     expected = sorted((variant, *at, *to, *at) for variant, move in moves for at, to in move.items())
 
     positions = [(x, y, 4, 3) for x in range(4 + extra) for y in range(3 + extra)]
-    oriented = table(spark, "x int, y int, x_dim int, y_dim int", positions).withColumn("o", F.explode(orientation_array()))
+    on_grid = table(spark, "x int, y int, x_dim int, y_dim int", positions)
+    oriented = on_grid.withColumn("o", F.explode(orientation_array()))
     turned = grid.turned_position(F.col("o"), F.col("x"), F.col("y"), mode)
     assert rows(oriented, "o.variant", "x", "y", *turned, *grid.source_position(F.col("o"), *turned, mode)) == expected
 

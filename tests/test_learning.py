@@ -28,6 +28,10 @@ def labelled(joined):
     return joined[joined.label != "unknown"]
 
 
+def fetch(frame):
+    return frame.toArrow().to_pandas()
+
+
 def same_rows(left, right, columns):
     return sorted(left[columns].itertuples(index=False)) == sorted(right[columns].itertuples(index=False))
 
@@ -45,7 +49,7 @@ def bright_fibres(seed, shape=(6, 5, 3)):
 
 
 def test_classifier_on_unseen_volumes(spark, data_dir, labelled):
-    scored = queries.train_voxel_classifier(spark, data_dir).toArrow().to_pandas()
+    scored = fetch(queries.train_voxel_classifier(spark, data_dir))
     assert same_rows(scored, labelled[labelled.held_out], [*KEY, "label"])
     assert scored.score.between(0, 1).all()
     assert ((scored.score >= 0.5) == (scored.predicted == "foreground")).all()
@@ -54,11 +58,12 @@ def test_classifier_on_unseen_volumes(spark, data_dir, labelled):
 
 
 def test_cross_validation_covers_every_volume(spark, data_dir, labelled):
-    report = queries.cross_validate_classifier(spark, data_dir).toArrow().to_pandas().set_index("volume_id").sort_index()
+    report = fetch(queries.cross_validate_classifier(spark, data_dir)).set_index("volume_id").sort_index()
     assert (report.fold == report.index % 3).all()
     recalls = []
     for label in ("foreground", "background"):
-        assert report[f"{label}_count"].to_dict() == (labelled.label == label).groupby(labelled.volume_id).sum().to_dict()
+        counts = (labelled.label == label).groupby(labelled.volume_id).sum()
+        assert report[f"{label}_count"].to_dict() == counts.to_dict()
         recalls.append(report[f"{label}_hits"].sum() / report[f"{label}_count"].sum())
     assert np.mean(recalls) >= 0.85
 
@@ -78,14 +83,15 @@ def test_turned_samples_train_as_well_as_unturned_ones(spark, data_dir, labelled
 def test_the_best_frame_is_chosen(spark, data_dir, labelled):
     report = queries.frame_size_selection(spark, data_dir).collect()
     assert {row.frame: row.frame_cells for row in report} == {"1x1x1": 1, "3x3x1": 9, "3x3x3": 27, "5x5x3": 75}
-    assert {(row.train_rows, row.test_rows) for row in report} == {((~labelled.held_out).sum(), labelled.held_out.sum())}
+    split = (~labelled.held_out).sum(), labelled.held_out.sum()
+    assert {(row.train_rows, row.test_rows) for row in report} == {split}
     (chosen,) = [row for row in report if row.chosen]
     assert chosen.auc == max(row.auc for row in report) >= 0.9
 
 
 def test_untraced_volumes_are_segmented(spark, data_dir):
     untraced = run_sql(f"WITH {sql.unsigned_voxels} FROM image ANTI JOIN dist USING (volume_id)", data_dir).to_pandas()
-    scored = queries.segment_untraced_volumes(spark, data_dir).toArrow().to_pandas()
+    scored = fetch(queries.segment_untraced_volumes(spark, data_dir))
     assert same_rows(scored, untraced, [*KEY, "brightness"])
     foreground = scored.predicted == "foreground"
     assert 0 < foreground.mean() < 0.5
@@ -93,7 +99,7 @@ def test_untraced_volumes_are_segmented(spark, data_dir):
 
 
 def test_averaged_scores_on_unseen_volumes(spark, data_dir, labelled):
-    scored = queries.orientation_averaged_scores(spark, data_dir).toArrow().to_pandas()
+    scored = fetch(queries.orientation_averaged_scores(spark, data_dir))
     assert same_rows(scored, labelled[labelled.held_out], [*KEY, "label"])
     assert scored.mean_score.between(scored.min_score, scored.max_score).all()
     assert auc(scored, "mean_score") >= 0.9
@@ -107,14 +113,15 @@ def test_averaged_scores_do_not_depend_on_the_orientation(spark):
         for volume_id, move in enumerate(moves)
         for row in voxel_rows(volume_id, *(brute_force.turn(channel, move) for channel in bright_fibres(1)))
     ]
-    scores = {row[:4]: row[4:] for row in rows(jobs.orientation_averaged_scores(model, table(spark, VOXEL_SCHEMA, turned)))}
+    averaged = jobs.orientation_averaged_scores(model, table(spark, VOXEL_SCHEMA, turned))
+    scores = {row[:4]: row[4:] for row in rows(averaged)}
     for x, y, z in brute_force.labelled(*bright_fibres(1)):
         assert len({scores[volume_id, *move[x, y], z] for volume_id, move in enumerate(moves)}) == 1
 
 
 def test_distance_estimates_beat_the_mean(spark, data_dir, joined):
     centres = joined.assign(target=joined.distance.clip(upper=4))
-    estimated = queries.predict_distance(spark, data_dir).toArrow().to_pandas()
+    estimated = fetch(queries.predict_distance(spark, data_dir))
     assert same_rows(estimated, centres[centres.held_out], [*KEY, "target"])
     assert estimated.estimate.between(0, 4).all()
     baseline = np.mean((estimated.target - centres.target[~centres.held_out].mean()) ** 2)
@@ -122,8 +129,8 @@ def test_distance_estimates_beat_the_mean(spark, data_dir, joined):
 
 
 def test_clusters_explain_most_of_the_spread(spark, data_dir):
-    vectors = neighbourhoods(DataFolder(spark, data_dir).voxels(), CUBE).where("size(neighbours) = 27").toArrow().to_pandas()
-    clustered = queries.cluster_neighbourhoods(spark, data_dir).toArrow().to_pandas()
+    vectors = fetch(neighbourhoods(DataFolder(spark, data_dir).voxels(), CUBE).where("size(neighbours) = 27"))
+    clustered = fetch(queries.cluster_neighbourhoods(spark, data_dir))
     assert same_rows(clustered, vectors, [*KEY, "label"])
     assert set(clustered.cluster_id) == set(range(8))
 
@@ -146,17 +153,21 @@ def test_the_distance_model_is_the_least_squares_fit(spark):
 
 def test_comparing_frames_in_one_pass_equals_trying_each_alone(spark):
     rng = np.random.default_rng(0)
-    noise = [voxels(spark, random_cells(rng, (9, 8, 4)), random_cells(rng, (9, 8, 4), [0, 9]), number) for number in (1, 2)]
+    seen, unseen = (
+        voxels(spark, random_cells(rng, (9, 8, 4)), random_cells(rng, (9, 8, 4), [0, 9]), volume_id)
+        for volume_id in (1, 2)
+    )
     frames = [Frame(1, 3, 1), Frame(3, 1, 3)]
-    report = dict(rows(evaluation.compare_frames(noise[0].union(noise[1]), frames, F.col("volume_id") == 2), "frame", "auc"))
+    report = dict(rows(evaluation.compare_frames(seen.union(unseen), frames, F.col("volume_id") == 2), "frame", "auc"))
     for frame in frames:
-        alone = models.score(jobs.train_classifier(noise[0], frame), evaluation.full_width_samples(noise[1], frame))
-        assert report[str(frame)] == pytest.approx(auc(alone.toArrow().to_pandas(), "score"), abs=1e-3)
+        alone = models.score(jobs.train_classifier(seen, frame), evaluation.full_width_samples(unseen, frame))
+        assert report[str(frame)] == pytest.approx(auc(fetch(alone), "score"), abs=1e-3)
 
 
 def test_the_saved_classifier_gives_the_same_scores(spark, output):
     unseen = voxels(spark, *bright_fibres(1), volume_id=2)
-    scored = jobs.train_and_test(voxels(spark, *bright_fibres(0)).union(unseen).union(unseen), CUBE, F.col("volume_id") == 2, output)
+    with_copies = voxels(spark, *bright_fibres(0)).union(unseen).union(unseen)
+    scored = jobs.train_and_test(with_copies, CUBE, F.col("volume_id") == 2, output)
     again = models.score(models.LinearModel.load(spark, output), evaluation.full_width_samples(unseen, CUBE))
     assert rows(scored) == rows(again, *scored.columns)
     assert scored.where("predicted != label").count() <= 0.05 * scored.count()
@@ -164,7 +175,8 @@ def test_the_saved_classifier_gives_the_same_scores(spark, output):
 
 def test_cluster_centres_are_saved(spark, output):
     image = random_cells(np.random.default_rng(0), (8, 8, 4))
-    assert jobs.cluster_neighbourhoods(voxels(spark, image), CUBE, 8, output).where("label IS NULL").count() == 6 * 6 * 2
+    clustered = jobs.cluster_neighbourhoods(voxels(spark, image), CUBE, 8, output)
+    assert clustered.where("label IS NULL").count() == 6 * 6 * 2
     assert np.shape(KMeansModel.load(output).clusterCenters()) == (8, 27)
 
 

@@ -22,7 +22,10 @@ def made_up_samples(foreground, background):
 
 def share_within(tolerance, matches, samples):
     """Check that each foreground sample has one true match, and give the share that is close to the best."""
-    foreground, background = ({tuple(row[:4]): np.array(row[5]) for row in samples if row[4] == label} for label in ("foreground", "background"))
+    foreground, background = (
+        {tuple(row[:4]): np.array(row[5]) for row in samples if row[4] == label}
+        for label in ("foreground", "background")
+    )
     everything, found = np.array(list(background.values())), matches.collect()
     assert sorted(match[:4] for match in found) == sorted(foreground)
     close = []
@@ -41,7 +44,8 @@ def test_matches_in_the_sample_data_are_close_to_the_best(spark, data_dir):
 def test_the_search_widens_through_several_levels_until_the_audit_passes(spark):
     rng = np.random.default_rng(0)
     samples = made_up_samples(rng.integers(0, 256, (150, 9)), rng.integers(0, 256, (700, 9)))
-    matches = nearest_background(table(spark, SCHEMA, samples), tolerance=1, audited_share=1, cell_size=50, max_fanout=4)
+    stored = table(spark, SCHEMA, samples)
+    matches = nearest_background(stored, tolerance=1, audited_share=1, cell_size=50, max_fanout=4)
     assert share_within(1, matches, samples) == 1
 
 

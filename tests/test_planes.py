@@ -49,7 +49,7 @@ def test_packing_and_unnesting_are_inverses(spark):
     loose = voxels(spark, image)
     packed = planes.pack_planes(loose.union(loose), catalogue(spark, {1: (3, 2)}))
     assert rows(planes.to_voxels(packed, Mode.COMPAT).dropna()) == rows(loose)
-    assert all(len(pixels) == 6 and pixels.count(None) == gaps for pixels, gaps in packed.select("pixels", "missing_count").collect())
+    assert all(len(row.pixels) == 6 and row.pixels.count(None) == row.missing_count for row in packed.collect())
 
 
 def test_a_deep_volume_can_be_assembled_in_slabs(spark):

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import voxels
 from tests.compare import assert_matches_sql
-from voxelmill.operators import catalogue, queries, sql
+from voxelmill.operators import catalogue, queries, sql, tiles
 from voxelmill.sources import queries as sources
 
 
@@ -41,3 +43,11 @@ def test_the_channel_join_is_one_shuffle(plan_of):
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_result(spark, awkward_data_dir, monkeypatch, name):
     monkeypatch.setattr(catalogue, "MAX_BROADCAST_VOLUMES", 0)
     assert_matches_sql(getattr(queries, name)(spark, awkward_data_dir), getattr(sql, name.upper()), awkward_data_dir)
+
+
+def test_among_many_tasks_neighbouring_tiles_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "task_count", lambda spark: 300)
+    cells = voxels(spark, {(x, y, 0): 1 for x in range(8) for y in range(8)}).withColumn("is_centre", F.lit(False))
+    one_cell_tiles = tiles.Tiling(halo=(0, 0, 0), edge=(1, 1, 1)).cut(cells)
+    per_task = one_cell_tiles.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert [row["count"] for row in per_task.collect()] == [16] * 4

@@ -48,7 +48,7 @@ def test_only_new_planes_and_higher_revisions_are_merged(spark, volumes, output)
 
 
 def test_changes_are_listed_and_reach_the_planes_beside_them(spark, volumes, output):
-    first = [plane(1, channel, z, pixels) for z in range(5) for channel, pixels in (("image", [z, 9]), ("dist", [0, 2]))]
+    first = [plane(1, "image", z, [z, 9]) for z in range(5)] + [plane(1, "dist", z, [0, 2]) for z in range(5)]
     second = [plane(1, "image", 0, [50, 9], revision=2), plane(1, "dist", 4, [3, 4], revision=2)]
     store = SampleStore(spark, output, Frame(1, 1, 3))
     store.refresh(1, table(spark, "scan_planes", first), volumes)

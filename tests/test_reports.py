@@ -71,16 +71,19 @@ def assert_estimates_are_close(estimates, labelled_vectors, frame):
     assert len(estimates) == len(blocks) == 2
     for label, sample_count, *estimated in estimates:
         unturned = np.array(blocks[label])
-        turned = np.concatenate([np.rot90(side, turns, (1, 2)) for side in (unturned, unturned[:, ::-1]) for turns in range(4)])
+        sides = unturned, unturned[:, ::-1]
+        turned = np.concatenate([np.rot90(side, turns, (1, 2)) for side in sides for turns in range(4)])
         assert sample_count == len(unturned)
-        assert estimated == pytest.approx([len({block.tobytes() for block in found}) for found in (unturned, turned)], rel=0.03)
+        exact = [len({block.tobytes() for block in found}) for found in (unturned, turned)]
+        assert estimated == pytest.approx(exact, rel=0.03)
 
 
 def test_distinct_vectors_with_many_repeats(spark):
     rng = np.random.default_rng(2)
     image, dist = random_cells(rng, (20, 20, 2), [0, 0, 0, 1]), random_cells(rng, (20, 20, 2), [0, 9])
     expected = [sample[-2:] for sample in brute_force.samples(image, dist, (3, 3, 1))]
-    assert_estimates_are_close(rows(vectors.distinct_vectors(voxels(spark, image, dist), Frame(3, 3, 1))), expected, Frame(3, 3, 1))
+    frame = Frame(3, 3, 1)
+    assert_estimates_are_close(rows(vectors.distinct_vectors(voxels(spark, image, dist), frame)), expected, frame)
 
 
 def test_distinct_vectors_of_the_sample_data(spark, data_dir):

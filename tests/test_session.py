@@ -1,4 +1,4 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and whose settings win."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,17 +6,19 @@ from urllib.parse import urlparse
 
 import pytest
 
-from voxelmill.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from voxelmill.session import SHARED_FOLDER_SETTING, defaults, materialize, shared_folder
 
 
 def session_on(master, settings=None):
-    return SimpleNamespace(conf=settings or {}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings or {}, sparkContext=context)
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert sorted(row.id for row in stored.collect()) == [0, 1, 2]
-    assert all(Path(urlparse(file).path).is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING)) for file in stored.inputFiles())
+    shared = spark.conf.get(SHARED_FOLDER_SETTING)
+    assert all(Path(urlparse(file).path).is_relative_to(shared) for file in stored.inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -27,3 +29,11 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_local_session_falls_back_to_a_temporary_folder():
     assert Path(urlparse(shared_folder(session_on("local[2]"))).path).is_dir()
+
+
+def test_defaults_yield_to_chosen_settings_and_are_undone(spark):
+    chosen, open_setting = "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.getAll
+    with defaults(spark, {chosen: "UTC", open_setting: 5}):
+        assert (spark.conf.get(chosen), spark.conf.get(open_setting)) == (before[chosen], "5")
+    assert spark.conf.getAll == before

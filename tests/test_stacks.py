@@ -43,7 +43,8 @@ def test_every_expected_file_gets_a_status(spark, mode, oversized):
         "3_dist.tiff": (None, "missing_or_empty", None),
         "4_image.tiff": (tiff(np.ones((1, 5, 5))), oversized, 1),
     }
-    entries = [stack_file(path, content) for path, (content, _, _) in cases.items()] + [stack_file("9_image.tiff", b"?")]
+    entries = [stack_file(path, content) for path, (content, _, _) in cases.items()]
+    entries.append(stack_file("9_image.tiff", b"?"))
     volumes = catalogue(spark, dict.fromkeys((1, 2, 3, 4), (4, 3)), "stack")
     checked = stacks.check_stacks(volumes, table(spark, "stack_files", entries), mode)
     expected = [(path, *outcome) for path, (_, *outcome) in cases.items()] + [("4_dist.tiff", "missing_or_empty", None)]
@@ -59,7 +60,7 @@ def test_compat_keeps_the_leading_bytes_rather_than_a_crop(spark):
 def test_a_folder_is_read_with_relative_paths(spark, tmp_path):
     contents = {"1_image.tiff": b"a", "prüfung/copy of 2_dist.tiff": b"bc", "k=v/50%.tiff": b"d"}
     files = read_stack_files(spark, write_files(tmp_path / "scans ä", contents))
-    assert rows(files, "path", "length", "content") == sorted((path, len(data), data) for path, data in contents.items())
+    assert rows(files.drop("modified_at")) == sorted((path, len(data), data) for path, data in contents.items())
 
 
 def test_conversion_writes_good_pairs_and_quarantines_the_rest(spark, tmp_path, output):
@@ -122,10 +123,10 @@ def plain_stacks(spark, sample_stacks):
 
 def whole_pairs(plain_stacks, fits):
     """{volume_id: (arrival of the later file, image array, distance array)}."""
-    sound = {key: (file, pages) for key, (file, pages) in plain_stacks.items() if all(fits(file, page) for page in pages)}
+    sound = {key for key, (file, pages) in plain_stacks.items() if all(fits(file, page) for page in pages)}
     pairs = {}
-    for volume_id in {volume_id for volume_id, _ in sound if {(volume_id, "image"), (volume_id, "dist")} <= sound.keys()}:
-        both = [sound[volume_id, channel] for channel in ("image", "dist")]
+    for volume_id in {volume_id for volume_id, _ in sound if {(volume_id, "image"), (volume_id, "dist")} <= sound}:
+        both = [plain_stacks[volume_id, channel] for channel in ("image", "dist")]
         arrays = [np.array([np.resize(page, (file["y_dim"], file["x_dim"])) for page in pages]) for file, pages in both]
         pairs[volume_id] = (max(file["modified_at"] for file, _ in both), *arrays)
     return pairs
@@ -146,7 +147,9 @@ def test_sample_stacks_decode_as_another_decoder_reads_them(spark, data_dir, sam
     )
 
 
-@pytest.mark.parametrize(("query", "fits"), [(jobs.convert_stacks, has_shape), (jobs.convert_stacks_compat, has_enough_bytes)])
+@pytest.mark.parametrize(
+    ("query", "fits"), [(jobs.convert_stacks, has_shape), (jobs.convert_stacks_compat, has_enough_bytes)]
+)
 def test_sample_stacks_convert_to_their_text(spark, data_dir, plain_stacks, query, fits):
     assert rows(query(spark, data_dir)) == sorted(
         (volume_id, f"{volume_id}_image.txt", len(image), len(dist), volume_text(image, dist))

@@ -106,7 +106,7 @@ def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start or resume a streaming job on a data folder whose tables are folders that gain files."""
+    """Start or resume a streaming job on one of a data folder's tables, taking up the files added to it."""
     data, (table, open_job) = DataFolder(spark, args.input), _STREAMS[args.job]
     job = open_job(data, args.output, Frame(*args.size))
     if args.every is None:

@@ -45,7 +45,8 @@ UNTURNED = VARIANTS[0]
 def orientation_array(variants: Sequence[str] = VARIANTS) -> Column:
     """The named orientations as a literal array of structs with the fields of `Orientation`."""
     table = json.dumps([asdict(ORIENTATIONS[variant]) for variant in variants])
-    return F.from_json(F.lit(table), "array<struct<variant: string, flips_x: boolean, flips_y: boolean, swaps: boolean>>")
+    schema = "array<struct<variant: string, flips_x: boolean, flips_y: boolean, swaps: boolean>>"
+    return F.from_json(F.lit(table), schema)
 
 
 def swap(orientation: Column, along_x: Column, along_y: Column) -> tuple[Column, Column]:

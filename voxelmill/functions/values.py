@@ -5,7 +5,28 @@ from enum import StrEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = "[+-]?[0-9]+"
+
+def integer_pattern(least: int, most: int) -> str:
+    """A regular expression for the integers from `least` to `most`, with an optional sign and leading zeros.
+
+    `least` is negative and has as many digits as `most`. The pattern lets a whole file be checked in one scan,
+    without first splitting it into millions of strings.
+    """
+
+    def up_to(limit: int) -> str:
+        digits = str(limit)
+        lower_at_one_digit = [
+            f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+            for place, digit in enumerate(digits)
+            if digit != "0"
+        ]
+        return f"0*(?:{'|'.join([digits, *lower_at_one_digit])})"
+
+    too_short_to_overflow = f"[+-]?+[0-9]{{1,{len(str(most)) - 1}}}+"
+    return rf"(?:{too_short_to_overflow}|\+?{up_to(most)}|-{up_to(-least)})(?![0-9])"
+
+
+INT32_PATTERN = integer_pattern(-(2**31), 2**31 - 1)
 
 
 class Mode(StrEnum):
@@ -37,7 +58,7 @@ def read_byte(stored: Column, mode: Mode) -> Column:
 
 def parse_int(text: Column) -> Column:
     """An optional sign and ASCII digits as a 32-bit integer; null for anything else, white space included."""
-    return F.when(text.rlike(rf"\A{INTEGER_PATTERN}\z"), text.try_cast("int"))
+    return F.when(text.rlike(rf"\A{INT32_PATTERN}\z"), text.try_cast("int"))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -36,16 +36,14 @@ def areas_under_roc(samples: DataFrame, log_odds: Sequence[Column]) -> DataFrame
     limited = F.least(F.greatest("log_odds", F.lit(-_ODDS_LIMIT)), F.lit(_ODDS_LIMIT))
     foreground, background = F.col(FOREGROUND), F.col(BACKGROUND)
     outranked = F.sum(background).over(Window.partitionBy("model").orderBy("bin")) - background / 2
+    ordered_pairs, pairs = F.sum(foreground * F.col("outranked")), F.sum(foreground).cast("double") * F.sum(background)
     return (
         samples.select("label", F.posexplode(F.array(*log_odds)).alias("model", "log_odds"))
         .groupBy("model", F.floor(limited / _ODDS_STEP).alias("bin"))
         .agg(*(F.count_if(F.col("label") == label).alias(label) for label in (FOREGROUND, BACKGROUND)))
         .withColumn("outranked", outranked)
         .groupBy("model")
-        .agg(
-            F.sum(foreground + background).alias("test_rows"),
-            F.try_divide(F.sum(foreground * F.col("outranked")), F.sum(foreground).cast("double") * F.sum(background)).alias("auc"),
-        )
+        .agg(F.sum(foreground + background).alias("test_rows"), F.try_divide(ordered_pairs, pairs).alias("auc"))
     )
 
 

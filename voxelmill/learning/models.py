@@ -3,6 +3,7 @@
 from dataclasses import astuple, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from voxelmill.learning.moments import sample_count, sum_moments
 # Added to every variance, so that constant or duplicate cells cannot make the fit singular.
 _RIDGE = 1e-3
 
+_MODEL_SCHEMA = "frame array<int>, weights array<double>, intercept double"
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -39,14 +42,13 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a one-row Parquet table, refusing an existing `path`."""
-        fields = {"frame": np.array(astuple(self.frame)), "weights": np.array(self.weights), "intercept": self.intercept}
-        row = spark.range(0, 1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in fields.items()))
-        row.write.parquet(path)
+        row = pa.table({"frame": [astuple(self.frame)], "weights": [self.weights], "intercept": [self.intercept]})
+        spark.createDataFrame(row, _MODEL_SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read back what `save` stored."""
-        row = spark.read.schema("frame array<bigint>, weights array<double>, intercept double").parquet(path).first()
+        row = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
         return cls(Frame(*row.frame), tuple(row.weights), row.intercept)
 
 

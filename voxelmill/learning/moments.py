@@ -33,7 +33,8 @@ def sum_moments(samples: DataFrame, frame: Frame, group: Column, groups: int) ->
                 sums[number] += members.T @ members
         yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
 
-    per_task = samples.select(group.cast("int").alias("group"), "neighbours").mapInArrow(accumulate, "entry long, value double")
+    grouped = samples.select(group.cast("int").alias("group"), "neighbours")
+    per_task = grouped.mapInArrow(accumulate, "entry bigint, value double")
     totals = per_task.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
     moments = np.zeros(groups * width * width)
     moments[totals["entry"].to_numpy()] = totals["value"].to_numpy()

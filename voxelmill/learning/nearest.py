@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from voxelmill.functions.labels import BACKGROUND, FOREGROUND
@@ -20,6 +20,7 @@ from voxelmill.schema import VOXEL_KEY
 from voxelmill.session import materialize, task_count
 
 _BLOCK_SIZE = 8192
+_QUERIES_PER_BATCH = 256
 _SAMPLES_PER_CENTRE = 16
 _AUDIT_SIZE = 500
 
@@ -80,7 +81,7 @@ def _fit_centres(points: DataFrame, fanout: int) -> DataFrame:
 
     def fit(sample: pa.Table) -> pa.Table:
         vectors, cell = _matrix(sample), sample["cell"][0].as_py()
-        centres = np.array([part.mean(axis=0).round() for part in _split_evenly(vectors, fanout)], np.int32)
+        centres = np.array([np.rint(part.mean(axis=0)) for part in _split_evenly(vectors, fanout)], np.int32)
         # A centre that attracts no point would stand for an empty cell.
         centres = centres[np.unique(_rank(vectors, centres, 1))]
         children = cell * fanout + np.arange(len(centres))
@@ -122,7 +123,7 @@ def _compare(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame
     sizes = materialize(blocks(queries, "query").join(blocks(candidates, "candidate"), "cell"), "cell-sizes")
     key = ["cell", "query_block", "candidate_block"]
 
-    def grouped(points: DataFrame, side: str, other_side: str):
+    def grouped(points: DataFrame, side: str, other_side: str) -> GroupedData:
         return (
             points.join(sizes, "cell")
             .withColumn(f"{side}_block", F.pmod(F.xxhash64("id"), f"{side}_blocks"))
@@ -145,11 +146,13 @@ def _rank(queries: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray
     """For each query, the row numbers of its `count` closest candidates."""
     count, candidates = min(count, len(candidates)), candidates.astype(np.float32)
     half_norms = np.square(candidates).sum(axis=1) / 2
-    winners = []
-    for start in range(0, len(queries), 256):
-        remoteness = half_norms - queries[start : start + 256].astype(np.float32) @ candidates.T
-        winners.append(remoteness.argmin(axis=1)[:, None] if count == 1 else remoteness.argpartition(count - 1)[:, :count].copy())
-    return np.concatenate(winners)
+    winners = np.empty((len(queries), count), np.int64)
+    for start in range(0, len(queries), _QUERIES_PER_BATCH):
+        batch = slice(start, start + _QUERIES_PER_BATCH)
+        remoteness = half_norms - queries[batch].astype(np.float32) @ candidates.T
+        closest_first = remoteness.argmin(axis=1, keepdims=True) if count == 1 else remoteness.argpartition(count - 1)
+        winners[batch] = closest_first[:, :count]
+    return winners
 
 
 def _split_evenly(vectors: np.ndarray, parts: int) -> list[np.ndarray]:

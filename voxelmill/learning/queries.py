@@ -19,7 +19,8 @@ def _held_out() -> Column:
 
 def train_voxel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the foreground classifier, and score the labelled voxels of volumes it has not seen."""
-    return jobs.train_and_test(DataFolder(spark, data_dir).voxels(), CUBE, _held_out(), fresh_folder(spark, "classifier"))
+    voxels = DataFolder(spark, data_dir).voxels()
+    return jobs.train_and_test(voxels, CUBE, _held_out(), fresh_folder(spark, "classifier"))
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,8 @@ def find_components(
     """Split (volume_id, x, y, z, value) rows into components of voxels that are `adjacent` to one another.
 
     Returns the voxels with their `piece`, and a (volume_id, piece, component) table of the pieces that cross
-    a tile border. A piece is never larger than a tile, so aggregate by piece first and then pass the result
-    to `with_component`. Both ids are only meaningful within their volume.
+    a tile border, for `with_component`. A component can hold most of the voxels, but a piece is never larger
+    than a tile, so join voxels by piece. Both ids are only meaningful within their volume.
     """
     forward = [offset for offset in adjacent if offset > (0, 0, 0)]
 
@@ -100,11 +100,8 @@ def _resolve_links(links: DataFrame, links_per_task: int, level: int = 0) -> Dat
         schema = links.toDF("volume_id", "piece", "component").schema
         return materialize(links.groupBy("volume_id").applyInArrow(_resolve_in_task, schema), "components")
 
-    both_ways = F.array(F.struct(F.col("a").alias("piece"), F.col("b").alias("other")),
-                        F.struct(F.col("b").alias("piece"), F.col("a").alias("other")))
-    candidates = links.select("volume_id", F.inline(both_ways)).select(
-        "volume_id", "piece", F.explode(F.array("piece", "other")).alias("candidate")
-    )
+    either_end = F.explode(F.array("a", "b"))
+    candidates = links.withColumn("piece", either_end).withColumn("candidate", either_end)
     chosen = F.min_by("candidate", F.xxhash64("candidate", F.lit(level)))
     step = materialize(candidates.groupBy("volume_id", "piece").agg(chosen.alias("component")), "merges")
     remaining = _distinct_links(_renamed(_renamed(links, "a", step), "b", step))

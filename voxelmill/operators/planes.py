@@ -5,7 +5,7 @@ A planes table has one row per volume_id, channel and z, with x_dim, y_dim and t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.evaluation import computed_once
@@ -62,10 +62,14 @@ def pack_planes(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
 
 
 def orient_planes(planes: DataFrame, variants: Sequence[str] = VARIANTS) -> DataFrame:
-    """Each plane turned into each of `variants`, with the turned plane's width and height. Needs no shuffle."""
+    """Each plane turned into each of `variants`, with the turned plane's width and height. Needs no shuffle.
+
+    Any orientation walks the source pixels from one corner, with one fixed step along a row and another
+    from row to row.
+    """
     orientation = F.col("orientation")
 
-    def source_index(x: int, y: int):
+    def source_index(x: int, y: int) -> Column:
         src_x, src_y = source_position(orientation, F.lit(x), F.lit(y), Mode.GEOMETRIC)
         return src_y * F.col("x_dim") + src_x
 
@@ -78,10 +82,10 @@ def orient_planes(planes: DataFrame, variants: Sequence[str] = VARIANTS) -> Data
         y_step=source_index(0, 1) - source_index(0, 0),
     )
 
-    def line(start, step: str, length: str):
+    def line(start: Column, step: str, length: str) -> Column:
         return F.sequence(start, start + (F.col(length) - 1) * F.col(step), step)
 
-    def row(start):
+    def row(start: Column) -> Column:
         return F.transform(line(start, "x_step", "width"), lambda index: F.get("pixels", index))
 
     return (

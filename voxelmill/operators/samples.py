@@ -10,6 +10,7 @@ from voxelmill.functions.grid import turned_position
 from voxelmill.functions.labels import is_labelled, label_of
 from voxelmill.functions.orientations import ORIENTATIONS, VARIANTS, orientation_array
 from voxelmill.functions.values import Mode
+from voxelmill.operators.catalogue import with_shape
 from voxelmill.operators.tiles import DEFAULT_EDGE, Tiling
 from voxelmill.operators.vectors import Edges, read_vectors
 from voxelmill.operators.voxels import in_channel
@@ -74,8 +75,8 @@ def turned_vectors(voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT
 
 
 def listed_tiles(tiling: Tiling, voxels: DataFrame, volumes: DataFrame) -> DataFrame:
-    """The tiles that `augment_tiles` reads: those of the listed volumes, with each volume's shape."""
-    return tiling.cut(labelled_centres(voxels), SHAPE, volumes)
+    """The tiles that `augment_tiles` reads. The catalogue is joined to patches, which are far fewer than voxels."""
+    return tiling.stack_patches(with_shape(tiling.pack_patches(labelled_centres(voxels)), volumes), SHAPE)
 
 
 def augment_tiles(tiling: Tiling, tiles: DataFrame, frame: Frame, variants: Sequence[str] = VARIANTS) -> DataFrame:

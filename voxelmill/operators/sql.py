@@ -18,7 +18,8 @@ def label_of(distance: str) -> str:
 def frame(rx: int, ry: int, rz: int) -> str:
     """A table of the offsets within the given radii."""
     return f"""(SELECT dx::INT AS dx, dy::INT AS dy, dz::INT AS dz, dx = 0 AND dy = 0 AND dz = 0 AS centre
-        FROM generate_series(-{rx}, {rx}) a(dx), generate_series(-{ry}, {ry}) b(dy), generate_series(-{rz}, {rz}) c(dz))"""
+        FROM generate_series(-{rx}, {rx}) a(dx), generate_series(-{ry}, {ry}) b(dy),
+             generate_series(-{rz}, {rz}) c(dz))"""
 
 
 def around(centres: str, radii: tuple[int, int, int], image: str = "image", shared: str = "volume_id") -> str:
@@ -88,7 +89,8 @@ moved AS (
                          ('rotate270_nomirror', y_dim - y, x), ('rotate270_mirror', y, x)) moves(variant, p, q)
 ),
 indexed AS (
-    SELECT i.*, x_dim, y_dim, (z::BIGINT * y_dim + y) * x_dim + x AS place FROM image i JOIN scan_volumes USING (volume_id)
+    SELECT i.*, x_dim, y_dim, (z::BIGINT * y_dim + y) * x_dim + x AS place
+    FROM image i JOIN scan_volumes USING (volume_id)
 )"""
 
 
@@ -113,7 +115,8 @@ def _links(table: str, condition: str) -> str:
 nodes AS (SELECT *, row_number() OVER (ORDER BY volume_id, z, y, x) AS node FROM {table}),
 links AS (
     SELECT s.node AS source, t.node AS target
-    FROM (SELECT node, volume_id, x + dx AS x, y + dy AS y, z + dz AS z FROM nodes, {frame(1, 1, 1)} WHERE {condition}) s
+    FROM (SELECT node, volume_id, x + dx AS x, y + dy AS y, z + dz AS z
+          FROM nodes, {frame(1, 1, 1)} WHERE {condition}) s
     JOIN nodes t USING (volume_id, x, y, z)
 )"""
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Offset
-from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.session import task_count
 
 TILE_KEY = ("volume_id", "tile_x", "tile_y", "tile_z")
@@ -27,6 +26,11 @@ MAX_FRAME_SIZE = 2 * _MAX_HALO + 1
 _COORDINATE_SHIFTS = (0, 8, 16)
 _VALUE_SHIFT = 24
 
+# Among many tasks, tiles stay together in blocks of 4 x 4. A task then writes a few large files of samples
+# instead of a small one for every tile.
+_MANY_TASKS = 256
+_BLOCK_SHIFT = 2
+
 
 def packed_voxel(value: Column) -> Column:
     """The columns x, y and z together with `value` (up to 40 bits), in the form that tile rows hold."""
@@ -63,37 +67,40 @@ class Tiling:
         wanted = (min(max(side, 4 * reach), 2 * _MAX_HALO) for side, reach in zip(edge, halo))
         return cls(halo, tuple(1 << (side - 1).bit_length() for side in wanted))
 
-    def cut(self, voxels: DataFrame, details: Sequence[str] = (), volumes: DataFrame | None = None) -> DataFrame:
+    def cut(self, voxels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Group (volume_id, x, y, z, value, is_centre) rows into one row per tile.
 
         A centre is a position to compute something for; it goes to the `centres` of the one tile whose core
         holds it. Any other row goes to the `cells` of every tile that can see it. Copies of a row count once.
-        Tiles also get the per-volume columns named in `details`. If `volumes` is given they are taken from
-        there, and only its volumes are kept.
+        `keep` names per-volume columns for the tiles to carry.
+        """
+        return self.stack_patches(self.pack_patches(voxels, keep), keep)
 
-        Rows are first combined, on the map side, into one patch per tile and plane. That keeps aggregation
-        buffers small and makes both shuffles move arrays instead of single voxels.
+    def pack_patches(self, voxels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The first half of `cut`: combine voxels, on the map side, into one `patch` per tile and plane.
+
+        Stopping at a plane keeps aggregation buffers small, and both shuffles move arrays instead of voxels.
         """
-        rows = voxels.withColumn("packed", packed_voxel(F.col("value")))
-        patch_key = ("volume_id", "z", "tile_x", "tile_y", "is_centre", *(details if volumes is None else ()))
-        patches = (
-            self._assign(self._assign(rows, "x"), "y")
-            # Spark sorts the rows of this aggregation, and does so fastest if the first key tells groups apart.
-            .groupBy(F.xxhash64(*patch_key), *patch_key)
-            .agg(F.collect_set("packed").alias("patch"))
-            .select(*patch_key, "patch")
-        )
-        if volumes is not None:
-            patches = join_by_volume(patches, volumes.select("volume_id", *details))
-        is_centre = F.col("is_centre")
+        key = ("volume_id", "z", "tile_x", "tile_y", "is_centre", *keep)
+        rows = self._assign(self._assign(voxels.withColumn("packed", packed_voxel(F.col("value"))), "x"), "y")
+        # Spark sorts the rows of this aggregation, and does so fastest if the first key tells groups apart.
+        return rows.groupBy(F.xxhash64(*key), *key).agg(F.collect_set("packed").alias("patch")).select(*key, "patch")
+
+    def stack_patches(self, patches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The second half of `cut`: stack patches into tiles and spread those over the tasks."""
+        tasks = task_count(patches.sparkSession)
+        shift = _BLOCK_SHIFT if tasks >= _MANY_TASKS else 0
+        blocks = {f"block_{axis}": F.shiftright(f"tile_{axis}", shift) for axis in "xy"}
+        is_centre, patch = F.col("is_centre"), F.col("patch")
         return (
-            self._assign(patches, "z")
-            .repartition(task_count(voxels.sparkSession), *TILE_KEY)
-            .groupBy(*TILE_KEY, *details)
+            self._assign(patches.withColumns(blocks), "z")
+            .repartition(tasks, "volume_id", *blocks, "tile_z")
+            .groupBy(*TILE_KEY, *blocks, *keep)
             .agg(
-                F.flatten(F.collect_list(F.when(~is_centre, F.col("patch")))).alias("cells"),
-                F.flatten(F.collect_list(F.when(is_centre, F.col("patch")))).alias("centres"),
+                F.flatten(F.collect_list(F.when(~is_centre, patch))).alias("cells"),
+                F.flatten(F.collect_list(F.when(is_centre, patch))).alias("centres"),
             )
+            .drop(*blocks)
         )
 
     def _assign(self, rows: DataFrame, axis: str) -> DataFrame:

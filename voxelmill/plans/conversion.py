@@ -1,6 +1,6 @@
 """Jobs that produce volume text files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.values import Mode
@@ -19,7 +19,7 @@ TEXT_MANIFEST_SCHEMA = (
 )
 
 
-def _depths(column: str) -> list:
+def _depths(column: str) -> list[Column]:
     return [F.max(F.when(in_channel(name), F.col(column))).alias(f"{name}_depth") for name in (IMAGE, DIST)]
 
 

@@ -154,4 +154,5 @@ def resume_training_set(spark: SparkSession, data_dir: str, cutoff: datetime = C
     job.run(data.volumes(), files.where(F.col("modified_at") < cutoff), number=1)
     job.run(data.volumes(), files, number=2)
     totals = sample_totals(job.samples.history())
-    return totals.join(job.finished(), "volume_id").select("volume_id", "variant", "written_in_run", *totals.columns[2:])
+    counts = totals.drop("volume_id", "variant").columns
+    return totals.join(job.finished(), "volume_id").select("volume_id", "variant", "written_in_run", *counts)

@@ -85,7 +85,8 @@ class SampleStore:
         changed = self.planes.table.history().where(F.col("load") > applied[-1])
         affected = materialize(self._within_reach(changed).select("volume_id", "z").distinct(), "affected-planes")
         needed = self._within_reach(affected.withColumn("channel", F.explode(F.lit([IMAGE, DIST]))))
-        return _differences(_without_deleted(self.table.latest(affected)), self._build(self.planes.table.latest(needed)))
+        stored = _without_deleted(self.table.latest(affected))
+        return _differences(stored, self._build(self.planes.table.latest(needed)))
 
     def _within_reach(self, planes: DataFrame) -> DataFrame:
         """Each plane key, and for an image plane also the keys of those that share a frame with it."""
@@ -103,6 +104,7 @@ def _without_deleted(latest: DataFrame) -> DataFrame:
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     sample = F.struct("brightness", "label", "neighbours")
-    both = old.select(*VOXEL_KEY, sample.alias("old")).join(new.select(*VOXEL_KEY, sample.alias("new")), list(VOXEL_KEY), "full")
+    before, after = old.select(*VOXEL_KEY, sample.alias("old")), new.select(*VOXEL_KEY, sample.alias("new"))
+    both = before.join(after, list(VOXEL_KEY), "full")
     change_type = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     return both.where(~F.equal_null("old", "new")).select(*VOXEL_KEY, "new.*", change_type.alias("change_type"))

@@ -20,7 +20,8 @@ voxels AS (
     FROM kept_tokens
 ), {channels}"""
 
-_LINE = "format('(({},{},{}),({},{},List({})))', x, y, z, brightness, label, coalesce(array_to_string(neighbours, ', '), ''))"
+_LINE = """format('(({},{},{}),({},{},List({})))', x, y, z, brightness, label,
+    coalesce(array_to_string(neighbours, ', '), ''))"""
 
 _EARLY_PLANES = f"""
 early_planes AS (
@@ -43,7 +44,8 @@ offsets AS (
 
 text_sample_totals = f"""{text_status}, {_TOKEN_VOXELS},
 totals AS (
-    SELECT volume_id, 'rotate' || degrees || '_' || side AS variant, sample_count, foreground_count, cell_count, cell_sum
+    SELECT volume_id, 'rotate' || degrees || '_' || side AS variant,
+           sample_count, foreground_count, cell_count, cell_sum
     FROM (SELECT volume_id, count(*) FILTER (centre) AS sample_count,
                  count(*) FILTER (centre AND label = 'foreground') AS foreground_count,
                  count(*) AS cell_count, sum(cell)::BIGINT AS cell_sum
@@ -53,7 +55,8 @@ totals AS (
 
 WRITE_VOLUME_TEXT = f"""WITH {current_planes},
 sections AS (
-    SELECT volume_id, channel, count(*)::INT AS depth, string_agg(array_to_string(pixels, ',') || ',', '' ORDER BY z) AS text
+    SELECT volume_id, channel, count(*)::INT AS depth,
+           string_agg(array_to_string(pixels, ',') || ',', '' ORDER BY z) AS text
     FROM current_planes GROUP BY ALL HAVING list(z ORDER BY z) = range(count(*))
 )
 SELECT volume_id, i.depth AS image_depth, d.depth AS dist_depth, len(i.text || '~~' || d.text) AS char_count,
@@ -63,25 +66,30 @@ FROM sections i JOIN sections d USING (volume_id) WHERE i.channel = 'image' AND
 BUILD_TRAINING_SET = f"WITH {text_status}, {_TOKEN_VOXELS} {oriented_samples((1, 1, 1))}"
 
 BUILD_TRAINING_SET_COMPAT = f"""WITH {compat_tokens}, {_TOKEN_VOXELS}, {compat_samples}
-SELECT volume_id, volume_id || '_' || unnest(if(variant = 'rotate0_nomirror', [variant, 'neighours'], [variant])) AS folder,
+SELECT volume_id,
+       volume_id || '_' || unnest(if(variant = 'rotate0_nomirror', [variant, 'neighours'], [variant])) AS folder,
        {_LINE} AS line
 FROM compat_samples"""
 
-PLANES_TO_TRAINING_SET = f"WITH {current_planes}, {plane_voxels('current_planes')}, {channels} {oriented_samples((1, 1, 2))}"
+PLANES_TO_TRAINING_SET = f"""WITH {current_planes}, {plane_voxels("current_planes")}, {channels}
+{oriented_samples((1, 1, 2))}"""
 
 RECORDS_TO_SAMPLES = f"WITH {record_voxels}, {channels} {samples((1, 1, 1))}"
 
-WRITE_SAMPLES = f"WITH {unsigned_voxels} SELECT volume_id, variant, {_LINE} AS line FROM ({oriented_samples((1, 1, 0))})"
+WRITE_SAMPLES = f"""WITH {unsigned_voxels}
+SELECT volume_id, variant, {_LINE} AS line FROM ({oriented_samples((1, 1, 0))})"""
 
 NEIGHBOUR_OFFSETS = f"""WITH {_REQUESTS}
-SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY dx = 0 AND dy = 0 AND dz = 0, dx, dy, dz) - 1)::INT AS ordinal,
+SELECT run_id,
+       (row_number() OVER (PARTITION BY run_id ORDER BY dx = 0 AND dy = 0 AND dz = 0, dx, dy, dz) - 1)::INT AS ordinal,
        dx, dy, dz
 FROM offsets"""
 
 LAUNCH_TRAINING_RUNS = f"""WITH {unsigned_voxels}, {_REQUESTS},
 statuses AS (
     SELECT run_id, CASE WHEN fault IS NOT NULL THEN fault WHEN folder IS NULL OR folder = '' THEN 'bad_output'
-                        WHEN EXISTS (FROM requests e WHERE e.fault IS NULL AND e.folder = r.folder AND e.run_id < r.run_id)
+                        WHEN EXISTS (FROM requests e
+                                     WHERE e.fault IS NULL AND e.folder = r.folder AND e.run_id < r.run_id)
                             THEN 'output_exists'
                         ELSE 'done' END AS status
     FROM requests r
@@ -99,7 +107,8 @@ FROM statuses LEFT JOIN cells USING (run_id)"""
 
 UPSERT_PLANES = f"""WITH {current_planes}, {_EARLY_PLANES}
 SELECT volume_id, channel, z, c.revision, c.pixels,
-       CASE WHEN e.revision IS NULL THEN 'inserted' WHEN c.revision > e.revision THEN 'updated' ELSE 'unchanged' END AS action
+       CASE WHEN e.revision IS NULL THEN 'inserted' WHEN c.revision > e.revision THEN 'updated'
+            ELSE 'unchanged' END AS action
 FROM current_planes c LEFT JOIN early_planes e USING (volume_id, channel, z)"""
 
 REFRESH_TRAINING_SET = f"""WITH {current_planes}, {_EARLY_PLANES},

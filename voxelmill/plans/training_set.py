@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame
 from voxelmill.functions.orientations import VARIANTS
@@ -11,14 +10,14 @@ from voxelmill.functions.values import Mode
 from voxelmill.operators import compat, samples
 from voxelmill.operators.planes import to_voxels
 from voxelmill.plans.layout import Output
-from voxelmill.schema import SAMPLE_SCHEMA, VOXEL_KEY
+from voxelmill.schema import SAMPLE_SCHEMA
 from voxelmill.session import cached, task_count
 from voxelmill.sinks import quarantine
 from voxelmill.sinks.samples import read_sample_table, write_sample_table, write_sample_text
-from voxelmill.sources.files import OK, read_stack_files, read_text_files
+from voxelmill.sources.files import read_stack_files, read_text_files
 from voxelmill.sources.plane_feed import check_planes, current_planes
 from voxelmill.sources.records import parse_records, record_voxels
-from voxelmill.sources.sample_text import parse_sample_lines, read_sample_lines
+from voxelmill.sources.sample_text import check_sample_lines, line_samples, read_sample_lines
 from voxelmill.sources.stacks import check_stacks, require_pairs, stack_planes
 from voxelmill.sources.volume_text import check_texts, text_planes
 
@@ -88,8 +87,8 @@ def build_from_records(records: DataFrame, frame: Frame, output_folder: str) ->
 def reload_sample_text(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Turn folders of sample lines into a typed table, with the variant from each folder's name."""
     output = Output.new(spark, output_folder)
-    parsed = parse_sample_lines(read_sample_lines(spark, input_folder))
-    quarantine.rejected_lines(parsed).write.parquet(output.quarantine)
-    typed = parsed.where(F.col("status") == OK).select(*VOXEL_KEY, "variant", "brightness", "label", "neighbours")
+    checked = check_sample_lines(read_sample_lines(spark, input_folder))
+    quarantine.rejected_lines(checked).write.parquet(output.quarantine)
+    typed = line_samples(checked)
     typed.write.parquet(output.samples)
     return spark.read.schema(typed.schema).parquet(output.samples)

@@ -15,21 +15,22 @@ from voxelmill.operators.voxels import drop_unknown, in_channel, join_channels
 from voxelmill.schema import IMAGE, VOXEL_KEY
 
 
-def _histogram() -> Column:
-    """Aggregate (brightness, count) rows into an ascending array."""
-    return F.sort_array(F.collect_list(F.when(F.col("brightness").isNotNull(), F.struct("brightness", "count"))))
+def _binned(value: Column) -> Column:
+    """`value` on the rows that are histogram bins, so that other rows can share an aggregation with them."""
+    return F.when(F.col("brightness").isNotNull(), value)
 
 
 def _percentile(percent: int) -> Column:
     """Aggregate (brightness, count) rows to the value that is `percent` of the way up, rounding the rank up."""
-    rank = F.greatest(quotient(F.sum(F.when(F.col("brightness").isNotNull(), F.col("count"))) * percent + 99, 100), F.lit(1))
+    histogram = F.sort_array(F.collect_list(_binned(F.struct("brightness", "count"))))
+    rank = F.greatest(quotient(F.sum(_binned(F.col("count"))) * percent + 99, 100), F.lit(1))
 
     def advance(so_far: Column, entry: Column) -> Column:
         value = F.when(so_far["to_go"] > 0, entry["brightness"]).otherwise(so_far["value"])
         return F.struct((so_far["to_go"] - entry["count"]).alias("to_go"), value.alias("value"))
 
     start = F.struct(rank.alias("to_go"), F.lit(None).cast("int").alias("value"))
-    return F.aggregate(_histogram(), start, advance)["value"]
+    return F.aggregate(histogram, start, advance)["value"]
 
 
 def _exact(count: Column) -> Column:
@@ -39,18 +40,19 @@ def _exact(count: Column) -> Column:
 
 def brightness_quantiles(voxels: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
     """Percentiles of the brightness of each volume's foreground and background."""
+    percentiles = (_percentile(percent).alias(f"p{percent:02}") for percent in percents)
     return (
         drop_unknown(join_channels(voxels))
         .groupBy("volume_id", "label", "brightness")
         .count()
         .groupBy("volume_id", "label")
-        .agg(F.sum("count").alias("voxel_count"), *(_percentile(percent).alias(f"p{percent:02}") for percent in percents))
+        .agg(F.sum("count").alias("voxel_count"), *percentiles)
     )
 
 
 def brightness_by_distance(voxels: DataFrame) -> DataFrame:
     """The mean and lower median brightness at each distance from the tracing, over all volumes."""
-    binned = F.when(F.col("brightness").isNotNull(), F.col("count"))
+    binned = _binned(F.col("count"))
     return (
         join_channels(voxels)
         .groupingSets([("distance", "brightness"), ("distance", "volume_id")], "distance", "brightness", "volume_id")
@@ -130,7 +132,8 @@ def best_brightness_threshold(voxels: DataFrame) -> DataFrame:
             F.sum(BACKGROUND).over(volume).alias("negatives"),
         )
     )
-    hits, false_alarms, positives, negatives = map(F.col, ("true_foreground", "false_foreground", "positives", "negatives"))
+    hits, false_alarms = F.col("true_foreground"), F.col("false_foreground")
+    positives, negatives = F.col("positives"), F.col("negatives")
     merit = _exact(hits) * negatives - _exact(false_alarms) * positives
     accuracy = (hits / positives + (negatives - false_alarms) / negatives) / 2
     return (

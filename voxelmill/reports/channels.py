@@ -9,7 +9,8 @@ from voxelmill.operators.voxels import align_channels, join_channels
 
 def label_balance(voxels: DataFrame) -> DataFrame:
     """Per volume, the number of voxels with each label and the foreground's share of the labelled ones."""
-    counts = (F.count_if(F.col("label") == label).alias(f"{label}_count") for label in (FOREGROUND, BACKGROUND, UNKNOWN))
+    labels = (FOREGROUND, BACKGROUND, UNKNOWN)
+    counts = (F.count_if(F.col("label") == label).alias(f"{label}_count") for label in labels)
     share = F.try_divide("foreground_count", F.col("foreground_count") + F.col("background_count"))
     return join_channels(voxels).groupBy("volume_id").agg(*counts).withColumn("foreground_share", share)
 
@@ -20,7 +21,11 @@ def channel_alignment(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
     per_plane = (
         align_channels(voxels)
         .groupBy("volume_id", "z")
-        .agg(F.count_if(imaged).alias("image"), F.count_if(traced).alias("dist"), F.count_if(imaged & traced).alias("both"))
+        .agg(
+            F.count_if(imaged).alias("image"),
+            F.count_if(traced).alias("dist"),
+            F.count_if(imaged & traced).alias("both"),
+        )
     )
     per_volume = per_plane.groupBy("volume_id").agg(
         F.count_if(F.col("image") > 0).cast("int").alias("image_planes"),

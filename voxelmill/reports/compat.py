@@ -9,7 +9,6 @@ from voxelmill.functions.orientations import VARIANTS, orientation_array
 from voxelmill.functions.values import Mode
 from voxelmill.operators.catalogue import with_shape
 from voxelmill.operators.voxels import align_channels, join_channels
-from voxelmill.schema import VOXEL_KEY
 
 
 def signed_byte_loss(voxels: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def compat_divergence(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
     # With classes as +1, -1 and 0 for neither, the product of two says whether they agree.
     distance = F.col("distance")
     sign = F.when(is_foreground(distance), 1).when(is_background(distance), -1).otherwise(0)
-    imaged = with_shape(align_channels(voxels).dropna(subset="brightness").select(*VOXEL_KEY, sign.alias("sign")), volumes)
+    imaged = with_shape(align_channels(voxels).dropna(subset="brightness"), volumes).withColumn("sign", sign)
 
     x, y, z = map(F.col, "xyz")
     moved_x, moved_y = turned_position(F.col("orientation"), x, y, Mode.COMPAT)
@@ -42,8 +41,7 @@ def compat_divergence(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
         .select("*", F.posexplode(orientation_array()).alias("turn", "orientation"))
         .select("volume_id", "turn", "sign", flat_index(moved_x, moved_y, z).alias("index"), on_grid.alias("on_grid"))
     )
-    # Each index occurs once on this side, so its partitions are even and can be hashed instead of sorted.
-    centres = imaged.select("volume_id", flat_index(x, y, z).alias("index"), F.col("sign").alias("centre")).hint("shuffle_hash")
+    centres = imaged.select("volume_id", flat_index(x, y, z).alias("index"), F.col("sign").alias("centre"))
     agreement = F.when(F.col("on_grid"), F.col("sign") * F.col("centre"))
     counts = (
         reads.join(centres, ["volume_id", "index"], "left")

@@ -36,7 +36,9 @@ COMPAT_DIVERGENCE = f"""WITH {signed_voxels}, {moved},
 centres AS (
     SELECT volume_id, place, coalesce(label, 'unknown') AS centre FROM indexed LEFT JOIN dist USING (volume_id, x, y, z)
 ),
-reads AS (SELECT *, CASE WHEN p <= x_dim AND q <= y_dim THEN (z::BIGINT * y_dim + q) * x_dim + p END AS place FROM moved)
+reads AS (
+    SELECT *, CASE WHEN p <= x_dim AND q <= y_dim THEN (z::BIGINT * y_dim + q) * x_dim + p END AS place FROM moved
+)
 SELECT volume_id, variant, count(*) AS sample_count, count(*) FILTER (centre IS NULL) AS no_centre,
        count(*) FILTER (centre = label) AS same_label,
        count(*) FILTER (centre NOT IN (label, 'unknown')) AS opposite_label,
@@ -44,7 +46,9 @@ SELECT volume_id, variant, count(*) AS sample_count, count(*) FILTER (centre IS
 FROM reads LEFT JOIN centres USING (volume_id, place) GROUP BY ALL"""
 
 VECTOR_LENGTH_PROFILE = f"""WITH {unsigned_voxels},
-lengths AS (SELECT volume_id, x, y, z, label, count(*)::INT AS vector_length FROM {around("labelled", (2, 2, 1))} GROUP BY ALL)
+lengths AS (
+    SELECT volume_id, x, y, z, label, count(*)::INT AS vector_length FROM {around("labelled", (2, 2, 1))} GROUP BY ALL
+)
 SELECT label, vector_length, count(*) AS sample_count, count(*) / sum(count(*)) OVER (PARTITION BY label) AS label_share
 FROM lengths GROUP BY label, vector_length"""
 
@@ -69,13 +73,15 @@ FROM labelled JOIN along_z USING (volume_id, x, y, z) GROUP BY ALL"""
 
 BRIGHTNESS_BY_DISTANCE = f"""WITH {unsigned_voxels}
 SELECT distance, label, count(*) AS voxel_count, count(DISTINCT volume_id) AS volume_count,
-       avg(brightness) AS mean_brightness, list(brightness ORDER BY brightness)[(count(*) + 1) // 2] AS median_brightness
+       avg(brightness) AS mean_brightness,
+       list(brightness ORDER BY brightness)[(count(*) + 1) // 2] AS median_brightness
 FROM joined GROUP BY distance, label"""
 
 APPROX_BRIGHTNESS_QUANTILES = f"""WITH {unsigned_voxels}
 SELECT volume_id, label, n AS voxel_count, ascending[(5 * n + 99) // 100] AS p05,
        ascending[(50 * n + 99) // 100] AS p50, ascending[(95 * n + 99) // 100] AS p95
-FROM (SELECT volume_id, label, count(*) AS n, list(brightness ORDER BY brightness) AS ascending FROM labelled GROUP BY ALL)"""
+FROM (SELECT volume_id, label, count(*) AS n, list(brightness ORDER BY brightness) AS ascending
+      FROM labelled GROUP BY ALL)"""
 
 ITERATIVE_THRESHOLD = f"""WITH RECURSIVE {unsigned_voxels},
 cuts(volume_id, step, cut) AS (
@@ -100,7 +106,8 @@ cuts AS (
            count(*) FILTER (label = 'background' AND brightness >= cut) AS false_foreground
     FROM labelled, range(257) r(cut) GROUP BY ALL
 )
-SELECT volume_id, threshold, (true_foreground / positives + (negatives - false_foreground) / negatives) / 2 AS balanced_accuracy,
+SELECT volume_id, threshold,
+       (true_foreground / positives + (negatives - false_foreground) / negatives) / 2 AS balanced_accuracy,
        true_foreground, false_foreground
 FROM cuts WHERE positives > 0 AND negatives > 0
 QUALIFY row_number() OVER (

@@ -43,8 +43,12 @@ def forecast_output_size(voxels: DataFrame, frames: Sequence[Frame]) -> DataFram
             (sum(F.count_if(length == frame.cell_count) for length in lengths) * weight).alias("full_count"),
         )
 
-    per_volume = vector_lengths(voxels, measured).groupBy("volume_id").agg(F.array(*map(totals, frames)).alias("frames"))
-    return per_volume.select("volume_id", F.inline("frames"))
+    return (
+        vector_lengths(voxels, measured)
+        .groupBy("volume_id")
+        .agg(F.array(*map(totals, frames)).alias("frames"))
+        .select("volume_id", F.inline("frames"))
+    )
 
 
 def distinct_vectors(voxels: DataFrame, frame: Frame) -> DataFrame:

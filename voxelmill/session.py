@@ -4,20 +4,17 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A training set has many small files, and a megabyte of voxels is enough work for a task of its own.
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python line behind every column expression makes plans several times slower to build.
@@ -31,12 +28,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("voxelmill").config(map=options).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is far above its input size.
 
     Adaptive execution sizes partitions by shuffled bytes, so it would run such a stage in too few tasks.
     """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return cores
+    return max(int(spark.conf.get(PARTITIONS_SETTING)), cores)
 
 
 @functools.cache
@@ -52,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return f"file://{_single_machine_folder().name}"
 
@@ -84,12 +88,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """List many folders per task within the block; by default Spark starts one task for each folder."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(previous), task_count(spark)))
+def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply `settings` within the block, except those that the session's owner has chosen."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.set(setting, previous)
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many folders per task within the block; otherwise Spark starts one task for each folder."""
+    return defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)})

@@ -30,9 +30,9 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return _rejected(invalid, F.format_string("%s record %d", "channel", "record_id"), F.col("record_text")).distinct()
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """Sample lines that do not parse, with their folder and text."""
-    return _rejected(parsed, F.col("folder"), F.col("line"))
+    return _rejected(checked, F.col("folder"), F.col("line"))
 
 
 def rejected_volumes(checked: DataFrame) -> DataFrame:

@@ -37,25 +37,32 @@ def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
         for file_name, blocks in itertools.groupby(_blocks(batches), key=operator.itemgetter(0)):
-            target = f"{root}/{file_name}"
-            staged = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.tmp"
-            filesystem.create_dir(posixpath.dirname(target))
-            digest, byte_count = hashlib.sha256(), 0
-            with filesystem.open_output_stream(staged) as stream:
-                for _, block in blocks:
-                    digest.update(block)
-                    byte_count += stream.write(block)
-            filesystem.move(staged, target)
-            yield pa.record_batch({"file_name": [file_name], "byte_count": [byte_count], "sha256": [digest.hexdigest()]})
+            byte_count, sha256 = _write_file(filesystem, f"{root}/{file_name}", (block for _, block in blocks))
+            yield pa.record_batch({"file_name": [file_name], "byte_count": [byte_count], "sha256": [sha256]})
 
-    # Names share long prefixes, so sorting by their hash first is much cheaper than by name alone.
-    ordered = pieces.repartition(task_count(spark), "file_name").sortWithinPartitions(
-        F.xxhash64("file_name"), "file_name", "position"
+    written = (
+        pieces.repartition(task_count(spark), "file_name")
+        # Names share long prefixes, so sorting by their hash first is much cheaper than by name alone.
+        .sortWithinPartitions(F.xxhash64("file_name"), "file_name", "position")
+        .select("file_name", "text")
+        .mapInArrow(write, "file_name string, byte_count bigint, sha256 string")
     )
-    written = ordered.select("file_name", "text").mapInArrow(write, "file_name string, byte_count bigint, sha256 string")
     return materialize(written, "written-files")
 
 
+def _write_file(filesystem: FileSystem, target: str, blocks: Iterator[pa.Buffer]) -> tuple[int, str]:
+    folder = posixpath.dirname(target)
+    staged = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    filesystem.create_dir(folder)
+    digest, byte_count = hashlib.sha256(), 0
+    with filesystem.open_output_stream(staged) as stream:
+        for block in blocks:
+            digest.update(block)
+            byte_count += stream.write(block)
+    filesystem.move(staged, target)
+    return byte_count, digest.hexdigest()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Each run of rows with one file name as that name and the bytes of the joined texts."""
     for batch in batches:

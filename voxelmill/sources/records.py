@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.functions.evaluation import computed_once
-from voxelmill.functions.values import INTEGER_PATTERN
+from voxelmill.functions.values import INT32_PATTERN
 from voxelmill.schema import VOXEL_KEY
 
 RECORD_FEED_SCHEMA = (
@@ -20,16 +19,13 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     A record is valid if its first four fields are 32-bit integers. Further fields are ignored.
     """
-    text = F.col("record_text")
-    well_formed = text.rlike(rf"\A{INTEGER_PATTERN}(?:;{INTEGER_PATTERN}){{3}}(?:;|\z)")
-    numbers = F.when(well_formed, F.split(F.substring_index(text, ";", len(_FIELDS)), ";").try_cast("array<int>"))
-    fields = {name: F.get("numbers", position) for position, name in enumerate(_FIELDS)}
-    x, y, z, value = (field.isNotNull() for field in fields.values())
+    is_valid = F.col("record_text").rlike(rf"\A{INT32_PATTERN}(?:;{INT32_PATTERN}){{3}}(?:;|\z)")
+    fields = F.when(F.col("is_valid"), F.split("record_text", ";"))
     return (
-        records.select("*", computed_once(numbers=numbers))
-        .withColumn("is_valid", x & y & z & value)
-        .withColumns({name: F.when(F.col("is_valid"), field) for name, field in fields.items()})
-        .drop("numbers")
+        records.withColumn("is_valid", F.coalesce(is_valid, F.lit(False)))
+        .withColumn("fields", fields)
+        .withColumns({name: F.get("fields", position).try_cast("int") for position, name in enumerate(_FIELDS)})
+        .drop("fields")
     )
 
 

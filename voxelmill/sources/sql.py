@@ -50,7 +50,8 @@ text_status AS (
                 WHEN len(sections) <> 2 THEN 'bad_sections'
                 WHEN volume_id IN (SELECT volume_id FROM text_sections WHERE len(tokens) = 0 OR len(tokens) % area > 0)
                     THEN 'incomplete_plane'
-                WHEN volume_id IN (SELECT volume_id FROM text_tokens WHERE number IS NULL OR number NOT BETWEEN -128 AND 255)
+                WHEN volume_id IN (SELECT volume_id FROM text_tokens
+                                   WHERE number IS NULL OR number NOT BETWEEN -128 AND 255)
                     THEN 'bad_token'
                 ELSE 'ok' END AS status
     FROM texts

@@ -41,9 +41,11 @@ class DataFolder:
         """The named table as stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """The named table as a stream of the files that are added to it."""
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(self.location(name))
+    def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+        """The named table as a stream of the files that are added to it. A backlog is taken in several batches."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        # A plain path would have to be a folder. Written as a pattern, it also matches a table that is one file.
+        return reader.parquet(self.location("{" + name + "}"))
 
     def volumes(self) -> DataFrame:
         """The catalogue: one row per expected volume, with its shape and the paths of its files."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voxelmill.functions.evaluation import computed_once
 from voxelmill.functions.formats import SECTION_SEPARATOR
 from voxelmill.functions.grid import plane_size
-from voxelmill.functions.values import INTEGER_PATTERN, Mode, quotient
+from voxelmill.functions.values import INT32_PATTERN, Mode, integer_pattern, quotient
 from voxelmill.schema import DIST, IMAGE, PLANE_KEY, SHAPE
 from voxelmill.session import task_count
 from voxelmill.sources.files import MISSING_OR_EMPTY, OK, attach_files, volume_number
@@ -19,8 +19,7 @@ BAD_SECTIONS = "bad_sections"
 INCOMPLETE_PLANE = "incomplete_plane"
 BAD_TOKEN = "bad_token"
 
-# The integers -128..255, with an optional sign and leading zeros.
-_BYTE_PATTERN = r"(?:\+?0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])|-0*(?:[0-9]{1,2}|1[01][0-9]|12[0-8]))"
+_BYTE_PATTERN = integer_pattern(-128, 255)
 
 
 def catalogue_from_names(files: DataFrame, x_dim: int, y_dim: int) -> DataFrame:
@@ -40,7 +39,9 @@ def expected_texts(volumes: DataFrame) -> DataFrame:
 
 def _terminated(section: Column) -> Column:
     """The section without trailing empty tokens, and with exactly one comma after every token."""
-    return F.nullif(F.concat(F.rtrim(section, F.lit(",")), F.lit(",")), F.lit(","))
+    sound = section.endswith(",") & ~section.endswith(",,")
+    mended = F.concat(F.regexp_replace(section, r"(?<!,),++\z", ""), F.lit(","))
+    return F.when(section.rlike("[^,]"), F.when(sound, section).otherwise(mended)).otherwise("")
 
 
 def _token_count(section: Column) -> Column:
@@ -51,12 +52,6 @@ def _all_tokens_match(section: Column, pattern: str) -> Column:
     return section.rlike(rf"\A(?:{pattern},)*+\z")
 
 
-def _all_tokens_are_ints(plane: Column) -> Column:
-    long_tokens = F.regexp_extract_all(plane, F.lit("[+-]?[0-9]{10,}"), 0)
-    fit = F.forall(long_tokens, lambda token: token.try_cast("int").isNotNull())
-    return _all_tokens_match(plane, INTEGER_PATTERN) & fit
-
-
 def _whole_planes(section: Column) -> Column:
     """The text of each whole plane. Tokens after the last one are left out."""
     return F.regexp_extract_all(section, F.format_string(r"\G(?:[^,]*+,){%d}+", plane_size()), 0)
@@ -77,14 +72,9 @@ def parse_texts(texts: DataFrame, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
         has_sections = F.exists(F.slice(sections, 2, F.size(sections)), lambda section: section != "")
     else:
         has_sections = F.size(sections) == 2
-    separated = split.select(
-        *others,
-        computed_once(
-            fault=F.when(sections.isNull() | (sections == F.lit([""])), MISSING_OR_EMPTY).when(~has_sections, BAD_SECTIONS),
-            image=F.coalesce(_terminated(F.get(sections, 0)), F.lit("")),
-            dist=F.coalesce(_terminated(F.get(sections, 1)), F.lit("")),
-        ),
-    )
+    fault = F.when(sections.isNull() | (sections == F.lit([""])), MISSING_OR_EMPTY).when(~has_sections, BAD_SECTIONS)
+    image, dist = (_terminated(F.get(sections, number)) for number in range(2))
+    separated = split.select(*others, computed_once(fault=fault, image=image, dist=dist))
     counted = separated.select(
         "*", computed_once(image_tokens=_token_count(F.col(IMAGE)), dist_tokens=_token_count(F.col(DIST)))
     )
@@ -95,7 +85,7 @@ def parse_texts(texts: DataFrame, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
 
     def is_numeric(channel: str) -> Column:
         if mode == Mode.COMPAT:
-            return F.forall(_whole_planes(F.col(channel)), _all_tokens_are_ints)
+            return F.forall(_whole_planes(F.col(channel)), lambda plane: _all_tokens_match(plane, INT32_PATTERN))
         return _all_tokens_match(F.col(channel), _BYTE_PATTERN)
 
     def depth(channel: str) -> Column:
@@ -124,10 +114,11 @@ def text_planes(checked: DataFrame) -> DataFrame:
             for name in (IMAGE, DIST)
         )
     )
+    tokens = F.slice(F.split("text", ","), 1, plane_size().cast("int"))
     return (
         checked.where(F.col("status") == OK)
         .select("volume_id", *SHAPE, F.inline(channels))
         .select("*", F.posexplode(_whole_planes(F.col("section"))).alias("z", "text"))
         .repartition(task_count(checked.sparkSession), "volume_id", "z")
-        .select(*PLANE_KEY, *SHAPE, "z_dim", F.split(F.rtrim("text", F.lit(",")), ",").cast("array<int>").alias("pixels"))
+        .select(*PLANE_KEY, *SHAPE, "z_dim", tokens.cast("array<int>").alias("pixels"))
     )

@@ -7,9 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voxelmill.plans.layout import Output
+from voxelmill.session import PARTITIONS_SETTING, defaults, task_count
 from voxelmill.sinks.load_table import LoadTable
 from voxelmill.sinks.quarantine import QUARANTINE_SCHEMA
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A job that consumes one stream and owns one output folder."""
@@ -21,7 +29,7 @@ class StreamingJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the job last stopped, then stop."""
-        queries = [writer.trigger(availableNow=True).start() for writer in self._writers(stream)]
+        queries = self._start(stream, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -31,7 +39,7 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep processing in the background, looking for new arrivals every `interval`."""
-        return [writer.trigger(processingTime=interval).start() for writer in self._writers(stream)]
+        return self._start(stream, processingTime=interval)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -41,6 +49,10 @@ class StreamingJob(ABC):
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         """The job's queries, ready to be started."""
 
+    def _start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+        with defaults(self.spark, {**_STATE_ON_DISK, PARTITIONS_SETTING: task_count(self.spark)}):
+            return [writer.trigger(**trigger).start() for writer in self._writers(stream)]
+
     def _each_batch(self, rows: DataFrame, name: str, store: Callable[[int, DataFrame], None]) -> DataStreamWriter:
         """Hand each batch's new or changed rows to `store`, with a load number that is the same on a retry."""
         return (

@@ -1,9 +1,11 @@
 """Jobs on the stream of voxel records.
 
 A correction or a repeat counts however late it comes, so no watermark may drop rows or state. State is a few
-numbers per voxel or record, spread evenly by its key; keep it in RocksDB, as `build_session` does.
+numbers per voxel or record, spread evenly by its key and kept on disk.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -44,10 +46,13 @@ class ChannelJoinStream(StreamingJob):
             .withColumn("label", label_of(F.col("distance")))
         )
         return [
-            self._each_batch(joined, "voxels", lambda load, batch: commit_state_changes(self.voxels, load, batch)),
-            self._each_batch(parsed, "rejects", lambda load, batch: self.quarantine.commit(load, rejected_records(batch))),
+            self._each_batch(joined, "voxels", partial(commit_state_changes, self.voxels)),
+            self._each_batch(parsed, "rejects", self._set_aside),
         ]
 
+    def _set_aside(self, load: int, parsed: DataFrame) -> None:
+        self.quarantine.commit(load, rejected_records(parsed))
+
 
 class LabelCountStream(StreamingJob):
     """Count the distance records by volume, label and the UTC hour in which they were sent."""
@@ -75,4 +80,4 @@ class LabelCountStream(StreamingJob):
             .groupBy(*self.counts.key)
             .agg(F.count("*").alias("record_count"))
         )
-        return [self._each_batch(counts, "counts", lambda load, batch: commit_state_changes(self.counts, load, batch))]
+        return [self._each_batch(counts, "counts", partial(commit_state_changes, self.counts))]
