@@ -141,14 +141,16 @@ def test_clusters_explain_most_of_the_spread(spark, data_dir):
     assert within <= 0.6 * spread(vectors.neighbours)
 
 
-def test_the_distance_model_is_the_least_squares_fit(spark):
+def test_the_distance_model_is_the_ridge_fit(spark):
     rng = np.random.default_rng(0)
     targets = rng.integers(0, 5, 500)
     vectors = rng.integers(0, 100, (500, 3)) + 30 * targets[:, None]
     samples = table(spark, "target int, neighbours array<int>", zip(targets.tolist(), vectors.tolist())).repartition(7)
     model = models.fit_distance_model(samples, Frame(3, 1, 1))
-    expected = np.linalg.lstsq(np.column_stack([np.sqrt(vectors), np.ones(500)]), targets)[0]
-    np.testing.assert_allclose([*model.weights, model.intercept], expected, rtol=1e-3)
+    features = np.column_stack([vectors, np.sqrt(vectors), np.ones(500)])
+    penalty = np.sqrt(500 * models.RIDGE) * np.eye(6, 7)
+    expected = np.linalg.lstsq(np.vstack([features, penalty]), np.append(targets, np.zeros(6)))[0]
+    np.testing.assert_allclose([*model.weights, model.intercept], expected, rtol=1e-6)
 
 
 def test_comparing_frames_in_one_pass_equals_trying_each_alone(spark):

@@ -33,14 +33,14 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Each streaming job's input table, and how to open the job from a data folder, an output folder and a frame.
+# Each streaming job, the table that it follows, and what it is opened with besides its output folder.
 _STREAMS = {
-    "convert-stacks": ("stack_files", lambda data, output, _: StackConversionStream(data.volumes(), output)),
-    "training-set": ("volume_texts", lambda data, output, frame: TrainingSetStream(data.volumes(), output, frame)),
-    "plane-samples": ("scan_planes", lambda data, output, frame: PlaneSampleStream(data.volumes(), output, frame)),
-    "volume-progress": ("scan_planes", lambda data, output, _: VolumeProgressStream(data.volumes(), output)),
-    "join-channels": ("voxel_records", lambda data, output, _: ChannelJoinStream(data.spark, output)),
-    "label-counts": ("voxel_records", lambda data, output, _: LabelCountStream(data.spark, output)),
+    "convert-stacks": (StackConversionStream, "stack_files", ["volumes"]),
+    "training-set": (TrainingSetStream, "volume_texts", ["volumes", "frame"]),
+    "plane-samples": (PlaneSampleStream, "scan_planes", ["volumes", "frame"]),
+    "volume-progress": (VolumeProgressStream, "scan_planes", ["volumes"]),
+    "join-channels": (ChannelJoinStream, "voxel_records", ["spark"]),
+    "label-counts": (LabelCountStream, "voxel_records", ["spark"]),
 }
 
 
@@ -107,8 +107,9 @@ def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on one of a data folder's tables, taking up the files added to it."""
-    data, (table, open_job) = DataFolder(spark, args.input), _STREAMS[args.job]
-    job = open_job(data, args.output, Frame(*args.size))
+    data, (job_type, table, needs) = DataFolder(spark, args.input), _STREAMS[args.name]
+    available = {"spark": spark, "volumes": data.volumes(), "frame": Frame(*args.size)}
+    job = job_type(folder=args.output, **{name: available[name] for name in needs})
     if args.every is None:
         job.catch_up(data.stream(table))
     else:
@@ -135,11 +136,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     size = {"nargs": 3, "type": _integer(0, MAX_FRAME_SIZE), "help": "neighbourhood size along x, y and z"}
 
-    def add(handler: Callable, *, with_size: bool = False, **choice: Sequence[str]) -> argparse.ArgumentParser:
+    def add(handler: Callable, *, with_size: bool = False, names: dict | None = None) -> argparse.ArgumentParser:
         command = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
-        for name, options in choice.items():
-            command.add_argument(name, choices=options, metavar=name, help=f"one of: {', '.join(options)}")
+        if names:
+            command.add_argument("name", choices=list(names), metavar="name", help="one of those listed below")
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{name}\n    {item.__doc__.splitlines()[0]}" for name, item in names.items())
         command.add_argument("input", help="folder to read")
         if with_size:
             command.add_argument("size", **size)
@@ -163,10 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_export)
     add(_refresh, with_size=True)
     add(_launch)
-    stream = add(_stream, job=list(_STREAMS))
+    stream = add(_stream, names={name: job_type for name, (job_type, _, _) in _STREAMS.items()})
     stream.add_argument("--size", default=(3, 3, 3), **size)
     stream.add_argument("--every", help="keep running and look for arrivals this often, for example '5 minutes'")
-    add(_query, name=sorted(QUERIES))
+    add(_query, names=QUERIES)
     return parser
 
 

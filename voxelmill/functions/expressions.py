@@ -1,9 +1,17 @@
-"""Control over how often a costly expression is evaluated."""
+"""General helpers for building expressions."""
+
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal_rows(rows: Sequence[Mapping], fields: str) -> Column:
+    """A small constant table as an array of structs. One JSON literal is much quicker to build than one per value."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
 def computed_once(**columns: Column) -> Column:
     """Select the named columns so that each is evaluated once per row.
 

@@ -1,12 +1,12 @@
 """The eight orientations of a volume: four quarter turns in the x-y plane, each with its mirror image."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from voxelmill.functions.expressions import literal_rows
 from voxelmill.functions.frames import Frame, Offset
 
 
@@ -44,9 +44,8 @@ UNTURNED = VARIANTS[0]
 
 def orientation_array(variants: Sequence[str] = VARIANTS) -> Column:
     """The named orientations as a literal array of structs with the fields of `Orientation`."""
-    table = json.dumps([asdict(ORIENTATIONS[variant]) for variant in variants])
-    schema = "array<struct<variant: string, flips_x: boolean, flips_y: boolean, swaps: boolean>>"
-    return F.from_json(F.lit(table), schema)
+    rows = [asdict(ORIENTATIONS[variant]) for variant in variants]
+    return literal_rows(rows, "variant string, flips_x boolean, flips_y boolean, swaps boolean")
 
 
 def swap(orientation: Column, along_x: Column, along_y: Column) -> tuple[Column, Column]:

@@ -7,19 +7,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxelmill.functions.expressions import literal_rows
 from voxelmill.functions.frames import Frame
 from voxelmill.functions.labels import BACKGROUND_START, FOREGROUND, class_name
 from voxelmill.learning.moments import sample_count, sum_moments
 
 # Added to every variance, so that constant or duplicate cells cannot make the fit singular.
-_RIDGE = 1e-3
+RIDGE = 1e-3
 
 _MODEL_SCHEMA = "frame array<int>, weights array<double>, intercept double"
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept plus one weight for the square root of each brightness in a frame."""
+    """An intercept, a weight for each brightness in a frame, and then a weight for each one's square root."""
 
     frame: Frame
     weights: tuple[float, ...]
@@ -28,17 +29,21 @@ class LinearModel:
     @classmethod
     def constant(cls, frame: Frame, value: float) -> "LinearModel":
         """A model that answers `value` whatever it sees."""
-        return cls(frame, (0.0,) * frame.cell_count, float(value))
+        return cls(frame, (0.0, 0.0) * frame.cell_count, float(value))
 
     def response(self, read_with: Frame | None = None) -> Column:
         """The model's value for the column `neighbours`, which may have been read with a wider frame."""
-        positions = F.lit(np.array((read_with or self.frame).positions_of(self.frame), np.int32))
-        terms = F.arrays_zip(positions.alias("position"), F.lit(np.array(self.weights)).alias("weight"))
-        return F.aggregate(
-            terms,
-            F.lit(self.intercept),
-            lambda total, term: total + term["weight"] * F.sqrt(F.get("neighbours", term["position"])),
-        )
+        positions = (read_with or self.frame).positions_of(self.frame)
+        terms = [
+            {"position": position, "plain": plain, "root": root}
+            for position, plain, root in zip(positions, self.weights, self.weights[len(positions) :])
+        ]
+
+        def add(total: Column, term: Column) -> Column:
+            brightness = F.get("neighbours", term["position"])
+            return total + term["plain"] * brightness + term["root"] * F.sqrt(brightness)
+
+        return F.aggregate(literal_rows(terms, "position int, plain double, root double"), F.lit(self.intercept), add)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a one-row Parquet table, refusing an existing `path`."""
@@ -55,7 +60,7 @@ class LinearModel:
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     averages = moments / sample_count(moments)
     mean = averages[-1, :-1]
-    return mean, averages[:-1, :-1] - np.outer(mean, mean) + _RIDGE * np.eye(len(mean))
+    return mean, averages[:-1, :-1] - np.outer(mean, mean) + RIDGE * np.eye(len(mean))
 
 
 def class_index() -> Column:
@@ -89,7 +94,7 @@ def score(classifier: LinearModel, samples: DataFrame) -> DataFrame:
 
 
 def fit_distance_model(samples: DataFrame, frame: Frame) -> LinearModel:
-    """Least squares for the samples' `target`, a whole distance from 0 up to where the background begins."""
+    """Ridge regression for the samples' `target`, a whole distance from 0 up to where the background begins."""
     targets = np.arange(BACKGROUND_START + 1)
     moments = sum_moments(samples, frame, F.col("target"), len(targets))
     if not sample_count(moments):

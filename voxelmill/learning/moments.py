@@ -18,16 +18,16 @@ from voxelmill.functions.frames import Frame
 def sum_moments(samples: DataFrame, frame: Frame, group: Column, groups: int) -> np.ndarray:
     """For each value 0..groups-1 of `group`, the sum of the outer products of the samples' features.
 
-    The features are the square root of each brightness, which makes noise about equally strong in dark and
-    bright cells, followed by a constant 1. A matrix's last row thus holds the features' sums and the count.
+    The features are the brightness values, then their square roots, in which noise is about equally strong in
+    dark and bright cells, and last a constant 1. A matrix's last row thus holds the features' sums and the count.
     """
-    width = frame.cell_count + 1
+    width = 2 * frame.cell_count + 1
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((groups, width, width))
         for batch in batches:
-            features = np.ones((len(batch), width))
-            features[:, :-1] = np.sqrt(batch["neighbours"].flatten().to_numpy()).reshape(len(batch), width - 1)
+            brightness = batch["neighbours"].flatten().to_numpy().reshape(len(batch), frame.cell_count)
+            features = np.column_stack([brightness, np.sqrt(brightness), np.ones(len(batch))])
             for number in range(groups):
                 members = features[batch["group"].to_numpy() == number]
                 sums[number] += members.T @ members
@@ -48,5 +48,6 @@ def sample_count(moments: np.ndarray) -> int:
 
 def narrowed(moments: np.ndarray, frame: Frame, inner: Frame) -> np.ndarray:
     """The moments that the same samples would have given with a frame that lies inside theirs."""
-    kept = [*frame.positions_of(inner), -1]
+    positions = np.array(frame.positions_of(inner))
+    kept = [*positions, *(frame.cell_count + positions), -1]
     return moments[..., kept, :][..., kept]

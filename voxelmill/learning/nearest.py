@@ -88,7 +88,8 @@ def _fit_centres(points: DataFrame, fanout: int) -> DataFrame:
         return pa.table({"cell": np.full(len(centres), cell), "id": children, "vector": list(centres)})
 
     stride = F.ceil(F.col("count") / (fanout * _SAMPLES_PER_CENTRE))
-    sample = points.join(points.groupBy("cell").count(), "cell").where(F.pmod(F.xxhash64("id", "cell"), stride) == 0)
+    counts = materialize(points.groupBy("cell").count(), "cell-counts")
+    sample = points.join(counts, "cell").where(F.pmod(F.xxhash64("id", "cell"), stride) == 0)
     return materialize(sample.groupBy("cell").applyInArrow(fit, "cell bigint, id bigint, vector array<int>"), "centres")
 
 

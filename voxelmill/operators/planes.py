@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.functions.evaluation import computed_once
+from voxelmill.functions.expressions import computed_once
 from voxelmill.functions.grid import flat_index, plane_size, source_position
 from voxelmill.functions.orientations import VARIANTS, orientation_array, swap
 from voxelmill.functions.values import Mode, quotient, read_byte, signed, unsigned

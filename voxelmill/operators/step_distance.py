@@ -63,7 +63,7 @@ def _best_by_tile(borders: DataFrame) -> DataFrame:
     return (
         borders.where(F.col("best").isNotNull())
         .groupBy(*TILE_KEY)
-        .agg(F.collect_list(packed_voxel(F.col("best"))).alias("centres"), F.bool_or("outdated").alias("outdated"))
+        .agg(F.collect_list(packed_voxel("best")).alias("centres"), F.bool_or("outdated").alias("outdated"))
     )
 
 

@@ -32,12 +32,10 @@ _MANY_TASKS = 256
 _BLOCK_SHIFT = 2
 
 
-def packed_voxel(value: Column) -> Column:
-    """The columns x, y and z together with `value` (up to 40 bits), in the form that tile rows hold."""
-    packed = F.shiftleft(value.cast("long"), _VALUE_SHIFT)
-    for axis, shift in zip("xyz", _COORDINATE_SHIFTS):
-        packed = packed.bitwiseOR(F.shiftleft(F.col(axis).bitwiseAND(255), shift))
-    return packed
+def packed_voxel(value: str) -> Column:
+    """The columns x, y and z together with the named value (up to 40 bits), in the form that tile rows hold."""
+    coordinates = " | ".join(f"shiftleft({axis} & 255, {shift})" for axis, shift in zip("xyz", _COORDINATE_SHIFTS))
+    return F.expr(f"shiftleft(bigint({value}), {_VALUE_SHIFT}) | {coordinates}")
 
 
 def _unpack(packed: pa.ListScalar, corner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +80,7 @@ class Tiling:
         Stopping at a plane keeps aggregation buffers small, and both shuffles move arrays instead of voxels.
         """
         key = ("volume_id", "z", "tile_x", "tile_y", "is_centre", *keep)
-        rows = self._assign(self._assign(voxels.withColumn("packed", packed_voxel(F.col("value"))), "x"), "y")
+        rows = self._assign(self._assign(voxels.withColumn("packed", packed_voxel("value")), "x"), "y")
         # Spark sorts the rows of this aggregation, and does so fastest if the first key tells groups apart.
         return rows.groupBy(F.xxhash64(*key), *key).agg(F.collect_set("packed").alias("patch")).select(*key, "patch")
 
@@ -106,14 +104,11 @@ class Tiling:
     def _assign(self, rows: DataFrame, axis: str) -> DataFrame:
         """Add the tile number along one axis, repeating the cells that two tiles can see."""
         halo, edge = self.halo["xyz".index(axis)], self.edge["xyz".index(axis)]
-        position = F.col(axis).cast("long") + F.when(F.col("is_centre"), halo).otherwise(0)
-        tile = F.shiftright(position, edge.bit_length() - 1)
-        if halo == 0:
-            return rows.withColumn(f"tile_{axis}", tile)
-        in_overlap = ~F.col("is_centre") & (position.bitwiseAND(edge - 1) >= edge - 2 * halo)
-        steps = F.when(in_overlap, F.lit([0, 1])).otherwise(F.lit([0]))
-        repeated = rows.withColumn("step", F.explode(steps))
-        return repeated.withColumn(f"tile_{axis}", tile + F.col("step")).drop("step")
+        in_overlap = f"NOT is_centre AND ({axis} & {edge - 1}) >= {edge - 2 * halo}"
+        first_tile = f"shiftright(bigint({axis}) + if(is_centre, {halo}, 0), {edge.bit_length() - 1})"
+        steps = f"explode(if({in_overlap}, array(0, 1), array(0)))" if halo else "0"
+        repeated = rows.withColumn("step", F.expr(steps))
+        return repeated.withColumn(f"tile_{axis}", F.expr(f"{first_tile} + step")).drop("step")
 
     def apply(
         self, tiles: DataFrame, kernel: "Kernel", schema: str, keep: Sequence[str] = ("volume_id",)

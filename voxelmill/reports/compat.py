@@ -1,14 +1,13 @@
 """Reports on what the legacy conventions do to a training set. Both take voxels with signed values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxelmill.functions.grid import flat_index, turned_position
+from voxelmill.functions.grid import flat_index
 from voxelmill.functions.labels import is_background, is_foreground, is_labelled
-from voxelmill.functions.orientations import VARIANTS, orientation_array
-from voxelmill.functions.values import Mode
-from voxelmill.operators.catalogue import with_shape
-from voxelmill.operators.voxels import align_channels, join_channels
+from voxelmill.functions.orientations import VARIANTS
+from voxelmill.operators.compat import cells_and_moved_centres
+from voxelmill.operators.voxels import join_channels
 
 
 def signed_byte_loss(voxels: DataFrame) -> DataFrame:
@@ -31,20 +30,15 @@ def compat_divergence(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
     # With classes as +1, -1 and 0 for neither, the product of two says whether they agree.
     distance = F.col("distance")
     sign = F.when(is_foreground(distance), 1).when(is_background(distance), -1).otherwise(0)
-    imaged = with_shape(align_channels(voxels).dropna(subset="brightness"), volumes).withColumn("sign", sign)
-
-    x, y, z = map(F.col, "xyz")
-    moved_x, moved_y = turned_position(F.col("orientation"), x, y, Mode.COMPAT)
-    on_grid = (moved_x <= F.col("x_dim")) & (moved_y <= F.col("y_dim"))
-    reads = (
-        imaged.where(F.col("sign") != 0)
-        .select("*", F.posexplode(orientation_array()).alias("turn", "orientation"))
-        .select("volume_id", "turn", "sign", flat_index(moved_x, moved_y, z).alias("index"), on_grid.alias("on_grid"))
-    )
-    centres = imaged.select("volume_id", flat_index(x, y, z).alias("index"), F.col("sign").alias("centre"))
-    agreement = F.when(F.col("on_grid"), F.col("sign") * F.col("centre"))
+    x, y, z, is_centre = map(F.col, ("x", "y", "z", "is_centre"))
+    # A storage index is shared by at most one cell and by the few centres that read it.
+    at_index = Window.partitionBy("volume_id", flat_index(x, y, z))
+    on_grid = (x <= F.col("x_dim")) & (y <= F.col("y_dim"))
+    agreement = F.col("agreement")
     counts = (
-        reads.join(centres, ["volume_id", "index"], "left")
+        cells_and_moved_centres(voxels, volumes)
+        .withColumn("agreement", F.when(on_grid, sign) * F.max(F.when(~is_centre, sign)).over(at_index))
+        .where(is_centre)
         .groupBy("volume_id", "turn")
         .agg(
             F.count("*").alias("sample_count"),

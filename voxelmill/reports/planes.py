@@ -1,6 +1,6 @@
 """Reports that compare planes with one another: along the stack, and from one tracing to the next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.functions.labels import label_of
@@ -10,6 +10,7 @@ from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, IMAGE
 
 _SATURATED = 255
+_PLANES_PER_SLAB = 8
 
 
 def _mean(values: Column) -> Column:
@@ -19,11 +20,18 @@ def _mean(values: Column) -> Column:
 def depth_profile(planes: DataFrame) -> DataFrame:
     """Each image plane's mean brightness, saturated pixels and mean difference from the plane just before it.
 
-    Planes are paired by a join on z rather than a window over the volume, so a deep volume spreads over tasks.
+    The window runs over slabs rather than volumes, so a deep volume spreads over tasks. A slab's last plane
+    is repeated in the next one.
     """
-    image = unsigned_planes(planes.where(in_channel(IMAGE))).select("volume_id", "z", "pixels")
-    before = image.select("volume_id", F.try_add("z", F.lit(1)).alias("z"), F.col("pixels").alias("before"))
-    return image.join(before, ["volume_id", "z"], "left").select(
+    z, own_slab = F.col("z"), F.floor(F.col("z") / _PLANES_PER_SLAB)
+    in_order = Window.partitionBy("volume_id", "slab").orderBy(z)
+    paired = (
+        unsigned_planes(planes.where(in_channel(IMAGE)))
+        .withColumn("slab", F.explode(F.sequence(own_slab, F.floor((z.cast("long") + 1) / _PLANES_PER_SLAB))))
+        .withColumn("before", F.when(F.lag(z).over(in_order) == z - 1, F.lag("pixels").over(in_order)))
+        .where(F.col("slab") == own_slab)
+    )
+    return paired.select(
         "volume_id",
         "z",
         _mean(F.col("pixels")).alias("mean_brightness"),

@@ -7,7 +7,7 @@ largest array that a task builds is one plane.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.functions.evaluation import computed_once
+from voxelmill.functions.expressions import computed_once
 from voxelmill.functions.formats import SECTION_SEPARATOR
 from voxelmill.functions.grid import plane_size
 from voxelmill.functions.values import INT32_PATTERN, Mode, integer_pattern, quotient
