@@ -47,6 +47,13 @@ def test_only_new_planes_and_higher_revisions_are_merged(spark, volumes, output)
     assert rows(store.current(), "z", "pixels", "action") == [(z, pixels, "unchanged") for z, pixels, _ in merged]
 
 
+def test_a_new_load_cannot_be_slipped_in_before_a_stored_one(spark, volumes, output):
+    store, deliveries = PlaneStore(spark, output), table(spark, "scan_planes", [plane(1, "image", 0, [1, 2])])
+    store.merge(2, deliveries, volumes)
+    with pytest.raises(ValueError, match="3 or higher"):
+        store.merge(1, deliveries, volumes)
+
+
 def test_changes_are_listed_and_reach_the_planes_beside_them(spark, volumes, output):
     first = [plane(1, "image", z, [z, 9]) for z in range(5)] + [plane(1, "dist", z, [0, 2]) for z in range(5)]
     second = [plane(1, "image", 0, [50, 9], revision=2), plane(1, "dist", 4, [3, 4], revision=2)]

@@ -58,7 +58,7 @@ def nearest_background(
         matches = materialize(_best(_compare(routed, indexed, 1).drop("vector"), 1), "matches")
         close_enough = (F.col("gap") <= tolerance * F.col("least_gap")).cast("int")
         (share,) = matches.join(exact, "id").agg(F.avg(close_enough)).first()
-        if share is None or share >= audited_share:
+        if share is None or share >= audited_share or all(centres.count() <= probes for centres in levels):
             partner = (F.col("match")[name].alias(f"match_{name}") for name in VOXEL_KEY)
             return matches.select("id.*", *partner, F.col("gap").alias("squared_gap"))
         probes *= 4

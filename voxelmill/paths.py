@@ -2,10 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-# Writer options that stop Hadoop from putting a checksum file beside every file on a mounted disk. Parquet pages
-# carry their own checksums, and a finely partitioned table has enough files already. Other schemes are unaffected.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voxelmill.operators.planes import unsigned_planes
 from voxelmill.plans.layout import Output
 from voxelmill.schema import DIST, IMAGE, PLANE_KEY, SHAPE
-from voxelmill.session import cached
+from voxelmill.session import PARQUET_OPTIONS, cached
 from voxelmill.sinks.quarantine import rejected_files, rejected_planes
 from voxelmill.sources.plane_feed import check_planes, current_planes
 from voxelmill.sources.stacks import check_stacks, require_pairs, stack_planes
@@ -37,5 +37,5 @@ def ingest_planes(
             .union(tagged(text_planes(texts), "text"))
             .union(tagged(current_planes(fed), "planes"))
         )
-        planes.write.parquet(output.planes)
+        planes.write.options(**PARQUET_OPTIONS).parquet(output.planes)
     return spark.read.schema(planes.schema).parquet(output.planes)

@@ -19,6 +19,19 @@ class Output:
         paths.require_new(spark, root)
         return cls(root)
 
+    @classmethod
+    def continued(cls, spark: SparkSession, root: str, job: str) -> "Output":
+        """The output of a job that runs many times, refused if `root` holds anything else.
+
+        `job` names the job and the settings that shape its output, so that a later run cannot, say, add
+        vectors of another frame to a stored table.
+        """
+        marker, contents = f"_job-{job}", paths.child_names(spark, root)
+        if contents and marker not in contents:
+            raise FileExistsError(f"Refusing to continue {root}, which is not the output of {job}")
+        paths.make_folder(spark, f"{root}/{marker}")
+        return cls(root)
+
     @property
     def samples(self) -> str:
         """Training samples, as a table or as folders of text."""

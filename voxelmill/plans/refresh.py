@@ -30,10 +30,12 @@ class PlaneStore:
         return self.quarantine.next_load()
 
     def merge(self, load: int, deliveries: DataFrame, volumes: DataFrame) -> None:
-        """Store the delivered planes that are new or raise a revision. Load numbers must rise.
+        """Store the delivered planes that are new or raise a revision. Load numbers rise from 1.
 
         Only the keys and revisions of the stored table are read, and no stored plane is rewritten.
         """
+        if load < self.table.next_load() and not self.table.has_load(load):
+            raise ValueError(f"A new load must be numbered {self.table.next_load()} or higher, not {load}")
         checked = check_planes(deliveries, volumes)
         self.quarantine.commit(load, rejected_planes(checked))
         stored = self.table.history().groupBy(*PLANE_KEY).agg(F.max("revision").alias("stored_revision"))
@@ -54,9 +56,9 @@ class SampleStore:
     """Unturned samples that follow a `PlaneStore`. Each load holds the samples that its planes changed."""
 
     def __init__(self, spark: SparkSession, folder: str, frame: Frame):
-        self.frame = frame
+        output, self.frame = Output.continued(spark, folder, f"sample-store-{frame}"), frame
         self.planes = PlaneStore(spark, folder)
-        self.table = LoadTable(spark, Output(folder).samples, f"{SAMPLE_SCHEMA}, change_type string", key=VOXEL_KEY)
+        self.table = LoadTable(spark, output.samples, f"{SAMPLE_SCHEMA}, change_type string", key=VOXEL_KEY)
 
     def refresh(self, load: int, deliveries: DataFrame, volumes: DataFrame) -> None:
         """Merge `deliveries` into the planes and apply the inserts, updates and deletes that follow.

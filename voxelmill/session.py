@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+PARQUET_OPTIONS = {
+    # A plane or a tile is a row of up to megabytes, so the writer must check the size of its buffers often.
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+    # No checksum file beside every file on a mounted disk: Parquet pages carry their own checksums, and a finely
+    # partitioned table has enough files already. Other file systems are unaffected.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -73,7 +83,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, f"scratch/{purpose}")
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -31,7 +31,7 @@ class StackConversionStream(StreamingJob):
     """
 
     def __init__(self, volumes: DataFrame, folder: str):
-        super().__init__(volumes.sparkSession, folder)
+        super().__init__(volumes.sparkSession, folder, "conversion")
         self.volumes = volumes
         self.waiting = LoadTable(self.spark, f"{folder}/waiting", _WAITING_SCHEMA, key=("volume_id", "channel"))
         self.manifest = LoadTable(self.spark, self.output.manifest, f"{TEXT_MANIFEST_SCHEMA}, ready_at timestamp")
@@ -63,7 +63,7 @@ class TrainingSetStream(StreamingJob):
     """Append the samples of each arriving volume text file, in eight orientations, to a table."""
 
     def __init__(self, volumes: DataFrame, folder: str, frame: Frame):
-        super().__init__(volumes.sparkSession, folder)
+        super().__init__(volumes.sparkSession, folder, f"training-set-{frame}")
         self.volumes, self.frame = volumes, frame
         self.samples = LoadTable(self.spark, self.output.samples, ORIENTED_SAMPLE_SCHEMA)
 

@@ -22,9 +22,9 @@ _STATE_ON_DISK = {
 class StreamingJob(ABC):
     """A job that consumes one stream and owns one output folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
-        self.output = Output(folder)
+        self.output = Output.continued(spark, folder, f"stream-{name}")
         self.quarantine = LoadTable(spark, self.output.quarantine, QUARANTINE_SCHEMA)
 
     def catch_up(self, stream: DataFrame) -> None:

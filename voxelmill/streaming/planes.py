@@ -19,9 +19,10 @@ class PlaneSampleStream(StreamingJob):
     """Keep a table of unturned samples equal to what the planes delivered so far would give."""
 
     def __init__(self, volumes: DataFrame, folder: str, frame: Frame):
-        super().__init__(volumes.sparkSession, folder)
+        super().__init__(volumes.sparkSession, folder, f"plane-samples-{frame}")
         self.volumes = volumes
-        self.store = SampleStore(self.spark, folder, frame)
+        self.store = SampleStore(self.spark, f"{folder}/store", frame)
+        self.quarantine = self.store.planes.quarantine
 
     def result(self) -> DataFrame:
         """The current samples."""
@@ -39,7 +40,7 @@ class VolumeProgressStream(StreamingJob):
     """
 
     def __init__(self, volumes: DataFrame, folder: str):
-        super().__init__(volumes.sparkSession, folder)
+        super().__init__(volumes.sparkSession, folder, "volume-progress")
         self.volumes = volumes
         self.blocks = LoadTable(
             self.spark,

@@ -25,7 +25,7 @@ class ChannelJoinStream(StreamingJob):
     """Keep a table of the voxels that both channels have delivered, each with its last valid values."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "joined-voxels")
         schema = "volume_id bigint, x int, y int, z int, brightness int, distance int, label string"
         self.voxels = LoadTable(spark, f"{folder}/voxels", schema, key=VOXEL_KEY)
 
@@ -58,7 +58,7 @@ class LabelCountStream(StreamingJob):
     """Count the distance records by volume, label and the UTC hour in which they were sent."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "label-counts")
         schema = "hour_start timestamp, volume_id bigint, label string, record_count bigint"
         self.counts = LoadTable(spark, f"{folder}/counts", schema, key=("hour_start", "volume_id", "label"))
 
