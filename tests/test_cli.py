@@ -1,5 +1,6 @@
-"""The command line, run on real folders."""
+"""The command line and the README's example, run on real folders."""
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -61,6 +62,17 @@ def test_commands_on_a_data_folder(spark, awkward_data_dir, tmp_path, capsys):
     assert Path(tmp_path, "exported/texts/100_image.txt").read_text() == TEXTS[0]
 
 
+def test_the_example_in_the_readme(spark, scans, tmp_path, monkeypatch):
+    (example,) = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text("utf-8"), re.S)
+    local = {'"scans"': repr(scans), '"samples"': f'"{tmp_path}/samples"', "512, y_dim=512": "3, y_dim=2"}
+    for old, new in local.items():
+        example = example.replace(old, new)
+    monkeypatch.setattr("voxelmill.session.build_session", lambda: spark)
+    exec(example, {})
+    expected = brute_force.oriented_samples(cells(IMAGE), cells(DIST), (3, 2), (5, 5, 3))
+    assert rows(spark.read.parquet(f"{tmp_path}/samples"), *SAMPLE_COLUMNS) == expected
+
+
 def test_existing_output_is_refused(spark, scans, capsys):
     with pytest.raises(SystemExit, match="1"):
         run(f"convert {scans} {scans}")
