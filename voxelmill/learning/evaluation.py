@@ -48,7 +48,7 @@ def areas_under_roc(samples: DataFrame, log_odds: Sequence[Column]) -> DataFrame
 
 
 def _trials(trainings: Sequence[tuple[np.ndarray, Frame]], test: DataFrame, read_with: Frame) -> list[dict]:
-    """Fit a classifier to each pair of class moments and frame, and test all of them in one pass."""
+    """Fit a classifier to each pair of class moments and frame, and test them in one pass that gives a row each."""
     log_odds = [fit_classifier(moments, frame).response(read_with) for moments, frame in trainings]
     measured = {row.model: row for row in areas_under_roc(test, log_odds).collect()}
     return [
