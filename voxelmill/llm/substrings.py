@@ -24,12 +24,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxelmill.llm.tables import look_up, store
+from voxelmill.llm.tables import broadcast_if_small, look_up, store
 from voxelmill.llm.texts import WORD, compute, document_id, gram_hashes, rewrite, whole_row, whole_text, word_hashes
 from voxelmill.session import task_count
 
 _WORD_AND_SPACE = re.compile(WORD.encode() + rb"\s*")
-_BROADCAST_BYTES = 16 << 20
 _ROW = ["doc_id", "version"]
 
 
@@ -59,6 +58,7 @@ def _cut(docs: DataFrame, carried: list[str], window_words: int, group_suffixes:
     texts = texts.withColumn("version", F.xxhash64("text"))
     runs = _shared_runs(texts.where(F.col("doc_id").isNotNull()), window_words, group_suffixes)
     repeats = store(_maximal_repeats(runs, window_words, group_suffixes), "repeats")
+    repeats = broadcast_if_small(repeats, row_bytes=64 + 32 * F.size("spans"))
     joined = texts.join(repeats, _ROW, "left").withColumn("spans", F.coalesce("spans", F.array()))
     fields = "n_words long, n_removed long, remaining binary"
     return compute(joined, carried, ["text", "spans.start", "spans.end"], _without_spans, fields)
@@ -133,11 +133,10 @@ def group_by_prefix(runs: DataFrame, group_suffixes: int) -> DataFrame:
     while length < (longest or 0):
         sizes = prefixed.groupBy("prefix").agg((F.sum("windows") > group_suffixes).alias("oversized"))
         oversized = store(sizes.where("oversized"), "oversized-prefixes")
-        count = oversized.count()
-        if count == 0:
+        if oversized.isEmpty():
             break
         length *= 2
-        flagged = prefixed.join(F.broadcast(oversized) if 16 * count <= _BROADCAST_BYTES else oversized, "prefix", "left")
+        flagged = prefixed.join(broadcast_if_small(oversized, row_bytes=F.lit(48)), "prefix", "left")
         longer = F.when(F.col("oversized"), prefix(length)).otherwise(F.col("prefix"))
         prefixed = flagged.withColumn("prefix", longer).drop("oversized")
     groups = math.ceil((suffixes or 1) / group_suffixes)

@@ -1,11 +1,12 @@
 """The tables of a corpus folder, and intermediate tables in the cluster's shared folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.session import defaults, materialize
 
 HOT_KEYS = 10_000
+BROADCAST_BYTES = 32 << 20
 
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -25,6 +26,12 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def broadcast_if_small(stored: DataFrame, row_bytes: Column) -> DataFrame:
+    """A stored table, marked for broadcasting if the `row_bytes` of its rows add up to `BROADCAST_BYTES` at most."""
+    (total,) = stored.agg(F.sum(row_bytes)).first()
+    return F.broadcast(stored) if (total or 0) <= BROADCAST_BYTES else stored
+
+
 def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Inner join of `rows` with a stored `summary`, which has one row per key and that key's `occurrences`.
 
