@@ -74,7 +74,10 @@ TEMPLATES = {
         "License 2.0",
     ),
     "cc-by": (
+        "CC BY 2.0",
+        "CC BY 3.0",
         "CC BY 4.0",
+        "Creative Commons Attribution License",
         "Licensed under CC BY 4.0.",
         "creativecommons.org/licenses/by/4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",

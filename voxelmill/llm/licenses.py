@@ -2,10 +2,12 @@
 
 A multinomial logistic regression on word unigrams and bigrams gives each paragraph a family of licences or the
 class `unknown`. Its temperature and the bias of `unknown` are calibrated on examples that it was not fitted on.
-A prediction is confirmed if the paragraph also contains most of the n-grams of one of that family's templates.
+A prediction is confirmed if the paragraph also contains most of one of that family's templates, where an n-gram
+counts for less the more classes use it.
 """
 
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,6 +22,9 @@ from voxelmill.llm.texts import bind, document_id, whole_text
 
 _VARIANTS = 20
 _SCATTERED_COMPANIONS = [0, 0, 1, 1, 2, 4, 30, 10]
+_EXCERPT_TERMS = 10
+# An n-gram that this many classes use, such as "licensed under", names no family.
+_GENERIC_CLASSES = 5
 _CALIBRATION_FOLDS = 4
 _TEMPERATURES = [round(0.25 * 1.2**step, 3) for step in range(16)]
 _UNKNOWN_BIASES = [step / 4 for step in range(-12, 13)]
@@ -29,8 +34,8 @@ _UNKNOWN_BIASES = [step / 4 for step in range(-12, 13)]
 class LicenseModel:
     """`weights` has a row per n-gram of `vocabulary` and a column per class. Class 0 is `unknown`.
 
-    `templates` holds, for each class, the n-gram numbers of each of its templates. The size of all of these
-    follows from the templates, not from any corpus.
+    `templates` holds, for each class, the n-gram numbers of each of its templates, and `spread` the number of
+    classes that use each n-gram. The size of all of these follows from the templates, not from any corpus.
     """
 
     classes: list[str]
@@ -38,6 +43,7 @@ class LicenseModel:
     weights: list[list[float]]
     intercepts: list[float]
     templates: list[list[list[int]]]
+    spread: list[int]
     temperature: float = 1.0
     unknown_bias: float = 0.0
 
@@ -50,9 +56,10 @@ def paragraphs(text: Column) -> Column:
 def train(
     spark: SparkSession, templates: Mapping[str, Sequence[str]] = TEMPLATES, look_alikes: Sequence[str] = LOOK_ALIKES
 ) -> LicenseModel:
-    """Learn the families of `templates` from damaged variants of them.
+    """Learn the families of `templates` from excerpts and damaged copies of them.
 
-    `unknown` is learned from `look_alikes` and from the templates' words scattered at random.
+    `unknown` is learned from `look_alikes`, from the generic wording of the templates, and from their words
+    scattered at random.
     """
     classes = [UNKNOWN, *templates]
     labelled = [
@@ -60,13 +67,18 @@ def train(
     ]
     seeds = _one_row(spark).select(F.inline(_constant(labelled, "array<struct<label: int, text: string>>")))
     seed_grams = seeds.select("label", _grams(_terms(F.col("text")))).collect()
-    vocabulary = sorted({gram for _, grams in seed_grams for gram in grams})
+    spread = Counter(gram for _, gram in {(label, gram) for label, grams in seed_grams for gram in grams})
+    vocabulary = sorted(spread)
     number = {gram: position for position, gram in enumerate(vocabulary)}
     numbered = [[] for _ in classes]
     for label, grams in seed_grams:
         numbered[label].append(sorted({number[gram] for gram in grams}))
 
-    examples = store(_variants(seeds).unionByName(_scattered_words(spark, vocabulary)), "licence-examples")
+    variants, generic = _variants(seeds), [gram for gram in vocabulary if spread[gram] >= _GENERIC_CLASSES]
+    unnamed = variants.where((F.col("label") > 0) & (F.col("variant") < _CALIBRATION_FOLDS)).withColumns(
+        {"label": F.lit(0), "grams": F.array_intersect("grams", _constant(generic, "array<string>"))}
+    )
+    examples = store(variants.union(unnamed).union(_scattered_words(spark, vocabulary)), "licence-examples")
     for_calibration = F.col("variant") % _CALIBRATION_FOLDS == _CALIBRATION_FOLDS - 1
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     learner = LogisticRegression(
@@ -74,7 +86,7 @@ def train(
     )
     fitted = learner.fit(counter.transform(examples.where(~for_calibration)))
     weights, intercepts = fitted.coefficientMatrix.toArray().T.tolist(), fitted.interceptVector.toArray().tolist()
-    model = LicenseModel(classes, vocabulary, weights, intercepts, numbered)
+    model = LicenseModel(classes, vocabulary, weights, intercepts, numbered, [spread[gram] for gram in vocabulary])
     return _calibrated(model, examples.where(for_calibration))
 
 
@@ -99,12 +111,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     )
     predicted = described.select("*", F.inline(F.array(best))).where(F.col("label") > 0)
 
-    similarity = F.array_max(
-        F.transform(
-            _constant(model.templates, "array<array<array<int>>>")[F.col("label")],
-            lambda template: F.try_divide(F.size(F.array_intersect(template, "features")), F.size(template)),
-        )
-    )
+    similarity = _closest_template(F.col("features"), F.col("label"), model)
     finding = F.struct(
         "paragraph",
         F.lit(model.classes)[F.col("label")].alias("family"),
@@ -128,6 +135,17 @@ def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     )
 
 
+def _closest_template(features: Column, label: Column, model: LicenseModel) -> Column:
+    """The greatest share of any of a class's templates that `features` contain."""
+    spread = _constant(model.spread, "array<int>")
+
+    def weight(grams: Column) -> Column:
+        return F.aggregate(grams, F.lit(0.0), lambda total, gram: total + 1 / spread[gram])
+
+    own = _constant(model.templates, "array<array<array<int>>>")[label]
+    return F.array_max(F.transform(own, lambda one: F.try_divide(weight(F.array_intersect(one, features)), weight(one))))
+
+
 def _one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1)
 
@@ -157,16 +175,18 @@ def _grams(terms: Column) -> Column:
 
 
 def _variants(seeds: DataFrame) -> DataFrame:
-    """Copies of each seed in which some words are replaced by a foreign one, but most n-grams are left."""
+    """Copies and excerpts of each seed in which some words are replaced by a foreign one, but most n-grams are left."""
     copies = seeds.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
-    percent = 5 * (F.col("variant") % 5)
-    damaged = F.transform(
-        _terms(F.col("text")),
-        lambda term, i: F.when(F.pmod(F.xxhash64("text", "variant", i), F.lit(100)) < percent, "_").otherwise(term),
-    )
-    variants = copies.select("label", "text", "variant", _grams(damaged).alias("grams"))
-    intact = F.array_distinct(_grams(_terms(F.col("text"))))
-    return variants.where(2 * F.size(F.array_intersect(intact, "grams")) > F.size(intact))
+    whole, variant = _terms(F.col("text")), F.col("variant")
+    start = 1 + F.pmod(F.hash("text", variant), F.greatest(F.size(whole) - _EXCERPT_TERMS + 1, F.lit(1)))
+    terms = F.when(variant % 3 == 1, F.slice(whole, start, _EXCERPT_TERMS)).otherwise(whole)
+
+    def damaged(term: Column, position: Column) -> Column:
+        return F.when(F.pmod(F.xxhash64("text", variant, position), F.lit(20)) < variant % 5, "_").otherwise(term)
+
+    kept = F.size(F.array_intersect(_grams(terms), "grams")) / F.size(F.array_distinct(_grams(terms)))
+    variants = copies.withColumn("grams", _grams(F.transform(terms, damaged)))
+    return variants.where(F.when(F.size("grams") > 0, kept) > 0.5)
 
 
 def _scattered_words(spark: SparkSession, vocabulary: list[str]) -> DataFrame:
