@@ -125,14 +125,15 @@ class IndexBlock:
             for query_id, query, middle, margin in zip(query_ids[start:], some, middles, margins):
                 # One more than k lower bounds, because one of them may be the query's own.
                 sure = min(k + 1, len(middle))
-                upper, floor = middle + margin, np.partition(middle - margin, -sure)[-sure]
+                upper = np.maximum(middle + margin, _LONG.min)
+                floor = min(np.partition(middle - margin, -sure)[-sure], _LONG.max)
                 candidates = np.flatnonzero((upper >= floor) & (self._ids != query_id))
                 rows, scores = self._refine(query, candidates[np.argsort(-upper[candidates])], upper, k)
                 yield np.stack([np.full(len(rows), query_id), self._ids[rows], scores])
 
     def _refine(self, query: np.ndarray, waiting: np.ndarray, upper: np.ndarray, k: int) -> tuple:
         rows, scores, step = waiting[:0], np.zeros(0, np.int64), k
-        while len(waiting) and (len(rows) < k or max(upper[waiting[0]], _LONG.min) >= scores[-1]):
+        while len(waiting) and (len(rows) < k or upper[waiting[0]] >= scores[-1]):
             read, waiting = waiting[:step], waiting[step:]
             rows, scores = np.append(rows, read), np.append(scores, self._exact_scores(query, read))
             best = np.lexsort((rows, ~scores))[:k]
