@@ -68,7 +68,7 @@ class Scanner:
     """
 
     identifiers: Sequence[str] = ()
-    min_novelty: float = 0.85
+    min_novelty: float = 0.95
     context_chars: int = 512
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
@@ -91,22 +91,28 @@ class Scanner:
         """The compressed bytes that `text[start:end]` adds to its surroundings, per character.
 
         Other mentions of it are left out of the surroundings, so that a key does not hide by being used twice.
-        Entropy coding shortens long random strings too, so characters beyond 32 count only as the bits they can hold.
+        Entropy coding shortens long random strings too, so characters beyond 16 count only as the bits they can hold.
         """
         candidate = text[start:end]
         around = text[end : end + self.context_chars] + text[max(0, start - self.context_chars) : start]
         # The common words give the entropy coder the letter frequencies of names even where the text is short.
-        context = (" ".join(COMMON_IDENTIFIERS) + around.replace(candidate, "")).encode()
-        added = len(self._compressor.compress(context + candidate.encode())) - len(self._compressor.compress(context))
+        context = " ".join(COMMON_IDENTIFIERS) + around.replace(candidate, "")
+        added = self._compressed_size(context + candidate) - self._compressed_size(context)
         bits = 6 if candidate.strip(string.hexdigits) else 4
-        return added / min(len(candidate), 32 + (len(candidate) - 32) * bits / 8)
+        return added / min(len(candidate), 16 + (len(candidate) - 16) * bits / 8)
+
+    def _compressed_size(self, text: str) -> int:
+        # Zstandard looks for no match in the last few bytes, so padding keeps the candidate out of them.
+        return len(self._compressor.compress(text.encode() + b"\n" * 16))
 
     @cached_property
     def _compressor(self) -> zstandard.ZstdCompressor:
         common = ["_".join(map(style, COMMON_IDENTIFIERS)) for style in (str.upper, str.capitalize)]
         content = " ".join([*self.identifiers, *common]).encode()
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+        # Matches of three characters occur by chance even in random keys.
+        settings = zstandard.ZstdCompressionParameters.from_level(19, source_size=4096, min_match=4)
+        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def corpus_identifiers(docs: DataFrame, size: int = 2000) -> list[str]:
