@@ -196,3 +196,15 @@ def test_too_little_to_learn_from(spark, tmp_path, training_distance):
     augmentations = evaluation.compare_augmentations(both, catalogue(spark, {1: (3, 3), 2: (3, 3)}), CUBE, held_out)
     assert rows(augmentations, "auc") == [(None,)] * 3
     assert jobs.cluster_neighbourhoods(both, CUBE, 8, str(tmp_path / "centres")).collect() == []
+
+
+@pytest.mark.parametrize(("centre", "spread"), [(0, 3), (0, 1e-6), (500, 1), (-1e12, 1e3)])
+def test_the_area_under_the_curve_is_exact(spark, centre, spread):
+    rng = np.random.default_rng(0)
+    is_foreground = rng.random(3000) < 0.3
+    scores = centre + spread * np.round(rng.normal(is_foreground, 1), 2)
+    labels = np.where(is_foreground, "foreground", "background").tolist()
+    scored = table(spark, "label string, score double", list(zip(labels, scores.tolist())))
+    exact = brute_force.area_under_roc(scores, is_foreground)
+    measured = rows(evaluation.areas_under_roc(scored, [F.col("score"), -F.col("score")]))
+    np.testing.assert_allclose(measured, [(0, 3000, exact), (1, 3000, 1 - exact)], rtol=0, atol=1e-12)

@@ -21,9 +21,8 @@ from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.operators.samples import to_samples, turned_vectors
 from voxelmill.operators.vectors import Edges
 
-# Log odds are ranked in bins of this width and up to this size, so a ROC curve has a bounded number of points.
-_ODDS_STEP = 1 / 256
-_ODDS_LIMIT = 128
+# Scores are spread over tasks by bins of this width on a logarithmic scale, so there are never many bins.
+_BIN_WIDTH = 1 / 4096
 
 
 def full_width_samples(voxels: DataFrame, frame: Frame) -> DataFrame:
@@ -32,18 +31,26 @@ def full_width_samples(voxels: DataFrame, frame: Frame) -> DataFrame:
 
 
 def areas_under_roc(samples: DataFrame, log_odds: Sequence[Column]) -> DataFrame:
-    """For each expression, by its index `model`, the `test_rows` and the `auc`, null if a class is missing."""
-    limited = F.least(F.greatest("log_odds", F.lit(-_ODDS_LIMIT)), F.lit(_ODDS_LIMIT))
+    """For each expression, by its index `model`, the `test_rows` and the exact `auc`, null if a class is missing.
+
+    Distinct scores are ranked within their bin, and then the bins among themselves, so no task sorts all scores.
+    """
     foreground, background = F.col(FOREGROUND), F.col(BACKGROUND)
-    outranked = F.sum(background).over(Window.partitionBy("model").orderBy("bin")) - background / 2
-    ordered_pairs, pairs = F.sum(foreground * F.col("outranked")), F.sum(foreground).cast("double") * F.sum(background)
+    below_in_bin = F.sum(background).over(Window.partitionBy("model", "bin").orderBy("log_odds")) - background / 2
+    in_lower_bins = F.sum(background).over(Window.partitionBy("model").orderBy("bin")) - background
+    totals = (F.sum(name).alias(name) for name in (FOREGROUND, BACKGROUND, "ordered_pairs"))
+    auc = F.try_divide(F.sum("ordered_pairs"), F.sum(foreground).cast("double") * F.sum(background))
     return (
         samples.select("label", F.posexplode(F.array(*log_odds)).alias("model", "log_odds"))
-        .groupBy("model", F.floor(limited / _ODDS_STEP).alias("bin"))
+        .groupBy("model", "log_odds")
         .agg(*(F.count_if(F.col("label") == label).alias(label) for label in (FOREGROUND, BACKGROUND)))
-        .withColumn("outranked", outranked)
+        .withColumn("bin", F.floor(F.signum("log_odds") * F.log1p(F.abs("log_odds")) / _BIN_WIDTH))
+        .withColumn("ordered_pairs", foreground * below_in_bin)
+        .groupBy("model", "bin")
+        .agg(*totals)
+        .withColumn("ordered_pairs", F.col("ordered_pairs") + foreground.cast("double") * in_lower_bins)
         .groupBy("model")
-        .agg(F.sum(foreground + background).alias("test_rows"), F.try_divide(ordered_pairs, pairs).alias("auc"))
+        .agg(F.sum(foreground + background).alias("test_rows"), auc.alias("auc"))
     )
 
 
