@@ -1,29 +1,50 @@
 """Attach per-volume facts to voxels, planes or tiles without sending a whole volume to one task."""
 
+from collections.abc import Sequence
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.schema import SHAPE
 
 # With a few numbers each, this many rows make a broadcast table of about 100 MB.
-MAX_BROADCAST_VOLUMES = 2_000_000
+MAX_BROADCAST_ROWS = 2_000_000
+
+_SALTS = 32
+
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def _fits_broadcast(narrow: DataFrame) -> bool:
+    """A table is counted the first time that it is asked about, however many joins a job makes with it."""
+    if narrow not in _row_counts:
+        _row_counts[narrow] = narrow.count()
+    return _row_counts[narrow] <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """A table of a few numbers per row, marked for broadcasting if it has few enough rows."""
+    return F.broadcast(narrow) if _fits_broadcast(narrow) else narrow
 
 
-def join_by_volume(rows: DataFrame, per_volume: DataFrame, how: str = "inner") -> DataFrame:
-    """Join `rows`, which have a z, to a narrow table with one row per volume_id. Copies of a row may be merged.
+def join_by_volume(
+    rows: DataFrame, per_volume: DataFrame, how: str = "inner", columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Join `rows`, which have a z and may be a stream, to a few `columns` of a table with one row per volume_id.
 
     One volume can hold a large share of all rows, so they are never shuffled by volume_id alone. `per_volume`
-    is counted and broadcast if it is small. Otherwise it is repeated for each plane that occurs and joined by
-    plane. A stream cannot be scanned twice, but its batches are bounded, so it takes a plain join instead.
+    is broadcast if it is small. Otherwise the join is salted with z, which spreads a volume's planes over many
+    tasks. Either way `rows` are read once and give the same result.
     """
-    if per_volume.count() <= MAX_BROADCAST_VOLUMES:
-        return rows.join(F.broadcast(per_volume), "volume_id", how)
-    if rows.isStreaming:
-        return rows.join(per_volume, "volume_id", how)
-    per_plane = rows.select("volume_id", "z").distinct().join(per_volume, "volume_id")
-    return rows.distinct().join(per_plane, ["volume_id", "z"], how)
+    facts = per_volume.select(*columns)
+    if _fits_broadcast(per_volume):
+        return rows.join(F.broadcast(facts), "volume_id", how)
+    copies = facts.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    salted = rows.withColumn("salt", F.pmod(F.hash("z"), F.lit(_SALTS)))
+    return salted.join(copies.hint("merge"), ["volume_id", "salt"], how).drop("salt")
 
 
 def with_shape(rows: DataFrame, volumes: DataFrame, how: str = "inner") -> DataFrame:
     """Add each row's x_dim and y_dim from the catalogue. An inner join drops volumes that are not listed."""
-    return join_by_volume(rows, volumes.select("volume_id", *SHAPE), how)
+    return join_by_volume(rows, volumes, how, ("volume_id", *SHAPE))
