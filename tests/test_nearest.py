@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.builders import table
+from voxelmill.learning import nearest
 from voxelmill.learning.nearest import nearest_background
 from voxelmill.learning.queries import nearest_background_sample
 from voxelmill.operators.queries import to_samples
@@ -49,6 +50,22 @@ def test_the_search_widens_through_several_levels_until_the_audit_passes(spark):
     assert share_within(1, matches, samples) == 1
 
 
+def test_the_whole_foreground_is_routed_once_however_often_the_search_widens(spark, monkeypatch):
+    descend, routed = nearest._descend, []
+
+    def noting_points(found):
+        points = descend(found)
+        routed.append(points.select("id").distinct().count())
+        return points
+
+    monkeypatch.setattr(nearest, "_descend", noting_points)
+    monkeypatch.setattr(nearest, "_AUDIT_SIZE", 100)
+    rng = np.random.default_rng(1)
+    samples = made_up_samples(rng.integers(0, 256, (150, 9)), rng.integers(0, 256, (700, 9)))
+    assert nearest_background(table(spark, SCHEMA, samples), tolerance=1, audited_share=1, cell_size=10).count() == 150
+    assert routed.count(100) > 1 == routed.count(150)
+
+
 def test_a_crowd_of_equal_vectors(spark):
     samples = made_up_samples([[200, 201]] * 9000 + [[0, 0]], [[0, 0]] * 9000 + [[190, 190]])
     assert share_within(1, nearest_background(table(spark, SCHEMA, samples)), samples) == 1

@@ -2,8 +2,8 @@
 
 Background vectors are sorted into cells of about a thousand similar ones, in as many levels as their number
 calls for, and a foreground vector is compared with the cells whose centres are closest to it. How many cells
-is not fixed in advance: a random audit is matched exactly against all the background, and the search widens
-until the audit confirms the wanted quality. At its widest the search is exact.
+is not fixed in advance: a random audit is matched exactly against all the background, and its search widens
+until it has the wanted quality. Only then is the whole foreground searched, once.
 
 A table of points here has the columns `cell`, `id` and `vector`.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from voxelmill.functions.labels import BACKGROUND, FOREGROUND
+from voxelmill.operators.catalogue import broadcast_if_small
 from voxelmill.schema import VOXEL_KEY
 from voxelmill.session import materialize, task_count
 
@@ -48,20 +49,24 @@ def nearest_background(
     background = materialize(points(distinct), "background")
     levels, indexed = _build_index(background, cell_size, max_fanout)
 
+    def search(queries: DataFrame, probes: int) -> DataFrame:
+        for centres in levels:
+            queries = _descend(_best(_compare(queries, centres, probes), probes))
+        return _best(_compare(queries, indexed, 1).drop("vector"), 1)
+
     audit = materialize(foreground.orderBy(F.xxhash64("id")).limit(_AUDIT_SIZE), "audit")
     exact = materialize(_compare(audit, background, 1).groupBy("id").agg(F.min("gap").alias("least_gap")), "audit-gaps")
-    probes = 4
-    while True:
-        routed = foreground
-        for centres in levels:
-            routed = _descend(_best(_compare(routed, centres, probes), probes))
-        matches = materialize(_best(_compare(routed, indexed, 1).drop("vector"), 1), "matches")
+
+    def passes_audit(probes: int) -> bool:
         close_enough = (F.col("gap") <= tolerance * F.col("least_gap")).cast("int")
-        (share,) = matches.join(exact, "id").agg(F.avg(close_enough)).first()
-        if share is None or share >= audited_share or all(centres.count() <= probes for centres in levels):
-            partner = (F.col("match")[name].alias(f"match_{name}") for name in VOXEL_KEY)
-            return matches.select("id.*", *partner, F.col("gap").alias("squared_gap"))
+        (share,) = search(audit, probes).join(exact, "id").agg(F.avg(close_enough)).first()
+        return share is None or share >= audited_share
+
+    probes, all_cells = 4, max((centres.count() for centres in levels), default=0)
+    while probes < all_cells and not passes_audit(probes):
         probes *= 4
+    partner = (F.col("match")[name].alias(f"match_{name}") for name in VOXEL_KEY)
+    return search(foreground, probes).select("id.*", *partner, F.col("gap").alias("squared_gap"))
 
 
 def _build_index(points: DataFrame, cell_size: int, max_fanout: int) -> tuple[list[DataFrame], DataFrame]:
@@ -89,7 +94,7 @@ def _fit_centres(points: DataFrame, fanout: int) -> DataFrame:
 
     stride = F.ceil(F.col("count") / (fanout * _SAMPLES_PER_CENTRE))
     counts = materialize(points.groupBy("cell").count(), "cell-counts")
-    sample = points.join(counts, "cell").where(F.pmod(F.xxhash64("id", "cell"), stride) == 0)
+    sample = points.join(broadcast_if_small(counts), "cell").where(F.pmod(F.xxhash64("id", "cell"), stride) == 0)
     return materialize(sample.groupBy("cell").applyInArrow(fit, "cell bigint, id bigint, vector array<int>"), "centres")
 
 
@@ -108,6 +113,7 @@ def _compare(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame
     """Each query's id and vector with its `count` closest candidates in each block of its cell, as `match` and `gap`.
 
     Both sides of a crowded cell are cut into blocks, and every block of one side meets every block of the other.
+    While cells are few, and so large, their sizes are broadcast; too many for that are small enough to join on.
     """
 
     def compare(asked: pa.Table, offered: pa.Table) -> pa.Table:
@@ -126,7 +132,7 @@ def _compare(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame
 
     def grouped(points: DataFrame, side: str, other_side: str) -> GroupedData:
         return (
-            points.join(sizes, "cell")
+            points.join(broadcast_if_small(sizes), "cell")
             .withColumn(f"{side}_block", F.pmod(F.xxhash64("id"), f"{side}_blocks"))
             .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)))
             .select(*key, "id", "vector")
