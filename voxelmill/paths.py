@@ -34,6 +34,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def byte_count(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished folder its final name, which must be free."""
     require_new(spark, target)

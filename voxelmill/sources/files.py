@@ -1,10 +1,13 @@
 """Input files as rows of (path, modified_at, length, content), and matching them to the catalogue."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from voxelmill import paths
+from voxelmill.session import batched_listing, materialize
 
 STACK_FILE_SCHEMA = "path string, modified_at timestamp, length bigint, content binary"
 TEXT_FILE_SCHEMA = "path string, modified_at timestamp, content string"
@@ -15,13 +18,21 @@ MISSING_OR_EMPTY = "missing_or_empty"
 Reader = DataFrameReader | DataStreamReader
 
 
+def of_any_age(reader: Reader) -> Reader:
+    """Make a streaming reader take every new file, even one that was moved in or restored with an old date.
+
+    By default Spark silently skips a file that is over a week older than the newest it has seen.
+    """
+    return reader.option("maxFileAge", "100000d")
+
+
 def read_stack_files(spark: SparkSession, location: str, reader: Reader | None = None) -> DataFrame:
     """One row per file of a folder of image stacks. With a streaming `reader`, one row as each file arrives.
 
     A location ending in `.parquet` is a folder that has been packed into a table with one row per file,
     which is how very many small files are best kept.
     """
-    reader = reader or spark.read
+    reader = of_any_age(reader or spark.read)
     if _is_packed(location):
         return reader.schema(STACK_FILE_SCHEMA).parquet(location)
     return _read_folder(spark, location, reader)
@@ -29,7 +40,7 @@ def read_stack_files(spark: SparkSession, location: str, reader: Reader | None =
 
 def read_text_files(spark: SparkSession, location: str, reader: Reader | None = None) -> DataFrame:
     """`read_stack_files` for a folder of text files. Each file is read whole."""
-    reader = reader or spark.read
+    reader = of_any_age(reader or spark.read)
     if _is_packed(location):
         return reader.schema(TEXT_FILE_SCHEMA).parquet(location)
     return _read_folder(spark, location, reader).select("path", "modified_at", F.col("content").cast("string"))
@@ -39,10 +50,12 @@ def _is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _read_folder(spark: SparkSession, folder: str, reader: Reader) -> DataFrame:
+def _read_folder(spark: SparkSession, folder: str, reader: Reader, only: list[str] | None = None) -> DataFrame:
     """Paths are relative to `folder`. Spark leaves out empty and hidden files, so those count as missing."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = reader.load(folder, format="binaryFile", schema=schema, recursiveFileLookup=True)
+    # The reader takes patterns, so characters with a meaning in them are escaped.
+    sources = folder if only is None else [f"{folder}/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in only]
+    files = reader.load(sources, format="binaryFile", schema=schema, recursiveFileLookup=True)
     prefix = paths.full_name(spark, folder).rstrip("/") + "/"
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
@@ -52,6 +65,31 @@ def _read_folder(spark: SparkSession, folder: str, reader: Reader) -> DataFrame:
     )
 
 
+class FileWaves:
+    """The `files` of a location that a table of (path, wave) names, to be read one wave at a time.
+
+    A folder is only listed here, and each wave opens just its own files. A packed table cannot be opened file by
+    file, so the named files are copied out of it once, partitioned by wave.
+    """
+
+    def __init__(self, files: DataFrame, location: str, waves: DataFrame):
+        self._files, self._location = files, location
+        known = files if _is_packed(location) else files.select("path")
+        self._staged = materialize(known.join(waves.distinct(), "path"), "file-waves", partition_by=["wave"])
+
+    def open(self, wave: int) -> DataFrame:
+        """The files of one wave, with their content."""
+        spark, share = self._files.sparkSession, self._staged.where(F.col("wave") == wave).drop("wave")
+        if _is_packed(self._location):
+            return share
+        names = [row.path for row in share.collect()]
+        if not names:
+            return self._files.limit(0)
+        with batched_listing(spark):
+            opened = _read_folder(spark, self._location, spark.read, only=names)
+        return opened.select([F.col(field.name).cast(field.dataType) for field in self._files.schema])
+
+
 def volume_number(path: Column, ending: str) -> Column:
     """The number in a file name of the form `<number>_<ending>`, else null. `ending` is a regular expression."""
     return F.regexp_extract(path, rf"(?:\A|/)([0-9]{{1,18}})_{ending}\z", 1).try_cast("bigint")

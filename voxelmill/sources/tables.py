@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxelmill.functions.values import Mode, read_byte
 from voxelmill.schema import DIST, IMAGE, VOXEL_KEY
 from voxelmill.sources import plane_feed
-from voxelmill.sources.files import STACK_FILE_SCHEMA, TEXT_FILE_SCHEMA
+from voxelmill.sources.files import STACK_FILE_SCHEMA, TEXT_FILE_SCHEMA, of_any_age
 from voxelmill.sources.records import RECORD_FEED_SCHEMA
 
 SCHEMAS = {
@@ -43,7 +43,7 @@ class DataFolder:
 
     def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The named table as a stream of the files that are added to it. A backlog is taken in several batches."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        reader = of_any_age(self.spark.readStream).schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
         # A plain path would have to be a folder. Written as a pattern, it also matches a table that is one file.
         return reader.parquet(self.location("{" + name + "}"))
 
