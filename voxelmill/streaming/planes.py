@@ -47,12 +47,14 @@ class VolumeProgressStream(StreamingJob):
             f"{folder}/blocks",
             "volume_id bigint, block bigint, image bigint, dist bigint, last_received_at timestamp",
             key=("volume_id", "block"),
+            locality=("volume_id",),
         )
         self.progress = LoadTable(
             self.spark,
             f"{folder}/progress",
             "volume_id bigint, image_planes int, dist_planes int, ready_depth int, last_received_at timestamp",
             key=("volume_id",),
+            locality=("volume_id",),
         )
 
     def result(self) -> DataFrame:
@@ -73,7 +75,7 @@ class VolumeProgressStream(StreamingJob):
 
     def _store(self, load: int, batch: DataFrame) -> None:
         commit_state_changes(self.blocks, load, batch)
-        touched = self.blocks.history().where(F.col("load") == load).select("volume_id")
+        touched = self.blocks.rows_of(load).select("volume_id")
         self.progress.commit(load, _progress(self.blocks.latest(touched)))
 
 
