@@ -1,6 +1,7 @@
 """Slow, plain versions of what the library computes. Volumes are dictionaries {(x, y, z): value}."""
 
 import itertools
+import math
 from collections import deque
 from fractions import Fraction
 
@@ -19,7 +20,10 @@ def frame_around(centre, size):
 
 
 def vector(image, centre, size):
-    return [image[cell] for cell in frame_around(centre, size) if cell in image]
+    if math.prod(size) <= len(image):
+        return [image[cell] for cell in frame_around(centre, size) if cell in image]
+    near = (cell for cell in image if all(abs(a - b) <= side // 2 for a, b, side in zip(cell, centre, size)))
+    return [image[cell] for cell in sorted(near, key=lambda cell: (cell == centre, cell))]
 
 
 def labelled(image, dist):

@@ -45,6 +45,21 @@ def voxels(spark, image=(), dist=(), volume_id=1):
     return table(spark, VOXEL_SCHEMA, voxel_rows(volume_id, image, dist))
 
 
+def planes(spark, image, dist, volume_id=1):
+    """A planes table of two channels given as {z: 2-D array of bytes}, stored signed."""
+    rows = [
+        (volume_id, channel, z, *np.shape(pixels)[::-1], np.asarray(pixels).astype(np.int8).ravel().tolist())
+        for channel, stack in {"image": image, "dist": dist}.items()
+        for z, pixels in stack.items()
+    ]
+    return table(spark, "volume_id bigint, channel string, z int, x_dim int, y_dim int, pixels array<int>", rows)
+
+
+def plane_cells(stack):
+    """{z: 2-D array} as {(x, y, z): value}."""
+    return {(x, y, z): int(value) for z, pixels in stack.items() for (y, x), value in np.ndenumerate(pixels)}
+
+
 def listing(volume_id, x_dim, y_dim, delivery="voxels"):
     stacks = [f"{volume_id}_{channel}.tiff" if delivery == "stack" else None for channel in ("image", "dist")]
     return volume_id, delivery, x_dim, y_dim, *stacks, f"{volume_id}_image.txt" if delivery == "text" else None, day(1)

@@ -52,10 +52,14 @@ def test_packing_and_unnesting_are_inverses(spark):
     assert all(len(row.pixels) == 6 and row.pixels.count(None) == row.missing_count for row in packed.collect())
 
 
-def test_a_deep_volume_can_be_assembled_in_slabs(spark):
-    deliveries = [plane(1, "image", z, [z] * 6) for z in (4, 2, 0, 3, 1)] + [plane(1, "dist", 1, PIXELS)]
-    slabs = planes.assemble_volumes(current_planes(checked(spark, deliveries)), planes_per_row=3)
-    assert rows(slabs, "channel", "first_z", "z_dim", "pixels") == [
+def test_slabs_end_at_gaps_and_concatenate_to_the_volume(spark):
+    deliveries = [plane(1, "image", z, [z] * 6) for z in (4, 2, 0, 3, 1)] + [plane(1, "dist", z, PIXELS) for z in (3, 5)]
+    current = current_planes(checked(spark, deliveries))
+    slabs = rows(planes.assemble_slabs(current, depth=3), "channel", "z_start", "plane_count", "pixels")
+    assert slabs == [
+        ("dist", 3, 1, PIXELS),
+        ("dist", 5, 1, PIXELS),
         ("image", 0, 3, [0] * 6 + [1] * 6 + [2] * 6),
         ("image", 3, 2, [3] * 6 + [4] * 6),
     ]
+    assert rows(planes.assemble_volumes(current), "channel", "pixels") == [("image", slabs[2][-1] + slabs[3][-1])]

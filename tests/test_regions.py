@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.builders import VOXEL_SCHEMA, random_cells, table, voxel_rows, voxels
 from tests.compare import rows
+from voxelmill.operators import step_distance
 from voxelmill.operators.components import find_components, with_component
 from voxelmill.operators.regions import foreground_components, grow_bright_regions
 from voxelmill.operators.step_distance import trace_step_distance
@@ -65,3 +66,19 @@ def test_step_distance_matches_breadth_first_search(spark, dist):
     steps = brute_force.steps_from([at for at, distance in dist.items() if distance == 0], dist)
     found = trace_step_distance(voxels(spark, dist=dist), tile_edge=SMALL_TILES)
     assert rows(found.drop("volume_id")) == sorted((*at, distance, steps.get(at)) for at, distance in dist.items())
+
+
+def test_sweeps_leave_settled_volumes_alone(spark, monkeypatch):
+    apply, searched = step_distance.Tiling.apply, []
+
+    def noting_tiles(tiling, tiles, *rest):
+        searched.append([volume_id for (volume_id,) in rows(tiles, "volume_id")])
+        return apply(tiling, tiles, *rest)
+
+    monkeypatch.setattr(step_distance.Tiling, "apply", noting_tiles)
+    fibres = [row for length in (2, 18) for row in voxel_rows(length, dist={(0, 0, z): z for z in range(length)})]
+    found = trace_step_distance(table(spark, VOXEL_SCHEMA, fibres), tile_edge=SMALL_TILES)
+    assert rows(found, "distance") == rows(found, "step_count")
+    first, *sweeps, last = searched
+    assert first == last == [2] + [18] * 5
+    assert len(sweeps) > 3 and all(tiles in ([18], [18, 18]) for tiles in sweeps)

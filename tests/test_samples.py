@@ -7,11 +7,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import VOXEL_SCHEMA, catalogue, cells, random_cells, table, voxel_rows, voxels
+from tests.builders import VOXEL_SCHEMA, catalogue, cells, plane_cells, planes, random_cells, table, voxel_rows, voxels
 from tests.compare import rows
 from voxelmill import Frame
 from voxelmill.functions.frames import CUBE
 from voxelmill.operators import box_filters, compat, samples
+from voxelmill.operators.profiles import axis_profiles
 from voxelmill.operators.tiles import Tiling
 from voxelmill.operators.vectors import Edges
 from voxelmill.operators.voxels import join_channels
@@ -100,7 +101,7 @@ def test_compat_augment_equals_reading_by_storage_index(spark, seed, shape, size
     assert rows(turned.drop("volume_id")) == brute_force.compat_samples(image, dist, shape[:2], size)
 
 
-@pytest.mark.parametrize("corner", [(-3, -2, -1), (254, 510, 1023), (2**31 - 5, -(2**31), 2**31 - 3)])
+@pytest.mark.parametrize("corner", [(-3, -2, -1), (254, 16382, 1023), (2**31 - 5, -(2**31), 2**31 - 3)])
 def test_coordinates_can_lie_anywhere(spark, corner):
     def shifted(volume):
         return {tuple(a + b for a, b in zip(at, corner)): value for at, value in volume.items()}
@@ -124,7 +125,7 @@ def test_tiles_stay_small_for_a_deep_volume_and_a_much_repeated_voxel(spark):
     repeated = spark.range(40_000).selectExpr("1L", "0", "0", "0")
     crowd = deep.union(repeated).withColumns({"value": F.lit(9), "is_centre": F.lit(False)})
     tiles = Tiling.reaching(CUBE.offsets, (8, 8, 8)).cut(crowd)
-    assert tiles.agg(F.max(F.size("cells"))).first()[0] == 2 * 10
+    assert tiles.agg(F.max(F.size(F.flatten("cells.voxels")))).first()[0] == 2 * 10
 
 
 def test_a_frame_too_large_for_one_batch(spark):
@@ -133,9 +134,57 @@ def test_a_frame_too_large_for_one_batch(spark):
     assert rows(found.drop("volume_id")) == brute_force.samples(image, dist, (21, 21, 21))
 
 
-def test_a_frame_wider_than_any_tile_is_refused():
-    with pytest.raises(ValueError, match="at most 129"):
-        Tiling.reaching([Frame(131, 1, 1).radii])
+@pytest.mark.parametrize(
+    ("shape", "size"),
+    [((2, 300, 1), (130, 3, 1)), ((600, 1, 1), (301, 1, 1)), ((1, 1, 600), (1, 1, 301)), ((4, 3, 2), (2**31 - 1,) * 3)],
+)
+def test_a_frame_can_have_any_size(spark, shape, size):
+    image, dist = random_volume(8, shape)
+    turned = samples.augment(voxels(spark, image, dist), catalogue(spark, {1: shape[:2]}), Frame(*size))
+    assert rows(turned.drop("volume_id")) == brute_force.oriented_samples(image, dist, shape[:2], size)
+
+
+def test_a_compat_frame_can_be_long(spark):
+    image, dist = random_volume(9, (300, 1, 2))
+    turned = compat.augment(voxels(spark, image, dist), catalogue(spark, {1: (300, 1)}), Frame(130, 3, 1))
+    assert rows(turned.drop("volume_id")) == brute_force.compat_samples(image, dist, (300, 1), (130, 3, 1))
+
+
+def random_stacks(seed, shape):
+    """Both channels as {z: array}, each with some planes missing."""
+    rng = np.random.default_rng(seed)
+    return (
+        {z: rng.choice(values, shape[1::-1]) for z in range(shape[2]) if rng.random() < 0.85}
+        for values in (range(256), [0, 1, 2, 4, 200])
+    )
+
+
+@few_examples
+@given(seeds, shapes, sizes, tile_edges)
+def test_planes_give_the_samples_of_their_voxels(spark, seed, shape, size, tile_edge):
+    image, dist = random_stacks(seed, shape)
+    turned = samples.augment_planes(planes(spark, image, dist), Frame(*size), tile_edge=tile_edge)
+    expected = brute_force.oriented_samples(plane_cells(image), plane_cells(dist), shape[:2], size)
+    assert rows(turned.drop("volume_id")) == expected
+
+
+def test_compat_edges_wrap_across_tiles(spark):
+    image, dist = ({z: pixels.astype(np.int8) for z, pixels in stack.items()} for stack in random_stacks(1, (34, 2, 18)))
+    turned = compat.augment_planes(planes(spark, image, dist), CUBE)
+    expected = brute_force.compat_samples(plane_cells(image), plane_cells(dist), (34, 2), (3, 3, 3))
+    assert rows(turned.drop("volume_id")) == expected
+
+
+@pytest.mark.parametrize(
+    ("shape", "size"),
+    [((13, 11, 12), (17, 6, 21)), ((2, 2, 400), (301, 130, 301)), ((3, 2, 2), (2**31 - 1, 0, 2**31 - 1))],
+)
+def test_axis_profiles_are_the_vectors_of_three_lines(spark, shape, size):
+    image, dist = random_stacks(2, shape)
+    found = axis_profiles(planes(spark, image, dist), Frame(*size), tile_edge=(2, 4, 2))
+    lines = (size[0], 1, 1), (1, size[1], 1), (1, 1, size[2])
+    along = (brute_force.samples(plane_cells(image), plane_cells(dist), line) for line in lines)
+    assert rows(found.drop("volume_id")) == [(*x, y[-1], z[-1]) for x, y, z in zip(*along)] != []
 
 
 def test_missing_cells_can_be_skipped_or_filled(spark):

@@ -1,9 +1,11 @@
 """The frame: the box of cells around a voxel that makes up its neighbourhood vector."""
 
-import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 Offset = tuple[int, int, int]
 
 
@@ -33,10 +35,19 @@ class Frame:
         return math.prod(2 * radius + 1 for radius in self.radii)
 
     @property
-    def offsets(self) -> list[Offset]:
+    def offset_array(self) -> np.ndarray:
         """The (dx, dy, dz) of each vector position: ascending with dx outermost, and the centre last."""
-        box = itertools.product(*(range(-radius, radius + 1) for radius in self.radii))
-        return sorted(box, key=lambda offset: not any(offset))
+        box = np.indices([2 * radius + 1 for radius in self.radii]).reshape(3, -1).T - self.radii
+        return np.vstack([np.delete(box, len(box) // 2, axis=0), (0, 0, 0)])
+
+    @property
+    def offsets(self) -> list[Offset]:
+        """`offset_array` as tuples."""
+        return list(map(tuple, self.offset_array.tolist()))
+
+    def within(self, radii: Sequence[int]) -> "Frame":
+        """The part of this frame that reaches no further than `radii`."""
+        return Frame(*(2 * min(own, int(limit)) + 1 for own, limit in zip(self.radii, radii)))
 
     def positions_of(self, inner: "Frame") -> list[int]:
         """Where in this frame's vector each position of a smaller frame's vector is."""

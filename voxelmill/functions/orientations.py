@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voxelmill.functions.expressions import literal_rows
-from voxelmill.functions.frames import Frame, Offset
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,11 @@ class Orientation:
             swaps=swaps,
         )
 
-    def source_offsets(self, frame: Frame) -> list[Offset]:
-        """Where in the unturned image each position of a turned vector is found."""
-        unswapped = ((dy, dx, dz) if self.swaps else (dx, dy, dz) for dx, dy, dz in frame.offsets)
-        return [(-dx if self.flips_x else dx, -dy if self.flips_y else dy, dz) for dx, dy, dz in unswapped]
+    @property
+    def to_source(self) -> np.ndarray:
+        """`offsets @ to_source` is where in the unturned image each position of a turned vector is found."""
+        unswapped = np.eye(3, dtype=int)[[1, 0, 2] if self.swaps else [0, 1, 2]]
+        return unswapped * np.where([self.flips_x, self.flips_y, False], -1, 1)
 
 
 _ALL = [Orientation.after(turns, mirrored) for turns in range(4) for mirrored in (False, True)]

@@ -24,19 +24,13 @@ def _over_frame(cells: np.ndarray, frame: Frame, combine: np.ufunc, places: np.n
     return cells[corners]
 
 
-def _imaged_centres(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
-    """The places and tags of the centres that have a brightness."""
-    imaged = tile.present.take(tile.centres)
-    return tile.centres[imaged], tile.tags[imaged]
-
-
 def vector_lengths(voxels: DataFrame, frames: Sequence[Frame], *, tile_edge: Offset = DEFAULT_EDGE) -> DataFrame:
     """Each labelled voxel's volume_id and label, with the `lengths` its vector would have in each of `frames`."""
 
     def kernel(tile: Tile) -> Iterator[Columns]:
-        places, distances = _imaged_centres(tile)
+        places, distances = tile.imaged_centres()
         present = tile.present.astype(np.int32)
-        lengths = np.column_stack([_over_frame(present, frame, np.add, places) for frame in frames])
+        lengths = np.column_stack([_over_frame(present, frame.within(tile.margin), np.add, places) for frame in frames])
         ends = np.arange(len(places) + 1) * len(frames)
         yield {"distance": distances, "lengths": pa.ListArray.from_arrays(ends, lengths.ravel())}
 
@@ -49,7 +43,7 @@ def neighbourhood_stats(voxels: DataFrame, frame: Frame, *, tile_edge: Offset =
     """The count, range, mean and population variance of the brightness in each labelled voxel's frame."""
 
     def kernel(tile: Tile) -> Iterator[Columns]:
-        places, distances = _imaged_centres(tile)
+        places, distances = tile.imaged_centres()
         wide, limits = tile.values.astype(np.int64), np.iinfo(np.int32)
         summaries = {
             "cell_count": (tile.present.astype(np.int32), np.add),
@@ -58,7 +52,8 @@ def neighbourhood_stats(voxels: DataFrame, frame: Frame, *, tile_edge: Offset =
             "total": (wide, np.add),
             "squares": (wide * wide, np.add),
         }
-        columns = {name: _over_frame(cells, frame, combine, places) for name, (cells, combine) in summaries.items()}
+        read = frame.within(tile.margin)
+        columns = {name: _over_frame(cells, read, combine, places) for name, (cells, combine) in summaries.items()}
         yield {**tile.coordinates(places), "distance": distances, **columns}
 
     tiling = Tiling.reaching([frame.radii], tile_edge)
@@ -89,7 +84,7 @@ def mean_vector_by_label(voxels: DataFrame, frame: Frame, *, tile_edge: Offset =
     centres_per_batch = max(1, (1 << 21) // frame.cell_count)
 
     def kernel(tile: Tile) -> Iterator[Columns]:
-        places, classes = _imaged_centres(tile)
+        places, classes = tile.imaged_centres()
         for foreground in (False, True):
             members = places[classes == foreground]
             for start in range(0, len(members), centres_per_batch):

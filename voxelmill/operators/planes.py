@@ -5,7 +5,7 @@ A planes table has one row per volume_id, channel and z, with x_dim, y_dim and t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.functions.expressions import computed_once
@@ -110,20 +110,33 @@ def channel_depths(planes: DataFrame) -> DataFrame:
     return depths.select("volume_id", "channel", "z_dim", gapless.alias("gapless"))
 
 
-def assemble_volumes(planes: DataFrame, planes_per_row: int | None = None) -> DataFrame:
-    """Concatenate each gapless channel's planes in z order into flat `pixels`, starting at plane first_z.
+def _joined_pixels() -> Column:
+    return F.flatten(F.sort_array(F.collect_list(F.struct("z", "pixels")))["pixels"]).alias("pixels")
 
-    By default a channel becomes one row, and Spark limits a row to 2 GB. For deeper volumes set
-    `planes_per_row`, which cuts each channel into consecutive slabs. No other step needs a volume in one row.
+
+def assemble_volumes(planes: DataFrame) -> DataFrame:
+    """Concatenate each gapless channel's planes in z order into flat `pixels`.
+
+    A channel becomes one row, and Spark limits a row to 2 GB. Use `assemble_slabs` for deeper volumes. No other
+    step needs a volume in one row.
     """
-    gapless = channel_depths(planes).where("gapless")
-    z = F.col("z")
-    first_z = F.lit(0) if planes_per_row is None else z - z % planes_per_row
+    gapless = planes.join(channel_depths(planes).where("gapless"), ["volume_id", "channel"], "left_semi")
+    depth = F.count("*").cast("int").alias("z_dim")
+    return gapless.groupBy("volume_id", "channel", *SHAPE).agg(depth, _joined_pixels())
+
+
+def assemble_slabs(planes: DataFrame, depth: int) -> DataFrame:
+    """Concatenate each channel's planes into slabs: `plane_count` consecutive planes from `z_start`.
+
+    A slab ends at a gap or before a multiple of `depth`, so every plane is kept and no row or group outgrows
+    `depth` planes.
+    """
+    block = ["volume_id", "channel", "block"]
+    run = F.col("z") - F.row_number().over(Window.partitionBy(*block).orderBy("z"))
     return (
-        planes.join(gapless, ["volume_id", "channel"], "left_semi")
-        .groupBy("volume_id", "channel", first_z.alias("first_z"), *SHAPE)
-        .agg(
-            F.count("*").cast("int").alias("z_dim"),
-            F.flatten(F.sort_array(F.collect_list(F.struct("z", "pixels")))["pixels"]).alias("pixels"),
-        )
+        planes.withColumn("block", F.floor(F.col("z") / depth))
+        .withColumn("run", run)
+        .groupBy(*block, "run", *SHAPE)
+        .agg(F.min("z").alias("z_start"), F.count("*").cast("int").alias("plane_count"), _joined_pixels())
+        .select("volume_id", "channel", "z_start", "plane_count", *SHAPE, "pixels")
     )

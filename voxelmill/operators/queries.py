@@ -20,7 +20,12 @@ def to_voxels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel whose current planes have no gap, as one flat array of signed bytes."""
-    return planes.assemble_volumes(DataFolder(spark, data_dir).current_planes()).drop("first_z")
+    return planes.assemble_volumes(DataFolder(spark, data_dir).current_planes())
+
+
+def assemble_slabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current planes as flat arrays of up to eight consecutive planes, whatever their volume's depth and gaps."""
+    return planes.assemble_slabs(DataFolder(spark, data_dir).current_planes(), depth=8)
 
 
 def pack_planes(spark: SparkSession, data_dir: str) -> DataFrame:

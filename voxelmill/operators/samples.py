@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame, Offset
 from voxelmill.functions.grid import turned_position
 from voxelmill.functions.labels import is_labelled, label_of
-from voxelmill.functions.orientations import ORIENTATIONS, VARIANTS, orientation_array
-from voxelmill.functions.values import Mode
+from voxelmill.functions.orientations import VARIANTS, orientation_array
+from voxelmill.functions.values import Mode, read_byte
 from voxelmill.operators.catalogue import with_shape
 from voxelmill.operators.tiles import DEFAULT_EDGE, Tiling
 from voxelmill.operators.vectors import Edges, read_vectors
@@ -24,6 +24,27 @@ def labelled_centres(voxels: DataFrame) -> DataFrame:
     return voxels.where(wanted).withColumn("is_centre", is_centre)
 
 
+def listed_tiles(tiling: Tiling, rows: DataFrame, volumes: DataFrame) -> DataFrame:
+    """`Tiling.cut` for listed volumes, with their shapes. These are joined to patches, far fewer than the voxels."""
+    return tiling.stack_patches(with_shape(tiling.pack_patches(rows), volumes), SHAPE)
+
+
+def plane_patches(tiling: Tiling, planes: DataFrame, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
+    """Slice planes of stored bytes into patches: the image gives the cells, labelled distances the centres."""
+
+    def value(stored: Column) -> Column:
+        byte = read_byte(stored, mode)
+        return F.when(~F.col("is_centre") | is_labelled(byte), byte)
+
+    both_channels = planes.where(F.col("channel").isin(IMAGE, DIST))
+    return tiling.slice_planes(both_channels.withColumn("is_centre", in_channel(DIST)), value)
+
+
+def plane_tiles(tiling: Tiling, planes: DataFrame, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
+    """`listed_tiles` for planes, which bring their own shape and so need no catalogue, in one shuffle."""
+    return tiling.stack_patches(plane_patches(tiling, planes, mode), SHAPE)
+
+
 def as_samples(vectors: DataFrame) -> DataFrame:
     """Name the centre's brightness and label, and drop centres that have a distance but no brightness."""
     return vectors.where(F.col("value").isNotNull()).withColumns(
@@ -35,10 +56,10 @@ def neighbourhoods(
     voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT, tile_edge: Offset = DEFAULT_EDGE
 ) -> DataFrame:
     """Every image voxel with its vector, for scoring. Distance and label are null where it is not traced."""
-    tiling = Tiling.reaching(frame.offsets, tile_edge)
+    tiling = Tiling.reaching([frame.radii], tile_edge)
     both_channels = voxels.where(F.col("channel").isin(IMAGE, DIST))
     tiles = tiling.cut(both_channels.withColumn("is_centre", in_channel(DIST)))
-    vectors = read_vectors(tiling, tiles, [frame.offsets], edges=edges, every_cell=True)
+    vectors = read_vectors(tiling, tiles, frame, edges=edges, every_cell=True)
     distance = F.col("tag").cast("int").alias("distance")
     return as_samples(vectors).select(*VOXEL_KEY, "brightness", distance, "label", "neighbours")
 
@@ -47,8 +68,15 @@ def to_samples(
     voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT, tile_edge: Offset = DEFAULT_EDGE
 ) -> DataFrame:
     """Every foreground and background voxel with its vector. Other voxels only appear as neighbours."""
-    tiling = Tiling.reaching(frame.offsets, tile_edge)
-    vectors = read_vectors(tiling, tiling.cut(labelled_centres(voxels)), [frame.offsets], edges=edges)
+    tiling = Tiling.reaching([frame.radii], tile_edge)
+    vectors = read_vectors(tiling, tiling.cut(labelled_centres(voxels)), frame, edges=edges)
+    return as_samples(vectors).select(*VOXEL_KEY, "brightness", "label", "neighbours")
+
+
+def planes_to_samples(planes: DataFrame, frame: Frame) -> DataFrame:
+    """`to_samples` straight from planes of stored bytes."""
+    tiling = Tiling.reaching([frame.radii])
+    vectors = read_vectors(tiling, plane_tiles(tiling, planes), frame)
     return as_samples(vectors).select(*VOXEL_KEY, "brightness", "label", "neighbours")
 
 
@@ -62,8 +90,7 @@ def _read_turned(
     tiling: Tiling, tiles: DataFrame, frame: Frame, variants: Sequence[str], edges: Edges, keep: Sequence[str]
 ) -> DataFrame:
     """Turn the frame instead of the volume, so that all orientations come from one shuffle of the voxels."""
-    views = [ORIENTATIONS[variant].source_offsets(frame) for variant in variants]
-    vectors = read_vectors(tiling, tiles, views, edges=edges, keep=keep)
+    vectors = read_vectors(tiling, tiles, frame, variants, edges=edges, keep=keep)
     return as_samples(vectors).withColumn("orientation", orientation_array(variants)[F.col("view")])
 
 
@@ -74,11 +101,6 @@ def turned_vectors(voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT
     return turned.select(*VOXEL_KEY, "orientation.variant", "brightness", "label", "neighbours")
 
 
-def listed_tiles(tiling: Tiling, voxels: DataFrame, volumes: DataFrame) -> DataFrame:
-    """The tiles that `augment_tiles` reads. The catalogue is joined to patches, which are far fewer than voxels."""
-    return tiling.stack_patches(with_shape(tiling.pack_patches(labelled_centres(voxels)), volumes), SHAPE)
-
-
 def augment_tiles(tiling: Tiling, tiles: DataFrame, frame: Frame, variants: Sequence[str] = VARIANTS) -> DataFrame:
     """`augment` on tiles that are already cut, for callers that read several frames from them."""
     turned = _read_turned(tiling, tiles, frame, variants, Edges.OMIT, ["volume_id", *SHAPE])
@@ -110,4 +132,12 @@ def augment(
     (src_x, src_y) is the voxel's position in the scan and (x, y) its position in the turned volume.
     """
     tiling = tiling_for_turns([frame], tile_edge)
-    return augment_tiles(tiling, listed_tiles(tiling, voxels, volumes), frame, variants)
+    return augment_tiles(tiling, listed_tiles(tiling, labelled_centres(voxels), volumes), frame, variants)
+
+
+def augment_planes(
+    planes: DataFrame, frame: Frame, variants: Sequence[str] = VARIANTS, *, tile_edge: Offset = DEFAULT_EDGE
+) -> DataFrame:
+    """`augment` straight from planes of stored bytes."""
+    tiling = tiling_for_turns([frame], tile_edge)
+    return augment_tiles(tiling, plane_tiles(tiling, planes), frame, variants)

@@ -128,6 +128,16 @@ ASSEMBLE_VOLUME = f"""WITH {current_planes}
 SELECT volume_id, channel, x_dim, y_dim, count(*)::INT AS z_dim, flatten(list(pixels ORDER BY z)) AS pixels
 FROM current_planes GROUP BY ALL HAVING list(z ORDER BY z) = range(count(*))"""
 
+ASSEMBLE_SLABS = f"""WITH {current_planes},
+starts AS (
+    SELECT volume_id, channel, z FROM current_planes p
+    WHERE z % 8 = 0
+       OR NOT EXISTS (FROM current_planes q WHERE (q.volume_id, q.channel, q.z) = (p.volume_id, p.channel, p.z - 1))
+)
+SELECT volume_id, channel, s.z AS z_start, count(*)::INT AS plane_count, x_dim, y_dim,
+       flatten(list(pixels ORDER BY p.z)) AS pixels
+FROM current_planes p ASOF JOIN starts s USING (volume_id, channel, z) GROUP BY ALL"""
+
 PACK_PLANES = f"""WITH {unsigned_voxels},
 cells AS (
     SELECT volume_id, z, x_dim, y_dim, place, place % x_dim AS x, place // x_dim AS y

@@ -1,24 +1,28 @@
 """Shortest paths from the traced centre line, through the voxels that are present.
 
-Each tile finds its shortest paths on its own. Tiles then compare the counts of the voxels they share, and
-those that learn of a shorter path search again, until all agree. The number of sweeps follows the number of
-tile borders on the longest path, not its length, and only voxels on those borders pass between sweeps.
+Each tile finds its shortest paths on its own, and posts the counts that it has improved on its border to the tiles
+that share those voxels. Only a tile that has received a post searches again. A sweep therefore reads and writes
+nothing but the tiles beside the last changes, and the number of sweeps follows the number of tile borders on the
+longest path, not its length.
 """
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Offset
 from voxelmill.operators.components import REGION_EDGE, TOUCHING
-from voxelmill.operators.tiles import TILE_KEY, Columns, Tile, Tiling, packed_voxel
+from voxelmill.operators.patches import PATCH_TYPE
+from voxelmill.operators.tiles import TILE_KEY, Columns, Tile, Tiling
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, VOXEL_KEY
-from voxelmill.session import materialize, task_count
+from voxelmill.session import fresh_folder, task_count
+from voxelmill.sinks.load_table import LoadTable
 
 _UNREACHED = np.iinfo(np.int32).max
 
@@ -28,53 +32,51 @@ def trace_step_distance(voxels: DataFrame, *, tile_edge: Offset = REGION_EDGE) -
 
     The count is null where gaps cut a voxel off from every traced one.
     """
-    tiling = Tiling.reaching(TOUCHING, tile_edge)
-    distances = voxels.where(in_channel(DIST)).withColumn("is_centre", F.lit(False))
-    tiles = materialize(tiling.cut(distances), "distance-tiles")
-    partitions = task_count(voxels.sparkSession)
+    spark, tiling = voxels.sparkSession, Tiling.reaching(TOUCHING, tile_edge)
 
-    def search(started: DataFrame, borders_only: bool) -> DataFrame:
+    def by_tile(purpose: str, columns: str) -> LoadTable:
+        schema = ", ".join([*(f"{name} bigint" for name in TILE_KEY), columns])
+        return LoadTable(spark, fresh_folder(spark, f"scratch/{purpose}"), schema, locality=("volume_id", "tile_z"))
+
+    tiles = by_tile("distance-tiles", f"cells array<{PATCH_TYPE}>")
+    posts = by_tile("border-posts", f"patch {PATCH_TYPE}, from_neighbour boolean")
+
+    def search(among: DataFrame | None, borders_only: bool) -> DataFrame:
+        received = posts.history(among).groupBy(*TILE_KEY).agg(F.collect_list("patch").alias("centres"))
+        started = tiles.history(among).repartition(task_count(spark), *TILE_KEY).join(received, list(TILE_KEY), "left")
         kernel = functools.partial(_search_tile, borders_only=borders_only)
         schema = "x int, y int, z int, distance int, step_count int"
-        return tiling.apply(started.repartition(partitions, *TILE_KEY), kernel, schema, TILE_KEY)
-
-    def starting_from(known: DataFrame, how: str) -> DataFrame:
-        started = tiles.drop("centres").join(known.select(*TILE_KEY, "centres"), list(TILE_KEY), how)
-        return started.withColumn("centres", F.coalesce("centres", F.array().cast("array<bigint>")))
-
-    borders = _compare(search(tiles, borders_only=True))
-    while not borders.where("outdated").isEmpty():
-        outdated = _best_by_tile(borders).where("outdated")
-        settled = borders.join(borders.where("outdated").select(*TILE_KEY).distinct(), list(TILE_KEY), "left_anti")
-        searched = search(starting_from(outdated, "inner"), borders_only=True)
-        borders = _compare(searched.unionByName(settled.select(searched.columns)))
-    final = search(starting_from(_best_by_tile(borders), "left"), borders_only=False)
-    return final.select(*VOXEL_KEY, "distance", "step_count")
-
-
-def _compare(borders: DataFrame) -> DataFrame:
-    """Add the `best` count that any tile has for each border voxel, and whether this tile's is `outdated`."""
-    compared = borders.withColumn("best", F.min("step_count").over(Window.partitionBy(*VOXEL_KEY)))
-    return materialize(compared.withColumn("outdated", ~F.equal_null("best", "step_count")), "tile-borders")
-
-
-def _best_by_tile(borders: DataFrame) -> DataFrame:
-    """The best known counts on each tile's border, as the centres that its next search starts from."""
-    return (
-        borders.where(F.col("best").isNotNull())
-        .groupBy(*TILE_KEY)
-        .agg(F.collect_list(packed_voxel("best")).alias("centres"), F.bool_or("outdated").alias("outdated"))
+        return tiling.apply(started.withColumn("centres", F.coalesce("centres", F.array())), kernel, schema, TILE_KEY)
+
+    tiles.commit(1, tiling.cut(voxels.where(in_channel(DIST)).withColumn("is_centre", F.lit(False))))
+    woken = None
+    for sweep in itertools.count(1):
+        posts.commit(sweep, _addressed(tiling, search(woken, borders_only=True)))
+        woken = posts.rows_of(sweep).where("from_neighbour").select(*TILE_KEY).distinct()
+        if woken.isEmpty():
+            return search(None, borders_only=False).select(*VOXEL_KEY, "distance", "step_count")
+
+
+def _addressed(tiling: Tiling, improved: DataFrame) -> DataFrame:
+    """Improved counts as patches for every tile that sees their voxels, the sender included."""
+    tile = F.struct(*TILE_KEY[1:])
+    counts = improved.select(
+        *VOXEL_KEY, F.col("step_count").alias("value"), F.lit(False).alias("is_centre"), tile.alias("sender")
     )
+    addressed = tiling.assign(tiling.pack_patches(counts, keep=["sender"]), "z")
+    return addressed.withColumn("from_neighbour", F.col("sender") != tile)
 
 
 def _search_tile(tile: Tile, borders_only: bool) -> Iterator[Columns]:
+    """The counts of the tile's core or, with `borders_only`, those on its border that beat every post so far."""
     places = np.flatnonzero(tile.present)
     wanted = places[tile.in_overlap(places) if borders_only else tile.in_core(places)]
     if len(wanted) == 0:
         return
     # Absent cells hold -1, which no path can improve on, so the search never enters them.
     counts = np.where(tile.present.ravel(), np.int32(_UNREACHED), np.int32(-1))
-    counts[tile.centres] = tile.tags
+    np.minimum.at(counts, tile.centres, tile.tags.astype(np.int32))
+    posted = counts[wanted]
     counts[places[tile.values.take(places) == 0]] = 0
     frontier, steps = places[counts[places] < _UNREACHED], tile.steps(TOUCHING)
     while len(frontier):
@@ -83,5 +85,7 @@ def _search_tile(tile: Tile, borders_only: bool) -> Iterator[Columns]:
         shorter = offered < counts[targets]
         np.minimum.at(counts, targets[shorter], offered[shorter])
         frontier = np.unique(targets[shorter])
+    if borders_only:
+        wanted = wanted[counts[wanted] < posted]
     step_count = pa.array(counts[wanted], mask=counts[wanted] == _UNREACHED)
     yield {**tile.coordinates(wanted), "distance": tile.values.take(wanted), "step_count": step_count}

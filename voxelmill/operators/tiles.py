@@ -14,57 +14,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Offset
+from voxelmill.operators import patches
+from voxelmill.schema import SHAPE
 from voxelmill.session import task_count
 
 TILE_KEY = ("volume_id", "tile_x", "tile_y", "tile_z")
 DEFAULT_EDGE = (32, 32, 16)
 
-# A voxel travels as one 64-bit number: its value above the low byte of each coordinate. A byte is enough
-# to place it, because a tile with its halo spans at most 256 cells along each axis.
-_MAX_HALO = 64
-MAX_FRAME_SIZE = 2 * _MAX_HALO + 1
-_COORDINATE_SHIFTS = (0, 8, 16)
-_VALUE_SHIFT = 24
+# Up to this edge, tiles grow to four times their halo. Beyond it they grow only to twice their halo.
+_AMPLE_EDGE = 128
 
 # Among many tasks, tiles stay together in blocks of 4 x 4. A task then writes a few large files of samples
 # instead of a small one for every tile.
 _MANY_TASKS = 256
 _BLOCK_SHIFT = 2
 
-
-def packed_voxel(value: str) -> Column:
-    """The columns x, y and z together with the named value (up to 40 bits), in the form that tile rows hold."""
-    coordinates = " | ".join(f"shiftleft({axis} & 255, {shift})" for axis, shift in zip("xyz", _COORDINATE_SHIFTS))
-    return F.expr(f"shiftleft(bigint({value}), {_VALUE_SHIFT}) | {coordinates}")
-
-
-def _unpack(packed: pa.ListScalar, corner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions relative to `corner`, one row per axis, and the values of packed voxels."""
-    numbers = packed.values.to_numpy()
-    positions = ((numbers >> np.array(_COORDINATE_SHIFTS)[:, None]) - corner[:, None]) & 255
-    return positions, numbers >> _VALUE_SHIFT
+Columns = dict[str, np.ndarray | pa.Array]
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """A grid of tiles. Edges are powers of two, at least twice the halo.
+    """A grid of tiles whose edges are powers of two.
 
     Along each axis, tile t with its halo covers [t * edge - 2 * halo, (t + 1) * edge). Placed like this,
-    a small volume that starts at 0 fits one tile and spills into no other.
+    a small volume that starts at 0 fits one tile and spills into no other. The cores of an `aligned` grid start
+    at multiples of the edge instead, so grids with different halos have the same cores.
     """
 
     halo: Offset
     edge: Offset
+    aligned: bool = False
 
     @classmethod
     def reaching(cls, offsets: Iterable[Offset], edge: Offset = DEFAULT_EDGE) -> "Tiling":
         """Tiles whose halo covers all `offsets`. Edges grow from `edge` until the halo is the smaller part."""
         halo = tuple(max(map(abs, axis)) for axis in zip(*offsets))
-        if max(halo) > _MAX_HALO:
-            raise ValueError(f"A neighbourhood can span at most {MAX_FRAME_SIZE} cells along an axis")
-        wanted = (min(max(side, 4 * reach), 2 * _MAX_HALO) for side, reach in zip(edge, halo))
+        wanted = (max(side, min(4 * reach, _AMPLE_EDGE), 2 * reach) for side, reach in zip(edge, halo))
         return cls(halo, tuple(1 << (side - 1).bit_length() for side in wanted))
 
+    @property
+    def lead(self) -> Offset:
+        """How far before a multiple of the edge each core starts."""
+        return (0, 0, 0) if self.aligned else self.halo
+
     def cut(self, voxels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Group (volume_id, x, y, z, value, is_centre) rows into one row per tile.
 
@@ -79,76 +71,126 @@ class Tiling:
 
         Stopping at a plane keeps aggregation buffers small, and both shuffles move arrays instead of voxels.
         """
-        key = ("volume_id", "z", "tile_x", "tile_y", "is_centre", *keep)
-        rows = self._assign(self._assign(voxels.withColumn("packed", packed_voxel("value")), "x"), "y")
-        # Spark sorts the rows of this aggregation, and does so fastest if the first key tells groups apart.
-        return rows.groupBy(F.xxhash64(*key), *key).agg(F.collect_set("packed").alias("patch")).select(*key, "patch")
-
-    def stack_patches(self, patches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        placed = self.assign(self.assign(voxels, "x"), "y")
+        return patches.from_voxels(placed, ("volume_id", "tile_x", "tile_y", "is_centre", *keep))
+
+    def slice_planes(self, planes: DataFrame, value: Callable[[Column], Column]) -> DataFrame:
+        """`pack_patches` for planes with an `is_centre`, cut straight from their pixels and so without a shuffle."""
+
+        def patch(columns: Column, rows: Column) -> Column:
+            tile = columns["tile"].alias("tile_x"), rows["tile"].alias("tile_y")
+            return F.struct(*tile, patches.from_pixels(columns, rows, value))
+
+        grid = F.transform(self._spans("y"), lambda rows: F.transform(self._spans("x"), lambda cut: patch(cut, rows)))
+        sliced = planes.select("volume_id", "z", "is_centre", *SHAPE, F.inline(F.flatten(grid)))
+        return sliced.where(F.size("patch.voxels") > 0)
+
+    def pack_arrays(self, positions: np.ndarray, values: np.ndarray, is_centre: bool) -> Columns:
+        """`pack_patches` inside a task, for one or more voxels of one volume."""
+        rows = np.vstack([positions, values])
+        for axis in range(2):
+            reach, shifted = 0 if is_centre else self.halo[axis], rows[axis] + self.lead[axis]
+            first, last = (shifted - reach) // self.edge[axis], (shifted + reach) // self.edge[axis]
+            steps = range((last - first).max() + 1)
+            rows = np.hstack([np.vstack([rows, first + step])[:, first + step <= last] for step in steps])
+        (tile_x, tile_y), packed = patches.from_arrays(rows[4:], rows[:3], rows[3])
+        flags = np.full(len(packed), is_centre)
+        return {"z": packed.field("z"), "tile_x": tile_x, "tile_y": tile_y, "is_centre": flags, "patch": packed}
+
+    def stack_patches(self, packed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The second half of `cut`: stack patches into tiles and spread those over the tasks."""
-        tasks = task_count(patches.sparkSession)
-        shift = _BLOCK_SHIFT if tasks >= _MANY_TASKS else 0
-        blocks = {f"block_{axis}": F.shiftright(f"tile_{axis}", shift) for axis in "xy"}
-        is_centre, patch = F.col("is_centre"), F.col("patch")
-        return (
-            self._assign(patches.withColumns(blocks), "z")
-            .repartition(tasks, "volume_id", *blocks, "tile_z")
-            .groupBy(*TILE_KEY, *blocks, *keep)
-            .agg(
-                F.flatten(F.collect_list(F.when(~is_centre, patch))).alias("cells"),
-                F.flatten(F.collect_list(F.when(is_centre, patch))).alias("centres"),
-            )
-            .drop(*blocks)
-        )
-
-    def _assign(self, rows: DataFrame, axis: str) -> DataFrame:
-        """Add the tile number along one axis, repeating the cells that two tiles can see."""
-        halo, edge = self.halo["xyz".index(axis)], self.edge["xyz".index(axis)]
-        in_overlap = f"NOT is_centre AND ({axis} & {edge - 1}) >= {edge - 2 * halo}"
-        first_tile = f"shiftright(bigint({axis}) + if(is_centre, {halo}, 0), {edge.bit_length() - 1})"
-        steps = f"explode(if({in_overlap}, array(0, 1), array(0)))" if halo else "0"
-        repeated = rows.withColumn("step", F.expr(steps))
-        return repeated.withColumn(f"tile_{axis}", F.expr(f"{first_tile} + step")).drop("step")
-
-    def apply(
-        self, tiles: DataFrame, kernel: "Kernel", schema: str, keep: Sequence[str] = ("volume_id",)
-    ) -> DataFrame:
+        is_centre = F.col("is_centre")
+        return gather(self.assign(packed, "z"), {"cells": ~is_centre, "centres": is_centre}, keep)
+
+    def assign(self, rows: DataFrame, axis: str) -> DataFrame:
+        """Add the tile number along one axis, repeating the cells that several tiles can see."""
+        first, last = self._tiles_seeing(axis, F.col(axis), F.col(axis))
+        return rows.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)) if self._along(axis)[0] else first)
+
+    def apply(self, tiles: DataFrame, kernel: "Kernel", schema: str, keep: Sequence[str] = ("volume_id",)) -> DataFrame:
         """Run `kernel` on each tile. It yields the columns of `schema`; those in `keep` are copied from the tile."""
+        return map_rows(tiles, lambda row: kernel(Tile(self, row)), schema, keep)
+
+    def _along(self, axis: str) -> tuple[int, int, int]:
+        number = "xyz".index(axis)
+        return self.halo[number], self.edge[number], self.lead[number]
+
+    def _reach(self, axis: str) -> Column:
+        return F.when(F.col("is_centre"), 0).otherwise(self._along(axis)[0])
+
+    def _tiles_seeing(self, axis: str, first: Column, last: Column) -> tuple[Column, Column]:
+        """The first and the last tile that a range of coordinates goes to."""
+        (_, edge, lead), reach = self._along(axis), self._reach(axis)
+        ends = first.cast("long") + lead - reach, last.cast("long") + lead + reach
+        return tuple(F.shiftright(end, edge.bit_length() - 1) for end in ends)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_struct_array():
-                    for columns in kernel(Tile(self, row)):
-                        length = len(next(iter(columns.values())))
-                        yield pa.record_batch({name: pa.repeat(row[name], length) for name in keep} | columns)
+    def _spans(self, axis: str) -> Column:
+        """Each `tile` across a plane, with the `first` and `last` coordinate that go to it."""
+        (_, edge, lead), reach, end = self._along(axis), self._reach(axis), F.col(f"{axis}_dim") - 1
 
-        return tiles.mapInArrow(run, f"{tiles.select(*keep).schema.toDDL()}, {schema}")
+        def span(tile: Column) -> Column:
+            first = F.greatest(tile * edge - lead - reach, F.lit(0)).cast("int")
+            last = F.least((tile + 1) * edge - lead + reach - 1, end).cast("int")
+            return F.struct(tile.alias("tile"), first.alias("first"), last.alias("last"))
+
+        return F.transform(F.sequence(*self._tiles_seeing(axis, F.lit(0), end)), span)
+
+
+def gather(placed: DataFrame, layers: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per tile with, for each of `layers`, a list of the patches that meet its condition."""
+    tasks = task_count(placed.sparkSession)
+    shift = _BLOCK_SHIFT if tasks >= _MANY_TASKS else 0
+    blocks = {f"block_{axis}": F.shiftright(f"tile_{axis}", shift) for axis in "xy"}
+    return (
+        placed.withColumns(blocks)
+        .repartition(tasks, "volume_id", *blocks, "tile_z")
+        .groupBy(*TILE_KEY, *blocks, *keep)
+        .agg(*(F.collect_list(F.when(belongs, F.col("patch"))).alias(name) for name, belongs in layers.items()))
+        .drop(*blocks)
+    )
+
+
+def map_rows(
+    tiles: DataFrame, function: Callable[[pa.StructScalar], Iterable[Columns]], schema: str, keep: Sequence[str]
+) -> DataFrame:
+    """`Tiling.apply` for a function that opens each row's layers itself."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                for columns in function(row):
+                    length = len(next(iter(columns.values())))
+                    yield pa.record_batch({name: pa.repeat(row[name], length) for name in keep} | columns)
+
+    return tiles.mapInArrow(run, f"{tiles.select(*keep).schema.toDDL()}, {schema}")
 
 
 class Tile:
     """One tile inside a task, as dense arrays indexed [x, y, z] and trimmed to the part that holds data.
 
-    A cell is addressed by its `place`, its index in the flattened arrays. A margin as wide as the halo
-    surrounds the data, so adding any of the tiling's offsets to an occupied place stays inside the arrays.
+    A cell is addressed by its `place`, its index in the flattened arrays. An empty margin surrounds the data,
+    so adding the `steps` of any of the tiling's offsets to an occupied place stays inside the arrays.
 
     Attributes:
         values: each cell's value, 0 where there is none.
         present: whether each cell has a value.
         centres: the places of the tile's centres, ascending.
         tags: the value that came with each centre.
+        margin: along each axis the halo or, if that is less, the extent of the data.
     """
 
-    def __init__(self, tiling: Tiling, row: Mapping[str, pa.Scalar]):
+    def __init__(self, tiling: Tiling, row: Mapping[str, pa.Scalar], layer: str = "cells"):
         self._halo, self._edge = np.array(tiling.halo), np.array(tiling.edge)
-        self._corner = np.array([row[name].as_py() for name in TILE_KEY[1:]]) * self._edge - 2 * self._halo
-        cell_positions, cell_values = _unpack(row["cells"], self._corner)
-        centre_positions, tags = _unpack(row["centres"], self._corner)
+        self._core = np.array([row[name].as_py() for name in TILE_KEY[1:]]) * self._edge - tiling.lead
+        cell_positions, cell_values = patches.unpack(row[layer])
+        centre_positions, tags = patches.unpack(row["centres"])
 
         occupied = np.hstack([cell_positions, centre_positions])
-        self._trim = occupied.min(axis=1) - self._halo
-        shape = occupied.max(axis=1) + self._halo + 1 - self._trim
+        extent = np.ptp(occupied, axis=1) + 1
+        self.margin = np.minimum(self._halo, extent)
+        self._origin, shape = occupied.min(axis=1) - self.margin, extent + 2 * self.margin
         self._strides = np.array([shape[1] * shape[2], shape[2], 1])
-        cells, centres = np.split(self._strides @ (occupied - self._trim[:, None]), [len(cell_values)])
+        cells, centres = np.split(self._strides @ (occupied - self._origin[:, None]), [len(cell_values)])
 
         self.values, self.present = np.zeros(shape, np.int32), np.zeros(shape, bool)
         self.values.ravel()[cells] = cell_values
@@ -157,28 +199,33 @@ class Tile:
         self.centres, self.tags = centres[order], tags[order]
 
     def steps(self, offsets: Sequence[Offset] | np.ndarray) -> np.ndarray:
-        """What to add to a place to move by each offset."""
-        return np.asarray(offsets) @ self._strides
+        """What to add to a place to move by each offset. A move beyond the data ends in the margin."""
+        return np.clip(offsets, -self.margin, self.margin) @ self._strides
+
+    def imaged_centres(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places and tags of the centres whose own cell has a value."""
+        imaged = self.present.take(self.centres)
+        return self.centres[imaged], self.tags[imaged]
+
+    def positions(self, places: np.ndarray) -> np.ndarray:
+        """The volume coordinates of places, one row per axis."""
+        return np.array(np.unravel_index(places, self.values.shape)) + self._origin[:, None]
 
     def coordinates(self, places: np.ndarray) -> dict[str, np.ndarray]:
-        """The volume coordinates of places, as the columns x, y and z."""
-        return dict(zip("xyz", (self._positions(places) + self._corner[:, None]).astype(np.int32)))
+        """`positions` as the columns x, y and z."""
+        return dict(zip("xyz", self.positions(places).astype(np.int32)))
 
     def in_core(self, places: np.ndarray) -> np.ndarray:
         """Whether this is the one tile that answers for each place."""
-        return self._within(places, self._halo, self._edge + self._halo)
+        return self._within(places, self._core, self._core + self._edge)
 
     def in_overlap(self, places: np.ndarray) -> np.ndarray:
         """Whether another tile can see each place too."""
-        return ~self._within(places, 2 * self._halo, self._edge)
+        return ~self._within(places, self._core + self._halo, self._core + self._edge - self._halo)
 
     def _within(self, places: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        positions = self._positions(places)
+        positions = self.positions(places)
         return ((positions >= start[:, None]) & (positions < stop[:, None])).all(axis=0)
 
-    def _positions(self, places: np.ndarray) -> np.ndarray:
-        return np.array(np.unravel_index(places, self.values.shape)) + self._trim[:, None]
 
-
-Columns = dict[str, np.ndarray | pa.Array]
 Kernel = Callable[[Tile], Iterable[Columns]]

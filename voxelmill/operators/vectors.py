@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voxelmill.functions.frames import Offset
+from voxelmill.functions.frames import Frame
+from voxelmill.functions.orientations import ORIENTATIONS, UNTURNED
 from voxelmill.operators.tiles import Columns, Tile, Tiling
 
 # Bounds a task's memory whatever the frame size; larger tiles are emitted in several batches.
-_CELLS_PER_BATCH = 1 << 19
+CELLS_PER_BATCH = 1 << 19
 
 
 class Edges(Enum):
@@ -28,32 +29,35 @@ class Edges(Enum):
 def read_vectors(
     tiling: Tiling,
     tiles: DataFrame,
-    views: Sequence[Sequence[Offset]],
+    frame: Frame,
+    variants: Sequence[str] = (UNTURNED,),
     *,
     edges: Edges = Edges.OMIT,
     every_cell: bool = False,
     keep: Sequence[str] = ("volume_id",),
 ) -> DataFrame:
-    """One row per centre and view, with the cell values at that view's offsets as `neighbours`.
+    """One row per centre and variant, with the cell values of the frame, turned that way, as `neighbours`.
 
-    `view` is the index into `views`, `tag` the value that came with the centre, and `value` the cell at the
+    `view` is the index into `variants`, `tag` the value that came with the centre, and `value` the cell at the
     centre itself, null if there is none. With `every_cell`, all cells are centres and `tag` can be null.
 
     The lookup runs in NumPy: array lambdas are interpreted cell by cell, and unrolled lookups outgrow what
     the JVM will compile once a frame has more than a few dozen cells.
     """
-    offsets = np.array(views)
-    centres_per_batch = max(1, _CELLS_PER_BATCH // (len(views) * len(views[0])))
+    turns = np.array([ORIENTATIONS[variant].to_source for variant in variants])
 
     def kernel(tile: Tile) -> Iterator[Columns]:
         places, tags = _all_cells(tile) if every_cell else (tile.centres, tile.tags)
         value = pa.array(tile.values.take(places), mask=~tile.present.take(places))
         centres = pa.record_batch({**tile.coordinates(places), "value": value, "tag": tags})
-        steps = tile.steps(offsets)
+        # Unless it is to be filled in, the part of a frame that reaches beyond all the tile's cells need not be read.
+        read = frame if edges is Edges.FILL else frame.within((np.abs(turns) @ tile.margin).max(axis=0))
+        steps = tile.steps(read.offset_array @ turns)
+        centres_per_batch = max(1, CELLS_PER_BATCH // steps.size)
         for start in range(0, len(places), centres_per_batch):
             batch = places[start : start + centres_per_batch]
             frames = (steps[:, None, :] + batch[:, None]).reshape(-1, steps.shape[1])
-            rows, vectors = _look_up(tile, frames, edges)
+            rows, vectors = look_up(tile, frames, edges)
             view, centre = np.divmod(rows, len(batch))
             columns = dict(zip(centres.schema.names, centres.take(start + centre).columns))
             yield {**columns, "view": view.astype(np.int32), "neighbours": vectors}
@@ -71,7 +75,7 @@ def _all_cells(tile: Tile) -> tuple[np.ndarray, pa.Array]:
     return places, pa.array(tags[places], mask=~tagged[places])
 
 
-def _look_up(tile: Tile, frames: np.ndarray, edges: Edges) -> tuple[np.ndarray, pa.ListArray]:
+def look_up(tile: Tile, frames: np.ndarray, edges: Edges) -> tuple[np.ndarray, pa.ListArray]:
     """The vectors for a matrix of places, and the rows of the matrix that they belong to."""
     values, present = tile.values.take(frames), tile.present.take(frames)
     lengths, width = present.sum(axis=1, dtype=np.int32), frames.shape[1]

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame
-from voxelmill.operators.planes import to_voxels
-from voxelmill.operators.samples import to_samples
+from voxelmill.operators.samples import planes_to_samples
 from voxelmill.operators.voxels import in_channel
 from voxelmill.plans.layout import Output
 from voxelmill.schema import DIST, IMAGE, PLANE_KEY, SAMPLE_SCHEMA, VOXEL_KEY
-from voxelmill.session import materialize, task_count
-from voxelmill.sinks.load_table import LoadTable
+from voxelmill.session import materialize
+from voxelmill.sinks.load_table import BY_SLAB, DEFAULT_BUCKETS, LoadTable
 from voxelmill.sinks.quarantine import QUARANTINE_SCHEMA, rejected_planes
 from voxelmill.sources.plane_feed import check_planes, current_planes
 
@@ -20,9 +19,9 @@ _PLANE_SCHEMA = "volume_id bigint, channel string, z int, x_dim int, y_dim int,
 class PlaneStore:
     """The highest usable revision of every plane delivered so far, signed as delivered."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        output = Output(folder)
-        self.table = LoadTable(spark, output.planes, f"{_PLANE_SCHEMA}, action string", key=PLANE_KEY)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+        output, schema = Output(folder), f"{_PLANE_SCHEMA}, action string"
+        self.table = LoadTable(spark, output.planes, schema, key=PLANE_KEY, locality=BY_SLAB, buckets=buckets)
         self.quarantine = LoadTable(spark, output.quarantine, QUARANTINE_SCHEMA)
 
     def next_load(self) -> int:
@@ -32,13 +31,14 @@ class PlaneStore:
     def merge(self, load: int, deliveries: DataFrame, volumes: DataFrame) -> None:
         """Store the delivered planes that are new or raise a revision. Load numbers rise from 1.
 
-        Only the keys and revisions of the stored table are read, and no stored plane is rewritten.
+        Of the stored table, only the keys and revisions in the buckets of these planes are read.
         """
         if load < self.table.next_load() and not self.table.has_load(load):
             raise ValueError(f"A new load must be numbered {self.table.next_load()} or higher, not {load}")
         checked = check_planes(deliveries, volumes)
         self.quarantine.commit(load, rejected_planes(checked))
-        stored = self.table.history().groupBy(*PLANE_KEY).agg(F.max("revision").alias("stored_revision"))
+        earlier = self.table.history(deliveries.select("volume_id", "z"))
+        stored = earlier.groupBy(*PLANE_KEY).agg(F.max("revision").alias("stored_revision"))
         action = F.when(F.col("stored_revision").isNull(), "inserted").when(
             F.col("revision") > F.col("stored_revision"), "updated"
         )
@@ -53,12 +53,16 @@ class PlaneStore:
 
 
 class SampleStore:
-    """Unturned samples that follow a `PlaneStore`. Each load holds the samples that its planes changed."""
+    """Unturned samples that follow a `PlaneStore`. Each load holds the samples that its planes changed.
 
-    def __init__(self, spark: SparkSession, folder: str, frame: Frame):
-        output, self.frame = Output.continued(spark, folder, f"sample-store-{frame}"), frame
-        self.planes = PlaneStore(spark, folder)
-        self.table = LoadTable(spark, output.samples, f"{SAMPLE_SCHEMA}, change_type string", key=VOXEL_KEY)
+    Both tables are divided into `buckets` by volume and slab of planes, and a refresh reads only those it touches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, frame: Frame, buckets: int = DEFAULT_BUCKETS):
+        output, self.frame = Output.continued(spark, folder, f"sample-store-{frame}-{buckets}-buckets"), frame
+        schema = f"{SAMPLE_SCHEMA}, change_type string"
+        self.planes = PlaneStore(spark, folder, buckets)
+        self.table = LoadTable(spark, output.samples, schema, key=VOXEL_KEY, locality=BY_SLAB, buckets=buckets)
 
     def refresh(self, load: int, deliveries: DataFrame, volumes: DataFrame) -> None:
         """Merge `deliveries` into the planes and apply the inserts, updates and deletes that follow.
@@ -72,23 +76,27 @@ class SampleStore:
 
     def changes(self, load: int) -> DataFrame:
         """What one load changed: each sample's `change_type` and its new values, which are null for a delete."""
-        changed = self.table.history().where(F.col("load") == load)
-        return changed.select(*VOXEL_KEY, "change_type", "brightness", "label", "neighbours")
+        return self.table.rows_of(load).select(*VOXEL_KEY, "change_type", "brightness", "label", "neighbours")
 
     def current(self) -> DataFrame:
         """The samples that a full rebuild from the current planes would give."""
         return _without_deleted(self.table.latest())
 
+    def compact(self) -> None:
+        """Merge all loads of both tables now. Without this, they are merged in groups as they pile up."""
+        self.planes.table.compact()
+        self.table.compact()
+
     def _pending_changes(self) -> DataFrame:
         applied = self.table.loads()
         if not applied:
-            return self._build(self.planes.table.latest()).withColumn("change_type", F.lit("insert"))
+            return planes_to_samples(self.planes.table.latest(), self.frame).withColumn("change_type", F.lit("insert"))
 
         changed = self.planes.table.history().where(F.col("load") > applied[-1])
         affected = materialize(self._within_reach(changed).select("volume_id", "z").distinct(), "affected-planes")
         needed = self._within_reach(affected.withColumn("channel", F.explode(F.lit([IMAGE, DIST]))))
         stored = _without_deleted(self.table.latest(affected))
-        return _differences(stored, self._build(self.planes.table.latest(needed)))
+        return _differences(stored, planes_to_samples(self.planes.table.latest(needed), self.frame))
 
     def _within_reach(self, planes: DataFrame) -> DataFrame:
         """Each plane key, and for an image plane also the keys of those that share a frame with it."""
@@ -96,9 +104,6 @@ class SampleStore:
         depths = F.sequence(F.col("z") - reach, F.col("z") + reach)
         return planes.select("volume_id", "channel", F.explode(depths).alias("z"))
 
-    def _build(self, planes: DataFrame) -> DataFrame:
-        return to_samples(to_voxels(planes.repartition(task_count(planes.sparkSession), "volume_id", "z")), self.frame)
-
 
 def _without_deleted(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("change_type") != "delete").drop("change_type", "load")
