@@ -24,8 +24,8 @@ def volume_text_name(volume_id: Column) -> Column:
     return F.concat(volume_id.cast("string"), F.lit("_image.txt"))
 
 
-def sample_line() -> Column:
-    """A row of a samples table as `((x,y,z),(brightness,label,List(v1, v2)))`."""
+def sample_line(end: str = "") -> Column:
+    """A row of a samples table as `((x,y,z),(brightness,label,List(v1, v2)))`, followed by `end`."""
     return F.concat(
         F.lit("(("),
         F.concat_ws(",", "x", "y", "z"),
@@ -33,5 +33,5 @@ def sample_line() -> Column:
         F.concat_ws(",", "brightness", "label"),
         F.lit(",List("),
         F.concat_ws(", ", F.col("neighbours").cast("array<string>")),
-        F.lit(")))"),
+        F.lit(f"))){end}"),
     )

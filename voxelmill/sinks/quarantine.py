@@ -1,5 +1,7 @@
 """Rejected inputs, in one form for every job: which volume, which item, and why."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ def _rejected(checked: DataFrame, item: Column, text: Column | None = None) -> D
     )
 
 
-def rejected_files(checked: DataFrame) -> DataFrame:
+def rejected_files(*checked: DataFrame) -> DataFrame:
     """Stack or text files that are not ok, named by their path. The files themselves stay where they are."""
-    return _rejected(checked, F.col("path"))
+    return functools.reduce(DataFrame.union, (_rejected(files, F.col("path")) for files in checked))
 
 
 def rejected_planes(checked: DataFrame) -> DataFrame:

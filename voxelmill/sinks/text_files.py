@@ -15,13 +15,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill import paths
 from voxelmill.session import materialize, task_count
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
     """Write (file_name, position, text) rows as one file per name, the texts joined in order of position.
@@ -31,14 +33,16 @@ def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
     """
     spark = pieces.sparkSession
     paths.make_folder(spark, folder)
-    # Arrow knows Hadoop's S3 schemes under one name.
-    uri = re.sub("^s3[an]:", "s3:", paths.full_uri(spark, folder))
+    uri = _arrow_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
-        for file_name, blocks in itertools.groupby(_blocks(batches), key=operator.itemgetter(0)):
-            byte_count, sha256 = _write_file(filesystem, f"{root}/{file_name}", (block for _, block in blocks))
-            yield pa.record_batch({"file_name": [file_name], "byte_count": [byte_count], "sha256": [sha256]})
+        files = (
+            (file_name, *_write_file(filesystem, f"{root}/{file_name}", (block for _, block in blocks)))
+            for file_name, blocks in itertools.groupby(_blocks(batches), key=operator.itemgetter(0))
+        )
+        for some in itertools.batched(files, 1000):
+            yield pa.record_batch(list(map(pa.array, zip(*some))), names=["file_name", "byte_count", "sha256"])
 
     written = (
         pieces.repartition(task_count(spark), "file_name")
@@ -50,6 +54,36 @@ def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
     return materialize(written, "written-files")
 
 
+def mark_complete(folders: DataFrame, root: str) -> None:
+    """Put an empty marker file in each `folder` under `root`."""
+    marker = F.concat("folder", F.lit(f"/{SUCCESS_MARKER}")).alias("file_name")
+    write_text_files(folders.select(marker, F.lit(0).alias("position"), F.lit("").alias("text")), root)
+
+
+def inspect_folders(folders: DataFrame, root: str) -> DataFrame:
+    """Add how many `data_files` each `folder` under `root` holds, and whether it is marked `complete`.
+
+    The tasks list the folders themselves, because Spark's readers show neither empty files nor markers.
+    """
+    uri = _arrow_uri(folders.sparkSession, root)
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = FileSystem.from_uri(uri)
+        for batch in batches:
+            selectors = (FileSelector(f"{base}/{name}", allow_not_found=True) for name in batch["folder"].to_pylist())
+            listings = [[file.base_name for file in filesystem.get_file_info(selector)] for selector in selectors]
+            counts = pa.array([sum(name[0] not in "._" for name in names) for names in listings], pa.int32())
+            marked = pa.array([SUCCESS_MARKER in names for names in listings], pa.bool_())
+            yield batch.append_column("data_files", counts).append_column("complete", marked)
+
+    return folders.mapInArrow(inspect, f"{folders.schema.toDDL()}, data_files int, complete boolean")
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Arrow knows Hadoop's S3 schemes under one name."""
+    return re.sub("^s3[an]:", "s3:", paths.full_uri(spark, folder))
+
+
 def _write_file(filesystem: FileSystem, target: str, blocks: Iterator[pa.Buffer]) -> tuple[int, str]:
     folder = posixpath.dirname(target)
     staged = f"{folder}/.{uuid.uuid4().hex}.tmp"
