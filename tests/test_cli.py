@@ -25,6 +25,7 @@ def run(command):
 @pytest.fixture
 def scans(tmp_path):
     contents = {"1_image.tiff": tiff(IMAGE), "1_dist.tiff": tiff(DIST), "2_dist.tiff": tiff(DIST)}
+    contents["again/1_image.tiff"] = tiff(DIST)
     return write_files(tmp_path / "scans", contents)
 
 
@@ -36,7 +37,18 @@ def test_convert_then_build(spark, scans, tmp_path, options):
     expected = brute_force.oriented_samples(cells(IMAGE), cells(DIST), (3, 2), (3, 1, 3))
     assert rows(spark.read.parquet(f"{tmp_path}/built/samples"), *SAMPLE_COLUMNS) == expected
     quarantine = spark.read.parquet(f"{tmp_path}/converted/quarantine")
-    assert ("2_image.tiff", "missing_or_empty") in rows(quarantine, "item", "reason")
+    assert rows(quarantine, "item", "reason") == [
+        ("2_dist.tiff", "partner_rejected"),
+        ("2_image.tiff", "missing_or_empty"),
+        ("again/1_image.tiff", "duplicate_number"),
+    ]
+
+
+def test_publishing_quarantines_a_second_file_with_the_same_number(spark, tmp_path, output):
+    texts = write_files(tmp_path / "texts", {"a/1_image.txt": "5,~~0,", "b/1_image.txt": "6,~~2,"})
+    run(f"publish {texts} 1 1 1 {output} --shape 1 1")
+    assert rows(spark.read.parquet(f"{output}/manifest"), "line_count", "complete") == [(1, True)] * 9
+    assert rows(spark.read.parquet(f"{output}/quarantine"), "item", "reason") == [("b/1_image.txt", "duplicate_number")]
 
 
 def test_compat_build_from_stacks_then_reload(spark, scans, tmp_path):
@@ -53,9 +65,15 @@ def test_commands_on_a_data_folder(spark, awkward_data_dir, tmp_path, capsys):
     statuses = [line.split("\t")[1] for line in capsys.readouterr().out.splitlines()]
     assert statuses == run_sql(f"{sql.LAUNCH_TRAINING_RUNS} ORDER BY run_id", awkward_data_dir)["status"].to_pylist()
 
-    commands = {"query label_balance": "", "ingest": "planes", "refresh": "samples", "stream label-counts": "counts"}
-    for number, (command, part) in enumerate(commands.items()):
-        run(f"{command} {awkward_data_dir} {'3 3 3' if command == 'refresh' else ''} {tmp_path}/{number}")
+    commands = [
+        ("query label_balance", "", ""),
+        ("ingest", "", "planes"),
+        ("refresh --compact", "3 3 3", "samples"),
+        ("profiles", "301 130 301", "samples"),
+        ("stream label-counts", "", "counts"),
+    ]
+    for number, (command, size, part) in enumerate(commands):
+        run(f"{command} {awkward_data_dir} {size} {tmp_path}/{number}")
         assert not spark.read.parquet(f"{tmp_path}/{number}/{part}").isEmpty()
 
     run(f"export {tmp_path}/1/planes {tmp_path}/exported")

@@ -1,14 +1,18 @@
 """The shape of the query plans, and the joins that take over when the catalogue is too large to broadcast."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import voxels
-from tests.compare import assert_matches_sql
-from voxelmill.operators import catalogue, queries, sql, tiles
+from tests.compare import assert_matches_sql, rows
+from voxelmill.functions.frames import CUBE
+from voxelmill.operators import catalogue, queries, samples, sql, tiles
 from voxelmill.sources import queries as sources
+from voxelmill.sources.stacks import check_stacks, paired
+from voxelmill.sources.tables import DataFolder
 
 
 @pytest.fixture
@@ -35,13 +39,58 @@ def test_eight_orientations_take_one_scan_and_shuffle_only_packed_voxels(plan_of
     assert plan.index("partial_collect_set") < plan.index("hashpartitioning")
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "shuffles"),
+    [
+        ("augment", "brightness", 2),
+        ("augment_compat", "brightness", 3),
+        ("to_samples_compat", "brightness", 3),
+        ("to_voxels", "pixels", 1),
+    ],
+)
+@pytest.mark.parametrize("large_catalogue", [False, True])
+def test_a_large_catalogue_adds_one_salted_join_and_no_scan(plan_of, monkeypatch, large_catalogue, name, column, shuffles):
+    if large_catalogue:
+        monkeypatch.setattr(catalogue, "MAX_BROADCAST_ROWS", 0)
+    plan = plan_of(getattr(queries, name))
+    assert len(re.findall(f"ReadSchema: .*{column}", plan)) == 1
+    assert len(shuffle_keys(plan)) == shuffles + 2 * large_catalogue
+    assert ["volume_id"] not in shuffle_keys(plan)
+
+
+def test_planes_become_tiles_in_one_shuffle_and_never_voxels(plan_of):
+    plan = plan_of(lambda *folder: samples.augment_planes(DataFolder(*folder).current_planes(), CUBE))
+    assert shuffle_keys(plan) == [["volume_id", "channel", "z"], ["volume_id", "block_x", "block_y", "tile_z"]]
+    assert "posexplode" not in plan and "collect_set" not in plan
+
+
+def test_pairing_leaves_the_pages_where_they_were_decoded(spark, small_data_dir, capsys):
+    data = DataFolder(spark, small_data_dir)
+    with paired(check_stacks(data.volumes(), data.table("stack_files"))) as pairs:
+        pairs.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("pages" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_the_size_of_the_catalogue_never_changes_rows(spark, awkward_data_dir, monkeypatch, how):
+    data = DataFolder(spark, awkward_data_dir)
+    volumes = data.volumes().select("volume_id", "x_dim")
+    with mock.patch.object(volumes, "count", wraps=volumes.count) as count:
+        broadcast = catalogue.join_by_volume(data.table("image_voxels"), volumes, how)
+        monkeypatch.setattr(catalogue, "MAX_BROADCAST_ROWS", 0)
+        salted = catalogue.join_by_volume(data.table("image_voxels"), volumes, how)
+    assert rows(salted) == rows(broadcast) != rows(broadcast.distinct())
+    assert count.call_count == 1
+
+
 def test_the_channel_join_is_one_shuffle(plan_of):
     assert shuffle_keys(plan_of(queries.join_channels)) == [["volume_id", "x", "y", "z"]]
 
 
 @pytest.mark.parametrize("name", ["augment", "augment_compat", "pack_planes", "in_bounds", "to_voxels"])
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_result(spark, awkward_data_dir, monkeypatch, name):
-    monkeypatch.setattr(catalogue, "MAX_BROADCAST_VOLUMES", 0)
+    monkeypatch.setattr(catalogue, "MAX_BROADCAST_ROWS", 0)
     assert_matches_sql(getattr(queries, name)(spark, awkward_data_dir), getattr(sql, name.upper()), awkward_data_dir)
 
 

@@ -51,6 +51,19 @@ def test_every_expected_file_gets_a_status(spark, mode, oversized):
     assert rows(checked, "path", "status", "page_count") == sorted(expected)
 
 
+def test_a_file_of_any_format_gives_planes_or_a_reason(spark):
+    contents = {"1_image.tiff": tiff(PAGES), "1_dist.tiff": b"\x89PNG\r\n", "2_image.tiff": tiff(PAGES)[:-5]}
+    files = table(spark, "stack_files", [stack_file(*entry) for entry in contents.items()])
+    read = stacks.read_any_format(catalogue(spark, dict.fromkeys((1, 2), (4, 3)), "stack"), files)
+    assert rows(read, "path", "format", "status", "z") == [
+        ("1_dist.tiff", "png", "no_decoder", None),
+        ("1_image.tiff", "tiff", "ok", 0),
+        ("1_image.tiff", "tiff", "ok", 1),
+        ("2_dist.tiff", None, "missing_or_empty", None),
+        ("2_image.tiff", "tiff", "unsupported_format", None),
+    ]
+
+
 def test_compat_keeps_the_leading_bytes_rather_than_a_crop(spark):
     files = table(spark, "stack_files", [stack_file("1_image.tiff", tiff(PAGES))])
     planes = stacks.stack_planes(stacks.check_stacks(catalogue(spark, {1: (2, 2)}, "stack"), files, Mode.COMPAT))
@@ -138,7 +151,7 @@ def test_sample_stacks_decode_as_another_decoder_reads_them(spark, data_dir, sam
     assert rows(queries.read_stacks(spark, data_dir), *columns) == planes_of(plain_stacks, has_shape, np.uint8)
     compat, any_format = queries.read_stacks_compat(spark, data_dir), queries.read_stacks_any_format(spark, data_dir)
     assert rows(compat, *columns) == planes_of(plain_stacks, has_enough_bytes, np.int8)
-    assert rows(any_format, *columns) == planes_of(sample_stacks, has_enough_bytes, np.int8)
+    assert rows(any_format.where("status = 'ok'"), *columns) == planes_of(sample_stacks, has_enough_bytes, np.int8)
 
     readable = queries.validate_stacks(spark, data_dir).where("page_count IS NOT NULL")
     assert rows(readable, "volume_id", "channel", "status", "page_count") == sorted(

@@ -11,7 +11,6 @@ from voxelmill.functions.values import Mode
 from voxelmill.learning import queries as learning_queries
 from voxelmill.operators import queries as operator_queries
 from voxelmill.operators.planes import signed_planes
-from voxelmill.operators.tiles import MAX_FRAME_SIZE
 from voxelmill.plans import conversion, ingest, launch, training_set
 from voxelmill.plans import queries as job_queries
 from voxelmill.plans.refresh import SampleStore
@@ -58,8 +57,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert a folder of TIFF pairs to one text file per volume."""
     volumes = _catalogue(spark, args, of_stacks=True)
     if args.resume:
-        job = ResumableConversion(spark, args.output, args.mode)
-        job.run(volumes, read_stack_files(spark, args.input), waves=args.waves)
+        ResumableConversion(spark, args.output, args.mode).run(volumes, args.input, least_waves=args.waves)
     else:
         conversion.convert_stacks(volumes, args.input, args.output, args.mode)
 
@@ -68,13 +66,24 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build samples in eight orientations from a folder of volume text or TIFF pairs."""
     volumes, frame = _catalogue(spark, args, args.stacks), Frame(*args.size)
     if args.resume:
-        job = ResumableTrainingSet(spark, args.output, frame)
-        job.run(volumes, read_text_files(spark, args.input), waves=args.waves)
+        ResumableTrainingSet(spark, args.output, frame).run(volumes, args.input, least_waves=args.waves)
     else:
         build = training_set.build_from_stacks if args.stacks else training_set.build_from_text
         build(volumes, args.input, frame, args.output, args.mode)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the nine legacy text folders of each volume text file, and a manifest of them."""
+    volumes = _catalogue(spark, args, of_stacks=False)
+    training_set.publish_legacy_folders(volumes, args.input, Frame(*args.size), args.output)
+
+
+def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build samples with one long vector along each axis from a data folder's planes."""
+    data = DataFolder(spark, args.input)
+    training_set.build_axis_profiles(data.volumes(), data.table("scan_planes"), Frame(*args.size), args.output)
+
+
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn folders of sample lines into a typed table."""
     training_set.reload_sample_text(spark, args.input, args.output)
@@ -95,6 +104,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a data folder's plane deliveries into stored planes and samples."""
     data, store = DataFolder(spark, args.input), SampleStore(spark, args.output, Frame(*args.size))
     store.refresh(store.planes.next_load(), data.table("scan_planes"), data.volumes())
+    if args.compact:
+        store.compact()
 
 
 def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,7 +145,7 @@ def _integer(least: int, most: int = 2**31 - 1) -> Callable[[str], int]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voxelmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    size = {"nargs": 3, "type": _integer(0, MAX_FRAME_SIZE), "help": "neighbourhood size along x, y and z"}
+    size = {"nargs": 3, "type": _integer(0), "help": "neighbourhood size along x, y and z"}
 
     def add(handler: Callable, *, with_size: bool = False, names: dict | None = None) -> argparse.ArgumentParser:
         command = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
@@ -150,21 +161,23 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     convert, build = add(_convert), add(_build, with_size=True)
-    for command in (convert, build):
+    for command in (convert, build, add(_publish, with_size=True)):
         volumes = command.add_mutually_exclusive_group()
         volumes.add_argument("--catalogue", help="Parquet table of the expected volumes, with their shapes and paths")
         volumes.add_argument(
             "--shape", nargs=2, type=_integer(1), default=(100, 100), help="width and height of all volumes (100 100)"
         )
+    for command in (convert, build):
         command.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.GEOMETRIC)
         command.add_argument("--resume", action="store_true", help="keep a record of finished volumes and skip them")
-        command.add_argument("--waves", type=_integer(1), default=1, help="with --resume, commit in this many parts")
+        command.add_argument("--waves", type=_integer(1), default=1, help="with --resume, the fewest parts to commit")
     build.add_argument("--stacks", action="store_true", help="the input holds TIFF pairs instead of volume text")
 
+    add(_profiles, with_size=True)
     add(_reload)
     add(_ingest)
     add(_export)
-    add(_refresh, with_size=True)
+    add(_refresh, with_size=True).add_argument("--compact", action="store_true", help="then merge all stored loads")
     add(_launch)
     stream = add(_stream, names={name: job_type for name, (job_type, _, _) in _STREAMS.items()})
     stream.add_argument("--size", default=(3, 3, 3), **size)

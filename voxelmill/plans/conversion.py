@@ -12,7 +12,8 @@ from voxelmill.session import cached, materialize
 from voxelmill.sinks.quarantine import rejected_files, rejected_volumes
 from voxelmill.sinks.volume_text import write_volume_text
 from voxelmill.sources.files import OK, read_stack_files, read_text_files
-from voxelmill.sources.stacks import check_stacks, require_pairs, stack_planes
+from voxelmill.sources.inventory import STACKS
+from voxelmill.sources.stacks import check_stacks, paired, stack_planes
 
 TEXT_MANIFEST_SCHEMA = (
     "volume_id bigint, file_name string, byte_count bigint, sha256 string, image_depth int, dist_depth int"
@@ -23,10 +24,10 @@ def _depths(column: str) -> list[Column]:
     return [F.max(F.when(in_channel(name), F.col(column))).alias(f"{name}_depth") for name in (IMAGE, DIST)]
 
 
-def write_pairs(paired: DataFrame, folder: str) -> DataFrame:
+def write_pairs(pairs: DataFrame, folder: str) -> DataFrame:
     """Write the text file of each pair of decoded stacks that is ok, and return the manifest."""
-    depths = paired.where(F.col("status") == OK).groupBy("volume_id").agg(*_depths("page_count"))
-    return write_volume_text(stack_planes(paired), folder).join(depths, "volume_id")
+    depths = pairs.where(F.col("status") == OK).groupBy("volume_id").agg(*_depths("page_count"))
+    return write_volume_text(stack_planes(pairs), folder).join(depths, "volume_id")
 
 
 def convert_stacks(volumes: DataFrame, input_folder: str, output_folder: str, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
@@ -35,10 +36,10 @@ def convert_stacks(volumes: DataFrame, input_folder: str, output_folder: str, mo
     Every file is checked first. A pair with a bad file goes to the quarantine and stops no other.
     """
     spark = volumes.sparkSession
-    output = Output.new(spark, output_folder)
-    with cached(require_pairs(check_stacks(volumes, read_stack_files(spark, input_folder), mode))) as paired:
-        rejected_files(paired).write.parquet(output.quarantine)
-        write_pairs(paired, output.texts).write.parquet(output.manifest)
+    output, files = Output.new(spark, output_folder), read_stack_files(spark, input_folder)
+    with paired(check_stacks(volumes, files, mode)) as pairs:
+        rejected_files(pairs, STACKS.duplicates(volumes, files)).write.parquet(output.quarantine)
+        write_pairs(pairs, output.texts).write.parquet(output.manifest)
     return spark.read.schema(TEXT_MANIFEST_SCHEMA).parquet(output.manifest)
 
 

@@ -8,8 +8,9 @@ from voxelmill.plans.layout import Output
 from voxelmill.schema import DIST, IMAGE, PLANE_KEY, SHAPE
 from voxelmill.session import PARQUET_OPTIONS, cached
 from voxelmill.sinks.quarantine import rejected_files, rejected_planes
+from voxelmill.sources.inventory import STACKS, TEXTS
 from voxelmill.sources.plane_feed import check_planes, current_planes
-from voxelmill.sources.stacks import check_stacks, require_pairs, stack_planes
+from voxelmill.sources.stacks import check_stacks, paired, stack_planes
 from voxelmill.sources.volume_text import check_texts, text_planes
 
 
@@ -28,10 +29,11 @@ def ingest_planes(
 
     fed = check_planes(deliveries.where(F.col("channel").isin(IMAGE, DIST)), arriving_as("planes"))
     with (
-        cached(require_pairs(check_stacks(arriving_as("stack"), stack_files))) as stacks,
+        paired(check_stacks(arriving_as("stack"), stack_files)) as stacks,
         cached(check_texts(arriving_as("text"), text_files)) as texts,
     ):
-        rejected_files(stacks).union(rejected_files(texts)).union(rejected_planes(fed)).write.parquet(output.quarantine)
+        duplicates = STACKS.duplicates(volumes, stack_files), TEXTS.duplicates(volumes, text_files)
+        rejected_files(stacks, texts, *duplicates).union(rejected_planes(fed)).write.parquet(output.quarantine)
         planes = unsigned_planes(
             tagged(stack_planes(stacks), "stack")
             .union(tagged(text_planes(texts), "text"))

@@ -67,6 +67,12 @@ def build_training_set_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("volume_id", "folder", "line")
 
 
+def publish_sample_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of a legacy training set: nine folders per accepted volume, with their files, lines and markers."""
+    data, output = DataFolder(spark, data_dir), fresh_folder(spark, "training-set")
+    return training_set.publish_legacy_folders(data.volumes(), data.location("volume_texts"), CUBE, output)
+
+
 def stacks_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 3x3x3 samples, in eight orientations, of the volumes that arrive as stacks."""
     data, output = DataFolder(spark, data_dir), fresh_folder(spark, "training-set")
@@ -86,6 +92,12 @@ def planes_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set.build_from_planes(data.volumes(), data.table("scan_planes"), Frame(3, 3, 5), output)
 
 
+def axis_profile_samples(spark: SparkSession, data_dir: str, lengths: Frame = Frame(301, 130, 301)) -> DataFrame:
+    """The stored brightness profiles along x, y and z through each labelled voxel of the current planes."""
+    data, output = DataFolder(spark, data_dir), fresh_folder(spark, "axis-profiles")
+    return training_set.build_axis_profiles(data.volumes(), data.table("scan_planes"), lengths, output)
+
+
 def records_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored unturned 3x3x3 samples of the volumes that arrive as single records."""
     records = DataFolder(spark, data_dir).table("voxel_records")
@@ -141,8 +153,8 @@ def refresh_training_set(spark: SparkSession, data_dir: str, cutoff: datetime =
 def resume_convert_stacks(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Convert the stacks that arrived before `cutoff`, resume with all of them, and give each file with its run."""
     data, output = DataFolder(spark, data_dir), fresh_folder(spark, "converted")
-    job, files = ResumableConversion(spark, output), data.table("stack_files")
-    job.run(data.volumes(), files.where(F.col("modified_at") < cutoff), number=1)
+    job, files = ResumableConversion(spark, output), data.location("stack_files")
+    job.run(data.volumes(), files, arrived_before=cutoff, number=1)
     job.run(data.volumes(), files, number=2)
     return conversion.with_written_text(job.finished(), output).select("volume_id", "written_in_run", "content")
 
@@ -150,8 +162,8 @@ def resume_convert_stacks(spark: SparkSession, data_dir: str, cutoff: datetime =
 def resume_training_set(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Build from the texts that arrived before `cutoff`, resume with all of them, and total the stored samples."""
     data = DataFolder(spark, data_dir)
-    job, files = ResumableTrainingSet(spark, fresh_folder(spark, "training-set"), CUBE), data.table("volume_texts")
-    job.run(data.volumes(), files.where(F.col("modified_at") < cutoff), number=1)
+    job, files = ResumableTrainingSet(spark, fresh_folder(spark, "training-set"), CUBE), data.location("volume_texts")
+    job.run(data.volumes(), files, arrived_before=cutoff, number=1)
     job.run(data.volumes(), files, number=2)
     totals = sample_totals(job.samples.history())
     counts = totals.drop("volume_id", "variant").columns

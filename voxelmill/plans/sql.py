@@ -71,6 +71,24 @@ SELECT volume_id,
        {_LINE} AS line
 FROM compat_samples"""
 
+PUBLISH_SAMPLE_FOLDERS = f"""WITH {compat_tokens}, {_TOKEN_VOXELS},
+accepted AS (
+    SELECT volume_id FROM texts WHERE array_to_string(sections[2:], '') <> ''
+    EXCEPT SELECT volume_id FROM text_tokens WHERE place < z_dim * area AND number IS NULL
+),
+names AS (
+    SELECT 'neighours' AS name UNION ALL
+    SELECT 'rotate' || degrees || '_' || unnest(['nomirror', 'mirror']) FROM range(0, 360, 90) turns(degrees)
+)
+SELECT volume_id, volume_id || '_' || name AS folder, 1 AS data_files, line_count, foreground_count, true AS complete
+FROM (SELECT volume_id, count(label) AS line_count, count(*) FILTER (label = 'foreground') AS foreground_count
+      FROM accepted LEFT JOIN labelled USING (volume_id) GROUP BY volume_id), names"""
+
+AXIS_PROFILE_SAMPLES = f"""WITH {current_planes}, {plane_voxels("current_planes")}, {channels}
+SELECT a.* EXCLUDE (neighbours), a.neighbours AS along_x, b.neighbours AS along_y, c.neighbours AS along_z
+FROM ({samples((150, 0, 0))}) a JOIN ({samples((0, 65, 0))}) b USING (volume_id, x, y, z)
+JOIN ({samples((0, 0, 150))}) c USING (volume_id, x, y, z)"""
+
 PLANES_TO_TRAINING_SET = f"""WITH {current_planes}, {plane_voxels("current_planes")}, {channels}
 {oriented_samples((1, 1, 2))}"""
 

@@ -1,58 +1,89 @@
 """Jobs that build a training set from each form of input, and return the samples as stored."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame
-from voxelmill.functions.orientations import VARIANTS
+from voxelmill.functions.labels import FOREGROUND
 from voxelmill.functions.values import Mode
 from voxelmill.operators import compat, samples
-from voxelmill.operators.planes import to_voxels
+from voxelmill.operators.profiles import axis_profiles
 from voxelmill.plans.layout import Output
 from voxelmill.schema import SAMPLE_SCHEMA
-from voxelmill.session import cached, task_count
+from voxelmill.session import cached
 from voxelmill.sinks import quarantine
-from voxelmill.sinks.samples import read_sample_table, write_sample_table, write_sample_text
-from voxelmill.sources.files import read_stack_files, read_text_files
+from voxelmill.sinks.samples import read_sample_table, write_legacy_text, write_sample_table
+from voxelmill.sinks.text_files import inspect_folders
+from voxelmill.sources.files import OK, read_stack_files, read_text_files
+from voxelmill.sources.inventory import STACKS, TEXTS
 from voxelmill.sources.plane_feed import check_planes, current_planes
 from voxelmill.sources.records import parse_records, record_voxels
 from voxelmill.sources.sample_text import check_sample_lines, line_samples, read_sample_lines
-from voxelmill.sources.stacks import check_stacks, require_pairs, stack_planes
+from voxelmill.sources.stacks import check_stacks, paired, stack_planes
 from voxelmill.sources.volume_text import check_texts, text_planes
 
 
-def oriented_samples(
-    planes: DataFrame, volumes: DataFrame, frame: Frame, mode: Mode = Mode.GEOMETRIC, variants: Sequence[str] = VARIANTS
-) -> DataFrame:
-    """Planes of stored bytes as labelled samples in each of `variants`."""
-    # Spreading the planes evens out large files, and lets their voxels be grouped without a further shuffle.
-    voxels = to_voxels(planes.repartition(task_count(planes.sparkSession), "volume_id", "z"), mode)
-    augment = compat.augment if mode == Mode.COMPAT else samples.augment
-    return augment(voxels, volumes, frame, variants)
-
-
-def _store(planes: DataFrame, volumes: DataFrame, frame: Frame, mode: Mode, output: Output) -> DataFrame:
-    oriented = oriented_samples(planes, volumes, frame, mode)
-    if mode == Mode.COMPAT:
-        write_sample_text(oriented, output.samples, legacy_layout=True)
-        return read_sample_lines(planes.sparkSession, output.samples)
-    write_sample_table(oriented, output.samples)
+def _store_table(planes: DataFrame, frame: Frame, output: Output) -> DataFrame:
+    write_sample_table(samples.augment_planes(planes, frame), output.samples)
     return read_sample_table(planes.sparkSession, output.samples)
 
 
+def _store_folders(checked: DataFrame, planes: DataFrame, frame: Frame, output: Output) -> DataFrame:
+    return write_legacy_text(compat.augment_planes(planes, frame), checked.where(F.col("status") == OK), output.samples)
+
+
+def _store(checked: DataFrame, planes: DataFrame, frame: Frame, mode: Mode, output: Output) -> DataFrame:
+    if mode == Mode.GEOMETRIC:
+        return _store_table(planes, frame, output)
+    _store_folders(checked, planes, frame, output)
+    return read_sample_lines(planes.sparkSession, output.samples)
+
+
+@contextmanager
+def _checked_texts(volumes: DataFrame, input_folder: str, mode: Mode, output: Output) -> Iterator[DataFrame]:
+    """Parse the expected text files once for the block, having set the bad ones aside."""
+    files = read_text_files(volumes.sparkSession, input_folder)
+    with cached(check_texts(volumes, files, mode)) as checked:
+        quarantine.rejected_files(checked, TEXTS.duplicates(volumes, files)).write.parquet(output.quarantine)
+        yield checked
+
+
+def _usable_planes(volumes: DataFrame, deliveries: DataFrame, output: Output) -> DataFrame:
+    """The highest usable revision of each delivered plane, having set the unusable ones aside."""
+    checked = check_planes(deliveries, volumes)
+    quarantine.rejected_planes(checked).write.parquet(output.quarantine)
+    return current_planes(checked)
+
+
 def build_from_text(
     volumes: DataFrame, input_folder: str, frame: Frame, output_folder: str, mode: Mode = Mode.GEOMETRIC
 ) -> DataFrame:
     """Turn a folder of volume text into samples in eight orientations.
 
     They are stored as a table partitioned by volume_id and variant. Compat mode instead writes the legacy
-    layout of nine text folders per volume, and returns its lines.
+    layout of nine text folders for every accepted volume, and returns its lines.
     """
     output = Output.new(volumes.sparkSession, output_folder)
-    with cached(check_texts(volumes, read_text_files(volumes.sparkSession, input_folder), mode)) as checked:
-        quarantine.rejected_files(checked).write.parquet(output.quarantine)
-        return _store(text_planes(checked), volumes, frame, mode, output)
+    with _checked_texts(volumes, input_folder, mode, output) as checked:
+        return _store(checked, text_planes(checked), frame, mode, output)
+
+
+def publish_legacy_folders(volumes: DataFrame, input_folder: str, frame: Frame, output_folder: str) -> DataFrame:
+    """`build_from_text` in compat mode, followed by a stored manifest of what each folder is then found to hold."""
+    spark = volumes.sparkSession
+    output = Output.new(spark, output_folder)
+    with _checked_texts(volumes, input_folder, Mode.COMPAT, output) as checked:
+        folders = _store_folders(checked, text_planes(checked), frame, output)
+    counts = {"line_count": F.count("*"), "foreground_count": F.count_if(F.col("line").contains(FOREGROUND))}
+    lines = read_sample_lines(spark, output.samples).groupBy("folder")
+    counted = lines.agg(*(count.alias(name) for name, count in counts.items()))
+    found = inspect_folders(folders, output.samples).join(counted, "folder", "left").fillna(0, list(counts))
+    manifest = found.select("volume_id", "folder", "data_files", *counts, "complete")
+    manifest.write.parquet(output.manifest)
+    return spark.read.schema(manifest.schema).parquet(output.manifest)
 
 
 def build_from_stacks(
@@ -61,17 +92,24 @@ def build_from_stacks(
     """`build_from_text` straight from a folder of TIFF pairs, with no text files in between."""
     output = Output.new(volumes.sparkSession, output_folder)
     files = read_stack_files(volumes.sparkSession, input_folder)
-    with cached(require_pairs(check_stacks(volumes, files, mode))) as checked:
-        quarantine.rejected_files(checked).write.parquet(output.quarantine)
-        return _store(stack_planes(checked), volumes, frame, mode, output)
+    with paired(check_stacks(volumes, files, mode)) as checked:
+        quarantine.rejected_files(checked, STACKS.duplicates(volumes, files)).write.parquet(output.quarantine)
+        return _store(checked, stack_planes(checked), frame, mode, output)
 
 
 def build_from_planes(volumes: DataFrame, deliveries: DataFrame, frame: Frame, output_folder: str) -> DataFrame:
     """Turn the highest usable revision of each delivered plane into a table of samples in eight orientations."""
     output = Output.new(volumes.sparkSession, output_folder)
-    checked = check_planes(deliveries, volumes)
-    quarantine.rejected_planes(checked).write.parquet(output.quarantine)
-    return _store(current_planes(checked), volumes, frame, Mode.GEOMETRIC, output)
+    return _store_table(_usable_planes(volumes, deliveries, output), frame, output)
+
+
+def build_axis_profiles(volumes: DataFrame, deliveries: DataFrame, lengths: Frame, output_folder: str) -> DataFrame:
+    """Turn delivered planes into a table of samples with one long vector along each axis."""
+    output = Output.new(volumes.sparkSession, output_folder)
+    with cached(_usable_planes(volumes, deliveries, output)) as planes:
+        profiles = axis_profiles(planes, lengths)
+        profiles.write.parquet(output.samples)
+    return volumes.sparkSession.read.schema(profiles.schema).parquet(output.samples)
 
 
 def build_from_records(records: DataFrame, frame: Frame, output_folder: str) -> DataFrame:

@@ -1,22 +1,23 @@
 """Queries that list, check and decode the inputs in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxelmill.functions.values import Mode
 from voxelmill.operators.planes import unsigned_planes
 from voxelmill.sources import stacks, volume_text
 from voxelmill.sources.files import read_stack_files, read_text_files
+from voxelmill.sources.inventory import STACKS, TEXTS
 from voxelmill.sources.records import parse_records
 from voxelmill.sources.tables import DataFolder
-from voxelmill.sources.tiff import read_tiff
 
 
 def _stack_files(data: DataFolder) -> DataFrame:
     return read_stack_files(data.spark, data.location("stack_files"))
 
 
-def _checked_stacks(data: DataFolder, mode: Mode, read_pages: stacks.PageReader = read_tiff) -> DataFrame:
-    return stacks.check_stacks(data.volumes(), _stack_files(data), mode, read_pages)
+def _checked_stacks(data: DataFolder, mode: Mode) -> DataFrame:
+    return stacks.check_stacks(data.volumes(), _stack_files(data), mode)
 
 
 def _checked_texts(data: DataFolder, mode: Mode) -> DataFrame:
@@ -34,6 +35,17 @@ def pair_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacks.pair_volumes(_stack_files(DataFolder(spark, data_dir)))
 
 
+def reconcile_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of both input folders against the catalogue: expected, missing, stray or doubly numbered."""
+    data = DataFolder(spark, data_dir)
+    folders = {"stack": (STACKS, "stack_files"), "text": (TEXTS, "volume_texts")}
+    of_stacks, of_texts = (
+        form.reconcile(data.volumes(), form.read(spark, data.location(name))).select(F.lit(source).alias("source"), "*")
+        for source, (form, name) in folders.items()
+    )
+    return of_stacks.union(of_texts)
+
+
 def validate_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status for every stack that the catalogue expects, to know all bad inputs before a long run."""
     checked = _checked_stacks(DataFolder(spark, data_dir), Mode.GEOMETRIC)
@@ -51,8 +63,9 @@ def read_stacks_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stacks_any_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`read_stacks_compat` for every 8-bit encoding that can be decoded. Colour samples stay interleaved."""
-    return stacks.stack_planes(_checked_stacks(DataFolder(spark, data_dir), Mode.COMPAT, stacks.read_any_format))
+    """`read_stacks_compat` for every 8-bit encoding that can be decoded, and a reason for each file that cannot."""
+    data = DataFolder(spark, data_dir)
+    return stacks.read_any_format(data.volumes(), _stack_files(data))
 
 
 def validate_volume_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,25 @@ SELECT i.path AS image_path, d.path AS dist_path, i.volume_id, i.length + d.leng
 FROM named_stacks i JOIN named_stacks d ON d.path = left(i.path, -len('image.tiff')) || 'dist.tiff'
 WHERE i.channel = 'image'"""
 
+RECONCILE_INPUT_FILES = r"""WITH
+present AS (SELECT 'stack' AS source, path FROM stack_files UNION SELECT 'text', path FROM volume_texts),
+expected AS (
+    SELECT 'stack' AS source, unnest([image_path, dist_path]) AS path FROM scan_volumes
+    UNION SELECT 'text', text_path FROM scan_volumes
+),
+entries AS (
+    SELECT source, path, string_split(path, '/')[-1] AS name, split_part(name, '_', 2) AS ending,
+           CASE WHEN regexp_full_match(name, '[0-9]{1,18}_' || if(source = 'text', 'image\.txt', '(image|dist)\.tiff'))
+                THEN split_part(name, '_', 1)::BIGINT END AS volume_id,
+           present.path IS NOT NULL AS is_present, expected.path IS NOT NULL AS is_expected
+    FROM present FULL JOIN expected USING (source, path) WHERE path IS NOT NULL
+)
+SELECT source, path, volume_id,
+       CASE WHEN NOT is_present THEN 'missing' WHEN is_expected THEN 'expected' WHEN volume_id IS NULL THEN 'stray'
+            WHEN count(*) FILTER (is_present) OVER (PARTITION BY source, volume_id, ending) > 1 THEN 'duplicate_number'
+            ELSE 'unexpected' END AS status
+FROM entries"""
+
 VALIDATE_VOLUME_TEXT = f"""WITH {text_status}
 SELECT t.volume_id, status,
        (max(len(tokens) // area) FILTER (channel = 'image'))::INT AS image_depth,

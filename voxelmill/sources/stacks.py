@@ -1,16 +1,18 @@
 """Image stacks: multi-page files named `<number>_image.tiff` and `<number>_dist.tiff`, one page per plane."""
 
-import io
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.values import Mode
+from voxelmill.operators.catalogue import broadcast_if_small
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, IMAGE, PLANE_KEY, SHAPE
+from voxelmill.session import cached
 from voxelmill.sources.files import MISSING_OR_EMPTY, OK, attach_files, volume_number
 from voxelmill.sources.tiff import UnreadableImage, read_tiff
 
@@ -18,9 +20,10 @@ UNSUPPORTED_FORMAT = "unsupported_format"
 SHAPE_MISMATCH = "shape_mismatch"
 PARTNER_REJECTED = "partner_rejected"
 
-_ENDING = rf"({IMAGE}|{DIST})\.tiff"
+ENDING = rf"({IMAGE}|{DIST})\.tiff"
 
-PageReader = Callable[[bytes], list[np.ndarray]]
+# The bytes that the files of common image formats begin with.
+_SIGNATURES = {b"II*\0": "tiff", b"MM\0*": "tiff", b"\x89PNG": "png", b"GIF8": "gif", b"\xff\xd8\xff": "jpeg"}
 
 
 def list_volumes(files: DataFrame) -> DataFrame:
@@ -28,8 +31,8 @@ def list_volumes(files: DataFrame) -> DataFrame:
     path = F.col("path")
     return files.select(
         "path",
-        volume_number(path, _ENDING).alias("volume_id"),
-        F.regexp_extract(path, rf"{_ENDING}\z", 1).alias("channel"),
+        volume_number(path, ENDING).alias("volume_id"),
+        F.regexp_extract(path, rf"{ENDING}\z", 1).alias("channel"),
         "length",
         "modified_at",
     ).where(F.col("volume_id").isNotNull() & (F.col("length") > 0))
@@ -37,7 +40,7 @@ def list_volumes(files: DataFrame) -> DataFrame:
 
 def pair_volumes(files: DataFrame) -> DataFrame:
     """One row per brightness stack that has a distance stack of the same name beside it."""
-    stem = F.regexp_replace("path", rf"{_ENDING}\z", "")
+    stem = F.regexp_replace("path", rf"{ENDING}\z", "")
     return (
         list_volumes(files)
         .groupBy("volume_id", stem)
@@ -53,8 +56,11 @@ def pair_volumes(files: DataFrame) -> DataFrame:
 
 
 def catalogue_from_names(files: DataFrame, x_dim: int, y_dim: int) -> DataFrame:
-    """A catalogue for a folder that has none. Of several files with one number, the shortest path counts."""
-    stem = F.regexp_replace("path", rf"{_ENDING}\z", "")
+    """A catalogue for a folder that has none.
+
+    Of several files with one number it names the shortest path. Jobs quarantine the others as `duplicate_number`.
+    """
+    stem = F.regexp_replace("path", rf"{ENDING}\z", "")
     stems = list_volumes(files).groupBy("volume_id").agg(F.min_by(stem, F.struct(F.length(stem), stem)).alias("stem"))
     return stems.select(
         "volume_id",
@@ -70,28 +76,12 @@ def expected_stacks(volumes: DataFrame) -> DataFrame:
     return volumes.select("volume_id", *SHAPE, F.explode(both).alias("channel", "path")).dropna(subset="path")
 
 
-def read_any_format(content: bytes) -> list[np.ndarray]:
-    """A page reader for every 8-bit TIFF encoding known here and, where Pillow is installed, all that it reads."""
-    try:
-        return read_tiff(content, any_encoding=True)
-    except UnreadableImage as unreadable:
-        try:
-            from PIL import Image, ImageSequence
-
-            pages = [np.atleast_3d(page) for page in ImageSequence.Iterator(Image.open(io.BytesIO(content)))]
-        except Exception as error:
-            raise unreadable from error
-    if any(page.dtype != np.uint8 for page in pages):
-        raise UnreadableImage("not a raster of bytes")
-    return pages
-
-
-def _decode(content: bytes | None, x_dim: int, y_dim: int, mode: Mode, read_pages: PageReader) -> tuple:
+def _decode(content: bytes | None, x_dim: int, y_dim: int, mode: Mode, any_encoding: bool) -> tuple:
     """One file's status, page count and pages."""
     if not content:
         return MISSING_OR_EMPTY, None, None
     try:
-        pages = read_pages(content)
+        pages = read_tiff(content, any_encoding)
     except UnreadableImage:
         return UNSUPPORTED_FORMAT, None, None
     if mode == Mode.COMPAT:
@@ -103,7 +93,7 @@ def _decode(content: bytes | None, x_dim: int, y_dim: int, mode: Mode, read_page
     return OK, len(pages), [page.ravel()[: x_dim * y_dim].view(np.int8) for page in pages]
 
 
-def decode_stacks(stacks: DataFrame, mode: Mode = Mode.GEOMETRIC, read_pages: PageReader = read_tiff) -> DataFrame:
+def decode_stacks(stacks: DataFrame, mode: Mode = Mode.GEOMETRIC, any_encoding: bool = False) -> DataFrame:
     """Replace each row's `content` by its `status`, `page_count` and, if ok, its `pages` as signed bytes.
 
     Pages must be x_dim wide and y_dim high. Compat mode takes any page with enough bytes and keeps the
@@ -116,7 +106,7 @@ def decode_stacks(stacks: DataFrame, mode: Mode = Mode.GEOMETRIC, read_pages: Pa
         for batch in batches:
             passed_on = batch.drop_columns("content")
             for row, file in enumerate(zip(batch["content"], batch["x_dim"], batch["y_dim"])):
-                decoded = _decode(*(field.as_py() for field in file), mode, read_pages)
+                decoded = _decode(*(field.as_py() for field in file), mode, any_encoding)
                 yield passed_on.slice(row, 1).append_column("decoded", pa.array([decoded], result))
 
     others = stacks.drop("content")
@@ -124,18 +114,42 @@ def decode_stacks(stacks: DataFrame, mode: Mode = Mode.GEOMETRIC, read_pages: Pa
     return stacks.mapInArrow(run, schema).select(*others.columns, "decoded.*")
 
 
-def check_stacks(
-    volumes: DataFrame, files: DataFrame, mode: Mode = Mode.GEOMETRIC, read_pages: PageReader = read_tiff
-) -> DataFrame:
+def _expected_contents(volumes: DataFrame, files: DataFrame) -> DataFrame:
+    return attach_files(expected_stacks(volumes), files.select("path", "content"))
+
+
+def check_stacks(volumes: DataFrame, files: DataFrame, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
     """`decode_stacks` for every file that the catalogue names, whether or not it has arrived."""
-    return decode_stacks(attach_files(expected_stacks(volumes), files.select("path", "content")), mode, read_pages)
+    return decode_stacks(_expected_contents(volumes, files), mode)
+
 
+def read_any_format(volumes: DataFrame, files: DataFrame) -> DataFrame:
+    """Account for every file that the catalogue names: its `format`, and its planes or the `status` that says why not.
+
+    Every 8-bit TIFF encoding of `read_tiff` is decoded, in compat mode and with colour samples interleaved. A file
+    without planes has one row with a null z. A known format that is not TIFF has the status `no_decoder`.
+    """
+    signed = (F.when(F.startswith("content", F.lit(start)), name) for start, name in _SIGNATURES.items())
+    sniffed = _expected_contents(volumes, files).withColumn("format", F.coalesce(*signed))
+    decoded = decode_stacks(sniffed, Mode.COMPAT, any_encoding=True)
+    status = F.when(F.col("format") != "tiff", "no_decoder").otherwise(F.col("status")).alias("status")
+    pages = decoded.select("*", F.posexplode_outer("pages").alias("z", "pixels"))
+    depth, pixels = F.col("page_count").alias("z_dim"), F.col("pixels").cast("array<int>")
+    return pages.select(*PLANE_KEY, *SHAPE, depth, pixels, "path", "format", status)
 
-def require_pairs(checked: DataFrame) -> DataFrame:
-    """Reject the good file of a volume whose other file is not ok. A volume has at most two rows here."""
+
+@contextmanager
+def paired(checked: DataFrame) -> Iterator[DataFrame]:
+    """Decode `checked` once for the block, and reject the good file of a volume whose other file is not ok.
+
+    Pairs are decided on the statuses alone, so the pages stay where they were decoded.
+    """
     good = F.col("status") == OK
-    alone = F.count_if(good).over(Window.partitionBy("volume_id")) < 2
-    return checked.withColumn("status", F.when(good & alone, PARTNER_REJECTED).otherwise(F.col("status")))
+    with cached(checked) as decoded:
+        counted = decoded.where(good).groupBy("volume_id").agg((F.count("*") < 2).alias("alone"))
+        with cached(counted.where("alone")) as alone:
+            status = F.when(good & F.col("alone"), PARTNER_REJECTED).otherwise(F.col("status"))
+            yield decoded.join(broadcast_if_small(alone), "volume_id", "left").withColumn("status", status)
 
 
 def stack_planes(checked: DataFrame) -> DataFrame:

@@ -19,13 +19,18 @@ BAD_SECTIONS = "bad_sections"
 INCOMPLETE_PLANE = "incomplete_plane"
 BAD_TOKEN = "bad_token"
 
+ENDING = r"image\.txt"
+
 _BYTE_PATTERN = integer_pattern(-128, 255)
 
 
 def catalogue_from_names(files: DataFrame, x_dim: int, y_dim: int) -> DataFrame:
-    """A catalogue for a folder that has none. Of several files with one number, the shortest path counts."""
+    """A catalogue for a folder that has none.
+
+    Of several files with one number it names the shortest path. Jobs quarantine the others as `duplicate_number`.
+    """
     return (
-        files.groupBy(volume_number(F.col("path"), r"image\.txt").alias("volume_id"))
+        files.groupBy(volume_number(F.col("path"), ENDING).alias("volume_id"))
         .agg(F.min_by("path", F.struct(F.length("path"), "path")).alias("text_path"))
         .dropna(subset="volume_id")
         .withColumns({"x_dim": F.lit(x_dim), "y_dim": F.lit(y_dim)})

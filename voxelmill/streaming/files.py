@@ -6,14 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from voxelmill import paths
 from voxelmill.functions.frames import Frame
+from voxelmill.operators.samples import augment_planes
 from voxelmill.plans.conversion import TEXT_MANIFEST_SCHEMA, with_written_text, write_pairs
-from voxelmill.plans.training_set import oriented_samples
 from voxelmill.schema import ORIENTED_SAMPLE_SCHEMA
 from voxelmill.session import cached
 from voxelmill.sinks.load_table import LoadTable
 from voxelmill.sinks.quarantine import rejected_files
 from voxelmill.sources.files import OK
-from voxelmill.sources.stacks import decode_stacks, expected_stacks, require_pairs
+from voxelmill.sources.stacks import decode_stacks, expected_stacks, paired
 from voxelmill.sources.volume_text import expected_texts, parse_texts, text_planes
 from voxelmill.streaming.job import StreamingJob
 
@@ -33,7 +33,9 @@ class StackConversionStream(StreamingJob):
     def __init__(self, volumes: DataFrame, folder: str):
         super().__init__(volumes.sparkSession, folder, "conversion")
         self.volumes = volumes
-        self.waiting = LoadTable(self.spark, f"{folder}/waiting", _WAITING_SCHEMA, key=("volume_id", "channel"))
+        self.waiting = LoadTable(
+            self.spark, f"{folder}/waiting", _WAITING_SCHEMA, key=("volume_id", "channel"), locality=("volume_id",)
+        )
         self.manifest = LoadTable(self.spark, self.output.manifest, f"{TEXT_MANIFEST_SCHEMA}, ready_at timestamp")
 
     def result(self) -> DataFrame:
@@ -53,10 +55,10 @@ class StackConversionStream(StreamingJob):
             sound = decoded.where(F.col("status") == OK).join(self.manifest.history(), "volume_id", "left_anti")
             partners = self.waiting.latest(sound.select("volume_id")).join(sound, list(self.waiting.key), "left_anti")
             stacks = sound.select(self.waiting.columns).union(partners.select(self.waiting.columns))
-            with cached(require_pairs(stacks.withColumn("status", F.lit(OK)))) as paired:
-                self.waiting.commit(load, paired.where(F.col("status") != OK))
-                ready = paired.groupBy("volume_id").agg(F.max("modified_at").alias("ready_at"))
-                self.manifest.commit(load, write_pairs(paired, self.output.texts).join(ready, "volume_id"))
+            with paired(stacks.withColumn("status", F.lit(OK))) as pairs:
+                self.waiting.commit(load, pairs.where(F.col("status") != OK))
+                ready = pairs.groupBy("volume_id").agg(F.max("modified_at").alias("ready_at"))
+                self.manifest.commit(load, write_pairs(pairs, self.output.texts).join(ready, "volume_id"))
 
 
 class TrainingSetStream(StreamingJob):
@@ -77,4 +79,4 @@ class TrainingSetStream(StreamingJob):
     def _store(self, load: int, batch: DataFrame) -> None:
         with cached(batch) as checked:
             self.quarantine.commit(load, rejected_files(checked))
-            self.samples.commit(load, oriented_samples(text_planes(checked), self.volumes, self.frame))
+            self.samples.commit(load, augment_planes(text_planes(checked), self.frame))
