@@ -75,14 +75,17 @@ def close_links(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:
     # A cell number has one digit per segment, with room for a count that is moved by up to the radius.
     places = [math.prod(width + 1 + radius for width in widths[:i]) for i in range(len(widths))]
     tiles = store(_tiles(nodes, widths, places, tile_size), "tiles")
+    others = tiles.toDF("other_cell", "other_part", "other_members")
+
+    # Pairs are chosen on the tiles' names alone, and then go to the task of one tile, never to that of a whole cell.
     step = F.explode(F.lit(sorted(step for step in _cell_steps(places, radius) if step >= 0))).alias("step")
-    left, right = tiles.select("*", step).alias("left"), tiles.alias("right")
-    near = F.col("left.cell") + F.col("step") == F.col("right.cell")
-    once = (F.col("step") > 0) | (F.col("left.part") <= F.col("right.part"))
-    tasks = task_count(nodes.sparkSession)
-    pairs = left.join(right.repartition(tasks, "cell"), near & once)
-    compared = pairs.select(
-        *(F.col(f"{side}.members.{field}").alias(f"{side}_{field}") for side in ("left", "right") for field in _MEMBER)
+    near = F.col("cell") + F.col("step") == F.col("other_cell")
+    once = (F.col("step") > 0) | (F.col("part") <= F.col("other_part"))
+    pairs = tiles.select("cell", "part", step).join(others.drop("other_members"), near & once)
+    spread = others.repartition(task_count(nodes.sparkSession), "other_cell", "other_part")
+    filled = pairs.join(tiles, ["cell", "part"]).join(spread.hint("merge"), ["other_cell", "other_part"])
+    compared = filled.select(
+        *(F.col(side)[field].alias(f"{side}_{field}") for side in ("members", "other_members") for field in _MEMBER)
     )
     return compared.mapInArrow(partial(_compare_tiles, radius=radius), "high long, low long")
 
