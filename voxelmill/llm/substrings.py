@@ -29,6 +29,8 @@ from voxelmill.llm.texts import WORD, compute, document_id, gram_hashes, rewrite
 from voxelmill.session import task_count
 
 _WORD_AND_SPACE = re.compile(WORD.encode() + rb"\s*")
+# In sizing a group, this much text counts as one more suffix, so that very long words cannot overfill it.
+_BYTES_PER_SUFFIX = 1024
 _ROW = ["doc_id", "version"]
 
 
@@ -128,10 +130,11 @@ def group_by_prefix(runs: DataFrame, group_suffixes: int) -> DataFrame:
         words = F.slice(F.split("words", " "), F.col("lead") + 1, F.least("max_prefix", F.lit(length)))
         return F.xxhash64(words)
 
-    suffixes, longest = runs.agg(F.sum("windows"), F.max("max_prefix")).first()
+    size = F.sum(F.col("windows") + F.floor(F.octet_length("words") / _BYTES_PER_SUFFIX))
+    suffixes, longest = runs.agg(size, F.max("max_prefix")).first()
     length, prefixed = 1, runs.withColumn("prefix", prefix(1))
     while length < (longest or 0):
-        sizes = prefixed.groupBy("prefix").agg((F.sum("windows") > group_suffixes).alias("oversized"))
+        sizes = prefixed.groupBy("prefix").agg((size > group_suffixes).alias("oversized"))
         oversized = store(sizes.where("oversized"), "oversized-prefixes")
         if oversized.isEmpty():
             break
