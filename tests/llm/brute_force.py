@@ -36,7 +36,8 @@ def components(nodes, links):
 
 def hamming_components(fingerprints, radius):
     pairs = itertools.combinations(fingerprints, 2)
-    return components(fingerprints, [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= radius])
+    close = [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= radius]
+    return components(fingerprints, close)
 
 
 def quality_figures(text):

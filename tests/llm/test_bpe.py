@@ -72,5 +72,6 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library_ids):
 
 def test_broken_ids_decode_as_in_the_library(spark, tokenizer, library_tokenizer):
     broken = random.Random(0).choices(range(256), k=500)
-    lists = table(spark, "name int, ids array<int>", [(1, broken), (2, None), (3, [None, -1, 64, 50257, 2**31 - 1])])
+    unknown = [None, -1, 64, 50257, 2**31 - 1]
+    lists = table(spark, "`odd.name` int, ids array<int>", [(1, broken), (2, None), (3, unknown)])
     assert rows(bpe.decode(lists, tokenizer)) == [(1, library_tokenizer.decode(broken)), (2, None), (3, "a")]

@@ -25,8 +25,8 @@ def lopsided(spark):
 
 def test_held_out_documents_are_identified_without_their_labels(spark, data_dir, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    hidden = read_table(spark, data_dir, "documents").withColumn("lang", F.when(held_out, "zz").otherwise(F.col("lang")))
-    hidden.write.parquet(f"{tmp_path}/documents.parquet")
+    hidden = F.when(held_out, "zz").otherwise(F.col("lang"))
+    read_table(spark, data_dir, "documents").withColumn("lang", hidden).write.parquet(f"{tmp_path}/documents.parquet")
     truth = {row["doc_id"]: row["lang"] for row in read_rows(data_dir, "documents")}
 
     found = queries.document_languages(spark, str(tmp_path)).collect()

@@ -25,8 +25,8 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs():
 
 def test_held_out_documents_are_scored_without_their_labels(spark, data_dir, tmp_path):
     held_out, quality = F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.col("quality")
-    inverted = read_table(spark, data_dir, "labels").withColumn("quality", F.when(held_out, 1 - quality).otherwise(quality))
-    inverted.write.parquet(f"{tmp_path}/labels.parquet")
+    inverted = F.when(held_out, 1 - quality).otherwise(quality)
+    read_table(spark, data_dir, "labels").withColumn("quality", inverted).write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, data_dir, "documents").drop("lang", "source").write.parquet(f"{tmp_path}/documents.parquet")
     truth = {row["doc_id"]: row["quality"] for row in read_rows(data_dir, "labels")}
 

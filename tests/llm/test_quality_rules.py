@@ -61,6 +61,6 @@ def test_copies_and_repeats_within_a_document_count_once(spark):
 
 def test_a_line_must_exceed_the_share_of_its_host_or_the_absolute_limit(spark):
     docs = documents(spark, {i: prose(i, 60) + "\nshared line" * (i < 10) for i in range(40)})
-    limits = {Rules(max_line_share=0.25): 0, Rules(max_line_share=0.24): 10, Rules(max_line_share=1, max_line_documents=9): 10}
-    for rules, removed in limits.items():
+    for share, most, removed in [(0.25, 10, 0), (0.24, 10, 10), (1, 9, 10)]:
+        rules = Rules(max_line_share=share, max_line_documents=most)
         assert quality_rules.judge(docs, rules=rules).where("n_removed_lines > 0").count() == removed

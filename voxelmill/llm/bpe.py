@@ -157,8 +157,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The rows of `encoded` with a `text` in place of their `ids`. A null list gives a null text."""
-    others = [encoded[position] for position, name in enumerate(encoded.columns) if name not in ("ids", "text")]
-    return compute_batches(encoded, others, ["ids"], lambda lists: [tokenizer.decode(lists)], "text string")
+    others = encoded.colRegex("`(?!(ids|text)$).*`")
+    return compute_batches(encoded, [others], ["ids"], lambda lists: [tokenizer.decode(lists)], "text string")
 
 
 class _Automaton:

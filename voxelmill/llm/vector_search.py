@@ -42,7 +42,7 @@ def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
     return store(blocks.groupBy("block").applyInArrow(_index_block, _INDEX), "vector-index")
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score`: each query's `k` highest inner products, or all if there are fewer.
 
     `queries` has the columns of the indexed rows and is cleaned like them. A query never finds its own id, and ties
