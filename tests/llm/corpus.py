@@ -38,7 +38,7 @@ ODD_TEXTS = {
     0: " \t\r\n\x0b\x0c",
     1: "one",
     2: "Two WORDS",
-    3: "É\xa0x\x1cy\x85z  😀 日本語 \x00 <|endoftext|> #*$%&|<>",
+    3: "É\xa0x\x1cy\x85z\u2028 😀 日本語 \x00 <|endoftext|> #*$%&|<>",
     4: "!!! 123 ???",
     5: "line\nline\n\n \nline\r\nline\r\n",
     6: prose(6, 30_000),

@@ -18,7 +18,7 @@ from voxelmill.llm import bpe, queries
 
 FRAGMENTS = [
     *"'s 't 're 'll 'S ' ’ a the ing É 日本 1 ½ ! -- = <|endoftext|> <| 😀 ÿ".split(),
-    *[" ", "  ", "\n", "\t", "\r\n", "\xa0", "　", "\x1c", "\x85", "᠎", "́", "\x00"],
+    *[" ", "  ", "\n", "\t", "\r\n", "\xa0", "\u3000", "\x1c", "\x85", "\u180e", "\u0301", "\x00"],
 ]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
 

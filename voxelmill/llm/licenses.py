@@ -61,10 +61,8 @@ def train(
     `unknown` is learned from `look_alikes`, from the generic wording of the templates, and from their words
     scattered at random.
     """
-    classes = [UNKNOWN, *templates]
-    labelled = [
-        {"label": label, "text": text} for label, texts in enumerate([look_alikes, *templates.values()]) for text in texts
-    ]
+    classes, wordings = [UNKNOWN, *templates], [look_alikes, *templates.values()]
+    labelled = [{"label": label, "text": text} for label, texts in enumerate(wordings) for text in texts]
     seeds = _one_row(spark).select(F.inline(_constant(labelled, "array<struct<label: int, text: string>>")))
     seed_grams = seeds.select("label", _grams(_terms(F.col("text")))).collect()
     spread = Counter(gram for _, gram in {(label, gram) for label, grams in seed_grams for gram in grams})
@@ -143,7 +141,8 @@ def _closest_template(features: Column, label: Column, model: LicenseModel) -> C
         return F.aggregate(grams, F.lit(0.0), lambda total, gram: total + 1 / spread[gram])
 
     own = _constant(model.templates, "array<array<array<int>>>")[label]
-    return F.array_max(F.transform(own, lambda one: F.try_divide(weight(F.array_intersect(one, features)), weight(one))))
+    shares = F.transform(own, lambda grams: F.try_divide(weight(F.array_intersect(grams, features)), weight(grams)))
+    return F.array_max(shares)
 
 
 def _one_row(spark: SparkSession) -> DataFrame:

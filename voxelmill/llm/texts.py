@@ -70,7 +70,11 @@ def compute(rows: DataFrame, carried: Columns, inputs: Columns, function: Callab
 
     Rows move in Arrow batches. Only the inputs become Python objects, a few megabytes at a time.
     """
-    return compute_batches(rows, carried, inputs, lambda *batch: zip(*map(function, *map(python_values, batch))), fields)
+
+    def row_by_row(*columns: pa.Array) -> Iterator[tuple]:
+        return zip(*map(function, *map(python_values, columns)))
+
+    return compute_batches(rows, carried, inputs, row_by_row, fields)
 
 
 def compute_batches(rows: DataFrame, carried: Columns, inputs: Columns, function: Callable, fields: str) -> DataFrame:
