@@ -53,7 +53,8 @@ def test_packing_and_unnesting_are_inverses(spark):
 
 
 def test_slabs_end_at_gaps_and_concatenate_to_the_volume(spark):
-    deliveries = [plane(1, "image", z, [z] * 6) for z in (4, 2, 0, 3, 1)] + [plane(1, "dist", z, PIXELS) for z in (3, 5)]
+    deliveries = [plane(1, "image", z, [z] * 6) for z in (4, 2, 0, 3, 1)]
+    deliveries += [plane(1, "dist", z, PIXELS) for z in (3, 5)]
     current = current_planes(checked(spark, deliveries))
     slabs = rows(planes.assemble_slabs(current, depth=3), "channel", "z_start", "plane_count", "pixels")
     assert slabs == [

@@ -48,13 +48,13 @@ def test_eight_orientations_take_one_scan_and_shuffle_only_packed_voxels(plan_of
         ("to_voxels", "pixels", 1),
     ],
 )
-@pytest.mark.parametrize("large_catalogue", [False, True])
-def test_a_large_catalogue_adds_one_salted_join_and_no_scan(plan_of, monkeypatch, large_catalogue, name, column, shuffles):
-    if large_catalogue:
+@pytest.mark.parametrize("large", [False, True])
+def test_a_large_catalogue_adds_one_salted_join_and_no_scan(plan_of, monkeypatch, large, name, column, shuffles):
+    if large:
         monkeypatch.setattr(catalogue, "MAX_BROADCAST_ROWS", 0)
     plan = plan_of(getattr(queries, name))
     assert len(re.findall(f"ReadSchema: .*{column}", plan)) == 1
-    assert len(shuffle_keys(plan)) == shuffles + 2 * large_catalogue
+    assert len(shuffle_keys(plan)) == shuffles + 2 * large
     assert ["volume_id"] not in shuffle_keys(plan)
 
 

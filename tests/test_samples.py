@@ -169,7 +169,8 @@ def test_planes_give_the_samples_of_their_voxels(spark, seed, shape, size, tile_
 
 
 def test_compat_edges_wrap_across_tiles(spark):
-    image, dist = ({z: pixels.astype(np.int8) for z, pixels in stack.items()} for stack in random_stacks(1, (34, 2, 18)))
+    stacks = random_stacks(1, (34, 2, 18))
+    image, dist = ({z: pixels.astype(np.int8) for z, pixels in stack.items()} for stack in stacks)
     turned = compat.augment_planes(planes(spark, image, dist), CUBE)
     expected = brute_force.compat_samples(plane_cells(image), plane_cells(dist), (34, 2), (3, 3, 3))
     assert rows(turned.drop("volume_id")) == expected
