@@ -24,12 +24,12 @@ def test_figures_of_the_sample_corpus(spark, data_dir):
 def test_figures_of_repetitive_texts(spark):
     rng = random.Random(0)
     texts = {i: "".join(rng.choices(["a ", "b ", "c\n", "é#\t", "\n"], k=rng.randrange(70))) for i in range(300)}
-    assert rows(quality_rules.judge(documents(spark, texts)), *FIGURES) == figures(texts.items())
+    assert rows(quality_rules.assess(documents(spark, texts)), *FIGURES) == figures(texts.items())
 
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    assert rows(quality_rules.judge(docs), *FIGURES) == figures(odd_pairs())
+    assert rows(quality_rules.assess(docs), *FIGURES) == figures(odd_pairs())
     kept = quality_rules.keep_good_documents(docs)
     assert kept.columns == docs.columns
     assert rows(kept) == [row for row in rows(docs) if row[0] in (None, 6, 2**63 - 1)]
@@ -43,7 +43,7 @@ def test_boilerplate_is_removed_per_host_and_depleted_documents_go(spark):
     elsewhere = {20: f"{bodies[7]}\n{footers[0]}"}
     docs = with_clashing_columns(documents(spark, texts, source=None).union(documents(spark, elsewhere, "other")))
 
-    assert rows(quality_rules.judge(docs), "doc_id", "n_removed_words", "kept") == [
+    assert rows(quality_rules.assess(docs), "doc_id", "n_removed_words", "kept") == [
         *((i, 4, True) for i in range(5)),
         *((i, 70, i > 10) for i in range(10, 15)),
         (20, 0, True),
@@ -56,11 +56,11 @@ def test_boilerplate_is_removed_per_host_and_depleted_documents_go(spark):
 
 def test_copies_and_repeats_within_a_document_count_once(spark):
     texts = [(i, prose(1, 60)) for i in range(30)] + [(40, prose(2, 60) + "\nchorus" * 9)] * 6
-    assert set(rows(quality_rules.judge(documents(spark, texts)), "n_removed_lines", "kept")) == {(0, True)}
+    assert set(rows(quality_rules.assess(documents(spark, texts)), "n_removed_lines", "kept")) == {(0, True)}
 
 
 def test_a_line_must_exceed_the_share_of_its_host_or_the_absolute_limit(spark):
     docs = documents(spark, {i: prose(i, 60) + "\nshared line" * (i < 10) for i in range(40)})
     for share, most, removed in [(0.25, 10, 0), (0.24, 10, 10), (1, 9, 10)]:
         rules = Rules(max_line_share=share, max_line_documents=most)
-        assert quality_rules.judge(docs, rules=rules).where("n_removed_lines > 0").count() == removed
+        assert quality_rules.assess(docs, rules=rules).where("n_removed_lines > 0").count() == removed

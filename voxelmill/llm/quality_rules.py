@@ -32,7 +32,7 @@ class Rules:
     free_line_documents: int = 4
 
 
-def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
+def assess(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
     """One row of figures and verdicts per input row.
 
     `n_words`, `word_chars` and `n_symbols` count words, their code points and markup symbols. `n_dup_lines` counts
@@ -44,12 +44,12 @@ def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> Data
     one document, so that a text is never erased merely for having been copied. A null text is empty and fails;
     rows with a null host form one host.
     """
-    return _judged(docs, host, rules).drop("row", "removed_lines")
+    return _assessed(docs, host, rules).drop("row", "removed_lines")
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The rows that `judge` keeps, without their boilerplate lines."""
-    kept = _judged(docs, host, rules).where("kept")
+    """The rows that `assess` keeps, without their boilerplate lines."""
+    kept = _assessed(docs, host, rules).where("kept")
     remaining = bind(
         F.split("row.text", "\n"),
         lambda lines: F.transform(
@@ -59,7 +59,7 @@ def keep_good_documents(docs: DataFrame, host: str = "source", rules: Rules = Ru
     return rewrite(kept, F.when(F.col("n_removed_lines") > 0, F.array_join(remaining, "\n")))
 
 
-def _judged(docs: DataFrame, host: str, rules: Rules) -> DataFrame:
+def _assessed(docs: DataFrame, host: str, rules: Rules) -> DataFrame:
     texts = docs.select(whole_row(), document_id(), whole_text().alias("text"), F.xxhash64(host).alias("host"))
     texts = texts.withColumn("version", F.xxhash64("host", "text"))
     # As a generator's output, the figures are computed once however many filters refer to them.

@@ -62,7 +62,7 @@ def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's quality figures, and whether it survives the rules and the removal of boilerplate."""
-    return quality_rules.judge(read_table(spark, corpus_dir, "documents"), host="source")
+    return quality_rules.assess(read_table(spark, corpus_dir, "documents"), host="source")
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ exception expired expires expiry factory field file filter format from function
 host identifier implementation index information initialize input insert instance interface internal invalid item
 length list load local location login manager message method model name number object options output parameter parser
 password path placeholder policy prefix private process production profile project property provider public query
-random read reference refresh register replace repository request required reset resolver resource response result
+random read refresh register replace repository request required reset resolver resource response result
 sample schema secret security server service session settings signature signing source staging state status storage
 store string system table template test timeout token type update user username util validate validation value
 variable verify version with write your
