@@ -37,8 +37,8 @@ def mix_parameters(
     shards = math.ceil(sample.count() / SHARD_ROWS)
     if shards == 0:
         return state
-    dealt = sample.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)))
-    groups = dealt.repartitionById(shards, F.col("shard").cast("int")).groupBy(F.col("shard").cast("int"))
+    dealt = sample.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("int"))
+    groups = dealt.repartitionById(shards, "shard").groupBy("shard")
     for _ in range(passes):
         updates = groups.applyInArrow(_shard_update(state, learn), "shard long, features binary, change binary")
         state = state.copy()
