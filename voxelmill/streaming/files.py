@@ -36,7 +36,9 @@ class StackConversionStream(StreamingJob):
         self.waiting = LoadTable(
             self.spark, f"{folder}/waiting", _WAITING_SCHEMA, key=("volume_id", "channel"), locality=("volume_id",)
         )
-        self.manifest = LoadTable(self.spark, self.output.manifest, f"{TEXT_MANIFEST_SCHEMA}, ready_at timestamp")
+        self.manifest = LoadTable(
+            self.spark, self.output.manifest, f"{TEXT_MANIFEST_SCHEMA}, ready_at timestamp", locality=("volume_id",)
+        )
 
     def result(self) -> DataFrame:
         """The manifest of converted volumes, with the content of each file."""
@@ -52,7 +54,8 @@ class StackConversionStream(StreamingJob):
             return
         with cached(batch) as decoded:
             self.quarantine.commit(load, rejected_files(decoded))
-            sound = decoded.where(F.col("status") == OK).join(self.manifest.history(), "volume_id", "left_anti")
+            converted = self.manifest.history(decoded.select("volume_id"))
+            sound = decoded.where(F.col("status") == OK).join(converted, "volume_id", "left_anti")
             partners = self.waiting.latest(sound.select("volume_id")).join(sound, list(self.waiting.key), "left_anti")
             stacks = sound.select(self.waiting.columns).union(partners.select(self.waiting.columns))
             with paired(stacks.withColumn("status", F.lit(OK))) as pairs:
