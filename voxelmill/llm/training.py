@@ -40,7 +40,7 @@ def mix_parameters(
     dealt = sample.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("int"))
     groups = dealt.repartitionById(shards, "shard").groupBy("shard")
     for _ in range(passes):
-        updates = groups.applyInArrow(_shard_update(state, learn), "shard long, features binary, change binary")
+        updates = groups.applyInArrow(_shard_update(state, learn), "shard int, features binary, change binary")
         state = state.copy()
         for _, features, change in sorted(updates.collect()):
             rows = np.frombuffer(change, state.dtype).reshape(-1, *state.shape[1:])
