@@ -76,11 +76,11 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
 
     idf = _inverse_document_frequencies(usable, sum(sizes.values()), 1 << training.feature_bits)
     labels = usable.select("doc_id", (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).alias("label"))
-    crowding = F.lit(list(sizes.values()))[F.col("label")]
-    sample = labelled_sample(usable.drop("lang"), labels, training.max_rows, crowding)
+    language_rows = F.lit(list(sizes.values()))[F.col("label")]
+    sample = labelled_sample(usable.drop("lang"), labels, training.max_rows, language_rows)
     for_calibration = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(_CALIBRATION_FOLDS)) == 0
     # A language with a handful of documents needs them all for its weights.
-    for_calibration &= crowding >= _CALIBRATION_FOLDS
+    for_calibration &= language_rows >= _CALIBRATION_FOLDS
 
     start = np.zeros((len(idf) + 1, 2, len(sizes)), np.float32)
     state = mix_parameters(

@@ -64,7 +64,8 @@ def train(
     category of its own.
     """
     known = labels.where(F.col("label").isin(0, 1)).select(document_id(), F.col("label").cast("int")).dropna()
-    sample = labelled_sample(docs.select(document_id(), *_inputs(docs, metadata)), known, training.max_rows)
+    inputs = docs.select(document_id(), *_inputs(docs, metadata))
+    sample = labelled_sample(inputs, known, training.max_rows, stratum_rows=known.count())
     # Per feature, the parameters and their sums of squared gradients.
     state = np.zeros((_FIRST_WORD + _WORD_BUCKETS, 2, 1 + training.factors), np.float32)
     if not sample.isEmpty():

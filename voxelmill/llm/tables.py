@@ -35,9 +35,10 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column) -> DataFrame:
 def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Inner join of `rows` with a stored `summary`, which has one row per key and that key's `occurrences`.
 
-    The `HOT_KEYS` most frequent keys are broadcast and their rows stay where they are. No other key can hold more
-    than one row in `HOT_KEYS`, so the shuffle of the remaining rows is even.
+    A key with more than one in `HOT_KEYS` of all occurrences is hot. There are fewer than `HOT_KEYS` of those, so
+    they are broadcast and their rows stay where they are. The shuffle of the remaining rows is even.
     """
-    hot = summary.orderBy(F.desc("occurrences"), key).limit(HOT_KEYS)
+    (total,) = summary.agg(F.sum("occurrences")).first()
+    hot = summary.where(F.col("occurrences") > (total or 0) // HOT_KEYS)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
     return rows.join(F.broadcast(hot), key).unionByName(others.join(summary, key))

@@ -13,14 +13,16 @@ from voxelmill.llm.tables import store
 SHARD_ROWS = 2500
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, crowding: Column | int = 1) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, stratum_rows: Column | int) -> DataFrame:
     """At most `max_rows` rows of `docs`, one per `doc_id`, with the `label` that `labels` gives them.
 
-    Ids are drawn by their hash, so the sample does not depend on partitioning. A label row is drawn with a
-    chance inversely proportional to its `crowding`. Of several rows for one id the smallest is taken.
+    Ids are drawn by their hash, so the sample does not depend on partitioning. `stratum_rows` is the size of each
+    label row's stratum, and all strata get about equal shares. Of several rows for one id the smallest is taken.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 11).cast("double") * crowding
-    drawn = labels.select("doc_id", "label", draw.alias("draw")).distinct().orderBy("draw", "doc_id", "label")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 11) / 2**53 * stratum_rows
+    # A draw is about the row's rank in its stratum, so the scan can already drop all that have no chance.
+    contenders = labels.select("doc_id", "label", draw.alias("draw")).where(F.col("draw") < 4 * max_rows)
+    drawn = contenders.distinct().orderBy("draw", "doc_id", "label")
     joined = docs.join(F.broadcast(drawn.limit(max_rows).drop("draw")), "doc_id")
     smallest = F.min(F.struct(*joined.drop("doc_id").columns)).alias("row")
     return store(joined.groupBy("doc_id").agg(smallest).select("doc_id", "row.*"), "training-sample")
