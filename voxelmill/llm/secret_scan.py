@@ -1,9 +1,10 @@
 """Find and redact credentials, by fixed patterns and by how badly a string compresses.
 
-A candidate is a long string that follows a sensitive word on its line, is the password of a URL, or has a
-vendor's key prefix. Its novelty is the number of bytes that it adds when Zstandard, primed with dictionaries of
-identifiers, compresses it after the text around it. Names and placeholders are made of parts that the dictionaries
-or the surroundings already have, and add little. Random keys add about a byte per character, and are reported.
+A candidate is a long string that follows a sensitive word or has a vendor's key prefix, a quoted password, the
+password of a URL, or the body of a private key. Its novelty is the number of bytes that it adds when Zstandard,
+primed with dictionaries of identifiers, compresses it after the text around it. Names and placeholders are made of
+parts that the dictionaries or the surroundings already have, and add little. Random keys add about a byte per
+character, and are reported.
 """
 
 import re
@@ -34,11 +35,21 @@ _CANDIDATE = re.compile(r"(?a)(?<![\w+/-])[\w+/-][\w+/.-]{14,}[\w+/-]={0,2}")
 _SENSITIVE_LEAD = re.compile(
     r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
     r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|private)?key|credential|auth(?:orization)?|bearer"
-    r"|signature|session|cookie|salt)s?(?![a-z])[^\n]{0,24}\Z"
+    r"""|signature|session|cookie|salt)s?(?![a-z])[^\n]{0,24}(?:(?<=[:=(|>])\r?\n[ \t]*["']?)?\Z"""
     r"|://[^\s/:@]+:\Z"
 )
 _LEAD_CHARS = 64
 _VENDOR_PREFIX = re.compile(r"gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_]|AIza|ASIA|eyJ|npm_|hf_")
+# Places whose syntax shows where a credential ends, so that it may be short, hold any symbol or span lines.
+_ENCLOSED = (
+    re.compile(r"""(?ai)(?:pass(?:word|wd|phrase)?|pwd|secret)["']? *+[:=] *+(["'])((?:(?!\1)[!-~]){12,}+)\1"""),
+    re.compile(r"://[^\s/:@]*+:((?:(?![/@])[!-~]){12,}+)@"),
+    re.compile(
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:\s|\\[nr])*+(?:[\w-]{1,20}: [^\n]{0,200}+\s++)*+"
+        r"((?:[A-Za-z0-9+/]{16,}+(?:\s|\\[nr])++)*[A-Za-z0-9+/]++={0,2})"
+    ),
+)
+_CANDIDATE_LINE = re.compile(r"\S{12,}")
 
 # Words that names, paths and placeholders in code and configuration are commonly made of.
 COMMON_IDENTIFIERS = """
@@ -80,11 +91,11 @@ class Scanner:
             if len(match[pattern.groups]) >= least
         ]
         known = {(start, end) for _, start, end in matched}
-        novel = [
-            (NOVEL, start, end)
-            for start, end in _candidates(text)
-            if (start, end) not in known and self.novelty(text, start, end) >= self.min_novelty
-        ]
+        novel, covered = [], 0
+        for start, end in sorted(set(_candidates(text)) - known, key=lambda span: (span[0], -span[1])):
+            if end > covered and self._is_novel(text, start, end):
+                novel.append((NOVEL, start, end))
+                covered = end
         return sorted(matched + novel, key=lambda span: (span[1], _KIND_ORDER[span[0]]))
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -101,6 +112,11 @@ class Scanner:
         bits = 6 if candidate.strip(string.hexdigits) else 4
         return added / min(len(candidate), 16 + (len(candidate) - 16) * bits / 8)
 
+    def _is_novel(self, text: str, start: int, end: int) -> bool:
+        """One random line is enough, because a private key also has lines of fixed fields."""
+        lines = _CANDIDATE_LINE.finditer(text, start, end)
+        return any(self.novelty(text, *line.span()) >= self.min_novelty for line in lines)
+
     def _compressed_size(self, text: str) -> int:
         # Zstandard looks for no match in the last few bytes, so padding keeps the candidate out of them.
         return len(self._compressor.compress(text.encode() + b"\n" * 16))
@@ -155,3 +171,5 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
         start = match.start()
         if _VENDOR_PREFIX.match(match[0]) or _SENSITIVE_LEAD.search(text, max(0, start - _LEAD_CHARS), start):
             yield match.span()
+    for pattern in _ENCLOSED:
+        yield from (match.span(pattern.groups) for match in pattern.finditer(text))
