@@ -11,6 +11,7 @@ from tests.builders import table
 from tests.compare import rows
 from voxelmill import Frame, Mode
 from voxelmill.functions import grid
+from voxelmill.functions.formats import sample_line
 from voxelmill.functions.labels import is_labelled, label_of
 from voxelmill.functions.orientations import orientation_array
 from voxelmill.functions.values import integer_pattern, parse_int, signed, unsigned
@@ -52,6 +53,16 @@ def test_signed_and_unsigned_bytes_are_inverses(spark):
     assert rows(spark.range(256), byte, signed(byte), unsigned(signed(byte))) == expected
 
 
+def test_sample_lines_list_vectors_of_any_length(spark):
+    schema = "x int, y int, z int, brightness int, label string, neighbours array<int>"
+    samples = table(spark, schema, [(x, -2, 3, -4, "background", [-128, 0, 2**31 - 1][:x]) for x in (0, 1, 3)])
+    assert rows(samples.select(sample_line().alias("line"))) == [
+        ("((0,-2,3),(-4,background,List()))",),
+        ("((1,-2,3),(-4,background,List(-128)))",),
+        ("((3,-2,3),(-4,background,List(-128, 0, 2147483647)))",),
+    ]
+
+
 def test_only_plain_32_bit_integers_parse(spark):
     sound = {"7": 7, "+7": 7, "-0": 0, "0047": 47, "0" * 30 + "5": 5, "-2147483648": -(2**31), "2147483647": 2**31 - 1}
     unsound = [None, "", "+", " 7", "7 ", "7\n", "7\r", "7.0", "1e2", "--7", "\N{MINUS SIGN}7", "٧", "2147483648"]

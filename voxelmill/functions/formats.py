@@ -26,12 +26,14 @@ def volume_text_name(volume_id: Column) -> Column:
 
 def sample_line(end: str = "") -> Column:
     """A row of a samples table as `((x,y,z),(brightness,label,List(v1, v2)))`, followed by `end`."""
+    # One cast gives `[v1, v2]` without an array of strings in between, and bytes are cut without being decoded.
+    bracketed = F.col("neighbours").cast("string").cast("binary")
     return F.concat(
         F.lit("(("),
         F.concat_ws(",", "x", "y", "z"),
         F.lit("),("),
         F.concat_ws(",", "brightness", "label"),
         F.lit(",List("),
-        F.concat_ws(", ", F.col("neighbours").cast("array<string>")),
+        F.substring(bracketed, 2, F.length(bracketed) - 2).cast("string"),
         F.lit(f"))){end}"),
     )
