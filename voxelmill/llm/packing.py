@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from voxelmill.llm.bpe import Tokenizer
 from voxelmill.llm.tables import store
 from voxelmill.llm.texts import compute_batches, document_id, python_values, whole_row, whole_text
+from voxelmill.session import task_count
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,8 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces: int =
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
     dealt = numbered.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int"))
     schema = StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    groups = dealt.repartitionById(shards, "shard").groupBy("shard")
+    # A large corpus has millions of shards, far too many for a partition each, so the tasks take them in turn.
+    groups = dealt.repartitionById(min(shards, task_count(pieces.sparkSession)), "shard").groupBy("shard")
     placed = groups.applyInArrow(lambda shard: _pack_shard(shard, capacity, shards), schema)
     return placed.select("row.*", "sequence_id", "offset")
 
