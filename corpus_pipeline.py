@@ -4,12 +4,17 @@ Each stage takes the session, the documents that the stage before it kept, and t
 return the columns of the documents.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxelmill import paths
 from voxelmill.llm import bpe, packing, quality_rules, secret_scan, simhash, substrings
 from voxelmill.llm.queries import END_OF_DOCUMENT, SEQUENCE
 from voxelmill.llm.tables import read_table, store
+from voxelmill.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +58,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = store(stage(spark, rows, sf_dir), name)
     return rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus for training.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the table of sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    paths.require_new(spark, options.output)
+    packing.assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
