@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from voxelmill.session import SHARED_FOLDER_SETTING, defaults, materialize, shared_folder
+from voxelmill.session import SHARED_FOLDER_SETTING, defaults, keeping_last_table, materialize, shared_folder
 
 
 def session_on(master, settings=None):
@@ -14,6 +14,10 @@ def session_on(master, settings=None):
     return SimpleNamespace(conf=settings or {}, sparkContext=context)
 
 
+def folder_of(stored):
+    return Path(urlparse(stored.inputFiles()[0]).path).parent
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert sorted(row.id for row in stored.collect()) == [0, 1, 2]
@@ -21,6 +25,26 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(Path(urlparse(file).path).is_relative_to(shared) for file in stored.inputFiles())
 
 
+def test_a_block_removes_only_its_own_earlier_tables(spark):
+    outside = materialize(spark.range(3), "outside")
+    with keeping_last_table(spark):
+        with keeping_last_table(spark):
+            first = materialize(outside, "first")
+            second = materialize(first, "second")
+        assert [folder_of(stored).exists() for stored in (first, second)] == [False, True]
+        last = materialize(second, "last")
+    with keeping_last_table(spark):
+        assert last.count() == 3
+    assert [folder_of(stored).exists() for stored in (outside, second, last)] == [True, False, True]
+
+
+def test_a_block_that_fails_removes_nothing(spark):
+    with pytest.raises(RuntimeError, match="stopped on purpose"), keeping_last_table(spark):
+        made = [materialize(spark.range(3), name) for name in ("first", "second")]
+        raise RuntimeError("stopped on purpose")
+    assert all(folder_of(stored).exists() for stored in made)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session_on("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voxelmill.functions.frames import CUBE, Offset
 from voxelmill.operators.tiles import Columns, Tile, Tiling
 from voxelmill.schema import VOXEL_KEY
-from voxelmill.session import materialize
+from voxelmill.session import keeping_last_table, materialize
 
 TOUCHING = [offset for offset in CUBE.offsets if any(offset)]
 SHARING_A_FACE = [offset for offset in TOUCHING if sum(map(abs, offset)) == 1]
@@ -68,7 +68,8 @@ def find_components(
         .agg(F.collect_set("piece").alias("pieces"))
         .select("volume_id", F.array_min("pieces").alias("a"), F.explode("pieces").alias("b"))
     )
-    merged = _resolve_links(_distinct_links(links), links_per_task)
+    with keeping_last_table(voxels.sparkSession):
+        merged = _resolve_links(_distinct_links(links), links_per_task)
     return members.where("in_core").drop("in_core", "in_overlap"), merged
 
 

@@ -3,14 +3,15 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
@@ -22,13 +23,13 @@ def require_new(spark: SparkSession, path: str) -> None:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     filesystem.mkdirs(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside `folder`; none if it does not exist."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
@@ -36,25 +37,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def byte_count(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished folder its final name, which must be free."""
     require_new(spark, target)
-    filesystem, source = _resolve(spark, staged)
-    if not filesystem.rename(source, _resolve(spark, target)[1]):
+    filesystem, source = resolve(spark, staged)
+    if not filesystem.rename(source, resolve(spark, target)[1]):
         raise OSError(f"Could not rename {staged} to {target}")
 
 
 def full_name(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and authority, the way Spark reports the files under it."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """`full_name` with special characters escaped."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()

@@ -5,9 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxelmill import paths
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -31,6 +34,9 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that `materialize` has made within the innermost `keeping_last_table` block.
+_made_tables: ContextVar[list[str]] = ContextVar("made_tables")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's defaults. The master and sizing come from `settings` or spark-submit."""
@@ -84,9 +90,28 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     spark = rows.sparkSession
     path = fresh_folder(spark, f"scratch/{purpose}")
     rows.write.options(**PARQUET_OPTIONS).partitionBy(list(partition_by)).parquet(path)
+    _made_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def keeping_last_table(spark: SparkSession) -> Iterator[None]:
+    """Of the tables that the block materializes, keep the last and remove those that led up to it.
+
+    Blocks nest, and the table that an inner one keeps belongs to the outer one. A block that fails removes nothing.
+    """
+    made: list[str] = []
+    token = _made_tables.set(made)
+    try:
+        yield
+    finally:
+        _made_tables.reset(token)
+    _made_tables.get([]).extend(made[-1:])
+    for path in made[:-1]:
+        filesystem, location = paths.resolve(spark, path)
+        filesystem.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block uses them more than once. Lost parts are recomputed."""
