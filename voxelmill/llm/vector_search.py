@@ -2,13 +2,15 @@
 
 The index is a table of blocks. Each holds, beside its exact vectors, the cell of every component on a small grid.
 A query first scans the cells, which bound every score from both sides, and then reads exact vectors from the best
-bound down, until no unread vector can reach its k-th score. Blocks of queries meet blocks of vectors in tasks of
-bounded size, and the blocks' results are merged.
+bound down, until no unread vector can reach its k-th score. A block of queries passes along a lane of index blocks
+and carries its results with it, so later blocks need ever fewer exact reads. The lanes' results are then merged.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,9 @@ from voxelmill.llm.tables import store
 from voxelmill.llm.texts import python_values, slices
 from voxelmill.session import task_count
 
-_INDEX = "block long, ids array<long>, cells binary, lows array<double>, highs array<double>, vectors array<long>"
+_INDEX = "block long, ids array<long>, cells binary, lows array<double>, highs array<double>, vectors binary"
 _CELLS = 32
+_MAX_LANE_BLOCKS = 64
 _BOUNDS_AT_ONCE = 1 << 21
 _LONG = np.iinfo(np.int64)
 
@@ -48,22 +51,36 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 4096)
     `queries` has the columns of the indexed rows and is cleaned like them. A query never finds its own id, and ties
     go to the smaller id. A score beyond 64 bits counts as the nearest that fits. An empty side gives no rows.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     query_blocks = _in_blocks(queries, block_rows).groupBy(F.col("block").alias("query_block"))
     query_blocks = store(query_blocks.agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")), "queries")
-    grid, tasks = ["block", "query_block"], task_count(index.sparkSession)
-
-    def sent_to_each(rows: DataFrame, other: DataFrame, number: str) -> DataFrame:
-        last = other.agg(F.max(number)).first()[0] or 0
-        copies = rows.withColumn(number, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last))))
-        return copies.repartition(tasks, *grid)
-
-    pairs = sent_to_each(index, query_blocks, "query_block").join(sent_to_each(query_blocks, index, "block"), grid)
-    work = pairs.select("queries.vec_id", "queries.vector", "ids", "cells", "lows", "highs", "vectors")
-    found = work.mapInArrow(partial(_search_blocks, k=k), "query_id long, vec_id long, score long")
+    work = _lanes(index, query_blocks).select(
+        "query_block", "lane", "queries.vec_id", "queries.vector", "ids", "cells", "lows", "highs", "vectors"
+    )
+    found = work.mapInArrow(partial(_search_lanes, k=k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _lanes(index: DataFrame, query_blocks: DataFrame) -> DataFrame:
+    """For each `query_block` and `lane`, in one partition: the row of queries, followed by the lane's index blocks."""
+
+    def count(blocks: DataFrame, number: str) -> int:
+        return 1 + (blocks.agg(F.max(number)).first()[0] or 0)
+
+    def each_below(end: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(end - 1)))
+
+    tasks, blocks, passes = task_count(index.sparkSession), count(index, "block"), count(query_blocks, "query_block")
+    # Lanes are as long as they may be while every task still has work.
+    lanes = min(blocks, math.ceil(max(blocks / _MAX_LANE_BLOCKS, tasks / passes)))
+    scanned = index.withColumns({"lane": F.col("block") % lanes, "query_block": each_below(passes)})
+    rows = query_blocks.withColumn("lane", each_below(lanes)).unionByName(scanned, allowMissingColumns=True)
+    dealt = rows.repartition(tasks, "query_block", "lane")
+    return dealt.sortWithinPartitions("query_block", "lane", F.asc_nulls_first("block"))
+
+
 def _in_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
@@ -80,7 +97,10 @@ def _matrix(vectors: Sequence[np.ndarray], width: int) -> np.ndarray:
 
 
 def _index_block(block: pa.Table) -> pa.Table:
-    """Cut each dimension into cells of equal population, and note the least and greatest value in each cell."""
+    """Cut each dimension into cells of equal population, and note the least and greatest value in each cell.
+
+    The exact vectors are stored in the narrowest integers that hold them.
+    """
     block = block.sort_by("vec_id")
     rows = block["vector"].to_numpy()
     vectors = _matrix(rows, max(1, *map(len, rows)))
@@ -92,13 +112,14 @@ def _index_block(block: pa.Table) -> pa.Table:
         cells[:, dimension] = np.searchsorted(marks, values, side="right") - 1
         lows[dimension] = marks
         highs[dimension] = ordered[np.append(np.searchsorted(ordered, marks[1:]), len(ordered)) - 1]
+    narrowest = np.min_scalar_type(min(vectors.min(), ~vectors.max()))
     columns = {
         "block": block["block"][0].as_py(),
         "ids": block["vec_id"].to_numpy(),
         "cells": cells.tobytes(),
         "lows": lows.ravel(),
         "highs": highs.ravel(),
-        "vectors": vectors.ravel(),
+        "vectors": vectors.astype(f"<i{narrowest.itemsize}").tobytes(),
     }
     return pa.table({name: [value] for name, value in columns.items()})
 
@@ -106,9 +127,9 @@ def _index_block(block: pa.Table) -> pa.Table:
 class IndexBlock:
     """One row of the index, opened for searching. `reads` counts the exact vectors that searches have needed."""
 
-    def __init__(self, ids: np.ndarray, cells: bytes, lows: np.ndarray, highs: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, cells: bytes, lows: np.ndarray, highs: np.ndarray, vectors: bytes):
         self.reads = 0
-        self._ids, self._vectors = ids, vectors.reshape(len(ids), -1)
+        self._ids, self._vectors = ids, np.frombuffer(vectors, f"<i{len(vectors) // len(cells)}").reshape(len(ids), -1)
         self.width = self._vectors.shape[1]
         cell = np.frombuffer(cells, np.uint8).reshape(len(ids), -1) + _CELLS * np.arange(self.width)
         self._largest = max(np.abs(lows).max(), np.abs(highs).max())
@@ -116,29 +137,38 @@ class IndexBlock:
         rounding = 4 * (self.width + 2) * np.finfo(float).eps * np.maximum(np.abs(lows), np.abs(highs))
         self._centres, self._radii = ((highs + lows) / 2)[cell].T, ((highs - lows) / 2 + rounding)[cell].T
 
-    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """For each query, three rows: its id, and the ids and scores of its best `k` vectors in this block."""
-        step = max(1, _BOUNDS_AT_ONCE // len(self._ids))
-        for start in range(0, len(queries), step):
-            some = queries[start : start + step]
-            middles, margins = some.astype(float) @ self._centres, np.abs(some.astype(float)) @ self._radii
-            for query_id, query, middle, margin in zip(query_ids[start:], some, middles, margins):
+    def best(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, earlier: Sequence[np.ndarray] = ()
+    ) -> Iterator[np.ndarray]:
+        """For each query, two rows: the ids and scores of its best `k` among this block and its `earlier` results."""
+        earlier = earlier or [np.zeros((2, 0), np.int64)] * len(queries)
+        for query_id, query, found, (middle, margin) in zip(query_ids, queries, earlier, self._bounds(queries)):
+            if found.shape[1] == k:
+                floor = found[1, -1]
+            else:
                 # One more than k lower bounds, because one of them may be the query's own.
                 sure = min(k + 1, len(middle))
-                upper = np.maximum(middle + margin, _LONG.min)
                 floor = min(np.partition(middle - margin, -sure)[-sure], _LONG.max)
-                candidates = np.flatnonzero((upper >= floor) & (self._ids != query_id))
-                rows, scores = self._refine(query, candidates[np.argsort(-upper[candidates])], upper, k)
-                yield np.stack([np.full(len(rows), query_id), self._ids[rows], scores])
-
-    def _refine(self, query: np.ndarray, waiting: np.ndarray, upper: np.ndarray, k: int) -> tuple:
-        rows, scores, step = waiting[:0], np.zeros(0, np.int64), k
-        while len(waiting) and (len(rows) < k or upper[waiting[0]] >= scores[-1]):
-            read, waiting = waiting[:step], waiting[step:]
-            rows, scores = np.append(rows, read), np.append(scores, self._exact_scores(query, read))
-            best = np.lexsort((rows, ~scores))[:k]
-            rows, scores, step = rows[best], scores[best], 2 * step
-        return rows, scores
+            upper = np.maximum(middle + margin, _LONG.min)
+            candidates = np.flatnonzero((upper >= floor) & (self._ids != query_id))
+            yield self._refine(query, found, candidates[np.argsort(-upper[candidates])], upper, k)
+
+    def _bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the middle of each vector's possible scores, and how far they reach on either side."""
+        step = max(1, _BOUNDS_AT_ONCE // len(self._ids))
+        for start in range(0, len(queries), step):
+            some = queries[start : start + step].astype(float)
+            yield from zip(some @ self._centres, np.abs(some) @ self._radii)
+
+    def _refine(
+        self, query: np.ndarray, found: np.ndarray, waiting: np.ndarray, upper: np.ndarray, k: int
+    ) -> np.ndarray:
+        step = k
+        while len(waiting) and (found.shape[1] < k or upper[waiting[0]] >= found[1, -1]):
+            read, waiting, step = waiting[:step], waiting[step:], 2 * step
+            ids, scores = merged = np.hstack([found, [self._ids[read], self._exact_scores(query, read)]])
+            found = merged[:, np.lexsort((ids, ~scores))[:k]]
+        return found
 
     def _exact_scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         self.reads += len(rows)
@@ -148,9 +178,14 @@ class IndexBlock:
         return np.clip(unbounded, _LONG.min, _LONG.max).astype(np.int64)
 
 
-def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        for query_ids, queries, *stored in zip(*map(python_values, batch.columns)):
-            block = IndexBlock(*stored)
-            found = np.hstack(list(block.best(query_ids, _matrix(queries, block.width), k)))
-            yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
+def _search_lanes(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in slices(batches) for row in zip(*map(python_values, batch.columns)))
+    for _, lane in groupby(rows, key=itemgetter(0, 1)):
+        query_ids, queries = next(lane)[2:4]
+        found = []
+        for row in lane:
+            block = IndexBlock(*row[4:])
+            found = list(block.best(query_ids, _matrix(queries, block.width), k, found))
+        if found:
+            owners = np.repeat(query_ids, [results.shape[1] for results in found])
+            yield pa.record_batch([owners, *np.hstack(found)], names=["query_id", "vec_id", "score"])
