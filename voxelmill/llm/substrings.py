@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.llm.tables import broadcast_if_small, look_up, store
 from voxelmill.llm.texts import WORD, compute, document_id, gram_hashes, rewrite, whole_row, whole_text, word_hashes
-from voxelmill.session import task_count
+from voxelmill.session import keeping_last_table, task_count
 
 _WORD_AND_SPACE = re.compile(WORD.encode() + rb"\s*")
 # In sizing a group, this much text counts as one more suffix, so that very long words cannot overfill it.
@@ -58,8 +58,10 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, group_suffixes: int
 def _cut(docs: DataFrame, carried: list[str], window_words: int, group_suffixes: int) -> DataFrame:
     texts = docs.select(whole_row(), document_id(), whole_text().cast("binary").alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text"))
-    runs = _shared_runs(texts.where(F.col("doc_id").isNotNull()), window_words, group_suffixes)
-    repeats = store(_maximal_repeats(runs, window_words, group_suffixes), "repeats")
+    with keeping_last_table(docs.sparkSession):
+        with keeping_last_table(docs.sparkSession):
+            runs = _shared_runs(texts.where(F.col("doc_id").isNotNull()), window_words, group_suffixes)
+        repeats = store(_maximal_repeats(runs, window_words, group_suffixes), "repeats")
     repeats = broadcast_if_small(repeats, row_bytes=64 + 32 * F.size("spans"))
     joined = texts.join(repeats, _ROW, "left").withColumn("spans", F.coalesce("spans", F.array()))
     fields = "n_words long, n_removed long, remaining binary"
