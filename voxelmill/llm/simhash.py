@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from voxelmill.llm.components import local_stars, smallest_reachable
 from voxelmill.llm.tables import look_up, store
 from voxelmill.llm.texts import compute, document_id, python_values, slices, whole_row, whole_text
-from voxelmill.session import task_count
+from voxelmill.session import keeping_last_table, task_count
 
 _BITS = 64
 _SEED = 42
@@ -46,14 +46,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     A row without an id links nothing: it takes the component of a document with its fingerprint, or else null.
     """
     printed = store(fingerprints(docs, shingle_words), "fingerprints")
-    copies = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("occurrences"))
-    copies = store(copies, "distinct-fingerprints")
-    roots = smallest_reachable(close_links(copies.where(F.col("node").isNotNull()), radius, tile_size))
-    components = copies.join(roots, F.col("node") == F.col("high"), "left").select(
-        "fingerprint", "occurrences", F.coalesce("low", "node").alias("component_id")
-    )
-    grouped = look_up(printed, store(components, "components"), "fingerprint")
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    with keeping_last_table(docs.sparkSession):
+        components = store(_components(printed, radius, tile_size), "components")
+    return look_up(printed, components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -90,6 +85,16 @@ def close_links(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:
     return compared.mapInArrow(partial(_compare_tiles, radius=radius), "high long, low long")
 
 
+def _components(printed: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Each distinct `fingerprint` with its `occurrences` and `component_id`."""
+    copies = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("occurrences"))
+    copies = store(copies, "distinct-fingerprints")
+    roots = smallest_reachable(close_links(copies.where(F.col("node").isNotNull()), radius, tile_size))
+    return copies.join(roots, F.col("node") == F.col("high"), "left").select(
+        "fingerprint", "occurrences", F.coalesce("low", "node").alias("component_id")
+    )
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> tuple[int]:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
