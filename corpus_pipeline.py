@@ -5,7 +5,7 @@ return the columns of the documents.
 """
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from voxelmill import paths
 from voxelmill.llm import bpe, packing, quality_rules, secret_scan, simhash, substrings
 from voxelmill.llm.queries import END_OF_DOCUMENT, SEQUENCE
 from voxelmill.llm.tables import read_table, store
-from voxelmill.session import build_session
+from voxelmill.session import build_session, keeping_last_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each stage's output is written as Parquet and read back."""
-    rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = store(stage(spark, rows, sf_dir), name)
-    return rows
+    """Apply all stages to the folder's documents. Each stage's output is written as Parquet and read back.
+
+    Once it is written, the stage's working tables and the output before it are removed from the shared folder.
+    """
+    return _run_stages(spark, sf_dir, STAGES)
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+    *earlier, (name, stage) = stages
+    with keeping_last_table(spark):
+        docs = _run_stages(spark, sf_dir, earlier) if earlier else read_table(spark, sf_dir, "documents")
+        return store(stage(spark, docs, sf_dir), name)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
