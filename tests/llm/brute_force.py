@@ -1,6 +1,7 @@
 """Slow and obvious versions of the corpus operators, on documents held as a dictionary from id to text."""
 
 import hashlib
+import heapq
 import itertools
 import math
 import re
@@ -80,12 +81,79 @@ def integer_vectors(embeddings, scale=64):
     }
 
 
+def inner_products(vectors, query):
+    """The other ids with their exact scores, best first."""
+    scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors if other != query}
+    return sorted(scores.items(), key=lambda hit: (-hit[1], hit[0]))
+
+
+def in_64_bits(score):
+    return min(max(score, -(2**63)), 2**63 - 1)
+
+
 def top_products(vectors, query_ids, k):
     """Rows of query id, rank, vector id and score."""
+    return sorted(
+        (query, rank, other, in_64_bits(score))
+        for query in query_ids
+        for rank, (other, score) in enumerate(inner_products(vectors, query)[:k], 1)
+    )
+
+
+def hard_negatives(vectors, labels, anchor_ids, positives=5, negatives=10, percents=(30, 90)):
+    """Rows of anchor, positive, rank, negative and both scores."""
     found = []
-    for query in query_ids:
-        products = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors}
-        scores = {other: min(max(value, -(2**63)), 2**63 - 1) for other, value in products.items() if other != query}
-        best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
-        found += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    for anchor in anchor_ids:
+        ranked = inner_products(vectors, anchor)
+        others = [hit for hit in ranked if labels[hit[0]] != labels[anchor]]
+        for positive, target in [hit for hit in ranked if labels[hit[0]] == labels[anchor]][:positives]:
+            hard = [hit for hit in others if percents[0] * target <= 100 * hit[1] <= percents[1] * target]
+            for rank, (negative, score) in enumerate(hard[:negatives], 1):
+                found.append((anchor, positive, rank, negative, in_64_bits(target), in_64_bits(score)))
     return sorted(found)
+
+
+def turn_faults(turns):
+    """The first fault of each (role, text)."""
+    faults, seen = [], set()
+    for role, text in turns:
+        found = words(text)
+        fault = "truncated" if found and found[-1][-1] not in ".!?" else None
+        faults.append("blank" if not found else "duplicate" if (role, text) in seen else fault)
+        seen.add((role, text))
+    return faults
+
+
+def cheapest_repair(turns, rerole=1, delete=2, insert=5, truncated=5):
+    """The cost, the audit and the turns of the best repair, by a search over all edit scripts in that order."""
+    faults, settled, queue = turn_faults(turns), set(), [(0, "", 0, ())]
+    while True:
+        cost, audit, done, kept = heapq.heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in kept)
+        if done == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, list(kept)
+        if not re.fullmatch("s?(ua)*u?", initials) or (done, initials[-1:]) in settled:
+            continue
+        settled.add((done, initials[-1:]))
+        for role in ("user", "assistant"):
+            heapq.heappush(queue, (cost + insert, audit + "I", done, (*kept, (role, ""))))
+        if done == len(turns):
+            continue
+        heapq.heappush(queue, (cost + delete, audit + "D", done + 1, kept))
+        if faults[done] in (None, "truncated"):
+            cost += truncated * (faults[done] == "truncated")
+            heapq.heappush(queue, (cost, audit + "K", done + 1, (*kept, turns[done])))
+            for role in ("user", "assistant"):
+                heapq.heappush(queue, (cost + rerole, audit + "R", done + 1, (*kept, (role, turns[done][1]))))
+
+
+def conversation_report(rows, **costs):
+    """Gaps, fault counts, cost, audit and digest of one conversation's (turn, role, text) rows."""
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or "", row[2] or ""))
+    turns = [(role or "", text or "") for _, role, text in ordered]
+    numbers = {turn for turn, _, _ in rows if turn is not None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum((a[:1], b[:1]) not in zip("sua", "uau") for (a, _), (b, _) in itertools.pairwise(turns))
+    cost, audit, kept = cheapest_repair(turns, **costs)
+    counts = map(turn_faults(turns).count, ("blank", "duplicate", "truncated"))
+    return gaps, *counts, illegal, cost, audit, sha256("\n".join(map(":".join, kept)))

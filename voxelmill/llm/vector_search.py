@@ -1,109 +1,74 @@
 """Exact top-k search by inner product over integer vectors, with vector-approximation files (Weber et al., 1998).
 
-The index is a table of blocks. Each holds, beside its exact vectors, the cell of every component on a small grid.
-A query first scans the cells, which bound every score from both sides, and then reads exact vectors from the best
-bound down, until no unread vector can reach its k-th score. A block of queries passes along a lane of index blocks
-and carries its results with it, so later blocks need ever fewer exact reads. The lanes' results are then merged.
+The index is a table of blocks, each with the cell of every component on a small grid, packed into five bits. The
+exact vectors lie apart, in one flat file per block. A query first scans the cells, which bound every score from both
+sides, and then reads exact vectors from the best bound down, until no unread vector can reach its k-th score. A
+batch of queries passes along a lane of index blocks and carries its results with it, so later blocks need ever fewer
+exact reads. The lanes' results are then merged.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from voxelmill.llm.tables import store
-from voxelmill.llm.texts import python_values, slices
-from voxelmill.session import task_count
-
-_INDEX = "block long, ids array<long>, cells binary, lows array<double>, highs array<double>, vectors binary"
-_CELLS = 32
+from pyspark.sql import DataFrame
+
+from voxelmill.llm.texts import python_values
+from voxelmill.llm.vectors import (
+    HIT_FIELDS,
+    Lane,
+    best_hits,
+    exact_scores,
+    first_hits,
+    hit_columns,
+    index_blocks,
+    matrix,
+    narrowed,
+    no_hits,
+    scan_index,
+    usable_vectors,
+)
+from voxelmill.session import fresh_folder
+from voxelmill.task_files import TaskFolder
+
+_INDEX = "block long, ids array<long>, cells binary, lows array<double>, highs array<double>, vector_file string"
+_CELL_BITS = 5
+_CELLS = 1 << _CELL_BITS
 _MAX_LANE_BLOCKS = 64
 _BOUNDS_AT_ONCE = 1 << 21
-_LONG = np.iinfo(np.int64)
-
-
-def to_integers(vector: Column, scale: float) -> Column:
-    """Each component as floor(scale * x). Null if the vector is null or has a null or non-finite component."""
-    doubles = vector.cast("array<double>")
-    finite = F.forall(doubles, lambda x: F.abs(x) < math.inf)
-    return F.when(finite, F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
 def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
-    """The approximation file of rows `vec_id, vector`, in blocks of about `block_rows`.
+    """The approximation file of rows `vec_id, vector`, in blocks of about `block_rows`, kept in the shared folder.
 
     Rows with a null id, vector or component are left out, and of several rows with one id the smallest vector is
-    taken. Shorter vectors are read as if padded with zeros.
+    taken. Shorter and empty vectors are read as if padded with zeros. Other columns are ignored, whatever their
+    names. An empty table gives an empty index.
     """
-    blocks = _in_blocks(vectors, block_rows).repartition(task_count(vectors.sparkSession), "block")
-    return store(blocks.groupBy("block").applyInArrow(_index_block, _INDEX), "vector-index")
+    spark = vectors.sparkSession
+    build = partial(_index_block, folder=TaskFolder.at(spark, fresh_folder(spark, "scratch/exact-vectors")))
+    return index_blocks(usable_vectors(vectors), math.ceil(vectors.count() / block_rows), build, _INDEX)
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score`: each query's `k` highest inner products, or all if there are fewer.
 
-    `queries` has the columns of the indexed rows and is cleaned like them. A query never finds its own id, and ties
-    go to the smaller id. A score beyond 64 bits counts as the nearest that fits. An empty side gives no rows.
+    `queries` has the columns of the indexed rows and is cleaned like them. A task takes `block_rows` of them at a
+    time. A query never finds its own id, and ties go to the smaller id. Ranks follow the exact scores; one beyond
+    64 bits is reported as the nearest that fits. An empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks = _in_blocks(queries, block_rows).groupBy(F.col("block").alias("query_block"))
-    query_blocks = store(query_blocks.agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")), "queries")
-    work = _lanes(index, query_blocks).select(
-        "query_block", "lane", "queries.vec_id", "queries.vector", "ids", "cells", "lows", "highs", "vectors"
-    )
-    found = work.mapInArrow(partial(_search_lanes, k=k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _lanes(index: DataFrame, query_blocks: DataFrame) -> DataFrame:
-    """For each `query_block` and `lane`, in one partition: the row of queries, followed by the lane's index blocks."""
-
-    def count(blocks: DataFrame, number: str) -> int:
-        return 1 + (blocks.agg(F.max(number)).first()[0] or 0)
-
-    def each_below(end: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(end - 1)))
-
-    tasks, blocks, passes = task_count(index.sparkSession), count(index, "block"), count(query_blocks, "query_block")
-    # Lanes are as long as they may be while every task still has work.
-    lanes = min(blocks, math.ceil(max(blocks / _MAX_LANE_BLOCKS, tasks / passes)))
-    scanned = index.withColumns({"lane": F.col("block") % lanes, "query_block": each_below(passes)})
-    rows = query_blocks.withColumn("lane", each_below(lanes)).unionByName(scanned, allowMissingColumns=True)
-    dealt = rows.repartition(tasks, "query_block", "lane")
-    return dealt.sortWithinPartitions("query_block", "lane", F.asc_nulls_first("block"))
-
+    asked, schema = usable_vectors(queries), f"query_id long, {HIT_FIELDS}"
+    found = scan_index(index.drop("block"), asked, partial(_search_lane, k=k), schema, _MAX_LANE_BLOCKS, block_rows)
+    return first_hits(found, k, "query_id").select("query_id", "rank", "vec_id", "score")
 
-def _in_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    blocks = max(1, math.ceil(vectors.count() / block_rows))
-    unique = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    return unique.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
 
-
-def _matrix(vectors: Sequence[np.ndarray], width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    for row, vector in zip(matrix, vectors):
-        row[: len(vector)] = vector[:width]
-    return matrix
-
-
-def _index_block(block: pa.Table) -> pa.Table:
-    """Cut each dimension into cells of equal population, and note the least and greatest value in each cell.
-
-    The exact vectors are stored in the narrowest integers that hold them.
-    """
-    block = block.sort_by("vec_id")
-    rows = block["vector"].to_numpy()
-    vectors = _matrix(rows, max(1, *map(len, rows)))
+def _index_block(block: pa.Table, folder: TaskFolder) -> dict:
+    """Cut each dimension into cells of equal population, and note the least and greatest value in each cell."""
+    vectors, number = matrix(block["vector"].to_numpy()), block["block"][0].as_py()
     cells = np.empty(vectors.shape, np.uint8)
     lows, highs = np.empty((2, vectors.shape[1], _CELLS))
     for dimension, values in enumerate(vectors.T):
@@ -112,26 +77,47 @@ def _index_block(block: pa.Table) -> pa.Table:
         cells[:, dimension] = np.searchsorted(marks, values, side="right") - 1
         lows[dimension] = marks
         highs[dimension] = ordered[np.append(np.searchsorted(ordered, marks[1:]), len(ordered)) - 1]
-    narrowest = np.min_scalar_type(min(vectors.min(), ~vectors.max()))
-    columns = {
-        "block": block["block"][0].as_py(),
+    with folder.create_whole(f"{number}.bin") as file:
+        file.write(narrowed(vectors))
+    return {
+        "block": number,
         "ids": block["vec_id"].to_numpy(),
-        "cells": cells.tobytes(),
+        "cells": b"".join(np.packbits(cells >> bit & 1).tobytes() for bit in range(_CELL_BITS)),
         "lows": lows.ravel(),
         "highs": highs.ravel(),
-        "vectors": vectors.astype(f"<i{narrowest.itemsize}").tobytes(),
+        "vector_file": f"{folder.uri}/{number}.bin",
     }
-    return pa.table({name: [value] for name, value in columns.items()})
+
+
+class VectorFile:
+    """The exact vectors of one block. A vector is read by its byte range when a query first needs it, or never."""
+
+    def __init__(self, uri: str, rows: int, width: int):
+        folder, _, name = uri.rpartition("/")
+        self.bytes_read = 0
+        self._file = TaskFolder(folder).open(name)
+        self._row_bytes = self._file.size() // rows
+        self._vectors, self._unread = np.empty((rows, width), f"<i{self._row_bytes // width}"), np.ones(rows, bool)
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        if len(new := rows[self._unread[rows]]):
+            data = b"".join(self._file.read_at(self._row_bytes, row * self._row_bytes) for row in new.tolist())
+            self._vectors[new] = np.frombuffer(data, self._vectors.dtype).reshape(len(new), -1)
+            self._unread[new] = False
+            self.bytes_read += len(data)
+        return self._vectors[rows]
 
 
 class IndexBlock:
     """One row of the index, opened for searching. `reads` counts the exact vectors that searches have needed."""
 
-    def __init__(self, ids: np.ndarray, cells: bytes, lows: np.ndarray, highs: np.ndarray, vectors: bytes):
-        self.reads = 0
-        self._ids, self._vectors = ids, np.frombuffer(vectors, f"<i{len(vectors) // len(cells)}").reshape(len(ids), -1)
-        self.width = self._vectors.shape[1]
-        cell = np.frombuffer(cells, np.uint8).reshape(len(ids), -1) + _CELLS * np.arange(self.width)
+    def __init__(self, ids: np.ndarray, cells: bytes, lows: np.ndarray, highs: np.ndarray, vector_file: str):
+        self.reads, self.width = 0, len(lows) // _CELLS
+        self.vectors = VectorFile(vector_file, len(ids), self.width)
+        self._ids = ids
+        packed = np.frombuffer(cells, np.uint8).reshape(_CELL_BITS, -1)
+        numbers = sum(np.unpackbits(bits, count=len(ids) * self.width) << bit for bit, bits in enumerate(packed))
+        cell = numbers.reshape(len(ids), -1) + _CELLS * np.arange(self.width)
         self._largest = max(np.abs(lows).max(), np.abs(highs).max())
         # Cells are widened by more than floating-point sums can be wrong, so that the bounds always hold.
         rounding = 4 * (self.width + 2) * np.finfo(float).eps * np.maximum(np.abs(lows), np.abs(highs))
@@ -141,15 +127,15 @@ class IndexBlock:
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, earlier: Sequence[np.ndarray] = ()
     ) -> Iterator[np.ndarray]:
         """For each query, two rows: the ids and scores of its best `k` among this block and its `earlier` results."""
-        earlier = earlier or [np.zeros((2, 0), np.int64)] * len(queries)
+        earlier = earlier or [no_hits()] * len(queries)
         for query_id, query, found, (middle, margin) in zip(query_ids, queries, earlier, self._bounds(queries)):
             if found.shape[1] == k:
-                floor = found[1, -1]
+                floor = float(found[1, -1])
             else:
                 # One more than k lower bounds, because one of them may be the query's own.
                 sure = min(k + 1, len(middle))
-                floor = min(np.partition(middle - margin, -sure)[-sure], _LONG.max)
-            upper = np.maximum(middle + margin, _LONG.min)
+                floor = np.partition(middle - margin, -sure)[-sure]
+            upper = middle + margin
             candidates = np.flatnonzero((upper >= floor) & (self._ids != query_id))
             yield self._refine(query, found, candidates[np.argsort(-upper[candidates])], upper, k)
 
@@ -164,28 +150,17 @@ class IndexBlock:
         self, query: np.ndarray, found: np.ndarray, waiting: np.ndarray, upper: np.ndarray, k: int
     ) -> np.ndarray:
         step = k
-        while len(waiting) and (found.shape[1] < k or upper[waiting[0]] >= found[1, -1]):
+        while len(waiting) and (found.shape[1] < k or upper[waiting[0]] >= float(found[1, -1])):
             read, waiting, step = waiting[:step], waiting[step:], 2 * step
-            ids, scores = merged = np.hstack([found, [self._ids[read], self._exact_scores(query, read)]])
-            found = merged[:, np.lexsort((ids, ~scores))[:k]]
+            self.reads += len(read)
+            scores = exact_scores(self.vectors[read], query, self._largest)
+            found = best_hits(found, self._ids[read], scores, k)
         return found
 
-    def _exact_scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        self.reads += len(rows)
-        if self._largest * np.abs(query.astype(float)).sum() < _LONG.max / 2:
-            return self._vectors[rows] @ query
-        unbounded = self._vectors[rows].astype(object) @ query.astype(object)
-        return np.clip(unbounded, _LONG.min, _LONG.max).astype(np.int64)
-
-
-def _search_lanes(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in slices(batches) for row in zip(*map(python_values, batch.columns)))
-    for _, lane in groupby(rows, key=itemgetter(0, 1)):
-        query_ids, queries = next(lane)[2:4]
-        found = []
-        for row in lane:
-            block = IndexBlock(*row[4:])
-            found = list(block.best(query_ids, _matrix(queries, block.width), k, found))
-        if found:
-            owners = np.repeat(query_ids, [results.shape[1] for results in found])
-            yield pa.record_batch([owners, *np.hstack(found)], names=["query_id", "vec_id", "score"])
+
+def _search_lane(lane: Lane, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    query_ids, vectors, found = queries["vec_id"].to_numpy(), python_values(queries["vector"]), []
+    for row in lane:
+        block = IndexBlock(*row)
+        found = list(block.best(query_ids, matrix(vectors, block.width), k, found))
+    return hit_columns(found, query_id=query_ids)
