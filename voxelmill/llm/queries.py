@@ -16,10 +16,13 @@ from voxelmill.llm import (
     secret_scan,
     simhash,
     substrings,
+    token_files,
     vector_search,
 )
 from voxelmill.llm.tables import read_table
 from voxelmill.llm.texts import WORD
+from voxelmill.llm.vectors import to_integers
+from voxelmill.session import fresh_folder
 
 END_OF_DOCUMENT = 2
 SEQUENCE = packing.Capacity(tokens=1024)
@@ -56,7 +59,7 @@ def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, at a resolution of 1/64."""
     embeddings = read_table(spark, corpus_dir, "embeddings")
-    vectors = embeddings.select("vec_id", vector_search.to_integers(F.col("embedding"), scale=64).alias("vector"))
+    vectors = embeddings.select("vec_id", to_integers(F.col("embedding"), scale=64).alias("vector"))
     return vector_search.search(vector_search.build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
@@ -103,5 +106,12 @@ def document_secrets(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def stored_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write the corpus as token files, and give each document's place, length and checksum as read back from them."""
+    folder = fresh_folder(spark, "token-files")
+    token_files.write_tokens(read_table(spark, corpus_dir, "documents"), bpe.Tokenizer(), END_OF_DOCUMENT, folder)
+    return token_files.read_documents(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
