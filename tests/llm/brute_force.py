@@ -52,6 +52,60 @@ def quality_figures(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def boilerplate(rows, max_documents, max_share, free_documents):
+    """For each (host, text), its lines that too many different texts of that host have."""
+
+    def keyed_lines(text):
+        lines = [line for line in (text or "").split("\n") if words(line)]
+        terms = (re.findall(r"[^\W_]+", re.sub("[0-9]+", "0", line.lower())) for line in lines)
+        return [(line, tuple(found or words(line))) for line, found in zip(lines, terms)]
+
+    different = {row for row in rows if words(row[1])}
+    sizes = Counter(host for host, _ in different)
+    uses = Counter((host, key) for host, text in different for key in {key for _, key in keyed_lines(text)})
+    limits = {host: min(max(max_share * size, free_documents), max_documents) for host, size in sizes.items()}
+    return [[line for line, key in keyed_lines(text) if uses[host, key] > limits[host]] for host, text in rows]
+
+
+def language_chances(text, model):
+    """Each language's probability, from n-grams counted one by one."""
+    letters = re.sub(r"[\x00-@\[-`{-\x7f]+", " ", f" {text.lower()} ")
+    counts, buckets = Counter(), len(model.idf)
+    for gram in (letters[i : i + size] for size in (1, 2, 3, 4) for i in range(len(letters) - size + 1)):
+        value = 0
+        for letter in gram:
+            value = (value + ord(letter)) * 0x9E3779B1 % 2**32
+        counts[value * buckets >> 32] += 1
+    values = {feature: (1 + math.log(count)) * float(model.idf[feature]) for feature, count in counts.items()}
+    norm, logits = math.hypot(*values.values()), [0.0] * len(model.languages)
+    for feature, value in (values | {buckets: 0.05 * norm}).items():
+        for number in range(model.support.starts[feature], model.support.starts[feature + 1]):
+            logits[model.support.owners[number]] += float(model.weights[number]) * value / norm
+    return dict(zip(model.languages, softmax([logit / model.temperature for logit in logits])))
+
+
+def license_finding(paragraph, model):
+    """A paragraph's likeliest class, its probability, and the similarity to that class's closest template."""
+    terms = re.findall(r"[^\W_]+", paragraph.lower().replace("licence", "license"))
+    grams = {*terms, *map(" ".join, itertools.pairwise(terms))}
+    features = {number for number, gram in enumerate(model.vocabulary) if gram in grams}
+    summands = zip(model.intercepts, *(model.weights[feature] for feature in features))
+    logits = [sum(column) / model.temperature for column in summands]
+    chances = softmax([logits[0] + model.unknown_bias, *logits[1:]])
+    label = chances.index(max(chances))
+
+    def weight(numbers):
+        return sum(1 / model.spread[number] for number in numbers)
+
+    shares = [weight(features.intersection(own)) / weight(own) for own in model.templates[label] if own]
+    return model.classes[label], chances[label], max(shares)
+
+
+def softmax(logits):
+    powers = [math.exp(logit - max(logits)) for logit in logits]
+    return [power / sum(powers) for power in powers]
+
+
 def words_left(docs, size):
     """For each document, the words that no window shares with a document of smaller id."""
     seen, left = set(), {}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.compare import rows
-from tests.llm.corpus import odd_documents, odd_pairs, read_rows
+from tests.llm.corpus import documents, odd_documents, odd_pairs, prose, read_rows
 from voxelmill.llm import quality_model, queries
 from voxelmill.llm.tables import read_table
 
@@ -23,6 +23,17 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs():
     assert quality_model.log_odds(parameters, values) == pytest.approx(expected)
 
 
+def test_scores_are_the_logistic_function_of_the_sum_over_all_pairs(spark):
+    texts = {i: f"{prose(i, 5 * i)}\n{'#1 ' * i}" for i in range(8)}
+    untrained = quality_model.train(documents(spark, texts), table(spark, LABEL_SCHEMA, []))
+    parameters = np.random.default_rng(1).normal(0, 0.1, untrained.parameters.shape)
+    for doc_id, score in rows(quality_model.score(documents(spark, texts), quality_model.QualityModel(parameters))):
+        active = list(zip(*quality_model._features(texts[doc_id].encode(), np.zeros(0, int))))
+        total, pairs = sum(parameters[i, 0] * x for i, x in active), itertools.combinations(active, 2)
+        total += sum(parameters[i, 1:] @ parameters[j, 1:] * x * y for (i, x), (j, y) in pairs)
+        assert score == pytest.approx(1 / (1 + np.exp(-total)), rel=1e-5)
+
+
 def test_held_out_documents_are_scored_without_their_labels(spark, data_dir, tmp_path):
     held_out, quality = F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.col("quality")
     inverted = F.when(held_out, 1 - quality).otherwise(quality)

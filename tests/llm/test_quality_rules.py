@@ -2,6 +2,7 @@
 
 import random
 
+from tests.builders import table
 from tests.compare import in_order, rows
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, odd_pairs, prose, read_texts, with_clashing_columns
@@ -27,6 +28,25 @@ def test_figures_of_repetitive_texts(spark):
     assert rows(quality_rules.assess(documents(spark, texts)), *FIGURES) == figures(texts.items())
 
 
+def test_line_removal_and_verdicts_of_a_corpus_with_a_hot_host(spark):
+    rng, rules = random.Random(1), Rules(min_words=8, max_line_documents=25, max_line_share=0.2)
+    shared = ["Page 1 of 9", "PAGE 22, of 3!", "***", "* *", " ", *(prose(i, 3 + i) for i in range(12))]
+
+    def text(doc_id):
+        return "\n".join([*rng.choices(shared, range(len(shared), 0, -1), k=doc_id % 6), prose(-doc_id, doc_id % 13)])
+
+    given = [(i, rng.choice(["hot", "hot", "hot", "other", None, f"small {i % 9}"]), text(i)) for i in range(300)]
+    given += [(1000 + i, *given[7][1:]) for i in range(40)]
+    expected = []
+    for (doc_id, _, own), lines in zip(given, brute_force.boilerplate([row[1:] for row in given], 25, 0.2, 4)):
+        (total, *_, repeated, _), removed = brute_force.quality_figures(own), len(brute_force.words(" ".join(lines)))
+        expected.append((doc_id, len(lines), removed, total >= 8 and 2 * max(repeated, removed) <= total))
+
+    verdicts = quality_rules.assess(table(spark, "doc_id bigint, source string, text string", given), rules=rules)
+    assert rows(verdicts, "doc_id", "n_removed_lines", "n_removed_words", "kept") == expected
+    assert len({(lines > 0, kept) for _, lines, _, kept in expected}) == 4
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert rows(quality_rules.assess(docs), *FIGURES) == figures(odd_pairs())
