@@ -3,20 +3,23 @@
 A candidate is a long string that follows a sensitive word or has a vendor's key prefix, a quoted password, the
 password of a URL, or the body of a private key. Its novelty is the number of bytes that it adds when Zstandard,
 primed with dictionaries of identifiers, compresses it after the text around it. Names and placeholders are made of
-parts that the dictionaries or the surroundings already have, and add little. Random keys add about a byte per
-character, and are reported.
+parts that the dictionaries or the surroundings already have, and add little. Random keys add as much as their
+alphabet allows, and are reported. All candidates are masked in the surroundings, because keys that stand together
+would otherwise teach the compressor their alphabet and hide one another.
 """
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import ahocorasick
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.llm.tables import broadcast_if_small, store
 from voxelmill.llm.texts import compute, document_id, rewrite, whole_row, whole_text
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -50,6 +53,12 @@ _ENCLOSED = (
     ),
 )
 _CANDIDATE_LINE = re.compile(r"\S{12,}")
+# Checksums and the like are no candidates, but hide keys just as other keys do.
+_NUMBERED_RUN = re.compile(r"(?a)(?<![\w+/-])(?=[\w+/-]*\d)[\w+/-]{16,}")
+_MASK = "\0"
+
+# Alphabets that the surroundings already favour, with the bytes per character that a random string of them adds.
+_CHEAP_ALPHABETS = ((string.ascii_lowercase, 0.73), (string.ascii_lowercase + string.digits, 0.88))
 
 # Words that names, paths and placeholders in code and configuration are commonly made of.
 COMMON_IDENTIFIERS = """
@@ -74,8 +83,8 @@ _SPANS = "spans array<struct<kind: string, start: long, end: long>>"
 class Scanner:
     """Finds the secrets of one text.
 
-    `identifiers` primes the compressor beside the common words. A candidate is reported if it adds at least
-    `min_novelty` bytes per character to the `context_chars` on either side of it.
+    `identifiers` primes the compressor beside the common words. A candidate is reported if, compressed after the
+    `context_chars` on either side of it, it adds at least `min_novelty` of what a random string would.
     """
 
     identifiers: Sequence[str] = ()
@@ -91,31 +100,29 @@ class Scanner:
             if len(match[pattern.groups]) >= least
         ]
         known = {(start, end) for _, start, end in matched}
+        candidates = set(_candidates(text)) - known
+        masked = _replaced(text, candidates | known, lambda length: _MASK * length) if candidates else text
         novel, covered = [], 0
-        for start, end in sorted(set(_candidates(text)) - known, key=lambda span: (span[0], -span[1])):
-            if end > covered and self._is_novel(text, start, end):
+        for start, end in sorted(candidates, key=lambda span: (span[0], -span[1])):
+            if end > covered and self._is_novel(text, masked, start, end):
                 novel.append((NOVEL, start, end))
                 covered = end
         return sorted(matched + novel, key=lambda span: (span[1], _KIND_ORDER[span[0]]))
 
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that `text[start:end]` adds to its surroundings, per character.
+    def novelty(self, candidate: str, surroundings: str) -> float:
+        """The compressed bytes that `candidate` adds to its surroundings, as a share of those a random string would.
 
         Other mentions of it are left out of the surroundings, so that a key does not hide by being used twice.
-        Entropy coding shortens long random strings too, so characters beyond 16 count only as the bits they can hold.
         """
-        candidate = text[start:end]
-        around = text[end : end + self.context_chars] + text[max(0, start - self.context_chars) : start]
         # The common words give the entropy coder the letter frequencies of names even where the text is short.
-        context = " ".join(COMMON_IDENTIFIERS) + around.replace(candidate, "")
-        added = self._compressed_size(context + candidate) - self._compressed_size(context)
-        bits = 6 if candidate.strip(string.hexdigits) else 4
-        return added / min(len(candidate), 16 + (len(candidate) - 16) * bits / 8)
+        context = " ".join(COMMON_IDENTIFIERS) + _NUMBERED_RUN.sub("", surroundings.replace(candidate, ""))
+        return (self._compressed_size(context + candidate) - self._compressed_size(context)) / _random_size(candidate)
 
-    def _is_novel(self, text: str, start: int, end: int) -> bool:
+    def _is_novel(self, text: str, masked: str, start: int, end: int) -> bool:
         """One random line is enough, because a private key also has lines of fixed fields."""
+        around = masked[end : end + self.context_chars] + masked[max(0, start - self.context_chars) : start]
         lines = _CANDIDATE_LINE.finditer(text, start, end)
-        return any(self.novelty(text, *line.span()) >= self.min_novelty for line in lines)
+        return any(self.novelty(line[0], around.replace(_MASK, "")) >= self.min_novelty for line in lines)
 
     def _compressed_size(self, text: str) -> int:
         # Zstandard looks for no match in the last few bytes, so padding keeps the candidate out of them.
@@ -143,27 +150,80 @@ def corpus_identifiers(docs: DataFrame, size: int = 2000) -> list[str]:
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
-    """`doc_id` and the `spans` of its secrets, one row per input row. A null or empty text has none.
+    """`doc_id` and the `spans` of its secrets, one row per input row, repeated or not, and none for an empty table.
 
-    Spans of different kinds may overlap. The default scanner knows the identifiers of `docs`.
+    A null or empty text has no span, and a very long one is scanned whole. Spans of different kinds may overlap, and
+    those with one start are ordered by kind. Other columns are ignored, whatever their names. The default scanner
+    knows the identifiers of `docs`.
     """
     scanner = scanner or Scanner(corpus_identifiers(docs))
     return compute(docs, [document_id()], [whole_text()], lambda text: (scanner.spans(text),), _SPANS)
 
 
-def redact_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
-    """Every row of `docs`, with one placeholder for each secret or group of overlapping secrets."""
-    scanner = scanner or Scanner(corpus_identifiers(docs))
+def redact_secrets(docs: DataFrame, scanner: Scanner | None = None, originals: DataFrame | None = None) -> DataFrame:
+    """Every row of `docs`, with one placeholder for each secret of `find_secrets` or group of overlapping ones.
+
+    Cleaning can remove the label that marks a string as a secret and leave the string. So if `docs` were cut from
+    `originals`, every line of a secret in an original is also replaced wherever the row with its id still has it.
+    Rows without an id share theirs. Null texts and all other columns stay as they are, whatever their names.
+    """
+    scanner = scanner or Scanner(corpus_identifiers(docs if originals is None else originals))
+
+    def redact(text: str, known: str | None) -> tuple[str | None]:
+        spans = [span[1:] for span in scanner.spans(text)] + (_occurrences(known.split(), text) if known else [])
+        return (_replaced(text, spans, lambda _: PLACEHOLDER) if spans else None,)
+
+    texts = docs.select(whole_row(), document_id(), whole_text().alias("text"))
+    if originals is None:
+        texts = texts.withColumn("known", F.lit(""))
+    else:
+        texts = texts.join(_known_secrets(originals, scanner), F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
+    return rewrite(compute(texts, ["row"], ["text", "known"], redact, "redacted string"), F.col("redacted"))
+
+
+def _known_secrets(originals: DataFrame, scanner: Scanner) -> DataFrame:
+    """For each id that has secrets, all of them as one text."""
 
-    def redact(text: str) -> tuple[str | None]:
-        parts, done = [], 0
-        for _, start, end in scanner.spans(text):
-            if start >= done:
-                parts += [text[done:start], PLACEHOLDER]
-            done = max(done, end)
-        return ("".join(parts) + text[done:] if parts else None,)
+    def spelled(text: str) -> tuple[list[str]]:
+        return ([text[start:end] for _, start, end in scanner.spans(text)],)
 
-    return rewrite(compute(docs, [whole_row()], [whole_text()], redact, "redacted string"), F.col("redacted"))
+    found = compute(originals, [document_id().alias("of_doc")], [whole_text()], spelled, "secrets array<string>")
+    each = found.select("of_doc", F.explode("secrets").alias("secret"))
+    known = each.groupBy("of_doc").agg(F.concat_ws(" ", F.collect_set("secret")).alias("known"))
+    return broadcast_if_small(store(known, "secrets"), row_bytes=64 + F.octet_length("known"))
+
+
+def _occurrences(parts: Sequence[str], text: str) -> list[tuple[int, int]]:
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for part in parts:
+        automaton.add_word(part)
+    automaton.make_automaton()
+    return [(last + 1 - length, last + 1) for last, length in automaton.iter(text)]
+
+
+def _replaced(text: str, spans: Iterable[tuple[int, int]], filler: Callable[[int], str]) -> str:
+    """`text` with each group of overlapping spans replaced by the `filler` for its length."""
+    groups = []
+    for start, end in sorted(spans):
+        if groups and start < groups[-1][1]:
+            groups[-1][1] = max(groups[-1][1], end)
+        else:
+            groups.append([start, end])
+    parts, done = [], 0
+    for start, end in groups:
+        parts += [text[done:start], filler(end - start)]
+        done = end
+    return "".join(parts) + text[done:]
+
+
+def _random_size(candidate: str) -> float:
+    """About the fewest bytes that a random string of this length and alphabet adds.
+
+    Entropy coding shortens long random strings too, so characters beyond 16 count only as the bits they can hold.
+    """
+    rate = next((rate for alphabet, rate in _CHEAP_ALPHABETS if not candidate.strip(alphabet)), 1)
+    bits = 6 if candidate.strip(string.hexdigits) else 4
+    return min(rate * len(candidate), 16 + (len(candidate) - 16) * bits / 8)
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
