@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns of the documents.
+return the columns of the documents, further ones included, whatever their names. Every stage reads texts of any
+length whole, and gives no rows for an empty table.
 """
 
 import argparse
@@ -18,27 +19,54 @@ from voxelmill.session import build_session, keeping_last_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and boilerplate documents, and the boilerplate lines of the others."""
+    """Drop short, repetitive and boilerplate documents, and the boilerplate lines of the others.
+
+    Null and empty texts go, and very long ones are judged whole. A document exactly at a limit stays. Repeated rows
+    count as one document and share its verdict, and rows without a source form one host. Other columns, clashing or
+    not, pass through. An empty table gives no rows.
+    """
     return quality_rules.keep_good_documents(docs, host="source")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Null and empty texts form one group, and very long ones are fingerprinted whole. Of rows that tie on their id,
+    repeated ones included, that with the smallest text stays; rows without an id all stay. Other columns, clashing or
+    not, pass through. An empty table gives no rows.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each passage of 50 words or more only in the first document that has it."""
+    """Leave each passage of 50 words or more only in the first document that has it, and drop emptied documents.
+
+    Null and empty texts and rows without an id stay as they are, and very long texts are searched whole. Rows that
+    tie on their id, repeated ones included, take nothing from each other. Other columns, clashing or not, pass
+    through. An empty table gives no rows.
+    """
     return substrings.remove_repeats(docs, window_words=50)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder."""
-    return secret_scan.redact_secrets(docs)
+    """Replace credentials by a placeholder: those of these texts, and those of the folder's documents, if it has any.
+
+    Earlier stages may have removed a secret's label as boilerplate or as a repeat, which is why the documents are
+    also scanned as they first were. Every row stays, repeated or not. Null and empty texts are unchanged, very long
+    ones are scanned whole, and overlapping secrets get one placeholder. Other columns, clashing or not, pass through.
+    An empty table gives no rows.
+    """
+    has_originals = paths.exists(spark, f"{sf_dir}/documents.parquet")
+    return secret_scan.redact_secrets(docs, originals=read_table(spark, sf_dir, "documents") if has_originals else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and its place in a sequence."""
+    """One row per piece of a document, with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is the end-of-document id alone, and a very long one is cut into many pieces. Repeated rows
+    and rows without an id are packed like any other, and ties go to the earlier piece and sequence. Other columns,
+    clashing or not, are left behind. An empty table gives no rows.
+    """
     pieces = packing.cut_pieces(docs, bpe.Tokenizer(), END_OF_DOCUMENT, SEQUENCE)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE)
 
