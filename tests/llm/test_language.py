@@ -1,11 +1,16 @@
 """Language identification, judged on documents that the model has not seen."""
 
+import random
+import string
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.compare import rows
+from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENT_SCHEMA, documents, odd_documents, odd_pairs, prose, read_rows
 from voxelmill.llm import language, queries, training
 from voxelmill.llm.tables import read_table
@@ -50,6 +55,25 @@ def test_the_l1_penalty_sets_weights_to_zero(lopsided):
     assert 0 < np.count_nonzero(penalised.weights) < np.count_nonzero(plain.weights) / 2
 
 
+def test_predictions_follow_the_plain_formula_and_ties_go_to_the_first_language(spark, lopsided):
+    model = language.train(lopsided, SMALL)
+    texts = {i: f"{prose(i, i % 5, SYLLABLES['aa']).upper()}, 12 {prose(i, 2, SYLLABLES['bb'])}!" for i in range(30)}
+    for doc_id, name, score in rows(language.identify(documents(spark, texts), model)):
+        chances = brute_force.language_chances(texts[doc_id], model)
+        assert (name, score) == (max(chances, key=chances.get), pytest.approx(max(chances.values()), rel=1e-4))
+    assert replace(model, weights=0 * model.weights).predict("verung") == ("aa", pytest.approx(1 / 3))
+
+
+def test_over_a_thousand_languages_share_a_bounded_number_of_weights(spark):
+    rng = random.Random(0)
+    invented = {f"x{i:04}": ["".join(rng.choices(string.ascii_lowercase, k=3)) for _ in range(3)] for i in range(1200)}
+    labelled = [(i, prose(i, 8, invented[name]), name, None, None) for i, name in enumerate([*invented] * 3)]
+    model = language.train(table(spark, DOCUMENT_SCHEMA, labelled), language.Training(max_weights=60_000, passes=1))
+    assert model.languages == tuple(invented)
+    assert len(model.weights) <= 60_000 + len(invented)
+    assert np.mean([model.predict(prose(-1, 10, own))[0] == name for name, own in invented.items()]) >= 0.98
+
+
 def test_odd_rows(spark, lopsided):
     found = rows(language.identify(odd_documents(spark), language.train(lopsided, SMALL)))
     assert len(found) == len(odd_pairs())

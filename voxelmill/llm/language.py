@@ -1,22 +1,25 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
-The weights are learned with FTRL-Proximal (McMahan et al., 2013) under L1 and L2 penalties, which leaves most of
-them at zero. A temperature, fitted on documents that the weights have not seen, calibrates the probabilities.
+Only a bounded number of pairs of n-gram and language have a weight. These are learned with FTRL-Proximal (McMahan et
+al., 2013) under L1 and L2 penalties, and those that end at zero are dropped. A temperature, fitted on documents that
+the weights have not seen, calibrates the probabilities.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxelmill.llm.tables import look_up, store
 from voxelmill.llm.texts import compute, document_id, slices, whole_text
 from voxelmill.llm.training import labelled_sample, mix_parameters, visiting_order
+from voxelmill.llm.vectors import ranges
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 _LONGEST_GRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -27,7 +30,11 @@ _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. `max_rows` bounds the sample for the weights and the temperature."""
+    """How a model is fitted.
+
+    `max_rows` bounds the sample for the weights and the temperature. `max_weights` bounds the size of the model: each
+    language gets an equal share, for the n-grams that most of its examples have, and an intercept.
+    """
 
     max_rows: int = 20_000
     feature_bits: int = 18
@@ -36,21 +43,44 @@ class Training:
     beta: float = 0.02
     l1: float = 0.002
     l2: float = 0.01
+    max_weights: int = 2_000_000
+
+
+@dataclass(frozen=True)
+class Support:
+    """Where a model has weights: those of feature f are numbered from `starts[f]`, and each has one of `owners`.
+
+    The features are the hashed n-grams and, last, the intercept. An owner is the number of a language.
+    """
+
+    starts: np.ndarray
+    owners: np.ndarray
+
+    def spread(self, features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every weight of `features`: its number, its owner and its feature's value."""
+        starts, ends = self.starts.take(features), self.starts.take(features + 1)
+        numbers = ranges(starts, ends)
+        return numbers, self.owners.take(numbers), np.repeat(values, ends - starts)
+
+    def only(self, kept: np.ndarray) -> "Support":
+        """The support of the weights that are `kept`."""
+        return Support(np.append(0, np.cumsum(kept))[self.starts].astype(np.int32), self.owners[kept])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row for each hashed n-gram and a last one for the intercept, and a column per language."""
+    """The `weights` that are not zero, in the places that `support` gives them."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
+    support: Support
     weights: np.ndarray
     temperature: float = 1.0
 
     def logits(self, text: str) -> np.ndarray:
         """The uncalibrated score of each language."""
-        features, values = _tf_idf(text, self.idf)
-        return (values @ self.weights.take(features, axis=0)).astype(float)
+        numbers, owners, values = self.support.spread(*_tf_idf(text, self.idf))
+        return np.bincount(owners, self.weights.take(numbers) * values, len(self.languages))
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language, the first in alphabetical order on a tie, and its probability."""
@@ -63,37 +93,40 @@ class LanguageModel:
 def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the rows that have an id, a `lang` and a text with a letter.
 
-    Document frequencies are counted over all of them. The sample is balanced, so rare languages keep all their
-    rows. Without any such row the model knows no language.
+    Document frequencies are counted over all of them. There may be any number of languages. The sample is balanced,
+    so rare ones keep all their rows, and has one row per id. Without any such row the model knows no language.
     """
-    usable = docs.select(document_id(), whole_text().alias("text"), F.col("lang").cast("string")).dropna()
-    usable = usable.where(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(sorted(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")
-    if not sizes:
-        return LanguageModel((), np.ones(0), np.zeros((1, 0)))
-
-    idf = _inverse_document_frequencies(usable, sum(sizes.values()), 1 << training.feature_bits)
-    labels = usable.select("doc_id", (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).alias("label"))
-    language_rows = F.lit(list(sizes.values()))[F.col("label")]
-    sample = labelled_sample(usable.drop("lang"), labels, training.max_rows, language_rows)
+    usable = docs.select(document_id(), whole_text().alias("text"), F.col("lang").cast("string").alias("label"))
+    usable = usable.dropna().where(F.col("text").rlike(r"\p{L}"))
+    labels = store(usable.drop("text"), "language-labels")
+    if labels.isEmpty():
+        return LanguageModel((), np.ones(0), Support(np.zeros(2, np.int32), np.zeros(0, np.int32)), np.zeros(0))
+
+    idf = _inverse_document_frequencies(usable, labels.count(), 1 << training.feature_bits)
+    sizes = store(labels.groupBy("label").agg(F.count("*").alias("occurrences")), "language-sizes")
+    sized = look_up(labels, sizes, "label")
+    drawn = labelled_sample(usable.drop("label"), sized, training.max_rows, F.col("occurrences"))
+    examples = dict(sorted(drawn.groupBy("label").count().collect()))
+    sample = drawn.withColumn("label", F.array_position(F.lit(list(examples)), F.col("label")) - 1)
     for_calibration = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(_CALIBRATION_FOLDS)) == 0
     # A language with a handful of documents needs them all for its weights.
-    for_calibration &= language_rows >= _CALIBRATION_FOLDS
-
-    start = np.zeros((len(idf) + 1, 2, len(sizes)), np.float32)
-    state = mix_parameters(
-        sample.where(~for_calibration), start, lambda sums, shard: _ftrl(sums, shard, idf, training), training.passes
-    )
-    model = LanguageModel(tuple(sizes), idf, _proximal_weights(state, training))
+    for_calibration &= F.lit(list(examples.values()))[F.col("label")] >= _CALIBRATION_FOLDS
+
+    fitted = sample.where(~for_calibration)
+    support = _support(fitted, len(examples), len(idf), training.max_weights)
+    start = np.zeros((len(support.owners), 2), np.float32)
+    state = mix_parameters(fitted, start, partial(_ftrl, idf=idf, support=support, training=training), training.passes)
+    weights = _proximal_weights(state, training)
+    model = LanguageModel(tuple(examples), idf, support.only(weights != 0), weights[weights != 0])
     return replace(model, temperature=_best_temperature(model, sample.where(for_calibration)))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """`doc_id`, `lang_pred` and its probability `score`, from the whole text of each input row.
+    """`doc_id`, `lang_pred` and its probability `score`, from the whole text of each input row, however long.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language.
+    A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language. Ties
+    go to the language that is first in alphabetical order. Repeated rows give repeated results, and an empty table
+    gives none. Other columns are ignored, whatever their names.
     """
     return compute(docs, [document_id()], [whole_text()], model.predict, "lang_pred string, score double")
 
@@ -131,6 +164,30 @@ def _inverse_document_frequencies(docs: DataFrame, documents: int, buckets: int)
     return (1 + np.log((1 + documents) / (1 + frequencies))).astype(np.float32)
 
 
+def _support(examples: DataFrame, languages: int, buckets: int, max_weights: int) -> Support:
+    """Each language's intercept, and its share of `max_weights` for the n-grams that most of its examples have.
+
+    What is left over lets the most widespread of those n-grams also count against the languages that lack them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = zip(batch["text"].to_pylist(), batch["label"].to_pylist())
+            found = [_gram_counts(text, buckets)[0].astype(np.int64) * languages + label for text, label in rows]
+            yield pa.record_batch(list(np.unique(np.concatenate(found), return_counts=True)), ["pair", "uses"])
+
+    partial_counts = examples.select("text", "label").mapInArrow(count, "pair long, uses long")
+    counts = partial_counts.groupBy("pair").agg(F.sum("uses").alias("uses"))
+    rank = F.row_number().over(Window.partitionBy(F.col("pair") % languages).orderBy(F.desc("uses"), "pair"))
+    chosen = counts.withColumn("rank", rank).where(F.col("rank") <= max(1, max_weights // languages)).select("pair")
+    own = chosen.toArrow()["pair"].to_numpy()
+    features, users = np.unique(own // languages, return_counts=True)
+    widespread = features[np.argsort(-users, kind="stable")[: max(0, max_weights - len(own)) // languages]]
+    pairs = np.union1d(own, np.add.outer(np.append(widespread, buckets) * languages, np.arange(languages)))
+    starts = np.searchsorted(pairs, np.arange(buckets + 2) * languages)
+    return Support(starts.astype(np.int32), (pairs % languages).astype(np.int32))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     scaled = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return scaled / scaled.sum(axis=-1, keepdims=True)
@@ -143,19 +200,19 @@ def _proximal_weights(state: np.ndarray, training: Training) -> np.ndarray:
     return -beyond_l1 / ((training.beta + np.sqrt(squares)) / training.alpha + training.l2)
 
 
-def _ftrl(state: np.ndarray, shard: pa.Table, idf: np.ndarray, training: Training) -> None:
-    texts, labels = shard["text"], shard["label"].to_numpy()
+def _ftrl(state: np.ndarray, shard: pa.Table, idf: np.ndarray, support: Support, training: Training) -> None:
+    examples, labels = [_tf_idf(text.as_py(), idf) for text in shard["text"]], shard["label"].to_numpy()
     for example in visiting_order(len(labels), least_steps=1500):
-        features, values = _tf_idf(texts[example].as_py(), idf)
-        sums = state.take(features, axis=0)
+        numbers, owners, values = support.spread(*examples[example])
+        sums = state.take(numbers, axis=0)
         weights = _proximal_weights(sums, training)
-        error = _softmax(values @ weights)
+        error = _softmax(np.bincount(owners, weights * values)).astype(np.float32)
         error[labels[example]] -= 1
-        gradient = np.outer(values, error)
+        gradient = values * error.take(owners)
         squares = sums[:, 1] + gradient**2
         sums[:, 0] += gradient - weights * (np.sqrt(squares) - np.sqrt(sums[:, 1])) / training.alpha
         sums[:, 1] = squares
-        state[features] = sums
+        state[numbers] = sums
 
 
 def _best_temperature(model: LanguageModel, unseen: DataFrame) -> float:
@@ -163,11 +220,13 @@ def _best_temperature(model: LanguageModel, unseen: DataFrame) -> float:
 
     Targets are smoothed by one example's worth, so that a sample without errors does not prove certainty.
     """
-    scored = compute(unseen, ["label"], ["text"], lambda text: (model.logits(text),), "logits array<double>").collect()
+
+    def losses(text: str, label: int) -> tuple[np.ndarray, np.ndarray]:
+        surprise = -np.log(_softmax(model.logits(text) / _TEMPERATURES[:, None]) + 1e-300)
+        return surprise[:, label].copy(), surprise.mean(axis=1)
+
+    scored = compute(unseen, [], ["text", "label"], losses, "own array<double>, any array<double>").collect()
     if not scored:
         return 1.0
-    labels, logits = (np.array(column) for column in zip(*sorted(scored)))
-    classes = len(model.languages)
-    targets = (len(labels) * np.eye(classes)[labels] + 1 / classes) / (len(labels) + 1)
-    losses = [-(targets * np.log(_softmax(logits / t) + 1e-300)).sum() for t in _TEMPERATURES]
-    return float(_TEMPERATURES[np.argmin(losses)])
+    own, of_any = np.array(sorted(scored)).sum(axis=0)
+    return float(_TEMPERATURES[np.argmin(len(scored) * own + of_any)])

@@ -12,6 +12,9 @@ from voxelmill.llm.tables import store
 
 SHARD_ROWS = 2500
 
+_SECTION_ROWS = 1 << 16
+_CHANGE = "rows binary, change binary"
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, stratum_rows: Column | int) -> DataFrame:
     """At most `max_rows` rows of `docs`, one per `doc_id`, with the `label` that `labels` gives them.
@@ -33,8 +36,9 @@ def mix_parameters(
 ) -> np.ndarray:
     """Let `learn` update a copy of `state` on each shard of `sample`, average the copies, and repeat.
 
-    `state` has one row per feature, and a shard sends back only the rows it changed. Shards and their order follow
-    from the ids, so the model is the same on any cluster and after any retry.
+    `state` has one row per weight or feature. A shard passes on only the rows it changed, and executors average them
+    section by section, so no more than one state comes back. Shards and their order follow from the ids, so the model
+    is the same on any cluster and after any retry.
     """
     shards = math.ceil(sample.count() / SHARD_ROWS)
     if shards == 0:
@@ -42,11 +46,11 @@ def mix_parameters(
     dealt = sample.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("int"))
     groups = dealt.repartitionById(shards, "shard").groupBy("shard")
     for _ in range(passes):
-        updates = groups.applyInArrow(_shard_update(state, learn), "shard int, features binary, change binary")
+        updates = groups.applyInArrow(_shard_update(state, learn), f"section long, shard long, {_CHANGE}")
+        totals = updates.groupBy("section").applyInArrow(_section_total, _CHANGE)
         state = state.copy()
-        for _, features, change in sorted(updates.collect()):
-            rows = np.frombuffer(change, state.dtype).reshape(-1, *state.shape[1:])
-            state[np.frombuffer(features, np.int64)] += rows / shards
+        for rows, change in totals.collect():
+            state[np.frombuffer(rows, np.int64)] += np.frombuffer(change, "f4").reshape(-1, *state.shape[1:]) / shards
     return state
 
 
@@ -61,7 +65,23 @@ def _shard_update(state: np.ndarray, learn: Callable[[np.ndarray, pa.Table], Non
         learned = state.copy()
         learn(learned, shard.sort_by("doc_id"))
         changed = np.flatnonzero((learned != state).reshape(len(state), -1).any(axis=1)).astype(np.int64)
-        change = learned[changed] - state[changed]
-        return pa.table({"shard": shard["shard"][:1], "features": [changed.tobytes()], "change": [change.tobytes()]})
+        sections, firsts = np.unique(changed // _SECTION_ROWS, return_index=True)
+        parts = np.split(changed, firsts)[1:]
+        columns = {
+            "section": sections,
+            "shard": np.full(len(parts), shard["shard"][0].as_py()),
+            "rows": pa.array([rows.tobytes() for rows in parts], pa.binary()),
+            "change": pa.array([(learned[rows] - state[rows]).astype("f4").tobytes() for rows in parts], pa.binary()),
+        }
+        return pa.table(columns)
 
     return update
+
+
+def _section_total(updates: pa.Table) -> pa.Table:
+    ordered = updates.sort_by("shard")
+    rows = np.frombuffer(b"".join(ordered["rows"].to_pylist()), np.int64)
+    changes = np.frombuffer(b"".join(ordered["change"].to_pylist()), "f4").reshape(len(rows), -1)
+    order = np.argsort(rows, kind="stable")
+    changed, firsts = np.unique(rows[order], return_index=True)
+    return pa.table({"rows": [changed.tobytes()], "change": [np.add.reduceat(changes[order], firsts).tobytes()]})
