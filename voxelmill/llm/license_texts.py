@@ -1,8 +1,10 @@
 """Labelled paragraphs for the licence classifier."""
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
-# For each family of licences: its names, its SPDX identifiers and sentences of its standard notices.
+# For each family of licences: its usual name, then its other names, its SPDX identifiers and
+# sentences of its standard notices.
 TEMPLATES = {
     "mit": (
         "MIT License",
@@ -49,6 +51,8 @@ TEMPLATES = {
     "lgpl": (
         "GNU Lesser General Public License",
         "Licensed under the GNU Lesser General Public License, version 3.",
+        "GNU Library General Public License",
+        "Licensed under the GNU Library General Public License, version 2.",
         "Released under the GNU LGPL.",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
@@ -62,6 +66,17 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
         "General Public License as published by the Free Software Foundation",
     ),
+    "gfdl": (
+        "GNU Free Documentation License",
+        "SPDX-License-Identifier: GFDL-1.3-or-later",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License",
+    ),
+    "artistic": (
+        "Artistic License",
+        "Licensed under the Artistic License 2.0.",
+        "SPDX-License-Identifier: Artistic-2.0",
+    ),
     "mpl": (
         "Mozilla Public License",
         "SPDX-License-Identifier: MPL-2.0",
@@ -110,7 +125,7 @@ TEMPLATES = {
         "This work is dedicated to the public domain.",
         "This is free and unencumbered software released into the public domain.",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved.",
         "Copyright (c). All rights reserved.",
         "Proprietary and confidential.",
@@ -139,7 +154,42 @@ LOOK_ALIKES = (
     "This creative work is known in the international domain.",
 )
 
+# Sentences that put something under the licence that they name.
+GRANTS = (
+    "Licensed under the {}.",
+    "Released under the {}.",
+    "Distributed under the {}.",
+    "Available under the {}.",
+    "Covered by the {}.",
+    "Subject to the {}. See the license file for details.",
+)
+
+# Sentences that name a licence without putting anything under it.
+MENTIONS = (
+    *(f"Not {grant.lower()}" for grant in GRANTS),
+    "No longer under the {}.",
+    "The {} does not apply.",
+    "Incompatible with the {}.",
+    "Unlike the {}.",
+)
+
+# Wordings that training never sees, for calibration: sentences that apply a licence, and sentences that do not.
+HELD_OUT_GRANTS = (
+    "All files in this folder fall under the {}.",
+    "Readers may reuse these pages as the {} allows.",
+    "Our firmware ships with the {} attached.",
+    "Terms of use for the data set: {}",
+)
+HELD_OUT_OTHERS = (
+    "Please note that the logo is not covered by the {} at all.",
+    "Since last spring the fonts are no longer offered with the {}.",
+    "A fishing license costs less for members of the public.",
+    "The plugin is licensed under the Fictional Labs Source License.",
+    "Free software and documentation are provided by the foundation.",
+)
+
 # English words that say nothing about a licence on their own.
 FUNCTION_WORDS = (
-    "a an and any are as at be by can for from in into is it may no of on or shall that the this to via was with you"
+    "a an and any are as at be by can does for from in into is it may no not of on or shall that the this to via was "
+    "with you"
 ).split()

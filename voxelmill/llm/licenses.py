@@ -1,9 +1,9 @@
 """Find licence notices with a trained paragraph classifier, in built-in Spark expressions only.
 
 A multinomial logistic regression on word unigrams and bigrams gives each paragraph a family of licences or the
-class `unknown`. Its temperature and the bias of `unknown` are calibrated on examples that it was not fitted on.
+class `unknown`. Its temperature and the bias of `unknown` are calibrated on wordings that it was not fitted on.
 A prediction is confirmed if the paragraph also contains most of one of that family's templates, where an n-gram
-counts for less the more classes use it.
+counts for less the more classes use it. A document's licence is the family with the most confirmed evidence.
 """
 
 import json
@@ -16,16 +16,26 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.llm.license_texts import FUNCTION_WORDS, LOOK_ALIKES, TEMPLATES, UNKNOWN
+from voxelmill.llm.license_texts import (
+    FUNCTION_WORDS,
+    GRANTS,
+    HELD_OUT_GRANTS,
+    HELD_OUT_OTHERS,
+    LOOK_ALIKES,
+    MENTIONS,
+    PROPRIETARY,
+    TEMPLATES,
+    UNKNOWN,
+)
 from voxelmill.llm.tables import store
 from voxelmill.llm.texts import bind, document_id, whole_text
 
-_VARIANTS = 20
+_VARIANTS = 15
+_UNNAMED_VARIANTS = 3
 _SCATTERED_COMPANIONS = [0, 0, 1, 1, 2, 4, 30, 10]
 _EXCERPT_TERMS = 10
 # An n-gram that this many classes use, such as "licensed under", names no family.
 _GENERIC_CLASSES = 5
-_CALIBRATION_FOLDS = 4
 _TEMPERATURES = [round(0.25 * 1.2**step, 3) for step in range(16)]
 _UNKNOWN_BIASES = [step / 4 for step in range(-12, 13)]
 
@@ -58,13 +68,14 @@ def train(
 ) -> LicenseModel:
     """Learn the families of `templates` from excerpts and damaged copies of them.
 
-    `unknown` is learned from `look_alikes`, from the generic wording of the templates, and from their words
-    scattered at random.
+    A family's first template is its name. `unknown` is learned from `look_alikes`, from sentences that merely mention
+    a name, from the generic wording of the templates, and from their words scattered at random.
     """
     classes, wordings = [UNKNOWN, *templates], [look_alikes, *templates.values()]
-    labelled = [{"label": label, "text": text} for label, texts in enumerate(wordings) for text in texts]
-    seeds = _one_row(spark).select(F.inline(_constant(labelled, "array<struct<label: int, text: string>>")))
-    seed_grams = seeds.select("label", _grams(_terms(F.col("text")))).collect()
+    names = [(label, texts[0]) for label, texts in enumerate(templates.values(), 1)]
+    seeds = _wordings(spark, [(label, text) for label, texts in enumerate(wordings) for text in texts])
+    cues = _wordings(spark, [(0, part) for sentence in MENTIONS for part in sentence.split("{}")])
+    seed_grams = seeds.union(cues).select("label", "grams").collect()
     spread = Counter(gram for _, gram in {(label, gram) for label, grams in seed_grams for gram in grams})
     vocabulary = sorted(spread)
     number = {gram: position for position, gram in enumerate(vocabulary)}
@@ -73,19 +84,19 @@ def train(
         numbered[label].append(sorted({number[gram] for gram in grams}))
 
     variants, generic = _variants(seeds), [gram for gram in vocabulary if spread[gram] >= _GENERIC_CLASSES]
-    unnamed = variants.where((F.col("label") > 0) & (F.col("variant") < _CALIBRATION_FOLDS)).withColumns(
+    unnamed = variants.where((F.col("label") > 0) & (F.col("variant") < _UNNAMED_VARIANTS)).withColumns(
         {"label": F.lit(0), "grams": F.array_intersect("grams", _constant(generic, "array<string>"))}
     )
-    examples = store(variants.union(unnamed).union(_scattered_words(spark, vocabulary)), "licence-examples")
-    for_calibration = F.col("variant") % _CALIBRATION_FOLDS == _CALIBRATION_FOLDS - 1
+    named = _wordings(spark, _named_sentences(names, GRANTS, MENTIONS))
+    examples = variants.union(unnamed).union(named).union(_scattered_words(spark, vocabulary))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     learner = LogisticRegression(
         family="multinomial", regParam=1e-4, elasticNetParam=0.1, standardization=False, maxIter=30
     )
-    fitted = learner.fit(counter.transform(examples.where(~for_calibration)))
+    fitted = learner.fit(counter.transform(store(examples.coalesce(1), "licence-examples")))
     weights, intercepts = fitted.coefficientMatrix.toArray().T.tolist(), fitted.interceptVector.toArray().tolist()
     model = LicenseModel(classes, vocabulary, weights, intercepts, numbered, [spread[gram] for gram in vocabulary])
-    return _calibrated(model, examples.where(for_calibration))
+    return _calibrated(model, _wordings(spark, _named_sentences(names, HELD_OUT_GRANTS, HELD_OUT_OTHERS)))
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.6) -> DataFrame:
@@ -93,8 +104,12 @@ def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
     A finding is a paragraph that the classifier gives to a family: its number among `paragraphs`, the `family`,
     its `probability`, the `similarity` to the family's closest template, and whether that `confirmed` it.
-    `licenses` lists the confirmed families, and `license` is the likeliest of them, the earliest on a tie. It is
-    `unknown` if there is none, as for a null or empty text.
+    `licenses` lists the confirmed families, except for a reservation of rights that another licence follows, which
+    is only that licence's copyright line. `license` is the one with the most evidence, the first in alphabetical order
+    on a tie, or `unknown` if there is none, as for a null or empty text.
+
+    Very long texts are read whole. Repeated rows give repeated results, and an empty table gives none. Other columns
+    are ignored, whatever their names.
     """
     texts = docs.select(document_id(), whole_text().alias("text")).withColumn("version", F.xxhash64("text"))
     split = texts.select("doc_id", "version", F.posexplode(paragraphs(F.col("text"))).alias("paragraph", "text"))
@@ -123,16 +138,36 @@ def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
     same_row = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("version") == F.col("of_version"))
     findings = F.coalesce("findings", F.array())
-    confirmed = F.filter(findings, lambda one: one.confirmed)
-    likeliest = F.array_min(F.transform(confirmed, lambda one: F.struct(-one.probability, one.alias("finding"))))
+    evidence = bind(bind(F.filter(findings, lambda one: one.confirmed), _without_copyright_lines), _by_evidence)
     return texts.join(found, same_row, "left").select(
         "doc_id",
-        F.coalesce(likeliest.finding.family, F.lit(UNKNOWN)).alias("license"),
-        F.sort_array(F.array_distinct(confirmed.family)).alias("licenses"),
+        F.coalesce(F.get(evidence, 0), F.lit(UNKNOWN)).alias("license"),
+        F.sort_array(evidence).alias("licenses"),
         findings.alias("findings"),
     )
 
 
+def _without_copyright_lines(confirmed: Column) -> Column:
+    last_grant = F.array_max(F.filter(confirmed, lambda one: one.family != PROPRIETARY).paragraph)
+    return bind(
+        F.coalesce(last_grant, F.lit(-1)),
+        lambda last: F.filter(confirmed, lambda one: (one.family != PROPRIETARY) | (one.paragraph > last)),
+    )
+
+
+def _by_evidence(confirmed: Column) -> Column:
+    """The families of some findings, strongest first.
+
+    A text names its own licence before it refers to others, so the n-th finding adds one n-th of its probability.
+    """
+
+    def against(family: Column) -> Column:
+        shares = F.transform(confirmed, lambda one, i: (one.family == family).cast("int") * one.probability / (i + 1))
+        return F.struct(F.aggregate(shares, F.lit(0.0), lambda total, share: total - share), family.alias("family"))
+
+    return F.sort_array(F.transform(F.array_distinct(confirmed.family), against)).family
+
+
 def _closest_template(features: Column, label: Column, model: LicenseModel) -> Column:
     """The greatest share of any of a class's templates that `features` contain."""
     spread = _constant(model.spread, "array<int>")
@@ -149,6 +184,19 @@ def _one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1)
 
 
+def _named_sentences(names: Sequence[tuple[int, str]], grants: Sequence[str], others: Sequence[str]) -> list[tuple]:
+    """Every name in every sentence, with its family's label for `grants` and that of `unknown` for the `others`."""
+    granted = {(label, sentence.format(name)) for sentence in grants for label, name in names}
+    return sorted(granted | {(0, sentence.format(name)) for sentence in others for _, name in names})
+
+
+def _wordings(spark: SparkSession, labelled: Sequence[tuple[int, str]]) -> DataFrame:
+    """Examples as they are written."""
+    listed = [{"label": label, "text": text} for label, text in labelled]
+    rows = _one_row(spark).select(F.inline(_constant(listed, "array<struct<label: int, text: string>>")))
+    return rows.withColumns({"variant": F.lit(0), "grams": _grams(_terms(F.col("text")))})
+
+
 def _constant(value: list, kind: str) -> Column:
     """A nested list as one literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), kind)
