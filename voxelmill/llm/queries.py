@@ -25,7 +25,8 @@ from voxelmill.llm.vectors import to_integers
 from voxelmill.session import fresh_folder
 
 END_OF_DOCUMENT = 2
-SEQUENCE = packing.Capacity(tokens=1024)
+# A sequence of very many tiny documents teaches little, and limiting them costs next to no room.
+SEQUENCE = packing.Capacity(tokens=1024, documents=32)
 
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
