@@ -147,7 +147,11 @@ class Tokenizer:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """`doc_id` and the `ids` of its whole text, one row per input row. A null or empty text has no ids."""
+    """`doc_id` and the `ids` of its whole text, however long, one row per input row, repeated or not.
+
+    A null or empty text has no ids. Of merges that tie, the leftmost wins. Other columns are ignored, whatever their
+    names. An empty table gives no rows.
+    """
 
     def ids_of(texts: pa.Array) -> list:
         return [tokenizer.encode(texts.to_pylist())]

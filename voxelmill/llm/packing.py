@@ -53,7 +53,8 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: Cap
     """`doc_id`, `piece`, `start`, `length` and `ids`, as little-endian 32-bit numbers, for each piece of each row.
 
     A document is its ids followed by `end_id`, so a null or empty text is that id alone. Only a document too long
-    for a sequence is cut: into pieces of full length, of which the first may be shorter.
+    for a sequence is cut: into pieces of full length, of which the first may be shorter. Repeated rows give repeated
+    pieces, and an empty table gives none. Other columns are ignored, whatever their names.
     """
     longest = capacity.longest_piece()
 

@@ -75,7 +75,11 @@ def train(
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """`doc_id` and a `score` from 0 to 1 for the whole text of each input row. A null text is scored as empty."""
+    """`doc_id` and a `score` from 0 to 1 for the whole text of each input row, however long.
+
+    A null text is scored as empty. Equal inputs tie, repeated rows give repeated results, and an empty table gives
+    none. Columns other than the model's metadata are ignored, whatever their names.
+    """
     inputs = _inputs(docs, model.metadata)
     return compute(docs, [document_id()], inputs, lambda *row: (model.probability(*row),), "score double")
 

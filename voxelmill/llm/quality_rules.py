@@ -42,7 +42,8 @@ def assess(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> Dat
 
     Lines are compared ignoring case, punctuation, spacing and the values of digits. Copies of one text count as
     one document, so that a text is never erased merely for having been copied. A null text is empty and fails;
-    rows with a null host form one host.
+    rows with a null host form one host. Very long texts are judged whole, and a figure exactly at its limit passes.
+    Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     return _assessed(docs, host, rules).drop("row", "removed_lines")
 

@@ -44,6 +44,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Every input row gives one output row, so an empty table gives none. Rows with the same id are one document.
     A row without an id links nothing: it takes the component of a document with its fingerprint, or else null.
+    Null and empty texts have fingerprint zero, and very long ones are read whole. A bit that ties is 0. Other columns
+    are ignored, whatever their names.
     """
     printed = store(fingerprints(docs, shingle_words), "fingerprints")
     with keeping_last_table(docs.sparkSession):

@@ -40,7 +40,8 @@ def find_repeats(docs: DataFrame, window_words: int = 50, group_suffixes: int =
     A word is removed if a window that covers it also occurs in a document with a smaller id. Windows are judged on
     the input, and repeats within a document or between rows with the same id are left. Spans are maximal, in words,
     with the end exclusive. A null text is empty. A row without an id neither loses nor takes words. The result does
-    not depend on `group_suffixes`, the usual number of leaves in one tree.
+    not depend on `group_suffixes`, the usual number of leaves in one tree. Very long texts are searched whole. Other
+    columns are ignored, whatever their names. An empty table gives no rows.
     """
     return _cut(docs, ["doc_id", "spans"], window_words, group_suffixes).select(
         "doc_id", "n_words", "n_removed", "spans", F.col("remaining").cast("string").alias("text")
