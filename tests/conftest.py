@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.awkward_data import write_awkward_data
+from tests.failures import forbid_renames
 from voxelmill.session import SHARED_FOLDER_SETTING, build_session
 
 pytest.register_assert_rewrite("tests.compare")
@@ -49,3 +50,10 @@ def awkward_data_dir(spark, tmp_path_factory):
 def output(tmp_path):
     """A location that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def object_store(output, monkeypatch):
+    """A location that does not exist yet, and in which nothing can be renamed."""
+    forbid_renames(monkeypatch, output)
+    return output

@@ -5,25 +5,53 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyarrow.fs import LocalFileSystem
+from pyspark.sql import DataFrameWriter
 
 from voxelmill import paths
+from voxelmill.task_files import TaskFolder
 
 
 @contextmanager
 def stopped_at(table, *, after_commit=False):
     """Expect the block to fail when it has written a load of the named table, just before or after committing it."""
-    publish = paths.publish
+    write_new = paths.write_new
 
-    def publish_or_stop(spark, staged, target):
-        stopping = Path(target).parent.name == table
+    def write_or_stop(spark, path, content):
+        stopping = Path(path).parts[-3:-1] == (table, "_log")
         if after_commit or not stopping:
-            publish(spark, staged, target)
+            write_new(spark, path, content)
         if stopping:
             raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(paths, "publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch.object(paths, "write_new", write_or_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 
+def forbid_renames(monkeypatch, folder):
+    """Make `folder` behave like an object store: tasks cannot rename, and Spark's writer, which would, is refused."""
+    write_parquet = DataFrameWriter.parquet
+
+    class ObjectStore:
+        type_name = "s3"
+
+        def move(self, source, target):
+            raise AssertionError(f"An object store cannot rename {source} to {target}")
+
+        def __getattr__(self, name):
+            return getattr(LocalFileSystem(), name)
+
+    def write_elsewhere(writer, path, **options):
+        assert not path.startswith(folder), "Spark's writer renames its files"
+        write_parquet(writer, path, **options)
+
+    monkeypatch.setattr(TaskFolder, "filesystem", property(lambda _: ObjectStore()))
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_elsewhere)
+
+
+def input_files(frame):
+    return [Path.from_uri(uri) for uri in frame.inputFiles()]
+
+
 def file_times(folder):
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}

@@ -1,17 +1,15 @@
 """Merging plane deliveries and refreshing the samples built from them."""
 
-from pathlib import Path
-
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.builders import catalogue, plane, table
 from tests.compare import rows
-from tests.failures import file_times, stopped_at
+from tests.failures import file_times, input_files, stopped_at
 from voxelmill import Frame
 from voxelmill.plans.refresh import PlaneStore, SampleStore
-from voxelmill.sinks.load_table import LoadTable
 
 
 def rebuilt(deliveries, size):
@@ -91,38 +89,28 @@ def test_shuffled_loads_and_a_stop_end_in_a_full_rebuild(spark, volumes, output)
         store.refresh(2, table(spark, "scan_planes", deliveries[40:85]), volumes)
     store.refresh(3, table(spark, "scan_planes", deliveries[85:90]), volumes)
     assert rows(store.current()) == rebuilt(deliveries[:90], (3, 1, 5))
+    uncompacted = set(input_files(store.current()))
     store.compact()
     assert rows(store.current()) == rebuilt(deliveries[:90], (3, 1, 5))
-    assert all("_merged-1-3" in file for file in store.current().inputFiles())
+    (compacted,) = input_files(store.current())
+    assert compacted not in uncompacted
     store.refresh(4, table(spark, "scan_planes", deliveries[90:]), volumes)
     assert rows(store.current()) == rebuilt(deliveries, (3, 1, 5))
 
 
-def test_a_one_plane_refresh_opens_only_its_own_bucket(spark, volumes, output):
+def test_a_one_plane_refresh_opens_only_the_files_around_it(spark, volumes, object_store):
     first = [plane(1, channel, z, [z % 2, 9]) for channel in ("image", "dist") for z in range(80)]
     second = [plane(1, "image", 40, [50, 9], revision=2)]
-    store = SampleStore(spark, output, Frame(1, 1, 3))
+    store = SampleStore(spark, object_store, Frame(1, 1, 3), file_bytes=500)
     store.refresh(1, table(spark, "scan_planes", first), volumes)
 
-    (bucket,) = spark.read.parquet(f"{output}/planes").where("z = 40").select("bucket").first()
-    files = Path(output).glob("*/load=1/bucket=*/*.parquet")
-    others = {file: file.read_bytes() for file in files if file.parent.name != f"bucket={bucket}"}
-    assert len(others) > 4
+    files = input_files(store.planes.current()) + input_files(store.current())
+    far = (file for file in files if all(abs(z - 40) > 2 for z in pq.ParquetFile(file).read()["z"].to_pylist()))
+    others = {file: file.read_bytes() for file in far}
+    assert len(others) > 0.8 * len(files)
     for file, content in others.items():
         file.write_bytes(bytes(len(content)))
     store.refresh(2, table(spark, "scan_planes", second), volumes)
     for file, content in others.items():
         file.write_bytes(content)
     assert rows(store.current()) == rebuilt(first + second, (1, 1, 3))
-
-
-def test_small_loads_are_merged_without_rewriting_a_large_one(spark, output):
-    stored = LoadTable(spark, output, "id bigint, value bigint", key=("id",), locality=("id",), buckets=2)
-    stored.commit(1, spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
-    for load in range(2, 10):
-        stored.commit(load, spark.range(load % 2, 2).selectExpr("id", f"{load}L AS value"))
-
-    assert rows(stored.latest(spark.range(2))) == [(0, 8, 8), (1, 9, 9)]
-    assert {Path(file).parts[-3] for file in stored.latest().inputFiles()} == {"load=1", "_merged-2-9"}
-    assert stored.expirable() == [f"{output}/load={load}" for load in range(2, 9)]
-    assert rows(stored.rows_of(3)) == [(1, 3)]

@@ -36,7 +36,7 @@ def trace_step_distance(voxels: DataFrame, *, tile_edge: Offset = REGION_EDGE) -
 
     def by_tile(purpose: str, columns: str) -> LoadTable:
         schema = ", ".join([*(f"{name} bigint" for name in TILE_KEY), columns])
-        return LoadTable(spark, fresh_folder(spark, f"scratch/{purpose}"), schema, locality=("volume_id", "tile_z"))
+        return LoadTable(spark, fresh_folder(spark, f"scratch/{purpose}"), schema, locality=TILE_KEY)
 
     tiles = by_tile("distance-tiles", f"cells array<{PATCH_TYPE}>")
     posts = by_tile("border-posts", f"patch {PATCH_TYPE}, from_neighbour boolean")

@@ -1,5 +1,6 @@
 """Folder operations through Hadoop, so that every location Spark can write to works here too."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -41,12 +42,35 @@ def byte_count(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a finished folder its final name, which must be free."""
-    require_new(spark, target)
-    filesystem, source = resolve(spark, staged)
-    if not filesystem.rename(source, resolve(spark, target)[1]):
-        raise OSError(f"Could not rename {staged} to {target}")
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file straight to its name, which must be free."""
+    filesystem, location = resolve(spark, path)
+    try:
+        stream = filesystem.create(location, False)
+        stream.write(content)
+        stream.close()
+    except Py4JJavaError as error:
+        if _kind(error) == "FileAlreadyExistsException":
+            raise FileExistsError(path) from error
+        raise
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """All of a small file. One that does not match its checksum raises ValueError."""
+    filesystem, location = resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if _kind(error) == "ChecksumException":
+            raise ValueError(f"{path} is damaged") from error
+        raise
+    finally:
+        stream.close()
+
+
+def _kind(error: Py4JJavaError) -> str:
+    return error.java_exception.getClass().getSimpleName()
 
 
 def full_name(spark: SparkSession, path: str) -> str:

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from voxelmill import paths
 
+# Tables of version 1 had no commit log, so they would look empty if they were continued.
+_FORMAT_VERSION = 2
+
 
 @dataclass(frozen=True)
 class Output:
@@ -26,7 +29,7 @@ class Output:
         `job` names the job and the settings that shape its output, so that a later run cannot, say, add
         vectors of another frame to a stored table.
         """
-        marker, contents = f"_job-{job}", paths.child_names(spark, root)
+        marker, contents = f"_job-v{_FORMAT_VERSION}-{job}", paths.child_names(spark, root)
         if contents and marker not in contents:
             raise FileExistsError(f"Refusing to continue {root}, which is not the output of {job}")
         paths.make_folder(spark, f"{root}/{marker}")

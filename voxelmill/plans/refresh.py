@@ -9,7 +9,7 @@ from voxelmill.operators.voxels import in_channel
 from voxelmill.plans.layout import Output
 from voxelmill.schema import DIST, IMAGE, PLANE_KEY, SAMPLE_SCHEMA, VOXEL_KEY
 from voxelmill.session import materialize
-from voxelmill.sinks.load_table import BY_SLAB, DEFAULT_BUCKETS, LoadTable
+from voxelmill.sinks.load_table import BY_PLANE, FILE_BYTES, LoadTable
 from voxelmill.sinks.quarantine import QUARANTINE_SCHEMA, rejected_planes
 from voxelmill.sources.plane_feed import check_planes, current_planes
 
@@ -19,9 +19,9 @@ _PLANE_SCHEMA = "volume_id bigint, channel string, z int, x_dim int, y_dim int,
 class PlaneStore:
     """The highest usable revision of every plane delivered so far, signed as delivered."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES):
         output, schema = Output(folder), f"{_PLANE_SCHEMA}, action string"
-        self.table = LoadTable(spark, output.planes, schema, key=PLANE_KEY, locality=BY_SLAB, buckets=buckets)
+        self.table = LoadTable(spark, output.planes, schema, key=PLANE_KEY, locality=BY_PLANE, file_bytes=file_bytes)
         self.quarantine = LoadTable(spark, output.quarantine, QUARANTINE_SCHEMA)
 
     def next_load(self) -> int:
@@ -31,7 +31,7 @@ class PlaneStore:
     def merge(self, load: int, deliveries: DataFrame, volumes: DataFrame) -> None:
         """Store the delivered planes that are new or raise a revision. Load numbers rise from 1.
 
-        Of the stored table, only the keys and revisions in the buckets of these planes are read.
+        Of the stored table, only the keys and revisions in the files that may hold these planes are read.
         """
         if load < self.table.next_load() and not self.table.has_load(load):
             raise ValueError(f"A new load must be numbered {self.table.next_load()} or higher, not {load}")
@@ -55,14 +55,14 @@ class PlaneStore:
 class SampleStore:
     """Unturned samples that follow a `PlaneStore`. Each load holds the samples that its planes changed.
 
-    Both tables are divided into `buckets` by volume and slab of planes, and a refresh reads only those it touches.
+    Both tables are sorted by volume and plane into files of about `file_bytes`. A refresh opens only those it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, frame: Frame, buckets: int = DEFAULT_BUCKETS):
-        output, self.frame = Output.continued(spark, folder, f"sample-store-{frame}-{buckets}-buckets"), frame
+    def __init__(self, spark: SparkSession, folder: str, frame: Frame, file_bytes: int = FILE_BYTES):
+        output, self.frame = Output.continued(spark, folder, f"sample-store-{frame}"), frame
         schema = f"{SAMPLE_SCHEMA}, change_type string"
-        self.planes = PlaneStore(spark, folder, buckets)
-        self.table = LoadTable(spark, output.samples, schema, key=VOXEL_KEY, locality=BY_SLAB, buckets=buckets)
+        self.planes = PlaneStore(spark, folder, file_bytes)
+        self.table = LoadTable(spark, output.samples, schema, key=VOXEL_KEY, locality=BY_PLANE, file_bytes=file_bytes)
 
     def refresh(self, load: int, deliveries: DataFrame, volumes: DataFrame) -> None:
         """Merge `deliveries` into the planes and apply the inserts, updates and deletes that follow.
@@ -92,17 +92,26 @@ class SampleStore:
         if not applied:
             return planes_to_samples(self.planes.table.latest(), self.frame).withColumn("change_type", F.lit("insert"))
 
-        changed = self.planes.table.history().where(F.col("load") > applied[-1])
-        affected = materialize(self._within_reach(changed).select("volume_id", "z").distinct(), "affected-planes")
-        needed = self._within_reach(affected.withColumn("channel", F.explode(F.lit([IMAGE, DIST]))))
-        stored = _without_deleted(self.table.latest(affected))
-        return _differences(stored, planes_to_samples(self.planes.table.latest(needed), self.frame))
-
-    def _within_reach(self, planes: DataFrame) -> DataFrame:
-        """Each plane key, and for an image plane also the keys of those that share a frame with it."""
-        reach = F.when(in_channel(IMAGE), self.frame.radii[2]).otherwise(0)
-        depths = F.sequence(F.col("z") - reach, F.col("z") + reach)
-        return planes.select("volume_id", "channel", F.explode(depths).alias("z"))
+        changed = self.planes.table.history(within={"load": (applied[-1] + 1, self.planes.table.next_load())})
+        affected = materialize(affected_planes(changed, self.frame), "affected-planes")
+        planes = self.planes.table.latest(needed_planes(affected, self.frame))
+        return _differences(_without_deleted(self.table.latest(affected)), planes_to_samples(planes, self.frame))
+
+
+def affected_planes(changed: DataFrame, frame: Frame) -> DataFrame:
+    """The volume_id and z of every plane whose samples may differ once these planes have changed."""
+    return _within_reach(changed, frame).select("volume_id", "z").distinct()
+
+
+def needed_planes(affected: DataFrame, frame: Frame) -> DataFrame:
+    """The keys of the planes from which the samples of `affected`, and no others, are built."""
+    return _within_reach(affected.withColumn("channel", F.explode(F.lit([IMAGE, DIST]))), frame)
+
+
+def _within_reach(planes: DataFrame, frame: Frame) -> DataFrame:
+    """Each plane key, and for an image plane also the keys of those that share a frame with it."""
+    reach = F.when(in_channel(IMAGE), frame.radii[2]).otherwise(0)
+    return planes.select("volume_id", "channel", F.explode(F.sequence(F.col("z") - reach, F.col("z") + reach)).alias("z"))
 
 
 def _without_deleted(latest: DataFrame) -> DataFrame:

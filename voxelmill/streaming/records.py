@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from voxelmill.functions.labels import label_of
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, IMAGE, VOXEL_KEY
-from voxelmill.sinks.load_table import BY_SLAB, LoadTable
+from voxelmill.sinks.load_table import BY_PLANE, LoadTable
 from voxelmill.sinks.quarantine import rejected_records
 from voxelmill.sources.records import parse_records, record_byte
 from voxelmill.streaming.job import StreamingJob, commit_state_changes
@@ -27,7 +27,7 @@ class ChannelJoinStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, "joined-voxels")
         schema = "volume_id bigint, x int, y int, z int, brightness int, distance int, label string"
-        self.voxels = LoadTable(spark, f"{folder}/voxels", schema, key=VOXEL_KEY, locality=BY_SLAB)
+        self.voxels = LoadTable(spark, f"{folder}/voxels", schema, key=VOXEL_KEY, locality=BY_PLANE)
 
     def result(self) -> DataFrame:
         """The joined and labelled voxels."""

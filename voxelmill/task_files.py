@@ -4,7 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
 
 import pyarrow as pa
@@ -13,6 +13,14 @@ from pyspark.sql import SparkSession
 
 from voxelmill.paths import full_uri
 
+# Arrow's names for the file systems that can rename.
+_RENAMING = ("local", "hdfs")
+
+
+def hidden_beside(name: str) -> str:
+    """An unused name in the same folder, which readers skip."""
+    return posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.tmp")
+
 
 class TaskFolder:
     """A folder on one of Arrow's file systems. Only its URI travels, so each task connects with its own credentials."""
@@ -55,10 +63,34 @@ class TaskFolder:
     @contextmanager
     def create_whole(self, name: str) -> Iterator[pa.NativeFile]:
         """A new file that stays under a hidden name until the block has ended well."""
-        staged = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.tmp")
+        staged = hidden_beside(name)
         with self.create(staged) as stream:
             yield stream
-        self.filesystem.move(self.path(staged), self.path(name))
+        self.publish(staged, name)
+
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file."""
+        return self.filesystem.get_file_info(self.path(name)).is_file
+
+    def publish(self, staged: str, name: str) -> None:
+        """Give a finished file from `hidden_beside` its name, all at once. A task that is retried may repeat this.
+
+        An object store cannot rename, but it copies an object by itself and shows the copy only when it is whole.
+        """
+        try:
+            if self.filesystem.type_name in _RENAMING:
+                self.filesystem.move(self.path(staged), self.path(name))
+            else:
+                self.filesystem.copy_file(self.path(staged), self.path(name))
+                self.discard(staged)
+        except OSError:
+            if self.exists(staged) or not self.exists(name):
+                raise
+
+    def discard(self, staged: str) -> None:
+        """Remove a file from `hidden_beside` that has served its purpose, unless an earlier attempt has."""
+        with suppress(FileNotFoundError):
+            self.filesystem.delete_file(self.path(staged))
 
     @cached_property
     def _connection(self) -> tuple[FileSystem, str]:
