@@ -3,9 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voxelmill.functions.boxes import Box
 from voxelmill.functions.frames import Frame
 from voxelmill.functions.values import Mode
 from voxelmill.learning import queries as learning_queries
@@ -13,8 +16,10 @@ from voxelmill.operators import queries as operator_queries
 from voxelmill.operators.planes import signed_planes
 from voxelmill.plans import conversion, ingest, launch, training_set
 from voxelmill.plans import queries as job_queries
+from voxelmill.plans.compaction import DailyTrainingSet
 from voxelmill.plans.refresh import SampleStore
 from voxelmill.plans.resume import ResumableConversion, ResumableTrainingSet
+from voxelmill.plans.versions import VersionedTrainingSet
 from voxelmill.reports import queries as report_queries
 from voxelmill.session import build_session, materialize
 from voxelmill.sources import queries as source_queries
@@ -108,6 +113,28 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         store.compact()
 
 
+def _commit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Commit a data folder's plane deliveries as a version of a training set."""
+    data, store = DataFolder(spark, args.input), VersionedTrainingSet(spark, args.output, Frame(*args.size))
+    deliveries = data.table("scan_planes")
+    if args.before is not None:
+        deliveries = deliveries.where(F.col("received_at") < args.before)
+    store.commit(args.version, deliveries, data.volumes())
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the samples of a data folder's voxels to a training set, as one load for each new day."""
+    data, store = DataFolder(spark, args.input), DailyTrainingSet(spark, args.output, Frame(*args.size))
+    store.add_days(data.voxels(), data.volumes().where(F.col("registered_at") < args.before))
+    if args.compact is not None:
+        store.compact(args.compact)
+
+
+def _box(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the samples in a box of positions out of a training set that daily has stored."""
+    DailyTrainingSet(spark, args.input, Frame(*args.size)).samples(Box(args.x, args.y, args.z)).write.parquet(args.output)
+
+
 def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run every sound request in a data folder and print what each wrote."""
     data = DataFolder(spark, args.input)
@@ -142,6 +169,14 @@ def _integer(least: int, most: int = 2**31 - 1) -> Callable[[str], int]:
     return integer
 
 
+def _megabytes(text: str) -> int:
+    return _integer(1, 1024)(text) << 20
+
+
+def _start_of_day(text: str) -> datetime:
+    return datetime.combine(date.fromisoformat(text), time(), UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voxelmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -178,6 +213,14 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest)
     add(_export)
     add(_refresh, with_size=True).add_argument("--compact", action="store_true", help="then merge all stored loads")
+    commit, daily, box = (add(handler, with_size=True) for handler in (_commit, _daily, _box))
+    day, today = {"type": _start_of_day, "metavar": "YYYY-MM-DD"}, str(datetime.now(UTC).date())
+    commit.add_argument("--version", type=_integer(1), required=True, help="its number; repeating one changes nothing")
+    commit.add_argument("--before", **day, help="leave out what was received from this UTC day on")
+    daily.add_argument("--before", **day, default=today, help="the first UTC day that is not complete (today)")
+    daily.add_argument("--compact", type=_megabytes, metavar="MB", help="then rewrite all loads as files of this size")
+    for axis in Box._fields:
+        box.add_argument(f"--{axis}", nargs=2, type=int, required=True, metavar=("LEAST", "GREATEST"))
     add(_launch)
     stream = add(_stream, names={name: job_type for name, (job_type, _, _) in _STREAMS.items()})
     stream.add_argument("--size", default=(3, 3, 3), **size)

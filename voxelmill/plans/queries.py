@@ -3,18 +3,23 @@
 Each call writes to a new folder inside the cluster's shared folder.
 """
 
+import functools
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxelmill.functions.boxes import Box
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
 from voxelmill.operators.samples import augment
 from voxelmill.plans import conversion, ingest, launch, training_set
+from voxelmill.plans.compaction import DailyTrainingSet
 from voxelmill.plans.refresh import PlaneStore, SampleStore
 from voxelmill.plans.resume import ResumableConversion, ResumableTrainingSet
-from voxelmill.reports.vectors import sample_totals
+from voxelmill.plans.versions import VersionedTrainingSet
+from voxelmill.reports.vectors import sample_checksums, sample_totals
 from voxelmill.schema import SHAPE
 from voxelmill.session import fresh_folder
 from voxelmill.sinks.samples import write_sample_text
@@ -23,6 +28,7 @@ from voxelmill.sources.tables import DataFolder
 
 # Incremental jobs run twice: first on what had arrived before this instant, then on the rest.
 CUTOFF = datetime(2025, 3, 15, tzinfo=UTC)
+WEEK_ENDS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (8, 15, 22))
 
 
 def _convert(spark: SparkSession, data_dir: str, mode: Mode) -> DataFrame:
@@ -168,3 +174,36 @@ def resume_training_set(spark: SparkSession, data_dir: str, cutoff: datetime = C
     totals = sample_totals(job.samples.history())
     counts = totals.drop("volume_id", "variant").columns
     return totals.join(job.finished(), "volume_id").select("volume_id", "variant", "written_in_run", *counts)
+
+
+def commit_training_versions(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = WEEK_ENDS, abandoned: Sequence[int] = (3,)
+) -> DataFrame:
+    """Commit a version of the 3x3x5 training set at each of `cutoffs` and one after them, and total each as stored.
+
+    The versions in `abandoned` are first written without being committed, to rehearse the recovery from a stop.
+    """
+    data = DataFolder(spark, data_dir)
+    store, volumes = VersionedTrainingSet(spark, fresh_folder(spark, "versions"), Frame(3, 3, 5)), data.volumes()
+    first_seen_by = sum((F.when(F.col("received_at") < cutoff, 0).otherwise(1) for cutoff in cutoffs), F.lit(1))
+    for version in range(1, len(cutoffs) + 2):
+        deliveries = data.table("scan_planes").where(first_seen_by == version)
+        if version in abandoned:
+            store.prepare(version, deliveries, volumes)
+        store.commit(version, deliveries, volumes)
+
+    per_variant = (sample_totals(store.read(number)).withColumn("version", F.lit(number)) for number in store.versions())
+    totals = functools.reduce(DataFrame.union, per_variant).drop("variant")
+    counts = totals.drop("version", "volume_id").columns
+    return totals.groupBy("version", "volume_id").agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def compact_training_set(
+    spark: SparkSession, data_dir: str, file_bytes: int = 8 << 20, box: Box = Box(x=(4, 11), y=(2, 7), z=(1, 3))
+) -> DataFrame:
+    """Store the 3x3x3 samples day by day, compact them, and give checksums of the whole table and of one box."""
+    data, store = DataFolder(spark, data_dir), DailyTrainingSet(spark, fresh_folder(spark, "training-set"), CUBE)
+    store.add_days(data.voxels(), data.volumes())
+    store.compact(file_bytes)
+    in_box = sample_checksums(store.samples(box)).toDF("volume_id", "variant", "box_count", "box_checksum")
+    return sample_checksums(store.samples()).join(in_box, ["volume_id", "variant"], "left").fillna(0)

@@ -9,7 +9,7 @@ from voxelmill.operators.sql import (
     samples,
     unsigned_voxels,
 )
-from voxelmill.sources.sql import as_int, compat_tokens, current_planes, record_voxels, text_status
+from voxelmill.sources.sql import as_int, compat_tokens, current_planes, record_voxels, text_status, usable_planes
 
 _CUTOFF = "TIMESTAMPTZ '2025-03-15 00:00:00+00'"
 
@@ -142,3 +142,28 @@ RESUME_TRAINING_SET = f"""WITH {text_sample_totals}
 SELECT volume_id, variant, if(modified_at < {_CUTOFF}, 1, 2) AS written_in_run,
        sample_count, foreground_count, cell_count, cell_sum
 FROM totals JOIN text_status USING (volume_id)"""
+
+
+def _version_totals(version: int, end: str) -> str:
+    return f"""(WITH seen_planes AS (
+    FROM usable_planes WHERE received_at < TIMESTAMPTZ '{end}'
+    QUALIFY revision = max(revision) OVER (PARTITION BY volume_id, channel, z)
+), {plane_voxels("seen_planes")}, {channels}
+SELECT {version} AS version, volume_id, count(*) AS sample_count,
+       count(*) FILTER (label = 'foreground') AS foreground_count,
+       sum(len(neighbours))::BIGINT AS cell_count, sum(list_sum(neighbours))::BIGINT AS cell_sum
+FROM ({oriented_samples((1, 1, 2))}) GROUP BY volume_id)"""
+
+
+_VERSION_ENDS = ("2025-03-08 00:00:00+00", "2025-03-15 00:00:00+00", "2025-03-22 00:00:00+00", "infinity")
+
+COMMIT_TRAINING_VERSIONS = f"""WITH {usable_planes}
+{" UNION ALL ".join(_version_totals(*version) for version in enumerate(_VERSION_ENDS, start=1))}"""
+
+COMPACT_TRAINING_SET = f"""WITH {unsigned_voxels}
+SELECT volume_id, variant, count(*) AS sample_count, sum(weighted)::BIGINT AS checksum,
+       count(*) FILTER (in_box) AS box_count, coalesce(sum(weighted) FILTER (in_box), 0)::BIGINT AS box_checksum
+FROM (SELECT volume_id, variant, list_sum(list_transform(neighbours, lambda cell, place: cell * place)) AS weighted,
+             x BETWEEN 4 AND 11 AND y BETWEEN 2 AND 7 AND z BETWEEN 1 AND 3 AS in_box
+      FROM ({oriented_samples((1, 1, 1))}))
+GROUP BY ALL"""

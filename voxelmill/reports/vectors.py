@@ -78,3 +78,12 @@ def sample_totals(samples: DataFrame) -> DataFrame:
         F.sum(F.size("neighbours")).alias("cell_count"),
         F.sum(cell_sum).alias("cell_sum"),
     )
+
+
+def sample_checksums(samples: DataFrame) -> DataFrame:
+    """Per volume and variant, the `sample_count` and a `checksum` that also depends on the order within vectors."""
+    weighted = F.transform("neighbours", lambda cell, index: cell.cast("long") * (index + 1))
+    checksum = F.aggregate(weighted, F.lit(0).cast("long"), lambda total, term: total + term)
+    return samples.groupBy("volume_id", "variant").agg(
+        F.count("*").alias("sample_count"), F.sum(checksum).alias("checksum")
+    )
