@@ -1,10 +1,41 @@
 """Helpers for the Arrow batches that a task is handed."""
 
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_schema(fields: str) -> pa.Schema:
+    """Arrow's form of a schema in DDL."""
+    return to_arrow_schema(StructType.fromDDL(fields))
+
+
+def with_columns(batch: pa.RecordBatch, rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """`batch` with the columns of `schema` added, from one tuple for each of its rows."""
+    for number, field in enumerate(schema):
+        batch = batch.append_column(field, pa.array([row[number] for row in rows], field.type))
+    return batch
+
+
+def per_row(rows: DataFrame, act: Callable[[dict], tuple | None], fields: str | None = None) -> DataFrame:
+    """`act` on each of `rows`, which stand for whole files or parts of them, and add the `fields` that it returns."""
+    schema = arrow_schema(fields) if fields else pa.schema([])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield with_columns(batch, list(map(act, batch.to_pylist())), schema)
+
+    return rows.mapInArrow(run, f"{rows.schema.toDDL()}, {fields}" if fields else rows.schema)
+
+
+def run_through(rows: DataFrame) -> None:
+    """Compute all of `rows` for what their tasks do, and keep none."""
+    rows.write.format("noop").mode("append").save()
 
 
 def equal_runs(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:

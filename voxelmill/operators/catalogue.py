@@ -29,19 +29,19 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 
 
 def join_by_volume(
-    rows: DataFrame, per_volume: DataFrame, how: str = "inner", columns: Sequence[str] = ("*",)
+    rows: DataFrame, per_volume: DataFrame, how: str = "inner", columns: Sequence[str] = ("*",), spread_by: str = "z"
 ) -> DataFrame:
-    """Join `rows`, which have a z and may be a stream, to a few `columns` of a table with one row per volume_id.
+    """Join `rows`, which may be a stream, to a few `columns` of a table with one row per volume_id.
 
     One volume can hold a large share of all rows, so they are never shuffled by volume_id alone. `per_volume`
-    is broadcast if it is small. Otherwise the join is salted with z, which spreads a volume's planes over many
-    tasks. Either way `rows` are read once and give the same result.
+    is broadcast if it is small. Otherwise the join is salted with their column `spread_by`, which spreads a volume
+    over many tasks. Either way `rows` are read once and give the same result.
     """
     facts = per_volume.select(*columns)
     if _fits_broadcast(per_volume):
         return rows.join(F.broadcast(facts), "volume_id", how)
     copies = facts.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    salted = rows.withColumn("salt", F.pmod(F.hash("z"), F.lit(_SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     return salted.join(copies.hint("merge"), ["volume_id", "salt"], how).drop("salt")
 
 

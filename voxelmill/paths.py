@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that every location Spark can write to works here too."""
 
+from collections.abc import Sequence
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -69,6 +71,23 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the file system can join files by itself."""
+    filesystem, location = resolve(spark, folder)
+    return filesystem.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, target: str, sources: Sequence[str]) -> None:
+    """Have the file system join files into a new one in the same folder. It may use them up."""
+    write_new(spark, target, b"")
+    if sources:
+        filesystem, location = resolve(spark, target)
+        locations = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(sources))
+        for number, source in enumerate(sources):
+            locations[number] = resolve(spark, source)[1]
+        filesystem.concat(location, locations)
+
+
 def _kind(error: Py4JJavaError) -> str:
     return error.java_exception.getClass().getSimpleName()
 

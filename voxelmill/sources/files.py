@@ -33,7 +33,7 @@ def read_stack_files(spark: SparkSession, location: str, reader: Reader | None =
     which is how very many small files are best kept.
     """
     reader = of_any_age(reader or spark.read)
-    if _is_packed(location):
+    if is_packed(location):
         return reader.schema(STACK_FILE_SCHEMA).parquet(location)
     return _read_folder(spark, location, reader)
 
@@ -41,12 +41,13 @@ def read_stack_files(spark: SparkSession, location: str, reader: Reader | None =
 def read_text_files(spark: SparkSession, location: str, reader: Reader | None = None) -> DataFrame:
     """`read_stack_files` for a folder of text files. Each file is read whole."""
     reader = of_any_age(reader or spark.read)
-    if _is_packed(location):
+    if is_packed(location):
         return reader.schema(TEXT_FILE_SCHEMA).parquet(location)
     return _read_folder(spark, location, reader).select("path", "modified_at", F.col("content").cast("string"))
 
 
-def _is_packed(location: str) -> bool:
+def is_packed(location: str) -> bool:
+    """Whether a location is a table with one row per file, rather than a folder."""
     return location.rstrip("/").endswith(".parquet")
 
 
@@ -74,13 +75,13 @@ class FileWaves:
 
     def __init__(self, files: DataFrame, location: str, waves: DataFrame):
         self._files, self._location = files, location
-        known = files if _is_packed(location) else files.select("path")
+        known = files if is_packed(location) else files.select("path")
         self._staged = materialize(known.join(waves.distinct(), "path"), "file-waves", partition_by=["wave"])
 
     def open(self, wave: int) -> DataFrame:
         """The files of one wave, with their content."""
         spark, share = self._files.sparkSession, self._staged.where(F.col("wave") == wave).drop("wave")
-        if _is_packed(self._location):
+        if is_packed(self._location):
             return share
         names = [row.path for row in share.collect()]
         if not names:

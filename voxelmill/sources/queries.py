@@ -9,6 +9,8 @@ from voxelmill.sources import stacks, volume_text
 from voxelmill.sources.files import read_stack_files, read_text_files
 from voxelmill.sources.inventory import STACKS, TEXTS
 from voxelmill.sources.records import parse_records
+from voxelmill.sources.split_text import SplitTexts
+from voxelmill.sources.stack_pages import StackPages
 from voxelmill.sources.tables import DataFolder
 
 
@@ -57,6 +59,13 @@ def read_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return unsigned_planes(stacks.stack_planes(_checked_stacks(DataFolder(spark, data_dir), Mode.GEOMETRIC)))
 
 
+def read_stacks_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_stacks` for stacks of any depth: each task fetches and decodes one page at a time."""
+    data = DataFolder(spark, data_dir)
+    pages = StackPages(data.volumes(), data.location("stack_files"))
+    return unsigned_planes(pages.planes(pages.checked))
+
+
 def read_stacks_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of every sound stack as signed bytes, with oversized pages cut to their leading bytes."""
     return stacks.stack_planes(_checked_stacks(DataFolder(spark, data_dir), Mode.COMPAT))
@@ -79,6 +88,13 @@ def read_volume_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return unsigned_planes(volume_text.text_planes(_checked_texts(DataFolder(spark, data_dir), Mode.GEOMETRIC)))
 
 
+def read_volume_text_in_ranges(spark: SparkSession, data_dir: str, split_bytes: int = 1 << 20) -> DataFrame:
+    """`read_volume_text` for files of any size: each task reads `split_bytes` of a file at a time."""
+    data = DataFolder(spark, data_dir)
+    texts = SplitTexts(data.volumes(), data.location("volume_texts"), split_bytes=split_bytes)
+    return unsigned_planes(texts.planes(texts.checked))
+
+
 def read_volume_text_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole planes of each text file's first two sections, with the numbers as written."""
     return volume_text.text_planes(_checked_texts(DataFolder(spark, data_dir), Mode.COMPAT))

@@ -138,6 +138,8 @@ GROUP BY ALL"""
 
 READ_VOLUME_TEXT = f"WITH {text_status} {_TOKENS_AS_PLANES}"
 
+READ_VOLUME_TEXT_IN_RANGES = READ_VOLUME_TEXT
+
 READ_VOLUME_TEXT_COMPAT = f"WITH {compat_tokens} {_TOKENS_AS_PLANES}"
 
 PARSE_VOXEL_RECORDS = f"""WITH {parsed_records}

@@ -84,13 +84,16 @@ def _decode(content: bytes | None, x_dim: int, y_dim: int, mode: Mode, any_encod
         pages = read_tiff(content, any_encoding)
     except UnreadableImage:
         return UNSUPPORTED_FORMAT, None, None
-    if mode == Mode.COMPAT:
-        fits = all(page.size >= x_dim * y_dim for page in pages)
-    else:
-        fits = all(page.shape == (y_dim, x_dim, 1) for page in pages)
-    if not fits:
+    planes = [as_plane(page, x_dim, y_dim, mode) for page in pages]
+    if any(plane is None for plane in planes):
         return SHAPE_MISMATCH, len(pages), None
-    return OK, len(pages), [page.ravel()[: x_dim * y_dim].view(np.int8) for page in pages]
+    return OK, len(pages), planes
+
+
+def as_plane(page: np.ndarray, x_dim: int, y_dim: int, mode: Mode) -> np.ndarray | None:
+    """A decoded page as the signed bytes of a plane, or None if it does not have the shape that `mode` asks for."""
+    fits = page.size >= x_dim * y_dim if mode == Mode.COMPAT else page.shape == (y_dim, x_dim, 1)
+    return page.ravel()[: x_dim * y_dim].view(np.int8) if fits else None
 
 
 def decode_stacks(stacks: DataFrame, mode: Mode = Mode.GEOMETRIC, any_encoding: bool = False) -> DataFrame:

@@ -3,6 +3,8 @@
 import struct
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Protocol
 
 import numpy as np
 
@@ -25,48 +27,72 @@ class UnreadableImage(ValueError):
     """The file is damaged, or in a form that is not supported."""
 
 
-def read_tiff(content: bytes, any_encoding: bool = False) -> list[np.ndarray]:
+class Content(Protocol):
+    """A file's bytes, or anything that fetches them slice by slice."""
+
+    def __len__(self) -> int: ...
+
+    def __getitem__(self, span: slice) -> bytes: ...
+
+
+def read_tiff(content: Content, any_encoding: bool = False) -> list[np.ndarray]:
     """All pages as arrays of bytes indexed [row, column, sample]. One bad page makes the file unreadable.
 
     Pages must be grey and uncompressed or Deflate. `any_encoding` also admits colour, LZW and PackBits.
     """
+    return [read_page(content, offset, any_encoding) for offset in page_offsets(content)]
+
+
+def page_offsets(content: Content) -> Iterator[int]:
+    """Where each page's directory starts. Only the links between the directories are read."""
+    with _as_unreadable():
+        order, visited = _BYTE_ORDERS[content[:4]], set()
+        (start,) = struct.unpack(f"{order}I", _cut(content, 4, 4))
+        if not start:
+            raise UnreadableImage("no pages")
+        while start:
+            if start in visited:
+                raise UnreadableImage("the pages form a loop")
+            visited.add(start)
+            yield start
+            (entries,) = struct.unpack(f"{order}H", _cut(content, start, 2))
+            (start,) = struct.unpack(f"{order}I", _cut(content, start + 2 + 12 * entries, 4))
+
+
+def read_page(content: Content, offset: int, any_encoding: bool = False) -> np.ndarray:
+    """The page at one of the `page_offsets`. Nothing of any other page is read."""
+    with _as_unreadable():
+        return _raster(content, _directory(content, offset), any_encoding)
+
+
+@contextmanager
+def _as_unreadable() -> Iterator[None]:
     try:
-        pages = [_read_page(content, tags, any_encoding) for tags in _directories(content)]
+        yield
     except (LookupError, ValueError, OverflowError, struct.error, zlib.error) as error:
         raise UnreadableImage(repr(error)) from error
-    if not pages:
-        raise UnreadableImage("no pages")
-    return pages
 
 
-def _cut(content: bytes, start: int, length: int) -> bytes:
+def _cut(content: Content, start: int, length: int) -> bytes:
     if start + length > len(content):
         raise UnreadableImage("the file is cut off")
     return content[start : start + length]
 
 
-def _directories(content: bytes) -> Iterator[Tags]:
-    """The integer tags of each page."""
-    order = _BYTE_ORDERS[content[:4]]
-    (start,) = struct.unpack_from(f"{order}I", content, 4)
-    visited = set()
-    while start:
-        if start in visited:
-            raise UnreadableImage("the pages form a loop")
-        visited.add(start)
-        (entries,) = struct.unpack_from(f"{order}H", content, start)
-        tags = {}
-        for tag, kind, count, data in struct.iter_unpack(f"{order}HHI4s", _cut(content, start + 2, 12 * entries)):
-            length = count * _FIELD_BYTES.get(kind, 0)
-            if length > len(data):
-                data = _cut(content, *struct.unpack(f"{order}I", data), length)
-            if kind in _INTEGER_CODES:
-                tags[tag] = struct.unpack_from(f"{order}{count}{_INTEGER_CODES[kind]}", data)
-        yield tags
-        (start,) = struct.unpack_from(f"{order}I", content, start + 2 + 12 * entries)
-
-
-def _read_page(content: bytes, tags: Tags, any_encoding: bool) -> np.ndarray:
+def _directory(content: Content, start: int) -> Tags:
+    """The integer tags of one page."""
+    order, tags = _BYTE_ORDERS[content[:4]], {}
+    (entries,) = struct.unpack(f"{order}H", _cut(content, start, 2))
+    for tag, kind, count, data in struct.iter_unpack(f"{order}HHI4s", _cut(content, start + 2, 12 * entries)):
+        length = count * _FIELD_BYTES.get(kind, 0)
+        if length > len(data):
+            data = _cut(content, *struct.unpack(f"{order}I", data), length)
+        if kind in _INTEGER_CODES:
+            tags[tag] = struct.unpack_from(f"{order}{count}{_INTEGER_CODES[kind]}", data)
+    return tags
+
+
+def _raster(content: Content, tags: Tags, any_encoding: bool) -> np.ndarray:
     def setting(tag: int, default: int = 1) -> int:
         return tags.get(tag, (default,))[0]
 

@@ -21,7 +21,7 @@ BAD_TOKEN = "bad_token"
 
 ENDING = r"image\.txt"
 
-_BYTE_PATTERN = integer_pattern(-128, 255)
+BYTE_PATTERN = integer_pattern(-128, 255)
 
 
 def catalogue_from_names(files: DataFrame, x_dim: int, y_dim: int) -> DataFrame:
@@ -42,14 +42,15 @@ def expected_texts(volumes: DataFrame) -> DataFrame:
     return volumes.select("volume_id", *SHAPE, F.col("text_path").alias("path")).dropna(subset="path")
 
 
-def _terminated(section: Column) -> Column:
+def terminated(section: Column) -> Column:
     """The section without trailing empty tokens, and with exactly one comma after every token."""
     sound = section.endswith(",") & ~section.endswith(",,")
     mended = F.concat(F.regexp_replace(section, r"(?<!,),++\z", ""), F.lit(","))
     return F.when(section.rlike("[^,]"), F.when(sound, section).otherwise(mended)).otherwise("")
 
 
-def _token_count(section: Column) -> Column:
+def token_count(section: Column) -> Column:
+    """The number of tokens in a text that has a comma after each."""
     return F.octet_length(section) - F.octet_length(F.replace(section, F.lit(","), F.lit("")))
 
 
@@ -78,10 +79,10 @@ def parse_texts(texts: DataFrame, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
     else:
         has_sections = F.size(sections) == 2
     fault = F.when(sections.isNull() | (sections == F.lit([""])), MISSING_OR_EMPTY).when(~has_sections, BAD_SECTIONS)
-    image, dist = (_terminated(F.get(sections, number)) for number in range(2))
+    image, dist = (terminated(F.get(sections, number)) for number in range(2))
     separated = split.select(*others, computed_once(fault=fault, image=image, dist=dist))
     counted = separated.select(
-        "*", computed_once(image_tokens=_token_count(F.col(IMAGE)), dist_tokens=_token_count(F.col(DIST)))
+        "*", computed_once(image_tokens=token_count(F.col(IMAGE)), dist_tokens=token_count(F.col(DIST)))
     )
 
     def is_whole(channel: str) -> Column:
@@ -91,7 +92,7 @@ def parse_texts(texts: DataFrame, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
     def is_numeric(channel: str) -> Column:
         if mode == Mode.COMPAT:
             return F.forall(_whole_planes(F.col(channel)), lambda plane: _all_tokens_match(plane, INT32_PATTERN))
-        return _all_tokens_match(F.col(channel), _BYTE_PATTERN)
+        return _all_tokens_match(F.col(channel), BYTE_PATTERN)
 
     def depth(channel: str) -> Column:
         planes = quotient(F.col(f"{channel}_tokens"), plane_size()).cast("int")

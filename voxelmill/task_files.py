@@ -15,6 +15,7 @@ from voxelmill.paths import full_uri
 
 # Arrow's names for the file systems that can rename.
 _RENAMING = ("local", "hdfs")
+_BLOCK_BYTES = 8 << 20
 
 
 def hidden_beside(name: str) -> str:
@@ -42,6 +43,11 @@ class TaskFolder:
         """The file system that holds the folder."""
         return self._connection[0]
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system can open the files itself, under their `path`."""
+        return self.filesystem.type_name == "local"
+
     def path(self, name: str) -> str:
         """What `filesystem` calls the entry with this relative name."""
         return f"{self._connection[1]}/{name}"
@@ -55,6 +61,13 @@ class TaskFolder:
         with self.open(name) as file:
             return file.read()
 
+    def blocks(self, name: str, start: int = 0, stop: int | None = None) -> Iterator[bytes]:
+        """A file of any size, or a range of it, a few megabytes at a time."""
+        with self.open(name) as file:
+            stop = file.size() if stop is None else stop
+            for offset in range(start, stop, _BLOCK_BYTES):
+                yield file.read_at(min(_BLOCK_BYTES, stop - offset), offset)
+
     def create(self, name: str) -> pa.NativeFile:
         """A new file for writing, under its final name from the start."""
         self.filesystem.create_dir(posixpath.dirname(self.path(name)))
