@@ -1,13 +1,26 @@
 """The writer of named text files."""
 
 import hashlib
+import zlib
 from pathlib import Path
 
+import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.builders import catalogue, planes, random_cells, volume_text, voxels
 from tests.compare import rows
-from voxelmill.sinks import text_files
+from tests.failures import forbid_renames
+from voxelmill import paths
+from voxelmill.functions.frames import CUBE
+from voxelmill.operators.samples import augment
+from voxelmill.sinks import multipart, text_files
+from voxelmill.sinks.samples import write_sample_text
+from voxelmill.sinks.volume_text import write_volume_text
+from voxelmill.task_files import TaskFolder
 
 EXPECTED = {f"ü {file}/50%.txt": "".join(f"{n}ä," for n in range(file, 60_000, 2)).encode() for file in range(2)}
 
@@ -26,7 +39,9 @@ def test_pieces_are_joined_in_order_under_their_exact_names(spark, tmp_path):
     folder = str(tmp_path / "ö 100%")
     written = text_files.write_text_files(pieces(spark), folder)
     assert visible_files(folder) == EXPECTED
-    assert rows(written) == [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in EXPECTED.items()]
+    assert rows(text_files.with_sha256(written, folder)) == [
+        (name, len(data), zlib.crc32(data), hashlib.sha256(data).hexdigest()) for name, data in EXPECTED.items()
+    ]
 
 
 def test_a_task_lost_in_mid_file_leaves_only_a_hidden_remnant(spark, output, monkeypatch):
@@ -42,3 +57,82 @@ def test_a_task_lost_in_mid_file_leaves_only_a_hidden_remnant(spark, output, mon
     assert text_files.write_text_files(pieces(spark), output).count() == len(EXPECTED)
     assert visible_files(output) == EXPECTED
     assert list(Path(output).glob("*/.*.tmp"))
+
+
+@given(st.binary(max_size=300), st.binary(max_size=300))
+def test_checksums_of_parts_combine(first, second):
+    assert multipart.crc_followed_by(zlib.crc32(first), len(second)) ^ zlib.crc32(second) == zlib.crc32(first + second)
+
+
+def in_parts(whole):
+    """Parts with one section and with two, whose numbers lie far apart, and one that is empty."""
+    section, place = (F.col("position") >= 35_000).cast("int"), F.col("position") % 35_000
+    parted = whole.withColumns({"section": section, "part": F.floor(place / 5000) * 700})
+    return parted.union(parted.where("position = 0").withColumns({"part": F.lit(-1), "text": F.lit("")}))
+
+
+@pytest.mark.parametrize("file_system", ["mounted", "concatenating", "object store"])
+def test_parts_are_put_together_on_any_file_system(spark, output, monkeypatch, file_system):
+    resolve = paths.resolve
+    if file_system != "mounted":
+        forbid_renames(monkeypatch, output)
+    if file_system == "concatenating":
+        monkeypatch.setattr(paths, "resolve", lambda *place: (resolve(*place)[0].getRaw(), resolve(*place)[1]))
+    if file_system != "object store":
+        monkeypatch.delattr(multipart, "_copy_in_order")
+
+    written = text_files.write_text_files(in_parts(pieces(spark)), output)
+    assert visible_files(output) == EXPECTED and not list(Path(output).glob("*/.*"))
+    assert rows(written) == [(name, len(data), zlib.crc32(data)) for name, data in EXPECTED.items()]
+
+
+def test_every_step_of_the_assembly_can_be_retried(spark, output, monkeypatch):
+    def failing_once(step):
+        def run(*arguments):
+            step(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost on purpose")
+
+        return run
+
+    for owner, name in [(multipart, "_write_in_place"), (TaskFolder, "discard"), (TaskFolder, "publish")]:
+        monkeypatch.setattr(owner, name, failing_once(getattr(owner, name)))
+    written = text_files.write_text_files(in_parts(pieces(spark)), output)
+    assert visible_files(output) == EXPECTED
+    assert rows(written, "crc32") == sorted((zlib.crc32(data),) for data in EXPECTED.values())
+
+
+@pytest.fixture
+def part_sizes(monkeypatch):
+    """The sizes of the parts that files are put together from."""
+    sizes = []
+
+    def assemble(parts, folder):
+        sizes.extend(size for (size,) in rows(parts, "byte_count"))
+        return multipart.assemble(parts, folder)
+
+    monkeypatch.setattr(text_files, "assemble", assemble)
+    return sizes
+
+
+def test_no_task_writes_a_whole_deep_volume(spark, output, part_sizes):
+    image = np.random.default_rng(0).integers(0, 256, (90, 4, 5))
+    deep = planes(spark, dict(enumerate(image)), dict(enumerate(image[:50] % 9)))
+    write_volume_text(deep.union(planes(spark, {0: [[200]]}, {0: [[1]]}, volume_id=2)), output, part_bytes=1000)
+
+    written = {file.name: file.read_text() for file in Path(output).iterdir()}
+    assert written == {"1_image.txt": volume_text(image, image[:50] % 9), "2_image.txt": "-56,~~1,"}
+    assert max(part_sizes) < 1200 and sum(part_sizes) == len(written["1_image.txt"])
+
+
+def test_sample_files_from_many_tasks_have_the_same_lines(spark, tmp_path, part_sizes):
+    rng, shape = np.random.default_rng(0), (9, 7, 6)
+    scan = voxels(spark, random_cells(rng, shape), random_cells(rng, shape, range(7)))
+    samples = augment(scan, catalogue(spark, {1: shape[:2]}), CUBE)
+    write_sample_text(samples, str(tmp_path / "whole"))
+    write_sample_text(samples, str(tmp_path / "parts"), part_edge=(4, 4, 2))
+
+    whole, parts = (visible_files(tmp_path / name) for name in ("whole", "parts"))
+    assert len(whole) == 16 and whole.keys() == parts.keys()
+    assert all(sorted(whole[name].splitlines()) == sorted(parts[name].splitlines()) for name in whole)
+    assert max(part_sizes) < max(map(len, whole.values())) / 5

@@ -14,7 +14,7 @@ from voxelmill.functions.values import Mode
 from voxelmill.learning import queries as learning_queries
 from voxelmill.operators import queries as operator_queries
 from voxelmill.operators.planes import signed_planes
-from voxelmill.plans import conversion, ingest, launch, training_set
+from voxelmill.plans import conversion, ingest, launch, repair, training_set
 from voxelmill.plans import queries as job_queries
 from voxelmill.plans.compaction import DailyTrainingSet
 from voxelmill.plans.refresh import SampleStore
@@ -64,7 +64,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.resume:
         ResumableConversion(spark, args.output, args.mode).run(volumes, args.input, least_waves=args.waves)
     else:
-        conversion.convert_stacks(volumes, args.input, args.output, args.mode)
+        conversion.convert_stacks(volumes, args.input, args.output, args.mode, split=args.split)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,13 +74,18 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         ResumableTrainingSet(spark, args.output, frame).run(volumes, args.input, least_waves=args.waves)
     else:
         build = training_set.build_from_stacks if args.stacks else training_set.build_from_text
-        build(volumes, args.input, frame, args.output, args.mode)
+        build(volumes, args.input, frame, args.output, args.mode, split=args.split)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the nine legacy text folders of each volume text file, and a manifest of them."""
     volumes = _catalogue(spark, args, of_stacks=False)
-    training_set.publish_legacy_folders(volumes, args.input, Frame(*args.size), args.output)
+    training_set.publish_legacy_folders(volumes, args.input, Frame(*args.size), args.output, split=args.split)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the whole planes of damaged volume text files, of any size, as well-formed files."""
+    repair.repair_texts(_catalogue(spark, args, of_stacks=False), args.input, args.output)
 
 
 def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -195,8 +200,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="folder to write")
         return command
 
-    convert, build = add(_convert), add(_build, with_size=True)
-    for command in (convert, build, add(_publish, with_size=True)):
+    convert, build, publish = add(_convert), add(_build, with_size=True), add(_publish, with_size=True)
+    for command in (convert, build, publish):
+        command.add_argument("--split", action="store_true", help="share each input file among many tasks")
+    for command in (convert, build, publish, add(_repair)):
         volumes = command.add_mutually_exclusive_group()
         volumes.add_argument("--catalogue", help="Parquet table of the expected volumes, with their shapes and paths")
         volumes.add_argument(
@@ -235,6 +242,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.handler is _build and args.resume and (args.stacks or args.mode == Mode.COMPAT):
         parser.error("build --resume reads volume text in geometric mode only")
+    if args.handler in (_convert, _build) and args.resume and args.split:
+        parser.error("--resume reads each file whole, so it cannot be combined with --split")
     try:
         args.handler(SparkSession.getActiveSession() or build_session(), args)
     except FileExistsError as error:

@@ -1,22 +1,24 @@
 """Jobs that produce volume text files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.values import Mode
 from voxelmill.operators.planes import channel_depths
 from voxelmill.operators.voxels import in_channel
+from voxelmill.plans.intake import accepted_stacks
 from voxelmill.plans.layout import Output
 from voxelmill.schema import DIST, IMAGE
 from voxelmill.session import cached, materialize
-from voxelmill.sinks.quarantine import rejected_files, rejected_volumes
+from voxelmill.sinks.quarantine import rejected_volumes
 from voxelmill.sinks.volume_text import write_volume_text
-from voxelmill.sources.files import OK, read_stack_files, read_text_files
-from voxelmill.sources.inventory import STACKS
-from voxelmill.sources.stacks import check_stacks, paired, stack_planes
+from voxelmill.sources.files import OK, read_text_files
+from voxelmill.sources.stacks import stack_planes
 
 TEXT_MANIFEST_SCHEMA = (
-    "volume_id bigint, file_name string, byte_count bigint, sha256 string, image_depth int, dist_depth int"
+    "volume_id bigint, file_name string, byte_count bigint, crc32 bigint, image_depth int, dist_depth int"
 )
 
 
@@ -24,22 +26,24 @@ def _depths(column: str) -> list[Column]:
     return [F.max(F.when(in_channel(name), F.col(column))).alias(f"{name}_depth") for name in (IMAGE, DIST)]
 
 
-def write_pairs(pairs: DataFrame, folder: str) -> DataFrame:
-    """Write the text file of each pair of decoded stacks that is ok, and return the manifest."""
+def write_pairs(pairs: DataFrame, folder: str, planes_of: Callable[[DataFrame], DataFrame] = stack_planes) -> DataFrame:
+    """Write the text file of each pair of checked stacks that is ok, and return the manifest."""
     depths = pairs.where(F.col("status") == OK).groupBy("volume_id").agg(*_depths("page_count"))
-    return write_volume_text(stack_planes(pairs), folder).join(depths, "volume_id")
+    return write_volume_text(planes_of(pairs), folder).join(depths, "volume_id")
 
 
-def convert_stacks(volumes: DataFrame, input_folder: str, output_folder: str, mode: Mode = Mode.GEOMETRIC) -> DataFrame:
+def convert_stacks(
+    volumes: DataFrame, input_folder: str, output_folder: str, mode: Mode = Mode.GEOMETRIC, *, split: bool = False
+) -> DataFrame:
     """Convert each listed volume's two stacks into one text file, and return the stored manifest.
 
-    Every file is checked first. A pair with a bad file goes to the quarantine and stops no other.
+    Every file is checked first. A pair with a bad file goes to the quarantine and stops no other. With `split`, stacks
+    are decoded page by page, which suits those that are too deep for one task.
     """
     spark = volumes.sparkSession
-    output, files = Output.new(spark, output_folder), read_stack_files(spark, input_folder)
-    with paired(check_stacks(volumes, files, mode)) as pairs:
-        rejected_files(pairs, STACKS.duplicates(volumes, files)).write.parquet(output.quarantine)
-        write_pairs(pairs, output.texts).write.parquet(output.manifest)
+    output = Output.new(spark, output_folder)
+    with accepted_stacks(volumes, input_folder, mode, split, output) as (pairs, planes_of):
+        write_pairs(pairs, output.texts, planes_of).write.parquet(output.manifest)
     return spark.read.schema(TEXT_MANIFEST_SCHEMA).parquet(output.manifest)
 
 

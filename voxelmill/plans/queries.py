@@ -14,8 +14,9 @@ from voxelmill.functions.boxes import Box
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
 from voxelmill.operators.samples import augment
-from voxelmill.plans import conversion, ingest, launch, training_set
+from voxelmill.plans import conversion, ingest, launch, repair, training_set
 from voxelmill.plans.compaction import DailyTrainingSet
+from voxelmill.plans.layout import Output
 from voxelmill.plans.refresh import PlaneStore, SampleStore
 from voxelmill.plans.resume import ResumableConversion, ResumableTrainingSet
 from voxelmill.plans.versions import VersionedTrainingSet
@@ -23,6 +24,7 @@ from voxelmill.reports.vectors import sample_checksums, sample_totals
 from voxelmill.schema import SHAPE
 from voxelmill.session import fresh_folder
 from voxelmill.sinks.samples import write_sample_text
+from voxelmill.sinks.text_files import with_sha256
 from voxelmill.sources.sample_text import read_sample_lines
 from voxelmill.sources.tables import DataFolder
 
@@ -50,8 +52,9 @@ def convert_stacks_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_volume_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current planes as volume text, and give each file's depths, length and checksum."""
-    manifest = conversion.export_planes(DataFolder(spark, data_dir).current_planes(), fresh_folder(spark, "exported"))
-    return manifest.select(
+    output = fresh_folder(spark, "exported")
+    manifest = conversion.export_planes(DataFolder(spark, data_dir).current_planes(), output)
+    return with_sha256(manifest, Output(output).texts).select(
         "volume_id",
         "image_depth",
         "dist_depth",
@@ -60,6 +63,14 @@ def write_volume_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_volume_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the whole planes of every text file, and say whether each was intact, was repaired or is rejected."""
+    data, output = DataFolder(spark, data_dir), fresh_folder(spark, "repaired")
+    manifest = repair.repair_texts(data.volumes(), data.location("volume_texts"), output)
+    digested = with_sha256(manifest, Output(output).texts).withColumnRenamed("sha256", "content_sha256")
+    return digested.select("volume_id", "status", "image_depth", "dist_depth", "content_sha256")
+
+
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 3x3x3 samples, in eight orientations, of the volumes that arrive as text."""
     data, output = DataFolder(spark, data_dir), fresh_folder(spark, "training-set")

@@ -9,7 +9,15 @@ from voxelmill.operators.sql import (
     samples,
     unsigned_voxels,
 )
-from voxelmill.sources.sql import as_int, compat_tokens, current_planes, record_voxels, text_status, usable_planes
+from voxelmill.sources.sql import (
+    as_int,
+    compat_tokens,
+    current_planes,
+    record_voxels,
+    text_status,
+    text_tokens,
+    usable_planes,
+)
 
 _CUTOFF = "TIMESTAMPTZ '2025-03-15 00:00:00+00'"
 
@@ -63,6 +71,23 @@ SELECT volume_id, i.depth AS image_depth, d.depth AS dist_depth, len(i.text || '
        sha256(i.text || '~~' || d.text) AS content_sha256
 FROM sections i JOIN sections d USING (volume_id) WHERE i.channel = 'image' AND d.channel = 'dist'"""
 
+REPAIR_VOLUME_TEXT = f"""WITH {text_tokens},
+kept AS (
+    SELECT volume_id, channel, z_dim::INT AS depth,
+           string_agg(if(number > 127, number - 256, number) || ',', '' ORDER BY place) AS text
+    FROM text_tokens WHERE place < z_dim * area
+    GROUP BY ALL HAVING bool_and(coalesce(number BETWEEN -128 AND 255, false))
+),
+rewritten AS (
+    SELECT volume_id, i.depth AS image_depth, d.depth AS dist_depth, i.text || '~~' || d.text AS text
+    FROM kept i JOIN kept d USING (volume_id) WHERE i.channel = 'image' AND d.channel = 'dist'
+)
+SELECT volume_id,
+       CASE WHEN text IS NULL THEN 'rejected' WHEN text = array_to_string(sections, '~~') THEN 'intact'
+            ELSE 'repaired' END AS status,
+       image_depth, dist_depth, sha256(text) AS content_sha256
+FROM texts LEFT JOIN rewritten USING (volume_id)"""
+
 BUILD_TRAINING_SET = f"WITH {text_status}, {_TOKEN_VOXELS} {oriented_samples((1, 1, 1))}"
 
 BUILD_TRAINING_SET_COMPAT = f"""WITH {compat_tokens}, {_TOKEN_VOXELS}, {compat_samples}

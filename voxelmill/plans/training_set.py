@@ -1,8 +1,5 @@
 """Jobs that build a training set from each form of input, and return the samples as stored."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +8,17 @@ from voxelmill.functions.labels import FOREGROUND
 from voxelmill.functions.values import Mode
 from voxelmill.operators import compat, samples
 from voxelmill.operators.profiles import axis_profiles
+from voxelmill.plans.intake import accepted_stacks, accepted_texts
 from voxelmill.plans.layout import Output
 from voxelmill.schema import SAMPLE_SCHEMA
 from voxelmill.session import cached
 from voxelmill.sinks import quarantine
 from voxelmill.sinks.samples import read_sample_table, write_legacy_text, write_sample_table
 from voxelmill.sinks.text_files import inspect_folders
-from voxelmill.sources.files import OK, read_stack_files, read_text_files
-from voxelmill.sources.inventory import STACKS, TEXTS
+from voxelmill.sources.files import OK
 from voxelmill.sources.plane_feed import check_planes, current_planes
 from voxelmill.sources.records import parse_records, record_voxels
 from voxelmill.sources.sample_text import check_sample_lines, line_samples, read_sample_lines
-from voxelmill.sources.stacks import check_stacks, paired, stack_planes
-from voxelmill.sources.volume_text import check_texts, text_planes
 
 
 def _store_table(planes: DataFrame, frame: Frame, output: Output) -> DataFrame:
@@ -42,15 +37,6 @@ def _store(checked: DataFrame, planes: DataFrame, frame: Frame, mode: Mode, outp
     return read_sample_lines(planes.sparkSession, output.samples)
 
 
-@contextmanager
-def _checked_texts(volumes: DataFrame, input_folder: str, mode: Mode, output: Output) -> Iterator[DataFrame]:
-    """Parse the expected text files once for the block, having set the bad ones aside."""
-    files = read_text_files(volumes.sparkSession, input_folder)
-    with cached(check_texts(volumes, files, mode)) as checked:
-        quarantine.rejected_files(checked, TEXTS.duplicates(volumes, files)).write.parquet(output.quarantine)
-        yield checked
-
-
 def _usable_planes(volumes: DataFrame, deliveries: DataFrame, output: Output) -> DataFrame:
     """The highest usable revision of each delivered plane, having set the unusable ones aside."""
     checked = check_planes(deliveries, volumes)
@@ -59,24 +45,33 @@ def _usable_planes(volumes: DataFrame, deliveries: DataFrame, output: Output) ->
 
 
 def build_from_text(
-    volumes: DataFrame, input_folder: str, frame: Frame, output_folder: str, mode: Mode = Mode.GEOMETRIC
+    volumes: DataFrame,
+    input_folder: str,
+    frame: Frame,
+    output_folder: str,
+    mode: Mode = Mode.GEOMETRIC,
+    *,
+    split: bool = False,
 ) -> DataFrame:
     """Turn a folder of volume text into samples in eight orientations.
 
     They are stored as a table partitioned by volume_id and variant. Compat mode instead writes the legacy
-    layout of nine text folders for every accepted volume, and returns its lines.
+    layout of nine text folders for every accepted volume, and returns its lines. With `split`, the files are read in
+    byte ranges, which suits those that are too large for one task.
     """
     output = Output.new(volumes.sparkSession, output_folder)
-    with _checked_texts(volumes, input_folder, mode, output) as checked:
-        return _store(checked, text_planes(checked), frame, mode, output)
+    with accepted_texts(volumes, input_folder, mode, split, output) as (checked, planes_of):
+        return _store(checked, planes_of(checked), frame, mode, output)
 
 
-def publish_legacy_folders(volumes: DataFrame, input_folder: str, frame: Frame, output_folder: str) -> DataFrame:
+def publish_legacy_folders(
+    volumes: DataFrame, input_folder: str, frame: Frame, output_folder: str, *, split: bool = False
+) -> DataFrame:
     """`build_from_text` in compat mode, followed by a stored manifest of what each folder is then found to hold."""
     spark = volumes.sparkSession
     output = Output.new(spark, output_folder)
-    with _checked_texts(volumes, input_folder, Mode.COMPAT, output) as checked:
-        folders = _store_folders(checked, text_planes(checked), frame, output)
+    with accepted_texts(volumes, input_folder, Mode.COMPAT, split, output) as (checked, planes_of):
+        folders = _store_folders(checked, planes_of(checked), frame, output)
     counts = {"line_count": F.count("*"), "foreground_count": F.count_if(F.col("line").contains(FOREGROUND))}
     lines = read_sample_lines(spark, output.samples).groupBy("folder")
     counted = lines.agg(*(count.alias(name) for name, count in counts.items()))
@@ -87,14 +82,18 @@ def publish_legacy_folders(volumes: DataFrame, input_folder: str, frame: Frame,
 
 
 def build_from_stacks(
-    volumes: DataFrame, input_folder: str, frame: Frame, output_folder: str, mode: Mode = Mode.GEOMETRIC
+    volumes: DataFrame,
+    input_folder: str,
+    frame: Frame,
+    output_folder: str,
+    mode: Mode = Mode.GEOMETRIC,
+    *,
+    split: bool = False,
 ) -> DataFrame:
     """`build_from_text` straight from a folder of TIFF pairs, with no text files in between."""
     output = Output.new(volumes.sparkSession, output_folder)
-    files = read_stack_files(volumes.sparkSession, input_folder)
-    with paired(check_stacks(volumes, files, mode)) as checked:
-        quarantine.rejected_files(checked, STACKS.duplicates(volumes, files)).write.parquet(output.quarantine)
-        return _store(checked, stack_planes(checked), frame, mode, output)
+    with accepted_stacks(volumes, input_folder, mode, split, output) as (checked, planes_of):
+        return _store(checked, planes_of(checked), frame, mode, output)
 
 
 def build_from_planes(volumes: DataFrame, deliveries: DataFrame, frame: Frame, output_folder: str) -> DataFrame:

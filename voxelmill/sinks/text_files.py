@@ -1,63 +1,74 @@
-"""Write text files with exact names.
+"""Write text files with exact names, a large one from many tasks.
 
-Spark's own writers choose their file names, and renaming millions of files afterwards from one machine
-does not scale. Here the tasks stream each file to a hidden name and rename it when it is complete, so a
-visible file is always whole and a retried task just publishes the same file again.
+Spark's own writers choose their file names, and naming millions of files afterwards from one machine does not scale.
+Here the tasks write the parts of each file under hidden names, the parts of large files are put together, and the
+tasks then give every file its name. A visible file is thus always whole, and any task can be retried.
 """
 
 import hashlib
 import itertools
 import operator
-import posixpath
-import re
-import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill import paths
-from voxelmill.session import materialize, task_count
+from voxelmill.functions.batches import arrow_schema, equal_runs, per_row, run_through
+from voxelmill.session import keeping_last_table, materialize, task_count
+from voxelmill.sinks.multipart import PART_FIELDS, assemble, crc_followed_by
+from voxelmill.task_files import TaskFolder, hidden_beside
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
 def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
-    """Write (file_name, position, text) rows as one file per name, the texts joined in order of position.
+    """Write (file_name, section, part, position, text) rows as one file per name, the texts joined in that order.
 
-    Returns each file's file_name, byte_count and sha256. A file passes through its task piece by piece, so
-    it can be larger than memory.
+    One task writes all sections of one `part` of a file, so a large file should be cut into many parts, and a small
+    one should have only part 0. Section, part and position are 0 where those columns are left out. Returns each
+    file's file_name, byte_count and crc32, the checksum that can be put together from parts.
     """
     spark = pieces.sparkSession
     paths.make_folder(spark, folder)
-    uri = _arrow_uri(spark, folder)
+    files = TaskFolder.at(spark, folder)
+    defaults = {name: F.lit(0) for name in ("section", "part", "position") if name not in pieces.columns}
+    with keeping_last_table(spark):
+        parts = materialize(_write_parts(pieces.withColumns(defaults), files), "text-parts")
+        whole, large = parts.drop("part", "sections"), parts.where(F.col("part") != 0).select("file_name").distinct()
+        if not parts.where(F.col("part") != 0).isEmpty():
+            assembled = assemble(parts.join(large, "file_name", "left_semi"), folder)
+            whole = whole.join(large, "file_name", "left_anti").unionByName(assembled)
+        published = per_row(whole, lambda file: files.publish(file["staged"], file["file_name"]))
+        return materialize(published.drop("staged"), "written-files")
+
+
+def with_sha256(written: DataFrame, folder: str) -> DataFrame:
+    """Add the `sha256` of each `file_name` in `folder`, read back from the file, or null where there is no name.
+
+    A SHA-256 cannot be computed in parts, so each file streams past one task, a block at a time.
+    """
+    files = TaskFolder.at(written.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(uri)
-        files = (
-            (file_name, *_write_file(filesystem, f"{root}/{file_name}", (block for _, block in blocks)))
-            for file_name, blocks in itertools.groupby(_blocks(batches), key=operator.itemgetter(0))
-        )
-        for some in itertools.batched(files, 1000):
-            yield pa.record_batch(list(map(pa.array, zip(*some))), names=["file_name", "byte_count", "sha256"])
-
-    written = (
-        pieces.repartition(task_count(spark), "file_name")
-        # Names share long prefixes, so sorting by their hash first is much cheaper than by name alone.
-        .sortWithinPartitions(F.xxhash64("file_name"), "file_name", "position")
-        .select("file_name", "text")
-        .mapInArrow(write, "file_name string, byte_count bigint, sha256 string")
-    )
-    return materialize(written, "written-files")
+    def digest(row: dict) -> tuple:
+        if row["file_name"] is None:
+            return (None,)
+        running = hashlib.sha256()
+        for block in files.blocks(row["file_name"]):
+            running.update(block)
+        return (running.hexdigest(),)
+
+    return per_row(written.repartition(task_count(written.sparkSession)), digest, "sha256 string")
 
 
 def mark_complete(folders: DataFrame, root: str) -> None:
     """Put an empty marker file in each `folder` under `root`."""
-    marker = F.concat("folder", F.lit(f"/{SUCCESS_MARKER}")).alias("file_name")
-    write_text_files(folders.select(marker, F.lit(0).alias("position"), F.lit("").alias("text")), root)
+    files = TaskFolder.at(folders.sparkSession, root)
+    run_through(per_row(folders, lambda row: files.create(f"{row['folder']}/{SUCCESS_MARKER}").close()))
 
 
 def inspect_folders(folders: DataFrame, root: str) -> DataFrame:
@@ -65,42 +76,47 @@ def inspect_folders(folders: DataFrame, root: str) -> DataFrame:
 
     The tasks list the folders themselves, because Spark's readers show neither empty files nor markers.
     """
-    uri = _arrow_uri(folders.sparkSession, root)
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = FileSystem.from_uri(uri)
-        for batch in batches:
-            selectors = (FileSelector(f"{base}/{name}", allow_not_found=True) for name in batch["folder"].to_pylist())
-            listings = [[file.base_name for file in filesystem.get_file_info(selector)] for selector in selectors]
-            counts = pa.array([sum(name[0] not in "._" for name in names) for names in listings], pa.int32())
-            marked = pa.array([SUCCESS_MARKER in names for names in listings], pa.bool_())
-            yield batch.append_column("data_files", counts).append_column("complete", marked)
-
-    return folders.mapInArrow(inspect, f"{folders.schema.toDDL()}, data_files int, complete boolean")
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    """Arrow knows Hadoop's S3 schemes under one name."""
-    return re.sub("^s3[an]:", "s3:", paths.full_uri(spark, folder))
-
-
-def _write_file(filesystem: FileSystem, target: str, blocks: Iterator[pa.Buffer]) -> tuple[int, str]:
-    folder = posixpath.dirname(target)
-    staged = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    filesystem.create_dir(folder)
-    digest, byte_count = hashlib.sha256(), 0
-    with filesystem.open_output_stream(staged) as stream:
-        for block in blocks:
-            digest.update(block)
-            byte_count += stream.write(block)
-    filesystem.move(staged, target)
-    return byte_count, digest.hexdigest()
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each run of rows with one file name as that name and the bytes of the joined texts."""
-    for batch in batches:
-        runs = pc.run_end_encode(batch["file_name"])
-        texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"].cast(pa.string()))
-        for file_name, block in zip(runs.values.to_pylist(), pc.binary_join(texts, "")):
-            yield file_name, block.as_buffer()
+    files = TaskFolder.at(folders.sparkSession, root)
+
+    def inspect(row: dict) -> tuple:
+        entries = files.filesystem.get_file_info(FileSelector(files.path(row["folder"]), allow_not_found=True))
+        names = [entry.base_name for entry in entries]
+        return sum(name[0] not in "._" for name in names), SUCCESS_MARKER in names
+
+    return per_row(folders, inspect, "data_files int, complete boolean")
+
+
+def _write_parts(pieces: DataFrame, files: TaskFolder) -> DataFrame:
+    schema = arrow_schema(PART_FIELDS)
+
+    def write_part(file_name: str, part: int, blocks: Iterator[tuple]) -> dict:
+        staged, sections, part_crc = hidden_beside(file_name), [], 0
+        with files.create(staged) as stream:
+            for section, own in itertools.groupby(blocks, operator.itemgetter(2)):
+                start, crc = stream.tell(), 0
+                for *_, block in own:
+                    stream.write(block)
+                    crc = zlib.crc32(block, crc)
+                sections.append((section, start, stream.tell() - start, crc))
+                part_crc = crc_followed_by(part_crc, stream.tell() - start) ^ crc
+            return dict(zip(schema.names, (file_name, part, staged, stream.tell(), part_crc, sections)))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (write_part(*key, own) for key, own in itertools.groupby(_blocks(batches), operator.itemgetter(0, 1)))
+        for some in itertools.batched(parts, 1000):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return (
+        pieces.repartition(task_count(pieces.sparkSession), "file_name", "part")
+        # Names share long prefixes, so sorting by their hash first is much cheaper than by name alone.
+        .sortWithinPartitions(F.xxhash64("file_name"), "file_name", "part", "section", "position")
+        .select("file_name", "part", "section", "text")
+        .mapInArrow(write, PART_FIELDS)
+    )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each run of rows with one file name, part and section, as those three and the bytes of the joined texts."""
+    for key, run in equal_runs(batches, ("file_name", "part", "section")):
+        texts = pa.ListArray.from_arrays([0, len(run)], run["text"].cast(pa.string()))
+        yield *key, pc.binary_join(texts, "")[0].as_buffer()

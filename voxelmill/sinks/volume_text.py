@@ -4,25 +4,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.formats import SECTION_SEPARATOR, plane_text, volume_text_name
+from voxelmill.functions.values import quotient
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST
 from voxelmill.sinks.text_files import write_text_files
 
+PART_BYTES = 64 << 20
+
+# The text of a voxel's brightness and distance is about this long.
+_BYTES_PER_VOXEL = 7
+
 
 def _piece() -> Column:
     opens_second_section = in_channel(DIST) & (F.col("z") == 0)
     return F.concat(F.when(opens_second_section, SECTION_SEPARATOR).otherwise(""), plane_text(F.col("pixels")))
 
 
-def write_volume_text(planes: DataFrame, folder: str) -> DataFrame:
+def write_volume_text(planes: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Write `<volume_id>_image.txt` for each volume, with the pixels as given.
 
-    Both channels must run from z = 0 without a gap. Planes are rendered in parallel and no volume is ever
-    held whole. Returns each file's volume_id, file_name, byte_count and sha256.
+    Both channels must run from z = 0 without a gap. A task writes about `part_bytes` of a file, so a deep volume is
+    written by many. Returns each file's volume_id, file_name, byte_count and crc32.
     """
     pieces = planes.select(
         volume_text_name(F.col("volume_id")).alias("file_name"),
-        F.struct(in_channel(DIST), "z").alias("position"),
+        in_channel(DIST).cast("int").alias("section"),
+        quotient(F.col("z").cast("long") * F.size("pixels") * _BYTES_PER_VOXEL, part_bytes).alias("part"),
+        F.col("z").alias("position"),
         _piece().alias("text"),
     )
     written = write_text_files(pieces, folder)
