@@ -123,16 +123,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply `settings` within the block, except those that the session's owner has chosen."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply `settings` within the block, and then restore what the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> AbstractContextManager[None]:
+    """Apply `settings` within the block, except those that the session's owner has chosen."""
+    return overridden(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

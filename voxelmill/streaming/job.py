@@ -1,13 +1,15 @@
 """What all streaming jobs share: starting, resuming and numbering batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from voxelmill.functions.batches import run_through
 from voxelmill.plans.layout import Output
-from voxelmill.session import PARTITIONS_SETTING, defaults, task_count
+from voxelmill.session import PARTITIONS_SETTING, cached, defaults, overridden, task_count
 from voxelmill.sinks.load_table import LoadTable
 from voxelmill.sinks.quarantine import QUARANTINE_SCHEMA
 
@@ -17,6 +19,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Timers fire with the next batch of data. Otherwise Spark would run empty batches for them, and never catch up.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class StreamingJob(ABC):
@@ -50,7 +54,8 @@ class StreamingJob(ABC):
         """The job's queries, ready to be started."""
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        with defaults(self.spark, {**_STATE_ON_DISK, PARTITIONS_SETTING: task_count(self.spark)}):
+        preferred = {**_STATE_ON_DISK, PARTITIONS_SETTING: task_count(self.spark)}
+        with defaults(self.spark, preferred), overridden(self.spark, _NO_EMPTY_BATCHES):
             return [writer.trigger(**trigger).start() for writer in self._writers(stream)]
 
     def _each_batch(self, rows: DataFrame, name: str, store: Callable[[int, DataFrame], None]) -> DataStreamWriter:
@@ -62,13 +67,13 @@ class StreamingJob(ABC):
         )
 
 
-def commit_state_changes(table: LoadTable, load: int, batch: DataFrame) -> None:
-    """Store the output of a stateful query.
+@contextmanager
+def state_changes(batch: DataFrame) -> Iterator[DataFrame]:
+    """The output of a stateful query, computed once for the block.
 
     Spark advances the state only while the batch is read, so a batch that is repeated after a stop must be
     read to its end even though its rows are already stored.
     """
-    if table.has_load(load):
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.commit(load, batch)
+    with cached(batch) as changes:
+        run_through(changes)
+        yield changes

@@ -10,7 +10,7 @@ from voxelmill.plans.refresh import SampleStore
 from voxelmill.schema import DIST, IMAGE
 from voxelmill.sinks.load_table import LoadTable
 from voxelmill.sources.plane_feed import check_planes, usable_planes
-from voxelmill.streaming.job import StreamingJob, commit_state_changes
+from voxelmill.streaming.job import StreamingJob, state_changes
 
 _PLANES_PER_BLOCK = 32
 
@@ -74,7 +74,8 @@ class VolumeProgressStream(StreamingJob):
         return [self._each_batch(blocks, "blocks", self._store)]
 
     def _store(self, load: int, batch: DataFrame) -> None:
-        commit_state_changes(self.blocks, load, batch)
+        with state_changes(batch) as changes:
+            self.blocks.commit(load, changes)
         touched = self.blocks.rows_of(load).select("volume_id")
         self.progress.commit(load, _progress(self.blocks.latest(touched)))
 

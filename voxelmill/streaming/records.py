@@ -1,10 +1,11 @@
 """Jobs on the stream of voxel records.
 
-A correction or a repeat counts however late it comes, so no watermark may drop rows or state. State is a few
-numbers per voxel or record, spread evenly by its key and kept on disk.
+A correction or a repeat counts however late it comes. Yet the streaming state holds only the blocks of records that
+were added to within the last `idle` period. Older ones are in the table `retired`, and each batch looks up its own
+records there, in the few files that can hold them.
 """
 
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,42 +14,59 @@ from pyspark.sql.streaming import DataStreamWriter
 from voxelmill.functions.labels import label_of
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, IMAGE, VOXEL_KEY
+from voxelmill.session import cached
 from voxelmill.sinks.load_table import BY_PLANE, LoadTable
 from voxelmill.sinks.quarantine import rejected_records
 from voxelmill.sources.records import parse_records, record_byte
-from voxelmill.streaming.job import StreamingJob, commit_state_changes
+from voxelmill.streaming.job import StreamingJob, state_changes
+from voxelmill.streaming.timers import IDLE, track_until_idle
 
 _SECONDS_PER_HOUR = 3600
+# Stands for the distance of a record that does not parse.
+_INVALID = -1
 
 
 class ChannelJoinStream(StreamingJob):
     """Keep a table of the voxels that both channels have delivered, each with its last valid values."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, idle: timedelta = IDLE):
         super().__init__(spark, folder, "joined-voxels")
-        schema = "volume_id bigint, x int, y int, z int, brightness int, distance int, label string"
-        self.voxels = LoadTable(spark, f"{folder}/voxels", schema, key=VOXEL_KEY, locality=BY_PLANE)
+        self.idle, place = idle, "volume_id bigint, x int, y int, z int"
+        joined, sent = "brightness int, distance int, label string", "is_dist int, record_id bigint, value int"
+        self.voxels = LoadTable(spark, f"{folder}/voxels", f"{place}, {joined}", key=VOXEL_KEY, locality=BY_PLANE)
+        self.retired = LoadTable(
+            spark, f"{folder}/retired", f"{place}, {sent}", key=(*VOXEL_KEY, "is_dist"), locality=BY_PLANE
+        )
 
     def result(self) -> DataFrame:
         """The joined and labelled voxels."""
         return self.voxels.latest().drop("load")
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        def last_sent(channel: str) -> Column:
-            return F.max_by(record_byte(), F.when(in_channel(channel), F.col("record_id")))
-
         parsed = parse_records(stream)
-        joined = (
-            parsed.where("is_valid")
-            .groupBy(*VOXEL_KEY)
-            .agg(last_sent(IMAGE).alias("brightness"), last_sent(DIST).alias("distance"))
-            .dropna(subset=["brightness", "distance"])
-            .withColumn("label", label_of(F.col("distance")))
-        )
-        return [
-            self._each_batch(joined, "voxels", partial(commit_state_changes, self.voxels)),
-            self._each_batch(parsed, "rejects", self._set_aside),
-        ]
+        valid = parsed.where(F.col("is_valid") & F.col("channel").isin(IMAGE, DIST))
+        sent = valid.select(*VOXEL_KEY, in_channel(DIST).alias("is_dist"), "record_id", record_byte().alias("value"))
+        block = [F.col("volume_id"), F.shiftright("x", 5), F.shiftright("y", 5), F.shiftright("z", 3)]
+        tracked = track_until_idle(sent, block, self.retired.key, "record_id", VOXEL_KEY, self.idle)
+        return [self._each_batch(tracked, "voxels", self._store), self._each_batch(parsed, "rejects", self._set_aside)]
+
+    def _store(self, load: int, batch: DataFrame) -> None:
+        def last_sent(is_dist: int) -> Column:
+            record = F.struct("is_dist", "record_id", "value")
+            return F.max_by(record, F.when(F.col("is_dist") == is_dist, F.col("record_id")))
+
+        with state_changes(batch) as tracked:
+            earlier = self.retired.history(tracked.select(*VOXEL_KEY)).drop("load")
+            known = tracked.unionByName(earlier, allowMissingColumns=True).groupBy(*VOXEL_KEY)
+            last = known.agg(last_sent(0).alias(IMAGE), last_sent(1).alias(DIST), F.max("retired").alias("retired"))
+            with cached(last) as voxels:
+                retiring = voxels.where("retired").select(*VOXEL_KEY, F.inline(F.array_compact(F.array(IMAGE, DIST))))
+                if not retiring.isEmpty():
+                    self.retired.commit(load, retiring)
+                brightness, distance = F.col(IMAGE)["value"], F.col(DIST)["value"]
+                changed = voxels.where(~F.col("retired")).dropna(subset=[IMAGE, DIST])
+                values = {"brightness": brightness, "distance": distance, "label": label_of(distance)}
+                self.voxels.commit(load, changed.withColumns(values))
 
     def _set_aside(self, load: int, parsed: DataFrame) -> None:
         self.quarantine.commit(load, rejected_records(parsed))
@@ -57,28 +75,35 @@ class ChannelJoinStream(StreamingJob):
 class LabelCountStream(StreamingJob):
     """Count the distance records by volume, label and the UTC hour in which they were sent."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, idle: timedelta = IDLE):
         super().__init__(spark, folder, "label-counts")
-        schema = "hour_start timestamp, volume_id bigint, label string, record_count bigint"
-        key = ("hour_start", "volume_id", "label")
-        self.counts = LoadTable(spark, f"{folder}/counts", schema, key=key, locality=("volume_id",))
+        self.idle, schema = idle, "hour_start timestamp, volume_id bigint, label string, record_count bigint"
+        self.counts = LoadTable(spark, f"{folder}/counts", schema)
+        by_id = ("record_id",)
+        self.retired = LoadTable(spark, f"{folder}/retired", "record_id bigint", key=by_id, locality=by_id)
 
     def result(self) -> DataFrame:
         """The counts. Records that do not parse have the label `invalid`."""
-        return self.counts.latest().drop("load")
+        added = self.counts.history().groupBy("hour_start", "volume_id", "label")
+        return added.agg(F.sum("record_count").alias("record_count"))
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         second = F.unix_seconds(F.coalesce("sent_at", "received_at"))
-        counts = (
-            parse_records(stream.where(in_channel(DIST)))
-            .select(
-                "record_id",
-                "volume_id",
-                F.timestamp_seconds(second - F.pmod(second, F.lit(_SECONDS_PER_HOUR))).alias("hour_start"),
-                F.coalesce(label_of(record_byte()), F.lit("invalid")).alias("label"),
-            )
-            .dropDuplicates(["record_id"])
-            .groupBy(*self.counts.key)
-            .agg(F.count("*").alias("record_count"))
+        sent = parse_records(stream.where(in_channel(DIST))).select(
+            "record_id",
+            "volume_id",
+            (second - F.pmod(second, F.lit(_SECONDS_PER_HOUR))).alias("hour"),
+            F.coalesce(record_byte(), F.lit(_INVALID)).alias("distance"),
         )
-        return [self._each_batch(counts, "counts", partial(commit_state_changes, self.counts))]
+        key = self.retired.key
+        tracked = track_until_idle(sent, [F.shiftright("record_id", 14)], key, "record_id", key, self.idle)
+        return [self._each_batch(tracked, "counts", self._store)]
+
+    def _store(self, load: int, batch: DataFrame) -> None:
+        with state_changes(batch) as tracked:
+            arrived, retiring = tracked.where(~F.col("retired")), tracked.where("retired")
+            new = arrived.join(self.retired.history(arrived.select("record_id")), "record_id", "left_anti")
+            if not retiring.isEmpty():
+                self.retired.commit(load, retiring)
+            hour, label = F.timestamp_seconds("hour").alias("hour_start"), label_of(F.col("distance")).alias("label")
+            self.counts.commit(load, new.groupBy(hour, "volume_id", label).agg(F.count("*").alias("record_count")))
