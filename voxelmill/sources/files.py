@@ -70,13 +70,14 @@ class FileWaves:
     """The `files` of a location that a table of (path, wave) names, to be read one wave at a time.
 
     A folder is only listed here, and each wave opens just its own files. A packed table cannot be opened file by
-    file, so the named files are copied out of it once, partitioned by wave.
+    file, so if there are several waves, the named files are copied out of it once, partitioned by wave.
     """
 
-    def __init__(self, files: DataFrame, location: str, waves: DataFrame):
+    def __init__(self, files: DataFrame, location: str, waves: DataFrame, wave_count: int):
         self._files, self._location = files, location
         known = files if is_packed(location) else files.select("path")
-        self._staged = materialize(known.join(waves.distinct(), "path"), "file-waves", partition_by=["wave"])
+        named = known.join(waves.distinct(), "path")
+        self._staged = materialize(named, "file-waves", partition_by=["wave"]) if wave_count > 1 else named
 
     def open(self, wave: int) -> DataFrame:
         """The files of one wave, with their content."""
