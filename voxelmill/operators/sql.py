@@ -159,6 +159,13 @@ FROM dist d"""
 
 JOIN_CHANNELS = f"WITH {unsigned_voxels} FROM joined"
 
+FIBRE_CONTEXT_CUBES = f"""WITH {unsigned_voxels}
+SELECT c.volume_id, c.x, c.y, c.z, c.brightness,
+       list(i.brightness ORDER BY (i.x, i.y, i.z) = (c.x, c.y, c.z), i.x, i.y, i.z) AS neighbours
+FROM joined c JOIN image i
+  ON i.volume_id = c.volume_id AND abs(i.x - c.x) <= 10 AND abs(i.y - c.y) <= 10 AND abs(i.z - c.z) <= 10
+WHERE c.distance = 0 GROUP BY ALL"""
+
 DROP_UNKNOWN = f"WITH {unsigned_voxels} FROM labelled"
 
 IN_BOUNDS = f"""
