@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Not a whole number of hours from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         }
     )

@@ -21,7 +21,9 @@ from voxelmill.plans.refresh import SampleStore
 from voxelmill.plans.resume import ResumableConversion, ResumableTrainingSet
 from voxelmill.plans.versions import VersionedTrainingSet
 from voxelmill.reports import queries as report_queries
+from voxelmill.schema import DIST, IMAGE
 from voxelmill.session import build_session, materialize
+from voxelmill.sinks.channel_tables import join_stored_channels, write_channel
 from voxelmill.sources import queries as source_queries
 from voxelmill.sources import stacks, volume_text
 from voxelmill.sources.files import read_stack_files, read_text_files
@@ -140,6 +142,17 @@ def _box(spark: SparkSession, args: argparse.Namespace) -> None:
     DailyTrainingSet(spark, args.input, Frame(*args.size)).samples(Box(args.x, args.y, args.z)).write.parquet(args.output)
 
 
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store one channel of a data folder's voxels in buckets, for join."""
+    data = DataFolder(spark, args.input)
+    write_channel(data.image() if args.channel == IMAGE else data.distances(), args.output, args.buckets)
+
+
+def _join(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Label a bucketed image with a bucketed tracing, without a shuffle."""
+    join_stored_channels(spark, args.input, args.tracing).write.parquet(args.output)
+
+
 def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run every sound request in a data folder and print what each wrote."""
     data = DataFolder(spark, args.input)
@@ -228,6 +241,10 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--compact", type=_megabytes, metavar="MB", help="then rewrite all loads as files of this size")
     for axis in Box._fields:
         box.add_argument(f"--{axis}", nargs=2, type=int, required=True, metavar=("LEAST", "GREATEST"))
+    bucket = add(_bucket)
+    bucket.add_argument("--channel", choices=(IMAGE, DIST), required=True)
+    bucket.add_argument("--buckets", type=_integer(1), required=True, help="the same for channels that are to be joined")
+    add(_join).add_argument("--tracing", required=True, help="folder of the bucketed distance channel")
     add(_launch)
     stream = add(_stream, names={name: job_type for name, (job_type, _, _) in _STREAMS.items()})
     stream.add_argument("--size", default=(3, 3, 3), **size)

@@ -21,8 +21,9 @@ from voxelmill.plans.refresh import PlaneStore, SampleStore
 from voxelmill.plans.resume import ResumableConversion, ResumableTrainingSet
 from voxelmill.plans.versions import VersionedTrainingSet
 from voxelmill.reports.vectors import sample_checksums, sample_totals
-from voxelmill.schema import SHAPE
-from voxelmill.session import fresh_folder
+from voxelmill.schema import DIST, IMAGE, SHAPE
+from voxelmill.session import fresh_folder, task_count
+from voxelmill.sinks.channel_tables import join_stored_channels, write_channel
 from voxelmill.sinks.samples import write_sample_text
 from voxelmill.sinks.text_files import with_sha256
 from voxelmill.sources.sample_text import read_sample_lines
@@ -146,6 +147,14 @@ def ingest_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_planes(data.volumes(), *inputs, fresh_folder(spark, "planes"))
 
 
+def join_bucketed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both voxel tables in matching buckets, and give the rows of `join_channels` from them without a shuffle."""
+    data, output = DataFolder(spark, data_dir), fresh_folder(spark, "channels")
+    write_channel(data.image(), f"{output}/{IMAGE}", task_count(spark))
+    write_channel(data.distances(), f"{output}/{DIST}", task_count(spark))
+    return join_stored_channels(spark, f"{output}/{IMAGE}", f"{output}/{DIST}")
+
+
 def _two_loads(deliveries: DataFrame, cutoff: datetime) -> dict[int, DataFrame]:
     early = F.col("received_at") < cutoff
     return {1: deliveries.where(early), 2: deliveries.where(~early)}

@@ -148,6 +148,8 @@ SELECT run_id, status, if(status = 'done', (SELECT 8 * count(*) FROM centres), N
        if(status = 'done', coalesce(cells, 0), NULL) AS cell_count
 FROM statuses LEFT JOIN cells USING (run_id)"""
 
+JOIN_BUCKETED_CHANNELS = f"WITH {unsigned_voxels} FROM joined"
+
 UPSERT_PLANES = f"""WITH {current_planes}, {_EARLY_PLANES}
 SELECT volume_id, channel, z, c.revision, c.pixels,
        CASE WHEN e.revision IS NULL THEN 'inserted' WHEN c.revision > e.revision THEN 'updated'
