@@ -9,9 +9,10 @@ import pytest
 from tests import brute_force
 from tests.awkward_data import TEXTS
 from tests.builders import cells, tiff, write_files
-from tests.compare import rows, run_sql
+from tests.compare import assert_matches_sql, rows, run_sql
 from voxelmill.cli import main
 from voxelmill.plans import sql
+from voxelmill.sinks.load_table import LoadTable
 
 IMAGE = np.arange(120, 132).reshape(2, 2, 3)
 DIST = IMAGE % 6
@@ -29,14 +30,17 @@ def scans(tmp_path):
     return write_files(tmp_path / "scans", contents)
 
 
-@pytest.mark.parametrize("options", ["", "--resume"])
+@pytest.mark.parametrize("options", ["", "--resume", "--split"])
 def test_convert_then_build(spark, scans, tmp_path, options):
+    def read(path):
+        return LoadTable.open(spark, path).latest() if options == "--resume" else spark.read.parquet(path)
+
     run(f"convert {scans} {tmp_path}/converted --shape 3 2 {options}")
     run(f"build {tmp_path}/converted/texts 3 1 3 {tmp_path}/built --shape 3 2 {options}")
 
     expected = brute_force.oriented_samples(cells(IMAGE), cells(DIST), (3, 2), (3, 1, 3))
-    assert rows(spark.read.parquet(f"{tmp_path}/built/samples"), *SAMPLE_COLUMNS) == expected
-    quarantine = spark.read.parquet(f"{tmp_path}/converted/quarantine")
+    assert rows(read(f"{tmp_path}/built/samples"), *SAMPLE_COLUMNS) == expected
+    quarantine = read(f"{tmp_path}/converted/quarantine")
     assert rows(quarantine, "item", "reason") == [
         ("2_dist.tiff", "partner_rejected"),
         ("2_image.tiff", "missing_or_empty"),
@@ -74,12 +78,40 @@ def test_commands_on_a_data_folder(spark, awkward_data_dir, tmp_path, capsys):
     ]
     for number, (command, size, part) in enumerate(commands):
         run(f"{command} {awkward_data_dir} {size} {tmp_path}/{number}")
-        assert not spark.read.parquet(f"{tmp_path}/{number}/{part}").isEmpty()
+        path, is_incremental = f"{tmp_path}/{number}/{part}", command.startswith(("refresh", "stream"))
+        assert not (LoadTable.open(spark, path).latest() if is_incremental else spark.read.parquet(path)).isEmpty()
 
     run(f"export {tmp_path}/1/planes {tmp_path}/exported")
     assert Path(tmp_path, "exported/texts/100_image.txt").read_text() == TEXTS[0]
 
 
+def test_repair(spark, tmp_path, output):
+    # The cut-off text is made up for the test.
+    run(f"repair {write_files(tmp_path / 'texts', {'1_image.txt': '200,+07,~~0,1,2'})} {output} --shape 2 1")
+    assert Path(output, "texts/1_image.txt").read_text() == "-56,7,~~0,1,"
+
+
+def test_commit_then_checkout(spark, awkward_data_dir, tmp_path, output):
+    run(f"commit {awkward_data_dir} 3 3 5 {tmp_path}/store --version 2 --before 2025-03-15")
+    run(f"checkout {tmp_path}/store 3 3 5 {output} --version 2")
+    totals = run_sql(f"FROM ({sql.COMMIT_TRAINING_VERSIONS}) WHERE version = 2", awkward_data_dir)
+    assert spark.read.parquet(output).count() == sum(totals["sample_count"].to_pylist()) > 0
+
+
+def test_daily_then_box(spark, awkward_data_dir, tmp_path, output):
+    run(f"daily {awkward_data_dir} 3 3 3 {tmp_path}/store --before 2025-04-01 --compact 1")
+    run(f"box {tmp_path}/store 3 3 3 {output} --x 4 11 --y 2 7 --z 1 3")
+    totals = run_sql(sql.COMPACT_TRAINING_SET, awkward_data_dir)
+    assert spark.read.parquet(output).count() == sum(totals["box_count"].to_pylist()) > 0
+
+
+def test_bucket_then_join(spark, awkward_data_dir, tmp_path, output):
+    for channel in ("image", "dist"):
+        run(f"bucket {awkward_data_dir} {tmp_path}/{channel} --channel {channel} --buckets 3")
+    run(f"join {tmp_path}/image {output} --tracing {tmp_path}/dist")
+    assert_matches_sql(spark.read.parquet(output), sql.JOIN_BUCKETED_CHANNELS, awkward_data_dir)
+
+
 def test_the_example_in_the_readme(spark, scans, tmp_path, monkeypatch):
     (example,) = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text("utf-8"), re.S)
     local = {'"scans"': repr(scans), '"samples"': f'"{tmp_path}/samples"', "512, y_dim=512": "3, y_dim=2"}
@@ -105,6 +137,9 @@ def test_existing_output_is_refused(spark, scans, capsys):
         "build in 3 three 3 out",
         "build in 3 -3 3 out",
         "build in 3 3 3 out --resume --stacks",
+        "convert in out --resume --split",
+        "commit in 3 3 3 out",
+        "daily in 3 3 3 out --before yesterday",
         "query nothing in out",
     ],
 )

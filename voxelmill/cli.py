@@ -129,6 +129,11 @@ def _commit(spark: SparkSession, args: argparse.Namespace) -> None:
     store.commit(args.version, deliveries, data.volumes())
 
 
+def _checkout(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy one committed version of a training set out as a plain Parquet table."""
+    VersionedTrainingSet(spark, args.input, Frame(*args.size)).read(args.version).write.parquet(args.output)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the samples of a data folder's voxels to a training set, as one load for each new day."""
     data, store = DataFolder(spark, args.input), DailyTrainingSet(spark, args.output, Frame(*args.size))
@@ -139,7 +144,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _box(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the samples in a box of positions out of a training set that daily has stored."""
-    DailyTrainingSet(spark, args.input, Frame(*args.size)).samples(Box(args.x, args.y, args.z)).write.parquet(args.output)
+    store = DailyTrainingSet(spark, args.input, Frame(*args.size))
+    store.samples(Box(args.x, args.y, args.z)).write.parquet(args.output)
 
 
 def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -233,17 +239,18 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest)
     add(_export)
     add(_refresh, with_size=True).add_argument("--compact", action="store_true", help="then merge all stored loads")
-    commit, daily, box = (add(handler, with_size=True) for handler in (_commit, _daily, _box))
+    commit, checkout, daily, box = (add(handler, with_size=True) for handler in (_commit, _checkout, _daily, _box))
     day, today = {"type": _start_of_day, "metavar": "YYYY-MM-DD"}, str(datetime.now(UTC).date())
     commit.add_argument("--version", type=_integer(1), required=True, help="its number; repeating one changes nothing")
     commit.add_argument("--before", **day, help="leave out what was received from this UTC day on")
+    checkout.add_argument("--version", type=_integer(1), required=True)
     daily.add_argument("--before", **day, default=today, help="the first UTC day that is not complete (today)")
     daily.add_argument("--compact", type=_megabytes, metavar="MB", help="then rewrite all loads as files of this size")
     for axis in Box._fields:
         box.add_argument(f"--{axis}", nargs=2, type=int, required=True, metavar=("LEAST", "GREATEST"))
     bucket = add(_bucket)
     bucket.add_argument("--channel", choices=(IMAGE, DIST), required=True)
-    bucket.add_argument("--buckets", type=_integer(1), required=True, help="the same for channels that are to be joined")
+    bucket.add_argument("--buckets", type=_integer(1), required=True, help="the same for all channels to be joined")
     add(_join).add_argument("--tracing", required=True, help="folder of the bucketed distance channel")
     add(_launch)
     stream = add(_stream, names={name: job_type for name, (job_type, _, _) in _STREAMS.items()})
