@@ -27,7 +27,8 @@ def test_pieces_add_up_to_the_plain_vectors_and_tiles_stay_small(spark, monkeypa
 
     def noting_sizes(*arguments):
         pairs = tile_pairs(*arguments)
-        largest.extend(pairs.agg(*(F.max(F.size(F.flatten(f"{name}.voxels"))) for name in ("cells", "centres"))).first())
+        sizes = (F.size(F.flatten(f"{name}.voxels")) for name in ("cells", "centres"))
+        largest.extend(pairs.agg(*map(F.max, sizes)).first())
         return pairs
 
     monkeypatch.setattr(large_frames, "tile_pairs", noting_sizes)

@@ -73,7 +73,8 @@ def test_any_range_size_gives_what_reading_whole_files_gives(spark, volumes, fol
     monkeypatch.setattr(split_text, "_SPLITS_PER_BLOCK", 3)
     if split_bytes == 1:
         volumes = volumes.where(f"volume_id < {len(CONTENTS) - len(LONG_RUNS)}")
-    whole, split = check_texts(volumes, read_text_files(spark, folder), mode), SplitTexts(volumes, folder, mode, split_bytes)
+    whole = check_texts(volumes, read_text_files(spark, folder), mode)
+    split = SplitTexts(volumes, folder, mode, split_bytes)
 
     verdict = ("volume_id", "path", "status", "image_depth", "dist_depth")
     assert rows(split.checked, *verdict) == rows(whole, *verdict)

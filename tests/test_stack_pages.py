@@ -62,7 +62,8 @@ def test_offsets_take_a_few_bytes_per_page_and_a_page_only_its_own():
 @pytest.mark.parametrize("mode", list(Mode))
 def test_pages_give_what_whole_files_give(spark, volumes, tmp_path, mode):
     folder = write_files(tmp_path / "scans 100%", CONTENTS)
-    whole, pages = stacks.check_stacks(volumes, read_stack_files(spark, folder), mode), StackPages(volumes, folder, mode)
+    whole = stacks.check_stacks(volumes, read_stack_files(spark, folder), mode)
+    pages = StackPages(volumes, folder, mode)
     assert rows(pages.checked) == rows(whole, *pages.checked.columns)
     assert rows(pages.planes(pages.checked)) == rows(stacks.stack_planes(whole))
     assert pages.checked.where("status = 'unsupported_format'").count() == 5

@@ -27,7 +27,8 @@ class Box(NamedTuple):
 
         def meets(start: int, corner: list[int], side: int) -> bool:
             end = start + side**3 - 1
-            if end < first or start > last or any(at > high or at + side <= low for at, (low, high) in zip(corner, self)):
+            outside = any(at > high or at + side <= low for at, (low, high) in zip(corner, self))
+            if outside or end < first or start > last:
                 return False
             if first <= start and end <= last:
                 return True

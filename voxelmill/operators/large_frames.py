@@ -27,7 +27,8 @@ from voxelmill.session import materialize, task_count
 PIECE_EDGE = (16, 16, 64)
 
 # A piece has one run for each column of its tile within the frame. Sorted, the runs are in the vector's order.
-_PIECE_FIELDS = "x int, y int, z int, tag bigint, value int, runs array<struct<x: int, y: int, z: int, cells: array<int>>>"
+_RUN_TYPE = "struct<x: int, y: int, z: int, cells: array<int>>"
+_PIECE_FIELDS = f"x int, y int, z int, tag bigint, value int, runs array<{_RUN_TYPE}>"
 
 
 def assembled_samples(voxels: DataFrame, frame: Frame, *, tile_edge: Offset = PIECE_EDGE) -> DataFrame:
@@ -74,10 +75,11 @@ def _cut_pieces(pair: pa.StructScalar, frame: Frame) -> Iterator[Columns]:
         some = centres[:, start : start + step]
         dx, dy = columns[:, None, :] - some[:2, :, None]
         centre, column = np.nonzero((np.abs(dx) <= rx) & (np.abs(dy) <= ry))
-        steps = np.array([[-rz], [0], [1], [rz + 1]])
-        first, level, below, end = places.searchsorted(column * depth + np.clip(some[2, centre] + steps - top, 0, depth))
+        depths = np.clip(some[2, centre] + np.array([[-rz], [0], [1], [rz + 1]]) - top, 0, depth)
+        first, level, below, end = places.searchsorted(column * depth + depths)
         is_own = (dx[centre, column] == 0) & (dy[centre, column] == 0) & (below > level)
-        centre, column, first, level, end, is_own = (a[end > first] for a in (centre, column, first, level, end, is_own))
+        filled = end > first
+        centre, column, first, level, end, is_own = (a[filled] for a in (centre, column, first, level, end, is_own))
         if len(centre) == 0:
             continue
 
@@ -86,7 +88,8 @@ def _cut_pieces(pair: pa.StructScalar, frame: Frame) -> Iterator[Columns]:
         taken = np.repeat(first - offsets[:-1], lengths) + np.arange(offsets[-1])
         taken += taken >= np.repeat(np.where(is_own, level, end), lengths)
         corners = np.vstack([columns[:, column], np.full(len(column), top)]).astype(np.int32)
-        runs = pa.StructArray.from_arrays([*corners, pa.ListArray.from_arrays(offsets, values[taken])], [*"xyz", "cells"])
+        cells = pa.ListArray.from_arrays(offsets, values[taken])
+        runs = pa.StructArray.from_arrays([*corners, cells], [*"xyz", "cells"])
 
         met, first_runs, piece = np.unique(centre, return_index=True, return_inverse=True)
         own = np.ma.masked_all(len(met), np.int32)

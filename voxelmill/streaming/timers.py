@@ -17,7 +17,12 @@ IDLE = timedelta(hours=1)
 
 
 def track_until_idle(
-    stream: DataFrame, group: Sequence[Column], key: Sequence[str], version: str, report_by: Sequence[str], idle: timedelta
+    stream: DataFrame,
+    group: Sequence[Column],
+    key: Sequence[str],
+    version: str,
+    report_by: Sequence[str],
+    idle: timedelta,
 ) -> DataFrame:
     """Follow the row with the highest `version` for each `key`, in a stream of integer columns without nulls.
 
@@ -54,5 +59,5 @@ def track_until_idle(
     typed = stream.select(*(F.col(name).cast("long") for name in columns))
     groups = {f"_group{number}": term for number, term in enumerate(group)}
     schema = ", ".join([*(f"{name} bigint" for name in columns), "retired boolean"])
-    grouped = typed.withColumns(groups).groupBy(*groups)
-    return grouped.applyInPandasWithState(track, schema, "held binary", "update", GroupStateTimeout.ProcessingTimeTimeout)
+    grouped, timeout = typed.withColumns(groups).groupBy(*groups), GroupStateTimeout.ProcessingTimeTimeout
+    return grouped.applyInPandasWithState(track, schema, "held binary", "update", timeout)
