@@ -169,7 +169,7 @@ def _segments(ordered: DataFrame, segment_rows: int) -> DataFrame:
 
 
 def _borders(segments: DataFrame, tables: RepairTables) -> DataFrame:
-    """For each segment of a longer conversation: the `state` and `previous` initial before it, and the vector `after`."""
+    """Per segment of a longer conversation: the `state` and `previous` initial before it, and the vector `after`."""
 
     def summed_up(symbols: str) -> tuple[bytes]:
         return (np.column_stack(tables.crossing(symbols)).astype(np.int32).tobytes(),)
