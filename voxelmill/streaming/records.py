@@ -105,5 +105,6 @@ class LabelCountStream(StreamingJob):
             new = arrived.join(self.retired.history(arrived.select("record_id")), "record_id", "left_anti")
             if not retiring.isEmpty():
                 self.retired.commit(load, retiring)
-            hour, label = F.timestamp_seconds("hour").alias("hour_start"), label_of(F.col("distance")).alias("label")
+            hour, distance = F.timestamp_seconds("hour").alias("hour_start"), F.col("distance")
+            label = F.when(distance == _INVALID, "invalid").otherwise(label_of(distance)).alias("label")
             self.counts.commit(load, new.groupBy(hour, "volume_id", label).agg(F.count("*").alias("record_count")))
