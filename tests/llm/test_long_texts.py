@@ -18,7 +18,7 @@ from voxelmill.llm import queries
 PASSAGE, PASSWORD = prose("passage", 60), "made-up-0000"
 BODY = "\n".join(f"{prose(line, 700)}." for line in range(900))
 LONG = f"{BODY}\n{PASSAGE}\npassword={PASSWORD} !\nReleased under the MIT License."
-TEXTS = {1: f"{prose(-1, 80)} {PASSAGE}", 2: LONG}
+TEXTS = {1: f"{prose('opening', 80)} {PASSAGE}", 2: LONG}
 
 
 @pytest.fixture(scope="module")
