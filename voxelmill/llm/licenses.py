@@ -6,6 +6,7 @@ A prediction is confirmed if the paragraph also contains most of one of that fam
 counts for less the more classes use it. A document's licence is the family with the most confirmed evidence.
 """
 
+import itertools
 import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -87,7 +88,7 @@ def train(
     unnamed = variants.where((F.col("label") > 0) & (F.col("variant") < _UNNAMED_VARIANTS)).withColumns(
         {"label": F.lit(0), "grams": F.array_intersect("grams", _constant(generic, "array<string>"))}
     )
-    named = _wordings(spark, _named_sentences(names, GRANTS, MENTIONS))
+    named = _wordings(spark, _named_sentences(names, GRANTS, MENTIONS) + _beside_look_alikes(names, look_alikes))
     examples = variants.union(unnamed).union(named).union(_scattered_words(spark, vocabulary))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     learner = LogisticRegression(
@@ -190,6 +191,12 @@ def _named_sentences(names: Sequence[tuple[int, str]], grants: Sequence[str], ot
     return sorted(granted | {(0, sentence.format(name)) for sentence in others for _, name in names})
 
 
+def _beside_look_alikes(names: Sequence[tuple[int, str]], look_alikes: Sequence[str]) -> list[tuple]:
+    """Grants with a look-alike in the same paragraph. It names no licence, but must not count against one either."""
+    pairs = zip(itertools.cycle(GRANTS), look_alikes)
+    return [(label, f"{grant.format(name)} {other}") for grant, other in pairs for label, name in names]
+
+
 def _wordings(spark: SparkSession, labelled: Sequence[tuple[int, str]]) -> DataFrame:
     """Examples as they are written."""
     listed = [{"label": label, "text": text} for label, text in labelled]
