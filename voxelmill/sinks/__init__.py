@@ -1 +1 @@
-"""Writers. None of them deletes anything: output is new, or added beside what is there."""
+"""Writers. Output is new, or added beside what is there. None removes anything but its own hidden working files."""
