@@ -9,7 +9,7 @@ from voxelmill.sources import stacks, volume_text
 from voxelmill.sources.files import read_stack_files, read_text_files
 from voxelmill.sources.inventory import STACKS, TEXTS
 from voxelmill.sources.records import parse_records
-from voxelmill.sources.split_text import SplitTexts
+from voxelmill.sources.split_text import SPLIT_BYTES, SplitTexts
 from voxelmill.sources.stack_pages import StackPages
 from voxelmill.sources.tables import DataFolder
 
@@ -88,7 +88,7 @@ def read_volume_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return unsigned_planes(volume_text.text_planes(_checked_texts(DataFolder(spark, data_dir), Mode.GEOMETRIC)))
 
 
-def read_volume_text_in_ranges(spark: SparkSession, data_dir: str, split_bytes: int = 1 << 20) -> DataFrame:
+def read_volume_text_in_ranges(spark: SparkSession, data_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """`read_volume_text` for files of any size: each task reads `split_bytes` of a file at a time."""
     data = DataFolder(spark, data_dir)
     texts = SplitTexts(data.volumes(), data.location("volume_texts"), split_bytes=split_bytes)
