@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import random_cells, voxels
+from tests.builders import catalogue, cells, planes, random_cells, voxels
 from tests.compare import rows
 from voxelmill import Frame
-from voxelmill.operators import large_frames
-from voxelmill.operators.large_frames import assembled_samples
+from voxelmill.operators import large_frames, samples
+from voxelmill.operators.samples import assembled_samples
 
 
 def shifted(volume):
@@ -44,3 +44,40 @@ def test_pieces_add_up_to_the_plain_vectors_and_tiles_stay_small(spark, monkeypa
 
 def test_a_scan_without_centres_gives_no_samples(spark):
     assert rows(assembled_samples(voxels(spark, IMAGE), Frame(9, 9, 9))) == []
+
+
+@pytest.fixture
+def only_small_pieces(monkeypatch):
+    monkeypatch.setattr(samples, "MAX_TILE_CELLS", 0)
+    monkeypatch.setattr(samples, "plain_tiling", lambda: large_frames.plain_tiling((2, 4, 4)))
+    monkeypatch.delattr(samples, "read_vectors")
+
+
+@pytest.mark.usefixtures("only_small_pieces")
+@pytest.mark.parametrize("size", [(1, 1, 1), (5, 5, 5), (13, 3, 7), (1, 19, 2), (2**31 - 1, 3, 1)], ids=str)
+def test_turned_pieces_add_up_to_the_vectors_of_the_turned_volume(spark, size):
+    rng = np.random.default_rng(1)
+    image, dist = random_cells(rng, (11, 9, 6), density=0.8), random_cells(rng, (11, 9, 7), range(7), density=0.2)
+    scan = voxels(spark, image, dist)
+    unlisted = voxels(spark, image, dist, volume_id=2)
+
+    found = samples.augment(scan.union(scan).union(unlisted), catalogue(spark, {1: (11, 9)}), Frame(*size))
+    assert rows(found) == [(1, *sample) for sample in brute_force.oriented_samples(image, dist, (11, 9), size)]
+
+
+@pytest.mark.usefixtures("only_small_pieces")
+@pytest.mark.parametrize("variants", [["rotate0_nomirror"], ["rotate270_mirror", "rotate90_nomirror"]], ids=str)
+def test_chosen_variants_of_planes(spark, variants):
+    image = np.random.default_rng(2).integers(0, 256, (5, 4, 7))
+    scan = planes(spark, dict(enumerate(image)), dict(enumerate(image % 7)))
+    expected = brute_force.oriented_samples(cells(image), cells(image % 7), (7, 4), (7, 3, 5))
+    found = samples.augment_planes(scan, Frame(7, 3, 5), variants)
+    assert rows(found) == [(1, *sample) for sample in expected if sample[0] in variants]
+
+
+@pytest.mark.parametrize(("side", "unused"), [(65, "assemble_vectors"), (129, "read_vectors")])
+def test_pieces_take_over_once_a_tile_with_its_halo_would_be_too_large(spark, monkeypatch, side, unused):
+    monkeypatch.delattr(samples, unused)
+    image, dist, size = {(0, 0, 0): 1, (64, 32, 64): 2, (65, 0, 3): 3}, {(0, 0, 0): 0, (65, 0, 3): 9}, (side,) * 3
+    found = samples.augment(voxels(spark, image, dist), catalogue(spark, {1: (66, 33)}), Frame(*size))
+    assert rows(found) == [(1, *sample) for sample in brute_force.oriented_samples(image, dist, (66, 33), size)]

@@ -1,23 +1,28 @@
-"""Samples whose frame is large along all three axes, from tiles that do not grow with it.
+"""Vectors whose frame is large along all three axes, from tiles that do not grow with it.
 
 A tile with a halo must hold a whole frame around each of its centres, so it grows with the cube of the frame's size.
 Here tiles have no halo. Every tile with centres meets, one at a time, the tiles that their frames reach, and cuts out
-each centre's piece. The pieces are then brought together by centre. A task holds two tiles or one vector, but every
-vector is shuffled, so `to_samples` is quicker for as long as its tiles fit into memory.
+each centre's piece. The pieces are then brought together by centre. A task holds two tiles or one centre's cells, but
+those are shuffled, so tiles with a halo are quicker for as long as they fit into memory.
+
+No orientation changes z, so turning a vector only puts its runs along z in another order. The cells are therefore
+shuffled once for all eight.
 """
 
+import functools
 import math
-from collections.abc import Iterator
+import operator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame, Offset
+from voxelmill.functions.orientations import ORIENTATIONS, UNTURNED, flip, orientation_array, swap
 from voxelmill.operators import patches
 from voxelmill.operators.catalogue import join_by_volume
-from voxelmill.operators.samples import as_samples, labelled_centres
 from voxelmill.operators.tiles import TILE_KEY, Columns, Tiling, map_rows
 from voxelmill.operators.vectors import CELLS_PER_BATCH
 from voxelmill.schema import VOXEL_KEY
@@ -31,50 +36,84 @@ _RUN_TYPE = "struct<x: int, y: int, z: int, cells: array<int>>"
 _PIECE_FIELDS = f"x int, y int, z int, tag bigint, value int, runs array<{_RUN_TYPE}>"
 
 
-def assembled_samples(voxels: DataFrame, frame: Frame, *, tile_edge: Offset = PIECE_EDGE) -> DataFrame:
-    """The rows of `to_samples`, for a frame of any size, from tiles of `tile_edge`."""
-    tasks, tiling = task_count(voxels.sparkSession), Tiling.reaching([(0, 0, 0)], tile_edge)
-    pairs = tile_pairs(tiling, materialize(tiling.cut(labelled_centres(voxels)), "plain-tiles"), frame)
-    spread = pairs.repartition(tasks, "home", *TILE_KEY)
-    pieces = map_rows(spread, lambda pair: _cut_pieces(pair, frame), _PIECE_FIELDS, ["volume_id"])
-    others = F.flatten(F.sort_array(F.flatten(F.collect_list("runs")))["cells"])
-    vectors = pieces.repartition(tasks, *VOXEL_KEY).groupBy(*VOXEL_KEY, "tag")
-    whole = vectors.agg(F.max("value").alias("value"), F.array_append(others, F.max("value")).alias("neighbours"))
-    return as_samples(whole).select(*VOXEL_KEY, "brightness", "label", "neighbours")
-
-
-def tile_pairs(tiling: Tiling, tiles: DataFrame, frame: Frame) -> DataFrame:
-    """The `centres` of each `home` tile beside the `cells` of every tile within the frame's reach.
+def plain_tiling(edge: Offset = PIECE_EDGE) -> Tiling:
+    """Tiles without a halo."""
+    return Tiling.reaching([(0, 0, 0)], edge)
+
+
+def assemble_vectors(
+    tiling: Tiling,
+    tiles: DataFrame,
+    frame: Frame,
+    variants: Sequence[str] = (UNTURNED,),
+    *,
+    keep: Sequence[str] = ("volume_id",),
+) -> DataFrame:
+    """The rows of `read_vectors` whose centre has a value, for a frame of any size, from tiles without a halo."""
+    tasks, crosswise = task_count(tiles.sparkSession), Frame(frame.sy, frame.sx, frame.sz)
+    frames = list(dict.fromkeys(crosswise if ORIENTATIONS[variant].swaps else frame for variant in variants))
+    spread = tile_pairs(tiling, materialize(tiles, "plain-tiles"), frames).repartition(tasks, "home", *TILE_KEY)
+    pieces = map_rows(spread, lambda pair: _cut_pieces(pair, frames), _PIECE_FIELDS, keep)
+    centres = (
+        pieces.repartition(tasks, *VOXEL_KEY)
+        .groupBy(*keep, *"xyz", "tag")
+        .agg(F.max("value").alias("value"), F.flatten(F.collect_list("runs")).alias("runs"))
+        .dropna(subset="value")
+    )
+    views = centres.select("*", F.posexplode(orientation_array(variants)).alias("view", "orientation"))
+    runs = F.col("runs") if list(variants) == [UNTURNED] else _turned_runs(F.col("orientation"), frame)
+    neighbours = F.array_append(F.flatten(F.sort_array(runs)["cells"]), F.col("value"))
+    return views.withColumn("neighbours", neighbours).drop("runs", "orientation")
+
+
+def tile_pairs(tiling: Tiling, tiles: DataFrame, frames: Sequence[Frame]) -> DataFrame:
+    """The `centres` of each `home` tile beside the `cells` of every tile within the reach of one of `frames`.
 
     Reach ends at the volume's outermost tiles, so a frame that is far larger than a volume costs nothing extra.
     """
     axes = TILE_KEY[1:]
+    reaches = [[math.ceil(radius / edge) for radius, edge in zip(frame.radii, tiling.edge)] for frame in frames]
     extents = tiles.groupBy("volume_id").agg(*(F.array(F.min(axis), F.max(axis)).alias(f"{axis}s") for axis in axes))
     centres = tiles.where(F.size("centres") > 0).select(*TILE_KEY, F.struct(*axes).alias("home"), "centres")
     reaching = join_by_volume(centres, extents, spread_by="home")
-    for axis, radius, edge in zip(axes, frame.radii, tiling.edge):
-        reach, ends = math.ceil(radius / edge), F.col(f"{axis}s")
+    for axis, reach in zip(axes, map(max, zip(*reaches))):
+        ends = F.col(f"{axis}s")
         reached = F.sequence(F.greatest(F.col(axis) - reach, ends[0]), F.least(F.col(axis) + reach, ends[1]))
         reaching = reaching.withColumn(axis, F.explode(reached))
+    dx, dy = (F.abs(F.col(axis) - F.col("home")[axis]) for axis in axes[:2])
+    reaching = reaching.where(functools.reduce(operator.or_, ((dx <= x) & (dy <= y) for x, y, _ in reaches)))
     cells = tiles.where(F.size("cells") > 0).drop("centres")
-    return reaching.join(cells.hint("merge"), list(TILE_KEY)).select(*TILE_KEY, "home", "centres", "cells")
+    return reaching.join(cells.hint("merge"), list(TILE_KEY)).select(*cells.columns, "home", "centres")
+
+
+def _turned_runs(orientation: Column, frame: Frame) -> Column:
+    """The runs within the frame once the volume is turned, with their offsets from the centre in place of x and y."""
+
+    def turned(run: Column) -> Column:
+        offset = (run[axis].cast("long") - F.col(axis) for axis in "xy")
+        dx, dy = swap(orientation, *flip(orientation, *offset, F.lit(0), F.lit(0)))
+        return F.struct(dx.alias("x"), dy.alias("y"), run["z"].alias("z"), run["cells"].alias("cells"))
+
+    rx, ry, _ = frame.radii
+    return F.filter(F.transform("runs", turned), lambda run: (F.abs(run["x"]) <= rx) & (F.abs(run["y"]) <= ry))
 
 
-def _cut_pieces(pair: pa.StructScalar, frame: Frame) -> Iterator[Columns]:
-    """For each centre whose frame meets the tile: its `runs`, which leave out the centre, and its own `value`."""
+def _cut_pieces(pair: pa.StructScalar, frames: Sequence[Frame]) -> Iterator[Columns]:
+    """For each centre whose frames meet the tile: its `runs`, which leave out the centre, and its own `value`."""
     (x, y, z), values = patches.unpack(pair["cells"])
     centres, tags = patches.unpack(pair["centres"])
     columns, column = np.unique([x, y], axis=1, return_inverse=True)
-    top, depth, (rx, ry, rz) = z.min(), np.ptp(z) + 1, frame.radii
+    radii, cell_count = [frame.radii for frame in frames], sum(frame.cell_count for frame in frames)
+    top, depth, (_, _, rz) = z.min(), np.ptp(z) + 1, radii[0]
     # In the order of these places, a column's cells within any range of z lie side by side.
     places = column * depth + z - top
     places, values = np.sort(places), values[np.argsort(places)].astype(np.int32)
 
-    step = max(1, CELLS_PER_BATCH // max(columns.shape[1], min(len(places), frame.cell_count)))
+    step = max(1, CELLS_PER_BATCH // max(columns.shape[1], min(len(places), cell_count)))
     for start in range(0, len(tags), step):
         some = centres[:, start : start + step]
         dx, dy = columns[:, None, :] - some[:2, :, None]
-        centre, column = np.nonzero((np.abs(dx) <= rx) & (np.abs(dy) <= ry))
+        centre, column = np.any([(np.abs(dx) <= rx) & (np.abs(dy) <= ry) for rx, ry, _ in radii], axis=0).nonzero()
         depths = np.clip(some[2, centre] + np.array([[-rz], [0], [1], [rz + 1]]) - top, 0, depth)
         first, level, below, end = places.searchsorted(column * depth + depths)
         is_own = (dx[centre, column] == 0) & (dy[centre, column] == 0) & (below > level)

@@ -7,7 +7,6 @@ from voxelmill.functions.formats import voxel_record
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode, unsigned
 from voxelmill.operators import box_filters, compat, planes, regions, samples, step_distance, voxels
-from voxelmill.operators.large_frames import assembled_samples
 from voxelmill.operators.vectors import Edges
 from voxelmill.sources.tables import DataFolder
 
@@ -91,7 +90,8 @@ def wide_frame_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def fibre_context_cubes(spark: SparkSession, data_dir: str, frame: Frame = Frame(21, 21, 21)) -> DataFrame:
     """The cube of brightness around every voxel on a traced centre line, as input for a 3-D convolutional model."""
     data = DataFolder(spark, data_dir)
-    return assembled_samples(data.image().unionByName(data.distances().where(F.col("value") == 0)), frame).drop("label")
+    centre_lines = data.distances().where(F.col("value") == 0)
+    return samples.assembled_samples(data.image().unionByName(centre_lines), frame).drop("label")
 
 
 def augment(spark: SparkSession, data_dir: str) -> DataFrame:

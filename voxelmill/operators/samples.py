@@ -1,6 +1,6 @@
 """Build training samples: a voxel's brightness, label and neighbourhood vector, in any orientation."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,15 @@ from voxelmill.functions.labels import is_labelled, label_of
 from voxelmill.functions.orientations import VARIANTS, orientation_array
 from voxelmill.functions.values import Mode, read_byte
 from voxelmill.operators.catalogue import with_shape
+from voxelmill.operators.large_frames import PIECE_EDGE, assemble_vectors, plain_tiling
 from voxelmill.operators.tiles import DEFAULT_EDGE, Tiling
 from voxelmill.operators.vectors import Edges, read_vectors
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, IMAGE, SHAPE, VOXEL_KEY
 
+# A tile is unpacked into several 64-bit arrays, so this many cells take a task some hundreds of megabytes.
+MAX_TILE_CELLS = 1 << 23
+
 
 def labelled_centres(voxels: DataFrame) -> DataFrame:
     """Prepare voxels for `Tiling.cut`: the whole image gives the cells, labelled distances the centres."""
@@ -73,6 +77,13 @@ def to_samples(
     return as_samples(vectors).select(*VOXEL_KEY, "brightness", "label", "neighbours")
 
 
+def assembled_samples(voxels: DataFrame, frame: Frame, *, tile_edge: Offset = PIECE_EDGE) -> DataFrame:
+    """The rows of `to_samples`, for a frame of any size, from tiles of `tile_edge`."""
+    tiling = plain_tiling(tile_edge)
+    vectors = assemble_vectors(tiling, tiling.cut(labelled_centres(voxels)), frame)
+    return as_samples(vectors).select(*VOXEL_KEY, "brightness", "label", "neighbours")
+
+
 def planes_to_samples(planes: DataFrame, frame: Frame) -> DataFrame:
     """`to_samples` straight from planes of stored bytes."""
     tiling = Tiling.reaching([frame.radii])
@@ -86,26 +97,36 @@ def tiling_for_turns(frames: Sequence[Frame], tile_edge: Offset = DEFAULT_EDGE)
     return Tiling.reaching(radii + [(ry, rx, rz) for rx, ry, rz in radii], tile_edge)
 
 
-def _read_turned(
-    tiling: Tiling, tiles: DataFrame, frame: Frame, variants: Sequence[str], edges: Edges, keep: Sequence[str]
-) -> DataFrame:
-    """Turn the frame instead of the volume, so that all orientations come from one shuffle of the voxels."""
-    vectors = read_vectors(tiling, tiles, frame, variants, edges=edges, keep=keep)
+def _as_turned_samples(vectors: DataFrame, variants: Sequence[str]) -> DataFrame:
+    """The frame is turned instead of the volume, so all orientations come from one shuffle of the voxels."""
     return as_samples(vectors).withColumn("orientation", orientation_array(variants)[F.col("view")])
 
 
 def turned_vectors(voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT) -> DataFrame:
     """Each sample's vector in all orientations, at its unturned position. This needs no catalogue."""
     tiling = tiling_for_turns([frame])
-    turned = _read_turned(tiling, tiling.cut(labelled_centres(voxels)), frame, VARIANTS, edges, ["volume_id"])
+    vectors = read_vectors(tiling, tiling.cut(labelled_centres(voxels)), frame, VARIANTS, edges=edges)
+    turned = _as_turned_samples(vectors, VARIANTS)
     return turned.select(*VOXEL_KEY, "orientation.variant", "brightness", "label", "neighbours")
 
 
 def augment_tiles(tiling: Tiling, tiles: DataFrame, frame: Frame, variants: Sequence[str] = VARIANTS) -> DataFrame:
     """`augment` on tiles that are already cut, for callers that read several frames from them."""
-    turned = _read_turned(tiling, tiles, frame, variants, Edges.OMIT, ["volume_id", *SHAPE])
+    return _placed(read_vectors(tiling, tiles, frame, variants, keep=["volume_id", *SHAPE]), variants)
+
+
+def _augment(cut: Callable[[Tiling], DataFrame], frame: Frame, variants: Sequence[str], tile_edge: Offset) -> DataFrame:
+    """Read the vectors from tiles with a halo while those fit into memory, and else assemble them from pieces."""
+    tiling = tiling_for_turns([frame], tile_edge)
+    if tiling.cell_count <= MAX_TILE_CELLS:
+        return augment_tiles(tiling, cut(tiling), frame, variants)
+    tiling = plain_tiling()
+    return _placed(assemble_vectors(tiling, cut(tiling), frame, variants, keep=["volume_id", *SHAPE]), variants)
+
+
+def _placed(vectors: DataFrame, variants: Sequence[str]) -> DataFrame:
     x, y = turned_position(F.col("orientation"), F.col("x"), F.col("y"), Mode.GEOMETRIC)
-    return turned.select(
+    return _as_turned_samples(vectors, variants).select(
         "volume_id",
         "orientation.variant",
         F.col("x").alias("src_x"),
@@ -129,15 +150,14 @@ def augment(
 ) -> DataFrame:
     """The samples that each listed volume would give after being turned into each of `variants`.
 
-    (src_x, src_y) is the voxel's position in the scan and (x, y) its position in the turned volume.
+    (src_x, src_y) is the voxel's position in the scan and (x, y) its position in the turned volume. No tile has
+    more than `MAX_TILE_CELLS`, whatever the frame.
     """
-    tiling = tiling_for_turns([frame], tile_edge)
-    return augment_tiles(tiling, listed_tiles(tiling, labelled_centres(voxels), volumes), frame, variants)
+    return _augment(lambda tiling: listed_tiles(tiling, labelled_centres(voxels), volumes), frame, variants, tile_edge)
 
 
 def augment_planes(
     planes: DataFrame, frame: Frame, variants: Sequence[str] = VARIANTS, *, tile_edge: Offset = DEFAULT_EDGE
 ) -> DataFrame:
     """`augment` straight from planes of stored bytes."""
-    tiling = tiling_for_turns([frame], tile_edge)
-    return augment_tiles(tiling, plane_tiles(tiling, planes), frame, variants)
+    return _augment(lambda tiling: plane_tiles(tiling, planes), frame, variants, tile_edge)

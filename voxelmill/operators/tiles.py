@@ -5,6 +5,7 @@ fixed-size core of the volume and a halo of the cells around it, so each voxel i
 once and no group outgrows a tile, however large the volume is or however often a row is repeated.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -57,6 +58,11 @@ class Tiling:
         """How far before a multiple of the edge each core starts."""
         return (0, 0, 0) if self.aligned else self.halo
 
+    @property
+    def cell_count(self) -> int:
+        """The most cells that a tile can hold, with its halo."""
+        return math.prod(edge + 2 * halo for edge, halo in zip(self.edge, self.halo))
+
     def cut(self, voxels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Group (volume_id, x, y, z, value, is_centre) rows into one row per tile.
 
