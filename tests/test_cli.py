@@ -30,10 +30,10 @@ def scans(tmp_path):
     return write_files(tmp_path / "scans", contents)
 
 
-@pytest.mark.parametrize("options", ["", "--resume", "--split"])
+@pytest.mark.parametrize("options", ["", "--resume", "--split", "--resume --split"])
 def test_convert_then_build(spark, scans, tmp_path, options):
     def read(path):
-        return LoadTable.open(spark, path).latest() if options == "--resume" else spark.read.parquet(path)
+        return LoadTable.open(spark, path).latest() if "--resume" in options else spark.read.parquet(path)
 
     run(f"convert {scans} {tmp_path}/converted --shape 3 2 {options}")
     run(f"build {tmp_path}/converted/texts 3 1 3 {tmp_path}/built --shape 3 2 {options}")
@@ -55,8 +55,9 @@ def test_publishing_quarantines_a_second_file_with_the_same_number(spark, tmp_pa
     assert rows(spark.read.parquet(f"{output}/quarantine"), "item", "reason") == [("b/1_image.txt", "duplicate_number")]
 
 
-def test_compat_build_from_stacks_then_reload(spark, scans, tmp_path):
-    run(f"build {scans} 3 3 3 {tmp_path}/built --shape 3 2 --stacks --mode compat")
+@pytest.mark.parametrize("options", ["", "--resume --split"])
+def test_compat_build_from_stacks_then_reload(spark, scans, tmp_path, options):
+    run(f"build {scans} 3 3 3 {tmp_path}/built --shape 3 2 --stacks --mode compat {options}")
     run(f"reload {tmp_path}/built/samples {tmp_path}/table")
 
     expected = brute_force.compat_samples(cells(IMAGE.astype(np.int8)), cells(DIST), (3, 2), (3, 3, 3))
@@ -91,6 +92,20 @@ def test_repair(spark, tmp_path, output):
     assert Path(output, "texts/1_image.txt").read_text() == "-56,7,~~0,1,"
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [("repair {} {}", "texts/1_image.txt"), ("publish {} 1 1 1 {} --resume", "samples/1_rotate0_mirror/part-00000")],
+)
+def test_verify_fails_once_a_file_is_damaged(spark, tmp_path, output, command, written):
+    texts = write_files(tmp_path / "texts", {"1_image.txt": "5,~~0,", "2_image.txt": "5,"})
+    run(f"{command.format(texts, output)} --shape 1 1")
+    run(f"verify {output} {tmp_path}/sound")
+    # The damage is made up for the test.
+    Path(output, written).write_text(Path(output, written).read_text().replace("5", "6"))
+    with pytest.raises(SystemExit, match="damaged files: 1"):
+        run(f"verify {output} {tmp_path}/damaged")
+
+
 def test_commit_then_checkout(spark, awkward_data_dir, tmp_path, output):
     run(f"commit {awkward_data_dir} 3 3 5 {tmp_path}/store --version 2 --before 2025-03-15")
     run(f"checkout {tmp_path}/store 3 3 5 {output} --version 2")
@@ -136,8 +151,8 @@ def test_existing_output_is_refused(spark, scans, capsys):
         "build in out",
         "build in 3 three 3 out",
         "build in 3 -3 3 out",
-        "build in 3 3 3 out --resume --stacks",
-        "convert in out --resume --split",
+        "build in 3 3 3 out --resume --waves 0",
+        "repair in out --resume",
         "commit in 3 3 3 out",
         "daily in 3 3 3 out --before yesterday",
         "query nothing in out",

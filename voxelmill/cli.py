@@ -18,7 +18,8 @@ from voxelmill.plans import conversion, ingest, launch, repair, training_set
 from voxelmill.plans import queries as job_queries
 from voxelmill.plans.compaction import DailyTrainingSet
 from voxelmill.plans.refresh import SampleStore
-from voxelmill.plans.resume import ResumableConversion, ResumableTrainingSet
+from voxelmill.plans.resume import ResumableConversion, ResumableFolders, ResumableJob, ResumableTrainingSet
+from voxelmill.plans.verification import verify_output
 from voxelmill.plans.versions import VersionedTrainingSet
 from voxelmill.reports import queries as report_queries
 from voxelmill.schema import DIST, IMAGE
@@ -26,7 +27,8 @@ from voxelmill.session import build_session, materialize
 from voxelmill.sinks.channel_tables import join_stored_channels, write_channel
 from voxelmill.sources import queries as source_queries
 from voxelmill.sources import stacks, volume_text
-from voxelmill.sources.files import read_stack_files, read_text_files
+from voxelmill.sources.files import OK, read_stack_files, read_text_files
+from voxelmill.sources.inventory import STACKS, TEXTS
 from voxelmill.sources.tables import SCHEMAS, DataFolder
 from voxelmill.streaming.files import StackConversionStream, TrainingSetStream
 from voxelmill.streaming.planes import PlaneSampleStream, VolumeProgressStream
@@ -60,11 +62,15 @@ def _catalogue(spark: SparkSession, args: argparse.Namespace, of_stacks: bool) -
     return materialize(derived, "catalogue")
 
 
+def _resume(job: ResumableJob, volumes: DataFrame, args: argparse.Namespace) -> None:
+    job.run(volumes, args.input, split=args.split, least_waves=args.waves)
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert a folder of TIFF pairs to one text file per volume."""
     volumes = _catalogue(spark, args, of_stacks=True)
     if args.resume:
-        ResumableConversion(spark, args.output, args.mode).run(volumes, args.input, least_waves=args.waves)
+        _resume(ResumableConversion(spark, args.output, args.mode), volumes, args)
     else:
         conversion.convert_stacks(volumes, args.input, args.output, args.mode, split=args.split)
 
@@ -73,7 +79,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build samples in eight orientations from a folder of volume text or TIFF pairs."""
     volumes, frame = _catalogue(spark, args, args.stacks), Frame(*args.size)
     if args.resume:
-        ResumableTrainingSet(spark, args.output, frame).run(volumes, args.input, least_waves=args.waves)
+        job_type = ResumableFolders if args.mode == Mode.COMPAT else ResumableTrainingSet
+        _resume(job_type(spark, args.output, frame, STACKS if args.stacks else TEXTS), volumes, args)
     else:
         build = training_set.build_from_stacks if args.stacks else training_set.build_from_text
         build(volumes, args.input, frame, args.output, args.mode, split=args.split)
@@ -81,8 +88,19 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the nine legacy text folders of each volume text file, and a manifest of them."""
-    volumes = _catalogue(spark, args, of_stacks=False)
-    training_set.publish_legacy_folders(volumes, args.input, Frame(*args.size), args.output, split=args.split)
+    volumes, frame = _catalogue(spark, args, of_stacks=False), Frame(*args.size)
+    if args.resume:
+        _resume(ResumableFolders(spark, args.output, frame), volumes, args)
+    else:
+        training_set.publish_legacy_folders(volumes, args.input, frame, args.output, split=args.split)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hold a job's text files against the lengths and checksums in its manifest, and store each file's status."""
+    verified = verify_output(spark, args.input)
+    verified.write.parquet(args.output)
+    if faults := spark.read.schema(verified.schema).parquet(args.output).where(F.col("file_status") != OK).count():
+        raise SystemExit(f"Missing or damaged files: {faults}. They are listed in {args.output}")
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -222,6 +240,8 @@ def _parser() -> argparse.ArgumentParser:
     convert, build, publish = add(_convert), add(_build, with_size=True), add(_publish, with_size=True)
     for command in (convert, build, publish):
         command.add_argument("--split", action="store_true", help="share each input file among many tasks")
+        command.add_argument("--resume", action="store_true", help="keep a record of finished volumes and skip them")
+        command.add_argument("--waves", type=_integer(1), default=1, help="with --resume, the fewest parts to commit")
     for command in (convert, build, publish, add(_repair)):
         volumes = command.add_mutually_exclusive_group()
         volumes.add_argument("--catalogue", help="Parquet table of the expected volumes, with their shapes and paths")
@@ -230,10 +250,9 @@ def _parser() -> argparse.ArgumentParser:
         )
     for command in (convert, build):
         command.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.GEOMETRIC)
-        command.add_argument("--resume", action="store_true", help="keep a record of finished volumes and skip them")
-        command.add_argument("--waves", type=_integer(1), default=1, help="with --resume, the fewest parts to commit")
     build.add_argument("--stacks", action="store_true", help="the input holds TIFF pairs instead of volume text")
 
+    add(_verify)
     add(_profiles, with_size=True)
     add(_reload)
     add(_ingest)
@@ -264,10 +283,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Check the command line, and only then start Spark and run the command."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.handler is _build and args.resume and (args.stacks or args.mode == Mode.COMPAT):
-        parser.error("build --resume reads volume text in geometric mode only")
-    if args.handler in (_convert, _build) and args.resume and args.split:
-        parser.error("--resume reads each file whole, so it cannot be combined with --split")
     try:
         args.handler(SparkSession.getActiveSession() or build_session(), args)
     except FileExistsError as error:

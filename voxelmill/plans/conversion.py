@@ -1,20 +1,19 @@
 """Jobs that produce volume text files."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.values import Mode
 from voxelmill.operators.planes import channel_depths
 from voxelmill.operators.voxels import in_channel
-from voxelmill.plans.intake import accepted_stacks
+from voxelmill.plans.intake import PlaneReader, accepted
 from voxelmill.plans.layout import Output
 from voxelmill.schema import DIST, IMAGE
 from voxelmill.session import cached, materialize
 from voxelmill.sinks.quarantine import rejected_volumes
 from voxelmill.sinks.volume_text import write_volume_text
 from voxelmill.sources.files import OK, read_text_files
+from voxelmill.sources.inventory import STACKS
 from voxelmill.sources.stacks import stack_planes
 
 TEXT_MANIFEST_SCHEMA = (
@@ -26,7 +25,7 @@ def _depths(column: str) -> list[Column]:
     return [F.max(F.when(in_channel(name), F.col(column))).alias(f"{name}_depth") for name in (IMAGE, DIST)]
 
 
-def write_pairs(pairs: DataFrame, folder: str, planes_of: Callable[[DataFrame], DataFrame] = stack_planes) -> DataFrame:
+def write_pairs(pairs: DataFrame, folder: str, planes_of: PlaneReader = stack_planes) -> DataFrame:
     """Write the text file of each pair of checked stacks that is ok, and return the manifest."""
     depths = pairs.where(F.col("status") == OK).groupBy("volume_id").agg(*_depths("page_count"))
     return write_volume_text(planes_of(pairs), folder).join(depths, "volume_id")
@@ -42,7 +41,7 @@ def convert_stacks(
     """
     spark = volumes.sparkSession
     output = Output.new(spark, output_folder)
-    with accepted_stacks(volumes, input_folder, mode, split, output) as (pairs, planes_of):
+    with accepted(STACKS, volumes, input_folder, mode, split, output) as (pairs, planes_of):
         write_pairs(pairs, output.texts, planes_of).write.parquet(output.manifest)
     return spark.read.schema(TEXT_MANIFEST_SCHEMA).parquet(output.manifest)
 

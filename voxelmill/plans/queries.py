@@ -18,7 +18,8 @@ from voxelmill.plans import conversion, ingest, launch, repair, training_set
 from voxelmill.plans.compaction import DailyTrainingSet
 from voxelmill.plans.layout import Output
 from voxelmill.plans.refresh import PlaneStore, SampleStore
-from voxelmill.plans.resume import ResumableConversion, ResumableTrainingSet
+from voxelmill.plans.resume import ResumableConversion, ResumableFolders, ResumableTrainingSet
+from voxelmill.plans.verification import verify_files
 from voxelmill.plans.versions import VersionedTrainingSet
 from voxelmill.reports.vectors import sample_checksums, sample_totals
 from voxelmill.schema import DIST, IMAGE, SHAPE
@@ -196,6 +197,16 @@ def resume_training_set(spark: SparkSession, data_dir: str, cutoff: datetime = C
     return totals.join(job.finished(), "volume_id").select("volume_id", "variant", "written_in_run", *counts)
 
 
+def hand_over_sample_folders(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Publish legacy folders from texts of any size in two runs, before and after `cutoff`, and verify every file."""
+    data = DataFolder(spark, data_dir)
+    job, files = ResumableFolders(spark, fresh_folder(spark, "training-set"), CUBE), data.location("volume_texts")
+    job.run(data.volumes(), files, split=True, arrived_before=cutoff, number=1)
+    job.run(data.volumes(), files, split=True, number=2)
+    verified = verify_files(job.files(), job.output.samples)
+    return verified.select("volume_id", "folder", "written_in_run", "byte_count", "file_status")
+
+
 def commit_training_versions(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = WEEK_ENDS, abandoned: Sequence[int] = (3,)
 ) -> DataFrame:

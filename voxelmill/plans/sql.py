@@ -170,6 +170,12 @@ SELECT volume_id, variant, if(modified_at < {_CUTOFF}, 1, 2) AS written_in_run,
        sample_count, foreground_count, cell_count, cell_sum
 FROM totals JOIN text_status USING (volume_id)"""
 
+HAND_OVER_SAMPLE_FOLDERS = f"""
+SELECT volume_id, folder, if(modified_at < {_CUTOFF}, 1, 2) AS written_in_run,
+       coalesce(sum(strlen(line) + 1), 0)::BIGINT AS byte_count, 'ok' AS file_status
+FROM ({PUBLISH_SAMPLE_FOLDERS}) LEFT JOIN ({BUILD_TRAINING_SET_COMPAT}) USING (volume_id, folder)
+JOIN scan_volumes USING (volume_id) JOIN volume_texts ON path = text_path GROUP BY ALL"""
+
 
 def _version_totals(version: int, end: str) -> str:
     return f"""(WITH seen_planes AS (

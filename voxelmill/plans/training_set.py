@@ -8,7 +8,7 @@ from voxelmill.functions.labels import FOREGROUND
 from voxelmill.functions.values import Mode
 from voxelmill.operators import compat, samples
 from voxelmill.operators.profiles import axis_profiles
-from voxelmill.plans.intake import accepted_stacks, accepted_texts
+from voxelmill.plans.intake import accepted
 from voxelmill.plans.layout import Output
 from voxelmill.schema import SAMPLE_SCHEMA
 from voxelmill.session import cached
@@ -16,6 +16,7 @@ from voxelmill.sinks import quarantine
 from voxelmill.sinks.samples import read_sample_table, write_legacy_text, write_sample_table
 from voxelmill.sinks.text_files import inspect_folders
 from voxelmill.sources.files import OK
+from voxelmill.sources.inventory import STACKS, TEXTS
 from voxelmill.sources.plane_feed import check_planes, current_planes
 from voxelmill.sources.records import parse_records, record_voxels
 from voxelmill.sources.sample_text import check_sample_lines, line_samples, read_sample_lines
@@ -60,7 +61,7 @@ def build_from_text(
     byte ranges, which suits those that are too large for one task.
     """
     output = Output.new(volumes.sparkSession, output_folder)
-    with accepted_texts(volumes, input_folder, mode, split, output) as (checked, planes_of):
+    with accepted(TEXTS, volumes, input_folder, mode, split, output) as (checked, planes_of):
         return _store(checked, planes_of(checked), frame, mode, output)
 
 
@@ -70,7 +71,7 @@ def publish_legacy_folders(
     """`build_from_text` in compat mode, followed by a stored manifest of what each folder is then found to hold."""
     spark = volumes.sparkSession
     output = Output.new(spark, output_folder)
-    with accepted_texts(volumes, input_folder, Mode.COMPAT, split, output) as (checked, planes_of):
+    with accepted(TEXTS, volumes, input_folder, Mode.COMPAT, split, output) as (checked, planes_of):
         folders = _store_folders(checked, planes_of(checked), frame, output)
     counts = {"line_count": F.count("*"), "foreground_count": F.count_if(F.col("line").contains(FOREGROUND))}
     lines = read_sample_lines(spark, output.samples).groupBy("folder")
@@ -92,7 +93,7 @@ def build_from_stacks(
 ) -> DataFrame:
     """`build_from_text` straight from a folder of TIFF pairs, with no text files in between."""
     output = Output.new(volumes.sparkSession, output_folder)
-    with accepted_stacks(volumes, input_folder, mode, split, output) as (checked, planes_of):
+    with accepted(STACKS, volumes, input_folder, mode, split, output) as (checked, planes_of):
         return _store(checked, planes_of(checked), frame, mode, output)
 
 

@@ -34,7 +34,7 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The folders that `materialize` has made within the innermost `keeping_last_table` block.
+# The folders that `materialize` has made within the innermost block that removes its tables.
 _made_tables: ContextVar[list[str]] = ContextVar("made_tables")
 
 
@@ -94,20 +94,30 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def keeping_last_table(spark: SparkSession) -> Iterator[None]:
+def keeping_last_table(spark: SparkSession) -> AbstractContextManager[None]:
     """Of the tables that the block materializes, keep the last and remove those that led up to it.
 
     Blocks nest, and the table that an inner one keeps belongs to the outer one. A block that fails removes nothing.
     """
+    return _removing_tables(spark, keep_last=True)
+
+
+def keeping_no_table(spark: SparkSession) -> AbstractContextManager[None]:
+    """`keeping_last_table` for a block that stores its result elsewhere, so that all its tables can go."""
+    return _removing_tables(spark, keep_last=False)
+
+
+@contextmanager
+def _removing_tables(spark: SparkSession, keep_last: bool) -> Iterator[None]:
     made: list[str] = []
     token = _made_tables.set(made)
     try:
         yield
     finally:
         _made_tables.reset(token)
-    _made_tables.get([]).extend(made[-1:])
-    for path in made[:-1]:
+    if keep_last and made:
+        _made_tables.get([]).append(made.pop())
+    for path in made:
         filesystem, location = paths.resolve(spark, path)
         filesystem.delete(location, True)
 

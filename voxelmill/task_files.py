@@ -85,6 +85,10 @@ class TaskFolder:
         """Whether there is such a file."""
         return self.filesystem.get_file_info(self.path(name)).is_file
 
+    def size(self, name: str) -> int | None:
+        """A file's length in bytes, or None if there is no such file."""
+        return self.filesystem.get_file_info(self.path(name)).size
+
     def publish(self, staged: str, name: str) -> None:
         """Give a finished file from `hidden_beside` its name, all at once. A task that is retried may repeat this.
 
