@@ -99,6 +99,45 @@ def test_damage_is_reported_with_its_place_and_output_is_not_overwritten(spark,
         stream(spark, written)
 
 
+def test_windows_of_any_length_add_up_to_the_corpus(spark, written, expected):
+    for length in (1, 128, 4000, len(expected), len(expected) + 1):
+        starts = range(0, len(expected), length)
+        found = rows(token_files.read_windows(spark, written, length))
+        assert found == [(start, expected[start : start + length].tobytes()) for start in starts]
+    with pytest.raises(ValueError, match="at least one id"):
+        token_files.read_windows(spark, written, 0)
+
+
+def test_a_range_of_documents_is_read_from_its_own_blocks_alone(spark, written):
+    everything = rows(token_files.read_documents(spark, written))
+    # The emptied file is made up for the test.
+    max(Path(written).glob("*.rans")).write_bytes(b"")
+    for least, most in ((-500, -97), (-50, 20), (2, 2), (3, 4), (9, 1)):
+        found = rows(token_files.read_documents(spark, written, (least, most)))
+        assert found == [row for row in everything if least <= row[0] <= most]
+
+
+def test_one_check_names_every_damaged_block_and_no_other(spark, written):
+    assert set(rows(token_files.check_blocks(spark, written), "fault")) == {(None,)}
+    # The flipped bit, the lost tail and the lost file are made up for the test.
+    flipped, cut, lost = sorted(Path(written).glob("*.rans"))[:3]
+    content = bytearray(flipped.read_bytes())
+    content[100] ^= 1
+    flipped.write_bytes(content)
+    cut.write_bytes(cut.read_bytes()[:10])
+    lost.unlink()
+
+    checked = rows(token_files.check_blocks(spark, written), "file", "offset", "fault")
+    gone = {(name, offset) for name, offset, _ in checked if name in (cut.name, lost.name)}
+    assert {(name, offset) for name, offset, fault in checked if fault} == gone | {(flipped.name, 0)}
+    assert {fault for name, _, fault in checked if name == lost.name} == {"The file is missing"}
+
+
+def test_an_empty_corpus_has_no_windows_and_no_blocks(spark, tokenizer, output):
+    token_files.write_tokens(documents(spark, TEXTS).where("false"), tokenizer, 2, output)
+    assert rows(token_files.read_windows(spark, output, 8)) == rows(token_files.check_blocks(spark, output)) == []
+
+
 def test_a_task_lost_in_mid_file_changes_nothing(spark, tokenizer, output, expected, monkeypatch):
     in_blocks = token_files._in_blocks
 
@@ -128,3 +167,5 @@ def test_odd_rows(spark, tokenizer, library_ids, output):
     expected = in_order((i, np.array([*library_ids(text), 70_000], "<u4").tobytes()) for i, text in odd_pairs())
     assert [row[1:] for row in found] == expected
     assert [row[0] for row in found] == [0, *itertools.accumulate(len(ids) // 4 for _, ids in expected[:-1])]
+    named = rows(token_files.read_documents(spark, output, (-(2**63), 2**63 - 1)), "start", "doc_id", "ids")
+    assert named == [row for row in found if row[1] is not None]

@@ -5,8 +5,8 @@ A folder of token files holds:
 - `frequencies.bin`: the frequency table that all blocks share, one little-endian 32-bit number per token id.
 - `shard-<n>.rans`: blocks of whole documents. A block is a header, its documents' ids and lengths, their tokens as
   `rans` encodes them, and a CRC-32 of all that. It can be decoded without any other block.
-- `index/`: a Parquet table with the place of every block in its file and in the corpus. It is written last, so a
-  folder without it is unfinished.
+- `index/`: a Parquet table with the place of every block in its file and in the corpus, and its range of document
+  ids. It is written last, so a folder without it is unfinished.
 """
 
 import itertools
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxelmill import paths
+from voxelmill.functions.batches import arrow_schema, per_row
 from voxelmill.llm.bpe import Tokenizer
 from voxelmill.llm.rans import Coder, CorruptBlock, scaled_frequencies
 from voxelmill.llm.tables import store
@@ -32,7 +33,10 @@ from voxelmill.session import keeping_last_table, task_count
 from voxelmill.task_files import TaskFolder
 
 _FREQUENCIES, _INDEX = "frequencies.bin", "index"
-_BLOCK_FIELDS = "shard int, file string, offset long, byte_count long, n_documents long, n_tokens long, start long"
+_BLOCK_FIELDS = (
+    "shard int, file string, offset long, byte_count long, n_documents long, n_tokens long, start long, "
+    "first_doc_id long, last_doc_id long"
+)
 
 # The format's mark, the checksum of the frequency table, and the numbers of documents, of those among them that
 # have no id, and of encoded bytes.
@@ -78,10 +82,12 @@ def write_tokens(docs: DataFrame, tokenizer: Tokenizer, end_id: int, folder: str
         # The row number lets even the copies of one row spread over several files.
         order = ["doc_id", "n_tokens", "checksum", "number"]
         ordered = tokens.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-        written = ordered.select("doc_id", "n_tokens", "ids").mapInArrow(
-            lambda batches: _write_shard(batches, files, coder, layout.block_tokens), _BLOCK_FIELDS
-        )
-        blocks = store(written, "token-blocks")
+        schema = arrow_schema(_BLOCK_FIELDS)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.RecordBatch.from_pylist(_write_shard(batches, files, coder, layout.block_tokens), schema)
+
+        blocks = store(ordered.select("doc_id", "n_tokens", "ids").mapInArrow(write, _BLOCK_FIELDS), "token-blocks")
 
     sizes = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     earlier = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("earlier"))
@@ -90,24 +96,35 @@ def write_tokens(docs: DataFrame, tokenizer: Tokenizer, end_id: int, folder: str
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per block: its `file`, `offset` and `byte_count`, its `n_documents` and `n_tokens`, and their `start`."""
+    """One row per block: its `file`, `offset` and `byte_count`, its `n_documents` and `n_tokens`, and their `start`.
+
+    `first_doc_id` and `last_doc_id` are null if none of its documents has an id.
+    """
     return spark.read.schema(_BLOCK_FIELDS).parquet(f"{folder}/{_INDEX}")
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, doc_ids: tuple[int, int] | None = None) -> DataFrame:
     """`doc_id`, `start`, `n_tokens` and `ids`, as little-endian 32-bit numbers, of every document in the files.
 
-    `start` counts the ids of all documents before it. A damaged block fails the job, with its file and offset.
+    `start` counts the ids of all documents before it. `doc_ids` limits the result to a least and a greatest id, both
+    included; no other block is then read. A damaged block fails the job, with its file and offset.
     """
 
-    def documents(block: _Block, start: int, coder: Coder) -> dict:
-        ids, ends = coder.decode(block.encoded), np.cumsum(block.lengths)
-        listed = pa.array([own.tobytes() for own in np.split(ids, ends[:-1])])
-        starts = start + ends - block.lengths
-        return {"doc_id": block.doc_ids, "start": starts, "n_tokens": block.lengths, "ids": listed}
+    def documents(block: _Block, start: int, coder: Coder) -> Iterator[dict]:
+        ends, rows = np.cumsum(block.lengths), np.arange(len(block.lengths))
+        if doc_ids is not None:
+            named = block.doc_ids.drop_null().to_numpy()
+            rows = rows[block.doc_ids.null_count :][(named >= doc_ids[0]) & (named <= doc_ids[1])]
+        if len(rows):
+            lengths, starts = block.lengths[rows], (ends - block.lengths)[rows]
+            ids = coder.decode(block.encoded, int(starts[0]), int(ends[rows[-1]]))
+            listed = [own.tobytes() for own in np.split(ids, starts[1:] - starts[0])]
+            yield {"doc_id": block.doc_ids.take(rows), "start": start + starts, "n_tokens": lengths, "ids": listed}
 
-    schema = "doc_id long, start long, n_tokens long, ids binary"
-    return _map_blocks(read_index(spark, folder), folder, documents, schema)
+    index = read_index(spark, folder)
+    if doc_ids is not None:
+        index = index.where((F.col("last_doc_id") >= doc_ids[0]) & (F.col("first_doc_id") <= doc_ids[1]))
+    return _map_blocks(index, folder, documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
@@ -116,14 +133,66 @@ def read_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFr
     Only the blocks in that range are read, and each is decoded from the checkpoint nearest to it.
     """
 
-    def stretch(block: _Block, first: int, coder: Coder) -> dict:
+    def stretch(block: _Block, first: int, coder: Coder) -> Iterator[dict]:
         ids = coder.decode(block.encoded, max(0, start - first), end - first)
-        return {"start": [max(start, first)], "ids": [ids.tobytes()]}
+        yield {"start": [max(start, first)], "ids": [ids.tobytes()]}
 
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
     return _map_blocks(read_index(spark, folder).where(overlaps), folder, stretch, "start long, ids binary")
 
 
+def read_windows(spark: SparkSession, folder: str, length: int) -> DataFrame:
+    """The whole corpus as a trainer takes it: the `start` and `ids` of consecutive windows of `length` ids.
+
+    Windows run across documents, and only the last can be shorter. Those inside a block are not shuffled. One that
+    crosses a border is joined from the ends of its blocks, each decoded from the checkpoint nearest to it.
+    """
+    if length < 1:
+        raise ValueError("A window must hold at least one id")
+
+    def whole_windows(block: _Block, start: int) -> tuple[int, int, int]:
+        """Where in a block its whole windows begin and end, and where it ends itself."""
+        size = int(block.lengths.sum())
+        first = min(-start % length, size)
+        return first, size - (size - first) % length, size
+
+    def inner(block: _Block, start: int, coder: Coder) -> Iterator[dict]:
+        first, end, _ = whole_windows(block, start)
+        if first < end:
+            windows = coder.decode(block.encoded, first, end).reshape(-1, length)
+            yield {"start": start + np.arange(first, end, length), "ids": [window.tobytes() for window in windows]}
+
+    def ends(block: _Block, start: int, coder: Coder) -> Iterator[dict]:
+        for first, end in itertools.batched((0, *whole_windows(block, start)), 2):
+            if first < end:
+                yield {"start": [start + first], "ids": [coder.decode(block.encoded, first, end).tobytes()]}
+
+    index, schema = read_index(spark, folder), "start long, ids binary"
+    pieces = _map_blocks(index, folder, ends, schema).groupBy(F.col("start") - F.col("start") % length)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "ids")))["ids"]
+    crossing = pieces.agg(F.aggregate(in_order, F.lit(b""), lambda joined, piece: F.concat(joined, piece)))
+    return _map_blocks(index, folder, inner, schema).union(crossing)
+
+
+def check_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The index with each block's `fault`, which is null if it can be read and decodes to ids with the right checksums.
+
+    Unlike the readers, this goes on past damage, so one pass names the documents of every block that is lost.
+    """
+    files, coder = _opened(spark, folder)
+
+    def check(row: dict) -> tuple[str | None]:
+        try:
+            coder.decode(_fetch_block(files, row, coder).encoded)
+        except FileNotFoundError:
+            return ("The file is missing",)
+        except CorruptBlock as error:
+            return (str(error),)
+        return (None,)
+
+    return per_row(_spread(read_index(spark, folder)), check, "fault string")
+
+
 def _tokenised(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
     """Each row's `ids` in the narrowest integers that hold those of its batch, which halves the shuffle."""
 
@@ -174,24 +243,23 @@ def _in_blocks(documents: Iterable[tuple], block_tokens: int) -> Iterator[list[t
         yield block
 
 
-def _write_shard(
-    batches: Iterator[pa.RecordBatch], files: TaskFolder, coder: Coder, block_tokens: int
-) -> Iterator[pa.RecordBatch]:
-    """Write one partition as one file, a block at a time. A retried task writes the same file again."""
+def _write_shard(batches: Iterator[pa.RecordBatch], files: TaskFolder, coder: Coder, block_tokens: int) -> list[dict]:
+    """Write one partition as one file, a block at a time, and list those. A retried task writes the same file again."""
     documents = (row for batch in slices(batches) for row in zip(batch["doc_id"].to_pylist(), _id_arrays(batch)))
     blocks = _in_blocks(documents, block_tokens)
     if (first := next(blocks, None)) is None:
-        return
+        return []
     shard = TaskContext.get().partitionId()
     name, listed, start = f"shard-{shard:06d}.rans", [], 0
     with files.create_whole(name) as file:
         for block in itertools.chain([first], blocks):
             tokens = sum(len(ids) for _, ids in block)
-            place = {"shard": np.int32(shard), "file": name, "offset": file.tell()}
-            size = file.write(_pack_block(*zip(*block), coder))
-            listed.append(place | {"byte_count": size, "n_documents": len(block), "n_tokens": tokens, "start": start})
+            named = [doc_id for doc_id, _ in block if doc_id is not None] or [None]
+            entry = {"shard": shard, "file": name, "offset": file.tell(), "start": start, "n_tokens": tokens}
+            entry |= {"n_documents": len(block), "first_doc_id": named[0], "last_doc_id": named[-1]}
+            listed.append(entry | {"byte_count": file.write(_pack_block(*zip(*block), coder))})
             start += tokens
-    yield pa.RecordBatch.from_pylist(listed)
+    return listed
 
 
 def _pack_block(doc_ids: tuple[int | None, ...], documents: tuple[np.ndarray, ...], coder: Coder) -> bytes:
@@ -218,20 +286,32 @@ def _unpack_block(data: bytes, coder: Coder) -> _Block:
     return _Block(pa.array(doc_ids, mask=np.arange(count) < unnamed), lengths.astype(np.int64), body[-size:])
 
 
-def _map_blocks(index: DataFrame, folder: str, decode: Callable[[_Block, int, Coder], dict], schema: str) -> DataFrame:
-    """Spread the blocks of `index` over the tasks, which fetch each by its byte range and check it."""
-    spark = index.sparkSession
+def _opened(spark: SparkSession, folder: str) -> tuple[TaskFolder, Coder]:
     files = TaskFolder.at(spark, folder)
-    coder = Coder(np.frombuffer(files.read(_FREQUENCIES), "<u4"))
+    return files, Coder(np.frombuffer(files.read(_FREQUENCIES), "<u4"))
+
+
+def _spread(index: DataFrame) -> DataFrame:
+    return index.repartition(task_count(index.sparkSession), "shard", "offset")
+
+
+def _fetch_block(files: TaskFolder, row: dict, coder: Coder) -> _Block:
+    with files.open(row["file"]) as file:
+        data = file.read_at(row["byte_count"], row["offset"]) if row["offset"] < file.size() else b""
+    return _unpack_block(data, coder)
+
+
+def _map_blocks(
+    index: DataFrame, folder: str, decode: Callable[[_Block, int, Coder], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Spread the blocks of `index` over the tasks, which fetch each by its byte range and check it."""
+    files, coder = _opened(index.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            with files.open(row["file"]) as file:
-                data = file.read_at(row["byte_count"], row["offset"])
             try:
-                columns = decode(_unpack_block(data, coder), row["start"], coder)
+                yield from map(pa.record_batch, decode(_fetch_block(files, row, coder), row["start"], coder))
             except CorruptBlock as error:
                 raise CorruptBlock(f"{row['file']} at byte {row['offset']}: {error}") from error
-            yield pa.record_batch(columns)
 
-    return index.repartition(task_count(spark), "shard", "offset").mapInArrow(read, schema)
+    return _spread(index).mapInArrow(read, schema)
