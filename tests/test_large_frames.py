@@ -79,5 +79,6 @@ def test_chosen_variants_of_planes(spark, variants):
 def test_pieces_take_over_once_a_tile_with_its_halo_would_be_too_large(spark, monkeypatch, side, unused):
     monkeypatch.delattr(samples, unused)
     image, dist, size = {(0, 0, 0): 1, (64, 32, 64): 2, (65, 0, 3): 3}, {(0, 0, 0): 0, (65, 0, 3): 9}, (side,) * 3
-    found = samples.augment(voxels(spark, image, dist), catalogue(spark, {1: (66, 33)}), Frame(*size))
-    assert rows(found) == [(1, *sample) for sample in brute_force.oriented_samples(image, dist, (66, 33), size)]
+    with samples.augmenting(voxels(spark, image, dist), catalogue(spark, {1: (66, 33)}), [Frame(*size)]) as samples_of:
+        found = rows(samples_of(Frame(*size)))
+    assert found == [(1, *sample) for sample in brute_force.oriented_samples(image, dist, (66, 33), size)]

@@ -1,6 +1,8 @@
 """Build training samples: a voxel's brightness, label and neighbourhood vector, in any orientation."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from voxelmill.operators.tiles import DEFAULT_EDGE, Tiling
 from voxelmill.operators.vectors import Edges, read_vectors
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, IMAGE, SHAPE, VOXEL_KEY
+from voxelmill.session import cached
 
 # A tile is unpacked into several 64-bit arrays, so this many cells take a task some hundreds of megabytes.
 MAX_TILE_CELLS = 1 << 23
@@ -161,3 +164,16 @@ def augment_planes(
 ) -> DataFrame:
     """`augment` straight from planes of stored bytes."""
     return _augment(lambda tiling: plane_tiles(tiling, planes), frame, variants, tile_edge)
+
+
+@contextmanager
+def augmenting(
+    voxels: DataFrame, volumes: DataFrame, frames: Sequence[Frame]
+) -> Iterator[Callable[[Frame], DataFrame]]:
+    """Lend the block `augment` for any of `frames`. They share one set of tiles, unless those would be too large."""
+    tiling = tiling_for_turns(frames)
+    if tiling.cell_count > MAX_TILE_CELLS:
+        yield partial(augment, voxels, volumes)
+    else:
+        with cached(listed_tiles(tiling, labelled_centres(voxels), volumes)) as tiles:
+            yield partial(augment_tiles, tiling, tiles)
