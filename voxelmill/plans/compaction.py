@@ -12,7 +12,8 @@ from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.operators.samples import augment
 from voxelmill.plans.layout import Output
 from voxelmill.schema import ORIENTED_SAMPLE_SCHEMA
-from voxelmill.sinks.load_table import FILE_BYTES, LoadTable
+from voxelmill.sinks.data_files import FILE_BYTES
+from voxelmill.sinks.load_table import LoadTable
 
 _SECONDS_PER_DAY = 86_400
 

@@ -24,6 +24,8 @@ from voxelmill.task_files import TaskFolder
 
 Bounds = Mapping[str, tuple[int, int]]
 
+FILE_BYTES = 64 << 20
+
 _ROW_GROUP_BYTES = 32 << 20
 # The key ranges of this many files, about 32 MB, are sent to the tasks at a time.
 _FILES_PER_PASS = 1 << 20
@@ -39,12 +41,14 @@ def write_data_files(
     partition_by: Sequence[str] = (),
     apart_by: Sequence[str] = (),
     sort_key: Sequence[str] = (),
-) -> pa.Table:
-    """Write each partition of `rows` as files of about `file_bytes`, and return their listing, one row per file.
+    prefix: str = "",
+) -> DataFrame:
+    """A listing with one row per file. Computing it writes each partition of `rows` as files of about `file_bytes`.
 
     No file mixes values of `partition_by`, which become folders, or of `apart_by`. The rows must be sorted by both
     and then by the long columns of `sort_key`, which are not stored. A file is listed with its `name`, `byte_count`,
-    `row_count`, `first_key` and `last_key`, and the `min_` and `max_` of each integer column.
+    `row_count`, `first_key` and `last_key`, and the `min_` and `max_` of each integer column. Within its
+    folder, a file's name starts with `prefix`.
     """
     files = TaskFolder.at(rows.sparkSession, folder)
     bounded = [field.name for field in rows.drop(*sort_key).schema if isinstance(field.dataType, IntegralType)]
@@ -76,13 +80,13 @@ def write_data_files(
             place = "".join(map(_partition_folder, partition_by, values))
             groups = _row_groups((run for _, run in runs), min(file_bytes, _ROW_GROUP_BYTES))
             for first in groups:
-                yield write_file(f"{place}{uuid.uuid4().hex}.parquet", first, groups)
+                yield write_file(f"{place}{prefix}{uuid.uuid4().hex}.parquet", first, groups)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in itertools.batched(write_partition(batches), 1000):
             yield pa.RecordBatch.from_pylist(entries, listing_schema)
 
-    return rows.mapInArrow(run, listing).toArrow()
+    return rows.mapInArrow(run, listing)
 
 
 def files_within(listing: pa.Table, bounds: Bounds) -> pa.Table:
@@ -118,7 +122,9 @@ def _as_bytes(keys: np.ndarray) -> np.ndarray:
 
 
 def _partition_folder(name: str, value: object) -> str:
-    return f"{name}={_NULL_FOLDER if value in (None, '') else quote(str(value), safe='')}/"
+    """Spark reads each escape as one character rather than as a byte of UTF-8, so only ASCII is escaped."""
+    escaped = "".join(quote(char, safe="") if char.isascii() else char for char in str(value))
+    return f"{name}={_NULL_FOLDER if value in (None, '') else escaped}/"
 
 
 def _row_groups(batches: Iterable[pa.RecordBatch], group_bytes: int) -> Iterator[pa.Table]:

@@ -43,6 +43,14 @@ class TaskFolder:
         """The file system that holds the folder."""
         return self._connection[0]
 
+    @property
+    def is_supported(self) -> bool:
+        """Whether Arrow, as it is installed here, has a file system for the folder."""
+        try:
+            return self.filesystem is not None
+        except (pa.ArrowException, OSError):
+            return False
+
     @property
     def is_mounted(self) -> bool:
         """Whether the operating system can open the files itself, under their `path`."""
