@@ -153,6 +153,7 @@ def test_existing_output_is_refused(spark, scans, capsys):
         "build in 3 -3 3 out",
         "build in 3 3 3 out --resume --waves 0",
         "repair in out --resume",
+        "publish in 3 3 3 out --file-edge 8 8 8",
         "commit in 3 3 3 out",
         "daily in 3 3 3 out --before yesterday",
         "query nothing in out",

@@ -90,7 +90,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the nine legacy text folders of each volume text file, and a manifest of them."""
     volumes, frame = _catalogue(spark, args, of_stacks=False), Frame(*args.size)
     if args.resume:
-        _resume(ResumableFolders(spark, args.output, frame), volumes, args)
+        _resume(ResumableFolders(spark, args.output, frame, file_edge=args.file_edge), volumes, args)
     else:
         training_set.publish_legacy_folders(volumes, args.input, frame, args.output, split=args.split)
 
@@ -250,6 +250,9 @@ def _parser() -> argparse.ArgumentParser:
         )
     for command in (convert, build):
         command.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.GEOMETRIC)
+    publish.add_argument(
+        "--file-edge", nargs=3, type=_integer(1), help="with --resume, one file per box of this size along x, y and z"
+    )
     build.add_argument("--stacks", action="store_true", help="the input holds TIFF pairs instead of volume text")
 
     add(_verify)
@@ -283,6 +286,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Check the command line, and only then start Spark and run the command."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.handler is _publish and args.file_edge and not args.resume:
+        parser.error("--file-edge needs --resume")
     try:
         args.handler(SparkSession.getActiveSession() or build_session(), args)
     except FileExistsError as error:
