@@ -28,7 +28,7 @@ from voxelmill.functions.batches import arrow_schema, per_row
 from voxelmill.llm.bpe import Tokenizer
 from voxelmill.llm.rans import Coder, CorruptBlock, scaled_frequencies
 from voxelmill.llm.tables import store
-from voxelmill.llm.texts import compute_batches, document_id, slices, whole_text
+from voxelmill.llm.texts import document_id, slices, whole_text
 from voxelmill.session import keeping_last_table, task_count
 from voxelmill.task_files import TaskFolder
 
@@ -72,8 +72,8 @@ def write_tokens(docs: DataFrame, tokenizer: Tokenizer, end_id: int, folder: str
     paths.require_new(spark, folder)
     files = TaskFolder.at(spark, folder)
     with keeping_last_table(spark):
-        tokens = store(_tokenised(docs, tokenizer, end_id), "tokens")
-        counts = _token_counts(tokens)
+        stored = store(_tokenised(docs, tokenizer, end_id), "tokens")
+        tokens, counts = stored.dropna(subset="n_tokens").drop("token", "uses"), _token_counts(stored)
         coder, total = Coder(scaled_frequencies(counts)), int(counts.sum())
         with files.create(_FREQUENCIES) as file:
             file.write(coder.frequencies.tobytes())
@@ -194,19 +194,34 @@ def check_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tokenised(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
-    """Each row's `ids` in the narrowest integers that hold those of its batch, which halves the shuffle."""
+    """Each row's `ids` in the narrowest integers that hold those of its batch, which halves the shuffle.
 
-    def encode(texts: pa.Array) -> Iterator[tuple]:
-        lists = tokenizer.encode(texts.to_pylist())
-        ends = lists.offsets.to_numpy()[1:]
-        ids = np.insert(lists.values.to_numpy().astype(np.uint32), ends, end_id)
-        narrow = ids.astype(f"<u{np.min_scalar_type(ids.max()).itemsize}")
-        documents = np.split(narrow, (ends + np.arange(1, len(ends) + 1))[:-1])
-        return zip(*((len(own), own.tobytes(), zlib.crc32(own.astype("<u4"))) for own in documents))
+    After its documents, each task adds one row with the `uses` of every `token` in them, so that the ids need not be
+    read again to be counted.
+    """
+    fields = "doc_id long, n_tokens long, ids binary, checksum long, token long, uses long"
+    schema = arrow_schema(fields)
+
+    def padded(length: int, **columns: Iterable) -> pa.RecordBatch:
+        return pa.record_batch([columns.get(field.name, pa.nulls(length, field.type)) for field in schema], schema)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in slices(batches):
+            lists = tokenizer.encode(batch["text"].to_pylist())
+            ids = np.insert(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()[1:], end_id)
+            added = np.bincount(ids, minlength=len(counts))
+            counts = added + np.pad(counts, (0, len(added) - len(counts)))
 
-    fields = "n_tokens long, ids binary, checksum long"
-    encoded = compute_batches(docs, [document_id()], [whole_text().cast("binary")], encode, fields)
-    return encoded.withColumn("number", F.monotonically_increasing_id())
+            borders = lists.offsets.to_numpy() + np.arange(len(batch) + 1)
+            spans = list(itertools.starmap(slice, itertools.pairwise(borders.tolist())))
+            narrow = ids.astype(f"<u{np.min_scalar_type(ids.max()).itemsize}")
+            listed, checksums = [narrow[span].tobytes() for span in spans], [zlib.crc32(ids[span]) for span in spans]
+            yield padded(len(batch), doc_id=batch["doc_id"], n_tokens=np.diff(borders), ids=listed, checksum=checksums)
+        yield padded(np.count_nonzero(counts), token=np.flatnonzero(counts), uses=counts[counts > 0])
+
+    texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
+    return texts.mapInArrow(encode, fields).withColumn("number", F.monotonically_increasing_id())
 
 
 def _id_arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -214,20 +229,11 @@ def _id_arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(ids, f"<u{len(ids) // count}") for ids, count in rows]
 
 
-def _token_counts(tokens: DataFrame) -> np.ndarray:
-    """How often each id occurs. Tasks count their own rows first, and the result is no longer than the vocabulary."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for batch in slices(batches):
-            added = np.bincount(np.concatenate(_id_arrays(batch)), minlength=len(counts))
-            counts = added + np.pad(counts, (0, len(added) - len(counts)))
-        yield pa.record_batch({"id": np.flatnonzero(counts), "uses": counts[counts > 0]})
-
-    partial_counts = tokens.select("n_tokens", "ids").mapInArrow(count, "id long, uses long")
-    totals = partial_counts.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
-    counts = np.zeros(totals["id"].to_numpy().max(initial=0) + 1, np.int64)
-    counts[totals["id"].to_numpy()] = totals["uses"].to_numpy()
+def _token_counts(tokenised: DataFrame) -> np.ndarray:
+    """How often each id occurs. The result is no longer than the vocabulary."""
+    totals = tokenised.dropna(subset="token").groupBy("token").agg(F.sum("uses").alias("uses")).toArrow()
+    counts = np.zeros(totals["token"].to_numpy().max(initial=0) + 1, np.int64)
+    counts[totals["token"].to_numpy()] = totals["uses"].to_numpy()
     return counts
 
 
