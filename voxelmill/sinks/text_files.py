@@ -66,9 +66,10 @@ def with_sha256(written: DataFrame, folder: str) -> DataFrame:
 
 
 def mark_complete(folders: DataFrame, root: str) -> None:
-    """Put an empty marker file in each `folder` under `root`."""
+    """Put an empty marker file in each `folder` under `root`, once, however often it is named."""
     files = TaskFolder.at(folders.sparkSession, root)
-    run_through(per_row(folders, lambda row: files.create(f"{row['folder']}/{SUCCESS_MARKER}").close()))
+    each = folders.select("folder").repartition(task_count(folders.sparkSession), "folder").distinct()
+    run_through(per_row(each, lambda row: files.create(f"{row['folder']}/{SUCCESS_MARKER}").close()))
 
 
 def inspect_folders(folders: DataFrame, root: str) -> DataFrame:
