@@ -8,8 +8,9 @@ from tests import brute_force
 from tests.builders import catalogue, cells, planes, random_cells, voxels
 from tests.compare import rows
 from voxelmill import Frame
-from voxelmill.operators import large_frames, samples
+from voxelmill.operators import compat, large_frames, samples
 from voxelmill.operators.samples import assembled_samples
+from voxelmill.operators.vectors import Edges
 
 
 def shifted(volume):
@@ -82,3 +83,63 @@ def test_pieces_take_over_once_a_tile_with_its_halo_would_be_too_large(spark, mo
     with samples.augmenting(voxels(spark, image, dist), catalogue(spark, {1: (66, 33)}), [Frame(*size)]) as samples_of:
         found = rows(samples_of(Frame(*size)))
     assert found == [(1, *sample) for sample in brute_force.oriented_samples(image, dist, (66, 33), size)]
+
+
+@pytest.mark.usefixtures("only_small_pieces")
+@pytest.mark.parametrize(("shape", "size"), [((7, 5), (1, 1, 1)), ((7, 5), (9, 3, 7)), ((1, 9), (3, 5, 3))], ids=str)
+def test_legacy_samples_from_pieces_wrap_and_keep_their_empty_vectors(spark, shape, size):
+    rng = np.random.default_rng(3)
+    image = random_cells(rng, (*shape, 6), range(-128, 128), density=0.8)
+    dist = random_cells(rng, (*shape, 7), range(-1, 7), density=0.6)
+    expected = brute_force.compat_samples(image, dist, shape, size)
+    found = compat.augment(voxels(spark, image, dist), catalogue(spark, {1: shape}), Frame(*size))
+    assert rows(found) == [(1, *sample) for sample in expected]
+    assert [] in [sample[-1] for sample in expected]
+
+
+def test_legacy_samples_with_a_frame_too_large_for_any_halo(spark, monkeypatch):
+    monkeypatch.delattr(samples, "read_vectors")
+    image = np.random.default_rng(4).integers(0, 128, (2, 3, 4))
+    scan = planes(spark, dict(enumerate(image)), dict(enumerate(image % 7)))
+    expected = brute_force.compat_samples(cells(image), cells(image % 7), (4, 3), (9, 9, 5))
+    assert rows(compat.augment_planes(scan, Frame(1001, 1001, 1001))) == [(1, *sample) for sample in expected]
+
+
+def filled(image, centre, size):
+    return [image.get(cell, image[centre]) for cell in brute_force.frame_around(centre, size)]
+
+
+@pytest.mark.usefixtures("only_small_pieces")
+@pytest.mark.parametrize("size", [(1, 1, 1), (3, 5, 1), (5, 3, 11)], ids=str)
+def test_every_voxel_gets_a_filled_vector_whether_traced_or_not(spark, size):
+    found = samples.neighbourhoods(voxels(spark, IMAGE, DIST), Frame(*size), edges=Edges.FILL)
+    expected = [(*at, DIST.get(at), filled(IMAGE, at, size)) for at in sorted(IMAGE)]
+    assert rows(found, *"xyz", "distance", "neighbours") == expected
+
+
+@pytest.mark.usefixtures("only_small_pieces")
+def test_gaps_are_filled_where_they_lie_in_the_turned_volume(spark):
+    rng, size = np.random.default_rng(5), (7, 3, 5)
+    image, dist = random_cells(rng, (6, 5, 6), density=0.7), random_cells(rng, (6, 5, 6), range(7), density=0.3)
+    expected = [
+        (x, y, z, variant, filled(brute_force.turn(image, move), (*move[x, y], z), size))
+        for variant, move in brute_force.moves(6, 5)
+        for x, y, z in brute_force.labelled(image, dist)
+    ]
+    found = samples.turned_vectors(voxels(spark, image, dist), Frame(*size), edges=Edges.FILL)
+    assert rows(found, *"xyz", "variant", "neighbours") == sorted(expected)
+
+
+@pytest.mark.usefixtures("only_small_pieces")
+def test_only_whole_frames_are_kept_when_edges_are_skipped(spark):
+    scan = voxels(spark, IMAGE, DIST)
+    whole = [(1, *sample) for sample in brute_force.samples(IMAGE, DIST, (3, 1, 3)) if len(sample[-1]) == 9]
+    assert rows(samples.to_samples(scan, Frame(3, 1, 3), edges=Edges.SKIP)) == whole != []
+    assert rows(samples.to_samples(scan, Frame(*[2**31 - 1] * 3), edges=Edges.SKIP)) == []
+
+
+@pytest.mark.usefixtures("only_small_pieces")
+def test_unturned_samples_of_planes(spark):
+    image = np.random.default_rng(6).integers(0, 256, (6, 5, 3))
+    found = samples.planes_to_samples(planes(spark, dict(enumerate(image)), dict(enumerate(image % 7))), Frame(5, 7, 5))
+    assert rows(found) == [(1, *sample) for sample in brute_force.samples(cells(image), cells(image % 7), (5, 7, 5))]

@@ -24,16 +24,17 @@ from voxelmill.functions.orientations import ORIENTATIONS, UNTURNED, flip, orien
 from voxelmill.operators import patches
 from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.operators.tiles import TILE_KEY, Columns, Tiling, map_rows
-from voxelmill.operators.vectors import CELLS_PER_BATCH
+from voxelmill.operators.vectors import CELLS_PER_BATCH, Edges
 from voxelmill.schema import VOXEL_KEY
 from voxelmill.session import materialize, task_count
 
 # A vector runs along z fastest, so deep tiles give few and long runs.
 PIECE_EDGE = (16, 16, 64)
 
-# A piece has one run for each column of its tile within the frame. Sorted, the runs are in the vector's order.
-_RUN_TYPE = "struct<x: int, y: int, z: int, cells: array<int>>"
-_PIECE_FIELDS = f"x int, y int, z int, tag bigint, value int, runs array<{_RUN_TYPE}>"
+# A run is an unbroken line of cells along z, with the offset of its first from the centre. Sorted, a centre's runs are
+# in the order of its vector.
+_RUN_TYPE = "struct<dx: int, dy: int, dz: int, cells: array<int>>"
+_PIECE_FIELDS = f"x int, y int, z int, value int, runs array<{_RUN_TYPE}>"
 
 
 def plain_tiling(edge: Offset = PIECE_EDGE) -> Tiling:
@@ -47,23 +48,37 @@ def assemble_vectors(
     frame: Frame,
     variants: Sequence[str] = (UNTURNED,),
     *,
+    edges: Edges = Edges.OMIT,
+    every_cell: bool = False,
     keep: Sequence[str] = ("volume_id",),
 ) -> DataFrame:
-    """The rows of `read_vectors` whose centre has a value, for a frame of any size, from tiles without a halo."""
+    """The rows of `read_vectors`, for a frame of any size, from tiles without a halo.
+
+    Centres at the same position share their pieces, however many tags they have.
+    """
     tasks, crosswise = task_count(tiles.sparkSession), Frame(frame.sy, frame.sx, frame.sz)
     frames = list(dict.fromkeys(crosswise if ORIENTATIONS[variant].swaps else frame for variant in variants))
-    spread = tile_pairs(tiling, materialize(tiles, "plain-tiles"), frames).repartition(tasks, "home", *TILE_KEY)
+    stored = materialize(tiles, "plain-tiles")
+    pairs = tile_pairs(tiling, stored.withColumn("centres", F.col("cells" if every_cell else "centres")), frames)
+    spread = pairs.repartition(tasks, "home", *TILE_KEY)
     pieces = map_rows(spread, lambda pair: _cut_pieces(pair, frames), _PIECE_FIELDS, keep)
+    tags = map_rows(stored.select(*keep, "centres"), _tagged_centres, "x int, y int, z int, tag bigint", keep)
+    gathered = {"value": F.max("value"), "tags": F.collect_list("tag"), "runs": F.flatten(F.collect_list("runs"))}
     centres = (
-        pieces.repartition(tasks, *VOXEL_KEY)
-        .groupBy(*keep, *"xyz", "tag")
-        .agg(F.max("value").alias("value"), F.flatten(F.collect_list("runs")).alias("runs"))
-        .dropna(subset="value")
+        pieces.unionByName(tags, allowMissingColumns=True)
+        .repartition(tasks, *VOXEL_KEY)
+        .groupBy(*keep, *"xyz")
+        .agg(*(column.alias(name) for name, column in gathered.items()))
     )
+    if every_cell:
+        centres = centres.dropna(subset="value")
+
     views = centres.select("*", F.posexplode(orientation_array(variants)).alias("view", "orientation"))
     runs = F.col("runs") if list(variants) == [UNTURNED] else _turned_runs(F.col("orientation"), frame)
-    neighbours = F.array_append(F.flatten(F.sort_array(runs)["cells"]), F.col("value"))
-    return views.withColumn("neighbours", neighbours).drop("runs", "orientation")
+    vectors = views.withColumn("runs", F.sort_array(runs)).withColumn("neighbours", _vector(frame, edges))
+    if edges is Edges.SKIP:
+        vectors = vectors.where(F.size("neighbours") == float(frame.cell_count))
+    return vectors.withColumn("tag", F.explode_outer("tags")).drop("tags", "runs", "orientation")
 
 
 def tile_pairs(tiling: Tiling, tiles: DataFrame, frames: Sequence[Frame]) -> DataFrame:
@@ -87,55 +102,80 @@ def tile_pairs(tiling: Tiling, tiles: DataFrame, frames: Sequence[Frame]) -> Dat
 
 
 def _turned_runs(orientation: Column, frame: Frame) -> Column:
-    """The runs within the frame once the volume is turned, with their offsets from the centre in place of x and y."""
+    """The runs that lie within the frame once the volume is turned, with their new offsets."""
 
     def turned(run: Column) -> Column:
-        offset = (run[axis].cast("long") - F.col(axis) for axis in "xy")
-        dx, dy = swap(orientation, *flip(orientation, *offset, F.lit(0), F.lit(0)))
-        return F.struct(dx.alias("x"), dy.alias("y"), run["z"].alias("z"), run["cells"].alias("cells"))
+        dx, dy = swap(orientation, *flip(orientation, run["dx"], run["dy"], F.lit(0), F.lit(0)))
+        return F.struct(dx.alias("dx"), dy.alias("dy"), run["dz"].alias("dz"), run["cells"].alias("cells"))
 
     rx, ry, _ = frame.radii
-    return F.filter(F.transform("runs", turned), lambda run: (F.abs(run["x"]) <= rx) & (F.abs(run["y"]) <= ry))
+    return F.filter(F.transform("runs", turned), lambda run: (F.abs(run["dx"]) <= rx) & (F.abs(run["dy"]) <= ry))
+
+
+def _vector(frame: Frame, edges: Edges) -> Column:
+    """The cells of the sorted `runs`, and the centre's `value` last."""
+    if edges is not Edges.FILL:
+        return F.concat(F.flatten("runs.cells"), F.array_compact(F.array("value")))
+    rx, ry, rz = frame.radii
+
+    def start(run: Column) -> Column:
+        place = ((run["dx"] + rx) * (2 * ry + 1) + run["dy"] + ry) * (2 * rz + 1) + run["dz"] + rz
+        return place - (place > frame.cell_count // 2).cast("int")
+
+    # The gap after the last run takes in the centre's own place.
+    gap_starts = F.array_prepend(F.transform("runs", lambda run: start(run) + F.size(run["cells"])), 0)
+    gap_ends = F.array_append(F.transform("runs", start), frame.cell_count)
+    gaps = F.zip_with(gap_starts, gap_ends, lambda first, end: F.array_repeat(F.zeroifnull("value"), end - first))
+    return F.flatten(F.zip_with(gaps, "runs.cells", lambda gap, cells: F.coalesce(F.concat(gap, cells), gap)))
+
+
+def _tagged_centres(tile: pa.StructScalar) -> Iterator[Columns]:
+    positions, tags = patches.unpack(tile["centres"])
+    if len(tags):
+        yield {**dict(zip("xyz", positions.astype(np.int32))), "tag": tags}
+
+
+def _lines(cells: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile as unbroken lines along z: the first position of each, their borders among the values, and the values."""
+    positions, values = patches.unpack(cells)
+    order = np.lexsort(positions[::-1])
+    starts = np.flatnonzero(np.append(True, (np.diff(positions[:, order]) != [[0], [0], [1]]).any(axis=0)))
+    return positions[:, order[starts]], np.append(starts, len(order)), values[order].astype(np.int32)
 
 
 def _cut_pieces(pair: pa.StructScalar, frames: Sequence[Frame]) -> Iterator[Columns]:
     """For each centre whose frames meet the tile: its `runs`, which leave out the centre, and its own `value`."""
-    (x, y, z), values = patches.unpack(pair["cells"])
-    centres, tags = patches.unpack(pair["centres"])
-    columns, column = np.unique([x, y], axis=1, return_inverse=True)
+    tops, borders, values = _lines(pair["cells"])
+    centres = np.unique(patches.unpack(pair["centres"])[0], axis=1)
     radii, cell_count = [frame.radii for frame in frames], sum(frame.cell_count for frame in frames)
-    top, depth, (_, _, rz) = z.min(), np.ptp(z) + 1, radii[0]
-    # In the order of these places, a column's cells within any range of z lie side by side.
-    places = column * depth + z - top
-    places, values = np.sort(places), values[np.argsort(places)].astype(np.int32)
+    depths, (_, _, rz) = np.diff(borders), radii[0]
 
-    step = max(1, CELLS_PER_BATCH // max(columns.shape[1], min(len(places), cell_count)))
-    for start in range(0, len(tags), step):
+    step = max(1, CELLS_PER_BATCH // max(len(depths), min(len(values), cell_count)))
+    for start in range(0, centres.shape[1], step):
         some = centres[:, start : start + step]
-        dx, dy = columns[:, None, :] - some[:2, :, None]
-        centre, column = np.any([(np.abs(dx) <= rx) & (np.abs(dy) <= ry) for rx, ry, _ in radii], axis=0).nonzero()
-        depths = np.clip(some[2, centre] + np.array([[-rz], [0], [1], [rz + 1]]) - top, 0, depth)
-        first, level, below, end = places.searchsorted(column * depth + depths)
-        is_own = (dx[centre, column] == 0) & (dy[centre, column] == 0) & (below > level)
-        filled = end > first
-        centre, column, first, level, end, is_own = (a[filled] for a in (centre, column, first, level, end, is_own))
+        dx, dy, dz = offsets = tops[:, None, :] - some[:, :, None]
+        beside = np.any([(np.abs(dx) <= rx) & (np.abs(dy) <= ry) for rx, ry, _ in radii], axis=0)
+        centre, line = (beside & (dz <= rz) & (dz + depths > -rz)).nonzero()
         if len(centre) == 0:
             continue
-
-        lengths = end - first - is_own
-        offsets = np.append(0, lengths.cumsum())
-        taken = np.repeat(first - offsets[:-1], lengths) + np.arange(offsets[-1])
-        taken += taken >= np.repeat(np.where(is_own, level, end), lengths)
-        corners = np.vstack([columns[:, column], np.full(len(column), top)]).astype(np.int32)
-        cells = pa.ListArray.from_arrays(offsets, values[taken])
-        runs = pa.StructArray.from_arrays([*corners, cells], [*"xyz", "cells"])
-
-        met, first_runs, piece = np.unique(centre, return_index=True, return_inverse=True)
-        own = np.ma.masked_all(len(met), np.int32)
-        own[piece[is_own]] = values[level[is_own]]
+        dx, dy, dz = offsets[:, centre, line]
+        # `level` is where among the values a line would be at its centre's depth.
+        first, end, level = np.maximum(dz, -rz), np.minimum(dz + depths[line], rz + 1), borders[line] - dz
+
+        # The line through a centre gives its value, one run above it and one below.
+        (own,) = ((dx == 0) & (dy == 0) & (first <= 0) & (end > 0)).nonzero()
+        own_values = np.ma.masked_all(some.shape[1], np.int32)
+        own_values[centre[own]] = values[level[own]]
+        first, end = np.insert(first, own + 1, 1), np.insert(end, own, 0)
+        centre, dx, dy, level = (np.insert(column, own, column[own]) for column in (centre, dx, dy, level))
+
+        ends = np.cumsum(end - first)
+        taken = np.repeat(level + end - ends, end - first) + np.arange(ends[-1])
+        cells = pa.ListArray.from_arrays(np.append(0, ends), values[taken])
+        runs = pa.StructArray.from_arrays([*np.array([dx, dy, first], np.int32), cells], ["dx", "dy", "dz", "cells"])
+        met, first_runs = np.unique(centre, return_index=True)
         yield {
             **dict(zip("xyz", some[:, met].astype(np.int32))),
-            "tag": tags[start + met],
-            "value": pa.array(own),
+            "value": pa.array(own_values[met]),
             "runs": pa.ListArray.from_arrays(np.append(first_runs, len(runs)), runs),
         }

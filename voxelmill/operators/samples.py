@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voxelmill.functions.frames import Frame, Offset
 from voxelmill.functions.grid import turned_position
 from voxelmill.functions.labels import is_labelled, label_of
-from voxelmill.functions.orientations import VARIANTS, orientation_array
+from voxelmill.functions.orientations import UNTURNED, VARIANTS, orientation_array
 from voxelmill.functions.values import Mode, read_byte
 from voxelmill.operators.catalogue import with_shape
 from voxelmill.operators.large_frames import PIECE_EDGE, assemble_vectors, plain_tiling
@@ -52,6 +52,26 @@ def plane_tiles(tiling: Tiling, planes: DataFrame, mode: Mode = Mode.GEOMETRIC)
     return tiling.stack_patches(plane_patches(tiling, planes, mode), SHAPE)
 
 
+def frame_vectors(
+    cut: Callable[[Tiling], DataFrame],
+    frame: Frame,
+    variants: Sequence[str] = (UNTURNED,),
+    *,
+    tile_edge: Offset = DEFAULT_EDGE,
+    **options,
+) -> DataFrame:
+    """`read_vectors`, with its `options`, from the tiles that `cut` makes. No tile has more than `MAX_TILE_CELLS`.
+
+    Vectors are read from tiles with a halo while those are small enough, and else assembled from pieces.
+    """
+    is_turned = list(variants) != [UNTURNED]
+    tiling = tiling_for_turns([frame], tile_edge) if is_turned else Tiling.reaching([frame.radii], tile_edge)
+    if tiling.cell_count <= MAX_TILE_CELLS:
+        return read_vectors(tiling, cut(tiling), frame, variants, **options)
+    tiling = plain_tiling()
+    return assemble_vectors(tiling, cut(tiling), frame, variants, **options)
+
+
 def as_samples(vectors: DataFrame) -> DataFrame:
     """Name the centre's brightness and label, and drop centres that have a distance but no brightness."""
     return vectors.where(F.col("value").isNotNull()).withColumns(
@@ -63,10 +83,8 @@ def neighbourhoods(
     voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT, tile_edge: Offset = DEFAULT_EDGE
 ) -> DataFrame:
     """Every image voxel with its vector, for scoring. Distance and label are null where it is not traced."""
-    tiling = Tiling.reaching([frame.radii], tile_edge)
-    both_channels = voxels.where(F.col("channel").isin(IMAGE, DIST))
-    tiles = tiling.cut(both_channels.withColumn("is_centre", in_channel(DIST)))
-    vectors = read_vectors(tiling, tiles, frame, edges=edges, every_cell=True)
+    rows = voxels.where(F.col("channel").isin(IMAGE, DIST)).withColumn("is_centre", in_channel(DIST))
+    vectors = frame_vectors(lambda tiling: tiling.cut(rows), frame, tile_edge=tile_edge, edges=edges, every_cell=True)
     distance = F.col("tag").cast("int").alias("distance")
     return as_samples(vectors).select(*VOXEL_KEY, "brightness", distance, "label", "neighbours")
 
@@ -75,22 +93,23 @@ def to_samples(
     voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT, tile_edge: Offset = DEFAULT_EDGE
 ) -> DataFrame:
     """Every foreground and background voxel with its vector. Other voxels only appear as neighbours."""
-    tiling = Tiling.reaching([frame.radii], tile_edge)
-    vectors = read_vectors(tiling, tiling.cut(labelled_centres(voxels)), frame, edges=edges)
+    rows = labelled_centres(voxels)
+    vectors = frame_vectors(lambda tiling: tiling.cut(rows), frame, tile_edge=tile_edge, edges=edges)
     return as_samples(vectors).select(*VOXEL_KEY, "brightness", "label", "neighbours")
 
 
-def assembled_samples(voxels: DataFrame, frame: Frame, *, tile_edge: Offset = PIECE_EDGE) -> DataFrame:
-    """The rows of `to_samples`, for a frame of any size, from tiles of `tile_edge`."""
+def assembled_samples(
+    voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT, tile_edge: Offset = PIECE_EDGE
+) -> DataFrame:
+    """`to_samples` from pieces of tiles of `tile_edge`, even where a halo would fit. This suits scattered centres."""
     tiling = plain_tiling(tile_edge)
-    vectors = assemble_vectors(tiling, tiling.cut(labelled_centres(voxels)), frame)
+    vectors = assemble_vectors(tiling, tiling.cut(labelled_centres(voxels)), frame, edges=edges)
     return as_samples(vectors).select(*VOXEL_KEY, "brightness", "label", "neighbours")
 
 
 def planes_to_samples(planes: DataFrame, frame: Frame) -> DataFrame:
     """`to_samples` straight from planes of stored bytes."""
-    tiling = Tiling.reaching([frame.radii])
-    vectors = read_vectors(tiling, plane_tiles(tiling, planes), frame)
+    vectors = frame_vectors(lambda tiling: plane_tiles(tiling, planes), frame)
     return as_samples(vectors).select(*VOXEL_KEY, "brightness", "label", "neighbours")
 
 
@@ -107,8 +126,7 @@ def _as_turned_samples(vectors: DataFrame, variants: Sequence[str]) -> DataFrame
 
 def turned_vectors(voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT) -> DataFrame:
     """Each sample's vector in all orientations, at its unturned position. This needs no catalogue."""
-    tiling = tiling_for_turns([frame])
-    vectors = read_vectors(tiling, tiling.cut(labelled_centres(voxels)), frame, VARIANTS, edges=edges)
+    vectors = frame_vectors(lambda tiling: tiling.cut(labelled_centres(voxels)), frame, VARIANTS, edges=edges)
     turned = _as_turned_samples(vectors, VARIANTS)
     return turned.select(*VOXEL_KEY, "orientation.variant", "brightness", "label", "neighbours")
 
@@ -119,12 +137,7 @@ def augment_tiles(tiling: Tiling, tiles: DataFrame, frame: Frame, variants: Sequ
 
 
 def _augment(cut: Callable[[Tiling], DataFrame], frame: Frame, variants: Sequence[str], tile_edge: Offset) -> DataFrame:
-    """Read the vectors from tiles with a halo while those fit into memory, and else assemble them from pieces."""
-    tiling = tiling_for_turns([frame], tile_edge)
-    if tiling.cell_count <= MAX_TILE_CELLS:
-        return augment_tiles(tiling, cut(tiling), frame, variants)
-    tiling = plain_tiling()
-    return _placed(assemble_vectors(tiling, cut(tiling), frame, variants, keep=["volume_id", *SHAPE]), variants)
+    return _placed(frame_vectors(cut, frame, variants, tile_edge=tile_edge, keep=["volume_id", *SHAPE]), variants)
 
 
 def _placed(vectors: DataFrame, variants: Sequence[str]) -> DataFrame:
