@@ -16,6 +16,8 @@ from voxelmill.paths import full_uri
 # Arrow's names for the file systems that can rename.
 _RENAMING = ("local", "hdfs")
 _BLOCK_BYTES = 8 << 20
+# The largest object that S3 copies in one request.
+_MAX_COPY_BYTES = 5 * 10**9
 
 
 def hidden_beside(name: str) -> str:
@@ -51,6 +53,11 @@ class TaskFolder:
         except (pa.ArrowException, OSError):
             return False
 
+    @property
+    def is_object_store(self) -> bool:
+        """Whether tasks can open the files, but not rename them."""
+        return self.is_supported and self.filesystem.type_name not in _RENAMING
+
     @property
     def is_mounted(self) -> bool:
         """Whether the operating system can open the files itself, under their `path`."""
@@ -101,22 +108,36 @@ class TaskFolder:
         """Give a finished file from `hidden_beside` its name, all at once. A task that is retried may repeat this.
 
         An object store cannot rename, but it copies an object by itself and shows the copy only when it is whole.
+        One that is too large for that is uploaded again.
         """
         try:
-            if self.filesystem.type_name in _RENAMING:
-                self.filesystem.move(self.path(staged), self.path(name))
-            else:
-                self.filesystem.copy_file(self.path(staged), self.path(name))
+            if self.is_object_store:
+                self._copy(staged, name)
                 self.discard(staged)
+            else:
+                self.filesystem.move(self.path(staged), self.path(name))
         except OSError:
             if self.exists(staged) or not self.exists(name):
                 raise
 
     def discard(self, staged: str) -> None:
-        """Remove a file from `hidden_beside` that has served its purpose, unless an earlier attempt has."""
+        """Remove a file that this run has written and no longer needs, unless an earlier attempt has."""
         with suppress(FileNotFoundError):
             self.filesystem.delete_file(self.path(staged))
 
+    def _copy(self, staged: str, name: str) -> None:
+        if (self.size(staged) or 0) <= _MAX_COPY_BYTES:
+            self.filesystem.copy_file(self.path(staged), self.path(name))
+            return
+        upload = self.create(name)
+        try:
+            with upload:
+                upload.writelines(self.blocks(staged))
+        except OSError:
+            # Arrow cannot abandon an upload, so closing this one has shown a part of the file.
+            self.discard(name)
+            raise
+
     @cached_property
     def _connection(self) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(self.uri)
