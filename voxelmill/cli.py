@@ -25,6 +25,7 @@ from voxelmill.reports import queries as report_queries
 from voxelmill.schema import DIST, IMAGE
 from voxelmill.session import build_session, materialize
 from voxelmill.sinks.channel_tables import join_stored_channels, write_channel
+from voxelmill.sinks.plain_table import write_table
 from voxelmill.sources import queries as source_queries
 from voxelmill.sources import stacks, volume_text
 from voxelmill.sources.files import OK, read_stack_files, read_text_files
@@ -97,9 +98,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Hold a job's text files against the lengths and checksums in its manifest, and store each file's status."""
-    verified = verify_output(spark, args.input)
-    verified.write.parquet(args.output)
-    if faults := spark.read.schema(verified.schema).parquet(args.output).where(F.col("file_status") != OK).count():
+    verified = write_table(verify_output(spark, args.input), args.output)
+    if faults := verified.where(F.col("file_status") != OK).count():
         raise SystemExit(f"Missing or damaged files: {faults}. They are listed in {args.output}")
 
 
@@ -149,7 +149,7 @@ def _commit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _checkout(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy one committed version of a training set out as a plain Parquet table."""
-    VersionedTrainingSet(spark, args.input, Frame(*args.size)).read(args.version).write.parquet(args.output)
+    write_table(VersionedTrainingSet(spark, args.input, Frame(*args.size)).read(args.version), args.output)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,7 +163,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def _box(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the samples in a box of positions out of a training set that daily has stored."""
     store = DailyTrainingSet(spark, args.input, Frame(*args.size))
-    store.samples(Box(args.x, args.y, args.z)).write.parquet(args.output)
+    write_table(store.samples(Box(args.x, args.y, args.z)), args.output)
 
 
 def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,7 +174,7 @@ def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _join(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label a bucketed image with a bucketed tracing, without a shuffle."""
-    join_stored_channels(spark, args.input, args.tracing).write.parquet(args.output)
+    write_table(join_stored_channels(spark, args.input, args.tracing), args.output)
 
 
 def _launch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -199,7 +199,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder and store its result as Parquet."""
-    QUERIES[args.name](spark, args.input).write.parquet(args.output)
+    write_table(QUERIES[args.name](spark, args.input), args.output)
 
 
 def _integer(least: int, most: int = 2**31 - 1) -> Callable[[str], int]:

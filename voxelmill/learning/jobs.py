@@ -17,6 +17,7 @@ from voxelmill.operators.vectors import Edges
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, IMAGE, VOXEL_KEY
 from voxelmill.session import materialize
+from voxelmill.sinks.plain_table import write_table
 
 
 def train_classifier(voxels: DataFrame, frame: Frame) -> LinearModel:
@@ -40,9 +41,7 @@ def segment_untraced(voxels: DataFrame, model_path: str, predictions_path: str)
     untraced = join_by_volume(voxels.where(in_channel(IMAGE)), materialize(traced, "traced-volumes"), "left_anti")
     model = LinearModel.load(voxels.sparkSession, model_path)
     scored = models.score(model, neighbourhoods(untraced, model.frame, edges=Edges.FILL))
-    predictions = scored.select(*VOXEL_KEY, "brightness", "score", "predicted")
-    predictions.write.parquet(predictions_path)
-    return voxels.sparkSession.read.schema(predictions.schema).parquet(predictions_path)
+    return write_table(scored.select(*VOXEL_KEY, "brightness", "score", "predicted"), predictions_path)
 
 
 def orientation_averaged_scores(model: LinearModel, voxels: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from voxelmill.functions.expressions import literal_rows
 from voxelmill.functions.frames import Frame
 from voxelmill.functions.labels import BACKGROUND_START, FOREGROUND, class_name
 from voxelmill.learning.moments import sample_count, sum_moments
+from voxelmill.sinks.plain_table import write_table
 
 # Added to every variance, so that constant or duplicate cells cannot make the fit singular.
 RIDGE = 1e-3
@@ -48,7 +49,7 @@ class LinearModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a one-row Parquet table, refusing an existing `path`."""
         row = pa.table({"frame": [astuple(self.frame)], "weights": [self.weights], "intercept": [self.intercept]})
-        spark.createDataFrame(row, _MODEL_SCHEMA).write.parquet(path)
+        write_table(spark.createDataFrame(row, _MODEL_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":

@@ -10,6 +10,7 @@ from voxelmill.plans.intake import PlaneReader, accepted
 from voxelmill.plans.layout import Output
 from voxelmill.schema import DIST, IMAGE
 from voxelmill.session import cached, materialize
+from voxelmill.sinks.plain_table import write_table
 from voxelmill.sinks.quarantine import rejected_volumes
 from voxelmill.sinks.volume_text import write_volume_text
 from voxelmill.sources.files import OK, read_text_files
@@ -42,7 +43,7 @@ def convert_stacks(
     spark = volumes.sparkSession
     output = Output.new(spark, output_folder)
     with accepted(STACKS, volumes, input_folder, mode, split, output) as (pairs, planes_of):
-        write_pairs(pairs, output.texts, planes_of).write.parquet(output.manifest)
+        write_table(write_pairs(pairs, output.texts, planes_of), output.manifest)
     return spark.read.schema(TEXT_MANIFEST_SCHEMA).parquet(output.manifest)
 
 
@@ -57,10 +58,10 @@ def export_planes(planes: DataFrame, output_folder: str) -> DataFrame:
     with cached(planes.where(F.col("channel").isin(IMAGE, DIST))) as stored:
         per_volume = channel_depths(stored).groupBy("volume_id").agg(*_depths("z_dim"), status.alias("status"))
         checked = materialize(per_volume, "volume-depths")
-        rejected_volumes(checked).write.parquet(output.quarantine)
+        write_table(rejected_volumes(checked), output.quarantine)
         complete = checked.where(F.col("status") == OK).drop("status")
         written = write_volume_text(stored.join(complete, "volume_id", "left_semi"), output.texts)
-        written.join(complete, "volume_id").write.parquet(output.manifest)
+        write_table(written.join(complete, "volume_id"), output.manifest)
     return spark.read.schema(TEXT_MANIFEST_SCHEMA).parquet(output.manifest)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from voxelmill.operators.planes import unsigned_planes
 from voxelmill.plans.layout import Output
 from voxelmill.schema import DIST, IMAGE, PLANE_KEY, SHAPE
-from voxelmill.session import PARQUET_OPTIONS, cached
+from voxelmill.session import cached
+from voxelmill.sinks.plain_table import write_table
 from voxelmill.sinks.quarantine import rejected_files, rejected_planes
 from voxelmill.sources.inventory import STACKS, TEXTS
 from voxelmill.sources.plane_feed import check_planes, current_planes
@@ -18,8 +19,7 @@ def ingest_planes(
     volumes: DataFrame, stack_files: DataFrame, text_files: DataFrame, deliveries: DataFrame, output_folder: str
 ) -> DataFrame:
     """Store the planes of every listed volume as 0..255, read in the form that its `delivery` names."""
-    spark = volumes.sparkSession
-    output = Output.new(spark, output_folder)
+    output = Output.new(volumes.sparkSession, output_folder)
 
     def arriving_as(delivery: str) -> DataFrame:
         return volumes.where(F.col("delivery") == delivery)
@@ -33,11 +33,10 @@ def ingest_planes(
         cached(check_texts(arriving_as("text"), text_files)) as texts,
     ):
         duplicates = STACKS.duplicates(volumes, stack_files), TEXTS.duplicates(volumes, text_files)
-        rejected_files(stacks, texts, *duplicates).union(rejected_planes(fed)).write.parquet(output.quarantine)
+        write_table(rejected_files(stacks, texts, *duplicates).union(rejected_planes(fed)), output.quarantine)
         planes = unsigned_planes(
             tagged(stack_planes(stacks), "stack")
             .union(tagged(text_planes(texts), "text"))
             .union(tagged(current_planes(fed), "planes"))
         )
-        planes.write.options(**PARQUET_OPTIONS).parquet(output.planes)
-    return spark.read.schema(planes.schema).parquet(output.planes)
+        return write_table(planes, output.planes)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from voxelmill.functions.values import Mode
 from voxelmill.operators.planes import signed_planes
 from voxelmill.plans.layout import Output
+from voxelmill.sinks.plain_table import write_table
 from voxelmill.sinks.quarantine import rejected_files
 from voxelmill.sinks.volume_text import PART_BYTES, write_volume_text
 from voxelmill.sources.files import OK
@@ -38,11 +39,10 @@ def repair_texts(
     texts = SplitTexts(volumes, input_folder, Mode.COMPAT, split_bytes, token=BYTE_PATTERN)
     status, depths = F.col("status"), ("image_depth", "dist_depth")
     checked = texts.checked.withColumn("status", F.when(F.least(*depths) == 0, NO_WHOLE_PLANE).otherwise(status))
-    rejected_files(checked, TEXTS.duplicates(volumes, TEXTS.read(spark, input_folder))).write.parquet(output.quarantine)
+    write_table(rejected_files(checked, TEXTS.duplicates(volumes, TEXTS.read(spark, input_folder))), output.quarantine)
 
     written = write_volume_text(signed_planes(texts.planes(checked)), output.texts, part_bytes)
     outcome = F.when(status != OK, REJECTED).when(F.col("is_canonical"), INTACT).otherwise(REPAIRED).alias("status")
     kept = (F.when(status == OK, F.col(name)).alias(name) for name in depths)
     manifest = checked.select("volume_id", outcome, *kept).join(written, "volume_id", "left")
-    manifest.write.parquet(output.manifest)
-    return spark.read.schema(manifest.schema).parquet(output.manifest)
+    return write_table(manifest, output.manifest)

@@ -10,9 +10,9 @@ from voxelmill.operators import compat, samples
 from voxelmill.operators.profiles import axis_profiles
 from voxelmill.plans.intake import accepted
 from voxelmill.plans.layout import Output
-from voxelmill.schema import SAMPLE_SCHEMA
 from voxelmill.session import cached
 from voxelmill.sinks import quarantine
+from voxelmill.sinks.plain_table import write_table
 from voxelmill.sinks.samples import read_sample_table, write_legacy_text, write_sample_table
 from voxelmill.sinks.text_files import inspect_folders
 from voxelmill.sources.files import OK
@@ -41,7 +41,7 @@ def _store(checked: DataFrame, planes: DataFrame, frame: Frame, mode: Mode, outp
 def _usable_planes(volumes: DataFrame, deliveries: DataFrame, output: Output) -> DataFrame:
     """The highest usable revision of each delivered plane, having set the unusable ones aside."""
     checked = check_planes(deliveries, volumes)
-    quarantine.rejected_planes(checked).write.parquet(output.quarantine)
+    write_table(quarantine.rejected_planes(checked), output.quarantine)
     return current_planes(checked)
 
 
@@ -78,8 +78,7 @@ def publish_legacy_folders(
     counted = lines.agg(*(count.alias(name) for name, count in counts.items()))
     found = inspect_folders(folders, output.samples).join(counted, "folder", "left").fillna(0, list(counts))
     manifest = found.select("volume_id", "folder", "data_files", *counts, "complete")
-    manifest.write.parquet(output.manifest)
-    return spark.read.schema(manifest.schema).parquet(output.manifest)
+    return write_table(manifest, output.manifest)
 
 
 def build_from_stacks(
@@ -107,26 +106,20 @@ def build_axis_profiles(volumes: DataFrame, deliveries: DataFrame, lengths: Fram
     """Turn delivered planes into a table of samples with one long vector along each axis."""
     output = Output.new(volumes.sparkSession, output_folder)
     with cached(_usable_planes(volumes, deliveries, output)) as planes:
-        profiles = axis_profiles(planes, lengths)
-        profiles.write.parquet(output.samples)
-    return volumes.sparkSession.read.schema(profiles.schema).parquet(output.samples)
+        return write_table(axis_profiles(planes, lengths), output.samples)
 
 
 def build_from_records(records: DataFrame, frame: Frame, output_folder: str) -> DataFrame:
     """Turn voxel records, with their corrections applied, into a table of unturned samples."""
-    spark = records.sparkSession
-    output = Output.new(spark, output_folder)
+    output = Output.new(records.sparkSession, output_folder)
     parsed = parse_records(records)
-    quarantine.rejected_records(parsed).write.parquet(output.quarantine)
-    samples.to_samples(record_voxels(parsed), frame).write.parquet(output.samples)
-    return spark.read.schema(SAMPLE_SCHEMA).parquet(output.samples)
+    write_table(quarantine.rejected_records(parsed), output.quarantine)
+    return write_table(samples.to_samples(record_voxels(parsed), frame), output.samples)
 
 
 def reload_sample_text(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Turn folders of sample lines into a typed table, with the variant from each folder's name."""
     output = Output.new(spark, output_folder)
     checked = check_sample_lines(read_sample_lines(spark, input_folder))
-    quarantine.rejected_lines(checked).write.parquet(output.quarantine)
-    typed = line_samples(checked)
-    typed.write.parquet(output.samples)
-    return spark.read.schema(typed.schema).parquet(output.samples)
+    write_table(quarantine.rejected_lines(checked), output.quarantine)
+    return write_table(line_samples(checked), output.samples)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from voxelmill import paths
 from voxelmill.functions.labels import label_of
 from voxelmill.schema import VOXEL_KEY
+from voxelmill.sinks.plain_table import write_buckets
+from voxelmill.task_files import TaskFolder
 
 _SCHEMA = "volume_id bigint, x int, y int, z int, value int"
 # This file holds the number of buckets. It is written last, so a folder without it is unfinished.
@@ -19,7 +21,7 @@ _BUCKET_COUNT = "_BUCKETS"
 
 
 def write_channel(voxels: DataFrame, path: str, buckets: int) -> None:
-    """Store the voxels of one channel, each once, as one sorted file per bucket. An existing `path` is refused.
+    """Store the voxels of one channel, each once, in sorted buckets. An existing `path` is refused.
 
     Channels that are to be joined need the same number of `buckets`. Aim for about 50 million voxels in each.
     """
@@ -28,7 +30,10 @@ def write_channel(voxels: DataFrame, path: str, buckets: int) -> None:
     typed = voxels.select(F.col("volume_id").cast("long"), *(F.col(name).cast("int") for name in (*"xyz", "value")))
     # These partitions are the buckets themselves, so removing copies and writing need no second shuffle.
     distinct = typed.repartition(buckets, *VOXEL_KEY).groupBy(*VOXEL_KEY).agg(F.max("value").alias("value")).dropna()
-    distinct.write.insertInto(_register(spark, path, buckets))
+    if TaskFolder.at(spark, path).is_object_store:
+        write_buckets(distinct, path, VOXEL_KEY, buckets)
+    else:
+        distinct.write.insertInto(_register(spark, path, buckets))
     paths.write_new(spark, f"{path}/{_BUCKET_COUNT}", str(buckets).encode())
 
 

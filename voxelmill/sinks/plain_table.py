@@ -1,14 +1,17 @@
-"""A partitioned Parquet table that any reader can open, committed by the tasks.
+"""Parquet tables that any reader can open, on any store.
 
 Spark's committer has the driver rename every partition folder in turn, which takes longer than writing them once
-there are thousands, and which an object store cannot do. Here the tasks write under hidden names. When all have
-finished, they give the files of the successful attempts their names, side by side.
+there are thousands, and which an object store cannot do. In both cases the tasks commit the table instead. They write
+under hidden names and, when all have finished, give the files of the successful attempts their names, side by side.
 """
 
-import posixpath
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from voxelmill import paths
 from voxelmill.functions.batches import per_row, run_through
@@ -20,6 +23,24 @@ from voxelmill.task_files import TaskFolder
 _HIDDEN = "."
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to a new `path` and return them as stored. Even an empty table can be read without its schema.
+
+    `_SUCCESS` appears once all rows are visible. Spark's own writer does the work unless `path` is on an object store.
+    """
+    spark = rows.sparkSession
+    paths.require_new(spark, path)
+    files = TaskFolder.at(spark, path)
+    if files.is_object_store:
+        _reveal(write_data_files(rows, path, FILE_BYTES, prefix=_HIDDEN), files, _unhidden())
+        with files.create_whole(f"{uuid.uuid4().hex}.parquet") as stream:
+            pq.write_table(to_arrow_schema(rows.schema).empty_table(), stream, store_schema=False)
+        files.create(SUCCESS_MARKER).close()
+    else:
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], file_bytes: int = FILE_BYTES) -> None:
     """Write `rows` to a new `path`, in Spark's layout, as files of at most about `file_bytes`.
 
@@ -32,14 +53,32 @@ def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], f
     if not files.is_supported:
         rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
         return
+    ordered = rows.sortWithinPartitions(*partition_by)
+    _reveal(write_data_files(ordered, path, file_bytes, partition_by=partition_by, prefix=_HIDDEN), files, _unhidden())
+    files.create(SUCCESS_MARKER).close()
 
-    def reveal(file: dict) -> None:
-        folder, name = posixpath.split(file["name"])
-        files.publish(file["name"], posixpath.join(folder, name.removeprefix(_HIDDEN)))
 
-    ordered = rows.sortWithinPartitions(*partition_by)
-    listing = write_data_files(ordered, path, file_bytes, partition_by=partition_by, prefix=_HIDDEN)
+def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
+    """Have the tasks write the files of a table that is bucketed and sorted by `key`, with the names Spark expects.
+
+    Rows that are already partitioned into these buckets give the fewest files.
+    """
+    bucket = ["_bucket"]
+    numbered = rows.withColumn(*bucket, F.pmod(F.hash(*key), F.lit(buckets)).cast("long"))
+    ordered = numbered.sortWithinPartitions(*bucket, *key)
+    listing = write_data_files(ordered, path, FILE_BYTES, apart_by=bucket, sort_key=bucket, prefix=_HIDDEN)
+    name = F.format_string("%s_%05d.parquet", F.substring_index(_unhidden(), ".", 1), F.col("first_key")[0])
+    _reveal(listing, TaskFolder.at(rows.sparkSession, path), name)
+
+
+def _unhidden() -> Column:
+    return F.regexp_replace("name", rf"(^|/)[{_HIDDEN}](?=[^/]*\z)", "$1")
+
+
+def _reveal(listing: DataFrame, files: TaskFolder, shown_as: Column) -> None:
+    """Write all the hidden files of `listing`, and only then give each its name."""
+    spark = listing.sparkSession
     with keeping_no_table(spark):
-        written = materialize(listing.select("name"), "hidden-files")
-        run_through(per_row(written.repartition(task_count(spark), "name"), reveal))
-    files.create(SUCCESS_MARKER).close()
+        written = materialize(listing.select("name", shown_as.alias("shown_as")), "hidden-files")
+        spread = written.repartition(task_count(spark), "name")
+        run_through(per_row(spread, lambda file: files.publish(file["name"], file["shown_as"])))
