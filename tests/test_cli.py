@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql.streaming import StreamingQueryManager
 
 from tests import brute_force
 from tests.awkward_data import TEXTS
@@ -86,6 +87,22 @@ def test_commands_on_a_data_folder(spark, awkward_data_dir, tmp_path, capsys):
     assert Path(tmp_path, "exported/texts/100_image.txt").read_text() == TEXTS[0]
 
 
+def test_following_a_folder_takes_up_volumes_that_were_not_there_at_the_start(spark, tmp_path, output, monkeypatch):
+    def deliver_and_stop(streams):
+        write_files(tmp_path, {"7_image.txt": "5,~~0,"})
+        (tmp_path / "7_image.txt").rename(tmp_path / "texts" / "7_image.txt")
+        (query,) = streams.active
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    (tmp_path / "texts").mkdir()
+    monkeypatch.setattr(StreamingQueryManager, "awaitAnyTermination", deliver_and_stop)
+    main([*f"publish {tmp_path}/texts 1 1 1 {output} --shape 1 1 --resume --every".split(), "1 second"])
+    assert Path(output, "samples/7_neighours/part-00000").read_text() == "((0,0,0),(5,foreground,List(5)))\n"
+
+
 def test_repair(spark, tmp_path, output):
     # The cut-off text is made up for the test.
     run(f"repair {write_files(tmp_path / 'texts', {'1_image.txt': '200,+07,~~0,1,2'})} {output} --shape 2 1")
@@ -154,6 +171,7 @@ def test_existing_output_is_refused(spark, scans, capsys):
         "build in 3 3 3 out --resume --waves 0",
         "repair in out --resume",
         "publish in 3 3 3 out --file-edge 8 8 8",
+        "convert in out --every 1minute",
         "commit in 3 3 3 out",
         "daily in 3 3 3 out --before yesterday",
         "query nothing in out",

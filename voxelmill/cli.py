@@ -32,6 +32,7 @@ from voxelmill.sources.files import OK, read_stack_files, read_text_files
 from voxelmill.sources.inventory import STACKS, TEXTS
 from voxelmill.sources.tables import SCHEMAS, DataFolder
 from voxelmill.streaming.files import StackConversionStream, TrainingSetStream
+from voxelmill.streaming.folders import FolderStream
 from voxelmill.streaming.planes import PlaneSampleStream, VolumeProgressStream
 from voxelmill.streaming.records import ChannelJoinStream, LabelCountStream
 
@@ -64,7 +65,12 @@ def _catalogue(spark: SparkSession, args: argparse.Namespace, of_stacks: bool) -
 
 
 def _resume(job: ResumableJob, volumes: DataFrame, args: argparse.Namespace) -> None:
-    job.run(volumes, args.input, split=args.split, least_waves=args.waves)
+    if args.every is None:
+        job.run(volumes, args.input, split=args.split, least_waves=args.waves)
+        return
+    stream = FolderStream(job, lambda: _catalogue(job.spark, args, job.form is STACKS), args.input, split=args.split)
+    stream.start(stream.arrivals(), args.every)
+    job.spark.streams.awaitAnyTermination()
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -242,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--split", action="store_true", help="share each input file among many tasks")
         command.add_argument("--resume", action="store_true", help="keep a record of finished volumes and skip them")
         command.add_argument("--waves", type=_integer(1), default=1, help="with --resume, the fewest parts to commit")
+        command.add_argument("--every", help="with --resume, keep running and take up new files this often")
     for command in (convert, build, publish, add(_repair)):
         volumes = command.add_mutually_exclusive_group()
         volumes.add_argument("--catalogue", help="Parquet table of the expected volumes, with their shapes and paths")
@@ -288,6 +295,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.handler is _publish and args.file_edge and not args.resume:
         parser.error("--file-edge needs --resume")
+    if args.handler in (_convert, _build, _publish) and args.every and not args.resume:
+        parser.error("--every needs --resume")
     try:
         args.handler(SparkSession.getActiveSession() or build_session(), args)
     except FileExistsError as error:
