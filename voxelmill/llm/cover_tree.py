@@ -6,12 +6,15 @@ children of a node are further apart than the next level's radius, every vector
 and the first child has the node's own centre. The angle to a centre and a node's radius then bound all its scores.
 """
 
+import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from voxelmill.llm.vectors import best_hits, exact_scores, ranges
+from voxelmill.llm.score_windows import ScoreWindows
+from voxelmill.llm.vectors import exact_scores, ranges
 
 # A node holds the rows from `start` to `end`, of which the first is its centre. A leaf has no children.
 NODE = np.dtype([("start", "<i4"), ("end", "<i4"), ("first_child", "<i4"), ("end_child", "<i4"), ("radius", "<f8")])
@@ -22,7 +25,23 @@ LEAF_ROWS = 16
 # An angle that is far more than rounding can change one by. Radii are widened by it, so that the bounds always hold.
 _SLACK = 1e-5
 _CENTRES_AT_ONCE = 64
-_FIRST_STEP = 32
+# These keep each of a search's matrices to a few megabytes.
+_WINDOWS_AT_ONCE = 2048
+_NODES_AT_ONCE = 128
+_ROWS_AT_ONCE = 256
+_EXACT_IN_DOUBLES = 2.0**52
+
+Eligibility = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class _Siblings(NamedTuple):
+    """The children of one node, with the `windows` that it reaches into and its `upper` bound for each."""
+
+    priority: float
+    first: int
+    end: int
+    windows: np.ndarray
+    upper: np.ndarray
 
 
 def on_sphere(vectors: np.ndarray) -> tuple[np.ndarray, float]:
@@ -57,58 +76,76 @@ class CoverTree:
         self.verified = 0
         self._ids, self._vectors = ids, vectors
         self._start, self._end, self._first_child, self._end_child, radii = (nodes[name].copy() for name in NODE.names)
-        self._radii = radii + _SLACK
+        radii = np.minimum(radii + _SLACK, math.pi)
+        self._radius_cosines, self._radius_sines = np.cos(radii), np.sin(radii)
         points, self._longest = on_sphere(vectors)
         self._centres = points[self._start, :-1]
 
-    def best(
-        self,
-        query: np.ndarray,
-        eligible: np.ndarray,
-        windows: Sequence[tuple[float, float]],
-        k: int,
-        earlier: Sequence[np.ndarray],
-    ) -> list[np.ndarray]:
-        """For each window, the best `k` of its `earlier` hits and the `eligible` rows that score within it.
-
-        Nodes are opened from the highest upper bound down, in growing steps. A node is skipped if its bounds put it
-        outside every window, and a window that has `k` hits ends at the last of them.
+    def search(self, queries: np.ndarray, windows: ScoreWindows, eligible: Eligibility) -> None:
+        """Offer `windows` every row that can enter them. `eligible` gives a matrix of which query may have which row.
+
+        Many windows descend together, so that a node is opened with one matrix product. Each follows only the nodes
+        whose bounds reach into it, and one that is full ends at the last of its hits. The node with the highest upper
+        bounds for its windows is opened first.
         """
-        found, norm = list(earlier), max(np.linalg.norm(query.astype(float)), 1.0)
-        highs = np.array([[float(high)] for _, high in windows])
-        nodes, step = np.zeros(1, np.int64), _FIRST_STEP
-        bounds = self._bounds(nodes, query, norm)
-        while True:
-            lows = [[float(hits[1, -1] if hits.shape[1] == k else low)] for hits, (low, _) in zip(found, windows)]
-            inside = np.flatnonzero(((bounds[1] >= lows) & (bounds[0] <= highs)).any(axis=0))
-            if len(inside) == 0:
-                return found
-            if len(inside) > step:
-                inside = inside[np.argpartition(-bounds[1, inside], step)]
-            opened, waiting, step = nodes[inside[:step]], inside[step:], min(4 * step, len(self._radii))
-
-            leaves = opened[self._first_child[opened] == self._end_child[opened]]
-            rows = ranges(self._start[leaves], self._end[leaves])
-            found = self._verify(rows[eligible[rows]], query, windows, k, found)
-            children = ranges(self._first_child[opened], self._end_child[opened])
-            nodes = np.concatenate([nodes[waiting], children])
-            bounds = np.hstack([bounds[:, waiting], self._bounds(children, query, norm)])
-
-    def _bounds(self, nodes: np.ndarray, query: np.ndarray, norm: float) -> np.ndarray:
-        """Two rows: the least and the greatest score that a vector of each node can have."""
-        angles, radii = _angles(self._centres[nodes] @ (query / norm)), self._radii[nodes]
-        extremes = np.cos([np.minimum(angles + radii, math.pi), np.maximum(angles - radii, 0)])
-        return (extremes + [[-_SLACK], [_SLACK]]) * (norm * self._longest)
+        norms = np.maximum(np.linalg.norm(queries.astype(float), axis=1, keepdims=True), 1.0)
+        directions, scales = queries / norms, norms * self._longest
+        for first in range(0, len(windows.query), _WINDOWS_AT_ONCE):
+            some = np.arange(first, min(first + _WINDOWS_AT_ONCE, len(windows.query)))
+            waiting = [_Siblings(0.0, 0, 1, some, np.full(len(some), math.inf))]
+            while waiting:
+                siblings = heapq.heappop(waiting)
+                for start in range(siblings.first, siblings.end, _NODES_AT_ONCE):
+                    active = siblings.windows[siblings.upper >= windows.floor[siblings.windows]]
+                    if len(active) == 0:
+                        break
+                    nodes = np.arange(start, min(start + _NODES_AT_ONCE, siblings.end))
+                    asked, own = np.unique(windows.query[active], return_inverse=True)
+                    lower, upper = ((bound * scales[asked])[own] for bound in self._bounds(directions[asked], nodes))
+                    inside = (upper >= windows.floor[active, None]) & (lower <= windows.ceiling[active, None])
+
+                    reached, is_leaf = inside.any(axis=0), self._first_child[nodes] == self._end_child[nodes]
+                    leaves = reached & is_leaf
+                    self._verify(nodes[leaves], active, inside.compress(leaves, axis=1), queries, windows, eligible)
+                    for at in np.flatnonzero(reached & ~is_leaf):
+                        children = self._first_child[nodes[at]], self._end_child[nodes[at]]
+                        best = upper[inside[:, at], at]
+                        heapq.heappush(waiting, _Siblings(-best.mean(), *children, active[inside[:, at]], best))
+
+    def _bounds(self, directions: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each direction and node, the cosines of the angle to its centre plus and minus its radius."""
+        cosines, rim = np.clip(directions @ self._centres[nodes].T, -1, 1), self._radius_cosines[nodes]
+        along, across = cosines * rim, np.sqrt(1 - cosines * cosines) * self._radius_sines[nodes]
+        lower, upper = np.where(cosines <= -rim, -1, along - across), np.where(cosines >= rim, 1, along + across)
+        return lower - _SLACK, upper + _SLACK
 
     def _verify(
-        self, rows: np.ndarray, query: np.ndarray, windows: Sequence[tuple], k: int, found: list[np.ndarray]
-    ) -> list[np.ndarray]:
-        if len(rows) == 0:
-            return found
-        self.verified += len(rows)
-        ids, scores = self._ids[rows], exact_scores(self._vectors[rows], query, self._longest)
-        within = ((scores >= low) & (scores <= high) for low, high in windows)
-        return [best_hits(hits, ids[own], scores[own], k) if own.any() else hits for hits, own in zip(found, within)]
+        self,
+        leaves: np.ndarray,
+        active: np.ndarray,
+        inside: np.ndarray,
+        queries: np.ndarray,
+        windows: ScoreWindows,
+        eligible: Eligibility,
+    ) -> None:
+        """Score the rows of `leaves` exactly, for the `active` windows that their bounds reach `inside` of."""
+        all_rows = ranges(self._start[leaves], self._end[leaves])
+        leaf_of = np.repeat(np.arange(len(leaves)), self._end[leaves] - self._start[leaves])
+        for start in range(0, len(all_rows), _ROWS_AT_ONCE):
+            rows, leaf = all_rows[start : start + _ROWS_AT_ONCE], leaf_of[start : start + _ROWS_AT_ONCE]
+            wanted = inside.take(leaf, axis=1) & eligible(windows.query[active], rows)
+            asking, needed = wanted.any(axis=1), wanted.any(axis=0)
+            if asking.any():
+                asked, own = np.unique(windows.query[active[asking]], return_inverse=True)
+                scores = self._scores(queries[asked], rows[needed])[own]
+                windows.offer(active[asking], self._ids[rows[needed]], scores, wanted[asking].compress(needed, axis=1))
+
+    def _scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        self.verified += len(queries) * len(rows)
+        doubles = queries.astype(float)
+        if self._longest * np.abs(doubles).sum(axis=1).max() < _EXACT_IN_DOUBLES:
+            return (doubles @ self._vectors[rows].astype(float).T).astype(np.int64)
+        return exact_scores(self._vectors[rows], queries.T, self._longest).T
 
 
 def _angles(cosines: np.ndarray) -> np.ndarray:

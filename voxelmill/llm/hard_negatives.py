@@ -6,7 +6,7 @@ negatives in a window of scores below each positive. Both passes are exact.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.llm.cover_tree import NODE, CoverTree, grow
+from voxelmill.llm.score_windows import ScoreWindows
 from voxelmill.llm.texts import python_values
 from voxelmill.llm.vectors import (
     HIT_FIELDS,
@@ -26,7 +27,6 @@ from voxelmill.llm.vectors import (
     index_blocks,
     matrix,
     narrowed,
-    no_hits,
     scan_index,
     usable_vectors,
 )
@@ -108,38 +108,34 @@ def _index_block(block: pa.Table) -> dict:
     }
 
 
-def _search_lane(
-    lane: Lane, anchors: pa.RecordBatch, windows: Sequence[Sequence[tuple]], same_label: bool, k: int
-) -> list[np.ndarray]:
-    """The hits of every window of every anchor. What one tree has found narrows the search of the next."""
-    found = [[no_hits()] * len(own) for own in windows]
-    names = list(zip(anchors["anchor_id"].to_pylist(), anchors["label"].to_pylist()))
+def _search_lane(lane: Lane, anchors: pa.RecordBatch, windows: ScoreWindows, same_label: bool) -> list[np.ndarray]:
+    """The hits of every window of the anchors. What one tree has found narrows the search of the next."""
+    anchor_ids, anchor_labels = anchors["anchor_id"].to_numpy(), anchors["label"].to_numpy()
+
+    def eligible(ids: np.ndarray, labels: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return ((anchor_labels[asking, None] == labels[rows]) == same_label) & (anchor_ids[asking, None] != ids[rows])
+
     for ids, labels, width, packed, nodes in lane:
         vectors = np.frombuffer(packed, f"<i{len(packed) // (len(ids) * width)}").reshape(len(ids), width)
         tree = CoverTree(ids, vectors, np.frombuffer(nodes, NODE))
-        queries = matrix(python_values(anchors["vector"]), width)
-        for row, (anchor_id, label) in enumerate(names):
-            if windows[row]:
-                eligible = ((labels == label) == same_label) & (ids != anchor_id)
-                found[row] = tree.best(queries[row], eligible, windows[row], k, found[row])
-    return [hits for own in found for hits in own]
+        tree.search(matrix(python_values(anchors["vector"]), width), windows, partial(eligible, ids, labels))
+    return windows.hits()
 
 
 def _find_positives(lane: Lane, anchors: pa.RecordBatch, mining: Mining) -> pa.RecordBatch:
-    any_score = [[(-math.inf, math.inf)]] * anchors.num_rows
-    hits = _search_lane(lane, anchors, any_score, True, mining.positives)
+    any_score = ScoreWindows(np.arange(len(anchors)), [(-math.inf, math.inf)] * len(anchors), mining.positives)
+    hits = _search_lane(lane, anchors, any_score, same_label=True)
     return hit_columns(hits, anchor_id=anchors["anchor_id"].to_numpy())
 
 
 def _find_negatives(lane: Lane, anchors: pa.RecordBatch, mining: Mining) -> pa.RecordBatch:
-    windows, pairs = [], []
-    for anchor_id, positives in zip(anchors["anchor_id"].to_pylist(), anchors["hits"].to_pylist()):
-        windows.append([])
+    limits, pairs = [], []
+    for row, positives in enumerate(anchors["hits"].to_pylist()):
         for positive in positives:
             low, high = mining.window(exact_score(positive["score"], positive["overflow"]))
             if low <= high:
-                windows[-1].append((low, high))
-                pairs.append((anchor_id, positive["vec_id"], positive["score"]))
-    anchor_ids, positive_ids, targets = np.array(pairs, np.int64).reshape(-1, 3).T
-    hits = _search_lane(lane, anchors, windows, False, mining.negatives)
-    return hit_columns(hits, anchor_id=anchor_ids, positive_id=positive_ids, target=targets)
+                limits.append((low, high))
+                pairs.append((row, positive["vec_id"], positive["score"]))
+    rows, positive_ids, targets = np.array(pairs, np.int64).reshape(-1, 3).T
+    hits = _search_lane(lane, anchors, ScoreWindows(rows, limits, mining.negatives), same_label=False)
+    return hit_columns(hits, anchor_id=anchors["anchor_id"].to_numpy()[rows], positive_id=positive_ids, target=targets)
