@@ -118,10 +118,11 @@ def words_left(docs, size):
     return left
 
 
-def pattern_secrets(text):
+def pattern_secrets(text, assignment_group=2):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]
+    assignments = re.finditer(assignment, text, re.ASCII | re.IGNORECASE)
+    found = [("assign", *m.span(assignment_group)) for m in assignments if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])

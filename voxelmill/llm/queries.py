@@ -91,7 +91,7 @@ def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of those that fixed patterns find."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the fixed patterns' whole matches."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -99,7 +99,7 @@ def document_secrets(spark: SparkSession, corpus_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
-    return secret_scan.find_secrets(read_table(spark, corpus_dir, "documents")).select(
+    return secret_scan.find_secrets(read_table(spark, corpus_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
         F.sha2(listed(of_kind(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -91,15 +91,19 @@ class Scanner:
     min_novelty: float = 0.95
     context_chars: int = 512
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
-        """Kind, start and exclusive end in code points, ordered by start and then kind."""
-        matched = [
-            (kind, *match.span(pattern.groups))
+    def spans(self, text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+        """Kind, start and exclusive end in code points, ordered by start and then kind.
+
+        The span of an assignment is its value. With `whole_matches`, it starts at the keyword instead.
+        """
+        matches = [
+            (kind, match)
             for kind, (pattern, least) in _PATTERNS.items()
             for match in pattern.finditer(text)
             if len(match[pattern.groups]) >= least
         ]
-        known = {(start, end) for _, start, end in matched}
+        matched = [(kind, *match.span(0 if whole_matches else match.re.groups)) for kind, match in matches]
+        known = {match.span(match.re.groups) for _, match in matches}
         candidates = set(_candidates(text)) - known
         masked = _replaced(text, candidates | known, lambda length: _MASK * length) if candidates else text
         novel, covered = [], 0
@@ -149,15 +153,15 @@ def corpus_identifiers(docs: DataFrame, size: int = 2000) -> list[str]:
     return [row.name for row in common.collect()]
 
 
-def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, scanner: Scanner | None = None, *, whole_matches: bool = False) -> DataFrame:
     """`doc_id` and the `spans` of its secrets, one row per input row, repeated or not, and none for an empty table.
 
     A null or empty text has no span, and a very long one is scanned whole. Spans of different kinds may overlap, and
     those with one start are ordered by kind. Other columns are ignored, whatever their names. The default scanner
-    knows the identifiers of `docs`.
+    knows the identifiers of `docs`. With `whole_matches`, the span of an assignment includes its keyword.
     """
     scanner = scanner or Scanner(corpus_identifiers(docs))
-    return compute(docs, [document_id()], [whole_text()], lambda text: (scanner.spans(text),), _SPANS)
+    return compute(docs, [document_id()], [whole_text()], lambda text: (scanner.spans(text, whole_matches),), _SPANS)
 
 
 def redact_secrets(docs: DataFrame, scanner: Scanner | None = None, originals: DataFrame | None = None) -> DataFrame:
