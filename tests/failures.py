@@ -1,6 +1,8 @@
 """Stop a job at a chosen moment, and see what it touched."""
 
-from contextlib import contextmanager
+import io
+import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -55,3 +57,28 @@ def input_files(frame):
 
 def file_times(folder):
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
+@contextmanager
+def executed_plans():
+    """Lend the block a list that gains the plan of every table that Spark's writer stores."""
+    write_parquet, plans = DataFrameWriter.parquet, []
+
+    def noting_plan(writer, path, **options):
+        plans.append(plan_text(writer._df))
+        write_parquet(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting_plan):
+        yield plans
+
+
+def plan_text(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def columns_through(operator, plans):
+    """The names of the columns that enter an operator, such as Exchange or Sort, except in rows of input planes."""
+    inputs = re.findall(rf"\) {operator}\b.*\nInput(?!.*\bchannel#)(.*)", "\n".join(plans))
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))

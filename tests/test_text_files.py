@@ -136,3 +136,14 @@ def test_sample_files_from_many_tasks_have_the_same_lines(spark, tmp_path, part_
     assert len(whole) == 16 and whole.keys() == parts.keys()
     assert all(sorted(whole[name].splitlines()) == sorted(parts[name].splitlines()) for name in whole)
     assert max(part_sizes) < max(map(len, whole.values())) / 5
+
+
+def test_a_part_is_removed_once_it_is_in_place_and_a_lost_one_is_noticed(spark, tmp_path):
+    files = TaskFolder.at(spark, str(tmp_path))
+    stretch = {"staged": "part", "joined": "file", "shared_by": 1, "start": 0, "length": 3, "crc": zlib.crc32(b"abc")}
+    (tmp_path / "part").write_bytes(b"abc")
+    for _ in range(2):
+        multipart._write_in_place(files, stretch | {"offset": 3})
+        assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"file": b"\0\0\0abc"}
+    with pytest.raises(FileNotFoundError):
+        multipart._write_in_place(files, stretch | {"offset": 0})
