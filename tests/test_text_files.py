@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import catalogue, planes, random_cells, volume_text, voxels
 from tests.compare import rows
-from tests.failures import forbid_renames
+from tests.failures import columns_through, executed_plans, forbid_renames
 from voxelmill import paths
+from voxelmill.functions.formats import sample_line
 from voxelmill.functions.frames import CUBE
 from voxelmill.operators.samples import augment
 from voxelmill.sinks import multipart, text_files
 from voxelmill.sinks.samples import write_sample_text
 from voxelmill.sinks.volume_text import write_volume_text
+from voxelmill.sources.sample_text import read_sample_lines
 from voxelmill.task_files import TaskFolder
 
 EXPECTED = {f"ü {file}/50%.txt": "".join(f"{n}ä," for n in range(file, 60_000, 2)).encode() for file in range(2)}
@@ -147,3 +149,16 @@ def test_a_part_is_removed_once_it_is_in_place_and_a_lost_one_is_noticed(spark,
         assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"file": b"\0\0\0abc"}
     with pytest.raises(FileNotFoundError):
         multipart._write_in_place(files, stretch | {"offset": 0})
+
+
+def test_scattered_samples_reach_their_files_without_a_shuffle_of_lines(spark, tmp_path, monkeypatch):
+    rng, shape = np.random.default_rng(0), (5, 4, 3)
+    scan = voxels(spark, random_cells(rng, shape), random_cells(rng, shape, range(7)))
+    samples = augment(scan, catalogue(spark, {1: shape[:2]}), CUBE)
+    monkeypatch.setattr(text_files, "_HELD_BYTES", 1)
+    with executed_plans() as plans:
+        write_sample_text(samples.repartition(3, "x"), str(tmp_path / "text"))
+
+    written = read_sample_lines(spark, str(tmp_path / "text"))
+    assert rows(written, "variant", "line") == rows(samples, "variant", sample_line())
+    assert len(list(tmp_path.glob("text/*/*"))) == 16 and "text" not in columns_through("Exchange", plans)
