@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from tests.builders import catalogue, volume_text, write_files
+from tests.builders import catalogue, tiff, volume_text, write_files
 from tests.compare import rows
 from tests.failures import columns_through, executed_plans
 from voxelmill.functions.frames import CUBE
+from voxelmill.functions.values import Mode
 from voxelmill.plans import training_set
 
 # Volume 2 is deeper than a tile, so several tasks write its files. All voxels are labelled.
@@ -23,6 +24,16 @@ def texts(spark, tmp_path):
     return catalogue(spark, SHAPES, "text"), write_files(tmp_path / "input", files)
 
 
+@pytest.fixture
+def stacks(spark, tmp_path):
+    files = {
+        f"{volume_id}_{channel}.tiff": tiff(pages)
+        for volume_id, scan in SCANS.items()
+        for channel, pages in zip(("image", "dist"), scan)
+    }
+    return catalogue(spark, SHAPES, "stack"), write_files(tmp_path / "input", files)
+
+
 def moved_columns(plans):
     return columns_through("Exchange", plans) | columns_through("Sort", plans)
 
@@ -32,3 +43,9 @@ def test_published_lines_are_written_where_they_are_made(texts, output):
         manifest = training_set.publish_legacy_folders(*texts, CUBE, output)
     assert rows(manifest.drop("folder")) == [(1, 1, 12, 4, True)] * 9 + [(2, 1, 420, 140, True)] * 9
     assert "patch" in moved_columns(plans) and not {"text", "neighbours"} & moved_columns(plans)
+
+
+def test_legacy_lines_from_stacks_are_written_where_they_are_made(stacks, output):
+    with executed_plans() as plans:
+        lines = training_set.build_from_stacks(*stacks, CUBE, output, Mode.COMPAT).collect()
+    assert len(lines) == len(set(lines)) == 9 * 432 and "text" not in moved_columns(plans)
