@@ -49,3 +49,9 @@ def test_legacy_lines_from_stacks_are_written_where_they_are_made(stacks, output
     with executed_plans() as plans:
         lines = training_set.build_from_stacks(*stacks, CUBE, output, Mode.COMPAT).collect()
     assert len(lines) == len(set(lines)) == 9 * 432 and "text" not in moved_columns(plans)
+
+
+def test_legacy_lines_from_text_are_written_where_they_are_made(texts, output):
+    with executed_plans() as plans:
+        lines = training_set.build_from_text(*texts, CUBE, output, Mode.COMPAT).collect()
+    assert len(lines) == len(set(lines)) == 9 * 432 and "text" not in moved_columns(plans)
