@@ -9,6 +9,8 @@ from tests.failures import columns_through, executed_plans
 from voxelmill.functions.frames import CUBE
 from voxelmill.functions.values import Mode
 from voxelmill.plans import training_set
+from voxelmill.plans.resume import ResumableFolders
+from voxelmill.plans.verification import verify_output
 
 # Volume 2 is deeper than a tile, so several tasks write its files. All voxels are labelled.
 SHAPES = {1: (3, 2), 2: (3, 2)}
@@ -55,3 +57,9 @@ def test_legacy_lines_from_text_are_written_where_they_are_made(texts, output):
     with executed_plans() as plans:
         lines = training_set.build_from_text(*texts, CUBE, output, Mode.COMPAT).collect()
     assert len(lines) == len(set(lines)) == 9 * 432 and "text" not in moved_columns(plans)
+
+
+def test_lines_that_are_handed_over_are_written_where_they_are_made(spark, texts, output):
+    with executed_plans() as plans:
+        ResumableFolders(spark, output, CUBE).run(*texts)
+    assert rows(verify_output(spark, output), "file_status") == [("ok",)] * 18 and "text" not in moved_columns(plans)
