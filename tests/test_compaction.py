@@ -1,6 +1,7 @@
 """Daily loads of samples, their compaction, and looking up boxes."""
 
 import itertools
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,10 +9,12 @@ import pytest
 from tests import brute_force
 from tests.builders import VOXEL_SCHEMA, day, listing, random_cells, table, voxel_rows
 from tests.compare import rows
-from tests.failures import file_times, input_files, stopped_at
+from tests.failures import columns_through, file_times, input_files, plan_text, stopped_at
 from voxelmill import Frame
 from voxelmill.functions.boxes import Z_ORDER, Box
 from voxelmill.plans.compaction import DailyTrainingSet
+from voxelmill.reports.vectors import sample_checksums
+from voxelmill.sinks import load_table
 
 SIZE = (3, 3, 1)
 SHAPES = {1: (16, 12, 16), **dict.fromkeys(range(2, 14), (4, 3, 2))}
@@ -100,3 +103,22 @@ def test_files_follow_the_bytes_and_a_small_box_skips_most(store, add_days, expe
         inside = [row for row in expected if all(low <= at <= high for at, (low, high) in zip(row[4:7], box))]
         assert rows(store.samples(box)) == inside
         assert len(input_files(store.samples(box))) < len(sizes) / 3
+
+
+def test_days_are_stored_unsorted_and_compacted_without_shuffling_single_samples(store, add_days, expected):
+    with mock.patch.object(load_table, "write_data_files", wraps=load_table.write_data_files) as write:
+        add_days(before=day(9))
+        store.compact(20_000)
+    adding, compacting = (plan_text(call.args[0]) for call in write.call_args_list)
+    assert "neighbours" not in columns_through("Sort", [adding])
+    assert columns_through("Exchange", [compacting]) == {"range", "block"}
+    assert rows(store.samples()) == expected
+
+
+def test_checksums_are_exact_for_short_and_long_vectors(spark):
+    cells = {length: [2**31 - 1 - n for n in range(length)] for length in (0, 1, 26, 27, 28)}
+    schema = "volume_id bigint, variant string, neighbours array<int>"
+    samples = table(spark, schema, [(length, "any", vector) for length, vector in cells.items()])
+    assert rows(sample_checksums(samples), "volume_id", "checksum") == [
+        (length, sum(place * cell for place, cell in enumerate(vector, start=1))) for length, vector in cells.items()
+    ]

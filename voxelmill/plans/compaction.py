@@ -12,7 +12,7 @@ from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.operators.samples import augment
 from voxelmill.plans.layout import Output
 from voxelmill.schema import ORIENTED_SAMPLE_SCHEMA
-from voxelmill.sinks.data_files import FILE_BYTES
+from voxelmill.sinks.data_files import FILE_BYTES, OPEN_FILES
 from voxelmill.sinks.load_table import LoadTable
 
 _SECONDS_PER_DAY = 86_400
@@ -23,7 +23,7 @@ class DailyTrainingSet:
 
     def __init__(self, spark: SparkSession, folder: str, frame: Frame):
         output, self.frame = Output.continued(spark, folder, f"daily-training-set-{frame}"), frame
-        self.table = LoadTable(spark, output.samples, ORIENTED_SAMPLE_SCHEMA)
+        self.table = LoadTable(spark, output.samples, ORIENTED_SAMPLE_SCHEMA, packed=True)
 
     def days(self) -> list[date]:
         """The days whose samples are stored."""
@@ -36,7 +36,8 @@ class DailyTrainingSet:
         """
         day = F.floor(F.unix_seconds("registered_at") / _SECONDS_PER_DAY) + date(1970, 1, 1).toordinal()
         new = volumes.withColumn("load", day).where(~F.col("load").isin(self.table.loads()))
-        self.table.commit_all(join_by_volume(augment(voxels, new, self.frame), new, columns=("volume_id", "load")))
+        samples = join_by_volume(augment(voxels, new, self.frame), new, columns=("volume_id", "load"))
+        self.table.commit_all(samples, grouped=new.select("load").distinct().count() <= OPEN_FILES)
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Rewrite all days as files of about `file_bytes`, whatever the number of volumes, variants and days.

@@ -14,6 +14,8 @@ from voxelmill.operators.vectors import Edges
 
 # 2^15 registers give a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
+# Checksums of vectors up to this length run in compiled code. Array lambdas are interpreted cell by cell.
+_UNROLLED_LENGTH = 27
 
 
 def vector_length_profile(voxels: DataFrame, frame: Frame) -> DataFrame:
@@ -83,7 +85,9 @@ def sample_totals(samples: DataFrame) -> DataFrame:
 def sample_checksums(samples: DataFrame) -> DataFrame:
     """Per volume and variant, the `sample_count` and a `checksum` that also depends on the order within vectors."""
     weighted = F.transform("neighbours", lambda cell, index: cell.cast("long") * (index + 1))
-    checksum = F.aggregate(weighted, F.lit(0).cast("long"), lambda total, term: total + term)
+    any_length = F.aggregate(weighted, F.lit(0).cast("long"), lambda total, term: total + term)
+    unrolled = F.expr(" + ".join(f"coalesce(get(neighbours, {n}), 0) * {n + 1}L" for n in range(_UNROLLED_LENGTH)))
+    checksum = F.when(F.array_size("neighbours") <= _UNROLLED_LENGTH, unrolled).otherwise(any_length)
     return samples.groupBy("volume_id", "variant").agg(
         F.count("*").alias("sample_count"), F.sum(checksum).alias("checksum")
     )
