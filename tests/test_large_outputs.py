@@ -3,14 +3,17 @@
 import numpy as np
 import pytest
 
-from tests.builders import catalogue, tiff, volume_text, write_files
+from tests import brute_force
+from tests.builders import catalogue, cells, plane, table, tiff, volume_text, write_files
 from tests.compare import rows
 from tests.failures import columns_through, executed_plans
-from voxelmill.functions.frames import CUBE
+from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
 from voxelmill.plans import training_set
 from voxelmill.plans.resume import ResumableFolders
 from voxelmill.plans.verification import verify_output
+from voxelmill.sinks import data_files
+from voxelmill.sinks.samples import read_sample_table
 
 # Volume 2 is deeper than a tile, so several tasks write its files. All voxels are labelled.
 SHAPES = {1: (3, 2), 2: (3, 2)}
@@ -36,6 +39,19 @@ def stacks(spark, tmp_path):
     return catalogue(spark, SHAPES, "stack"), write_files(tmp_path / "input", files)
 
 
+@pytest.fixture
+def many_files(monkeypatch):
+    monkeypatch.setattr(data_files, "_MANY_FILES", 8)
+
+
+def expected_samples(size):
+    return [
+        (volume_id, *sample)
+        for volume_id, scan in SCANS.items()
+        for sample in brute_force.oriented_samples(*map(cells, scan), SHAPES[volume_id], size)
+    ]
+
+
 def moved_columns(plans):
     return columns_through("Exchange", plans) | columns_through("Sort", plans)
 
@@ -63,3 +79,19 @@ def test_lines_that_are_handed_over_are_written_where_they_are_made(spark, texts
     with executed_plans() as plans:
         ResumableFolders(spark, output, CUBE).run(*texts)
     assert rows(verify_output(spark, output), "file_status") == [("ok",)] * 18 and "text" not in moved_columns(plans)
+
+
+@pytest.mark.usefixtures("many_files")
+def test_samples_from_planes_are_stored_unsorted_and_read_without_a_search(spark, output):
+    deliveries = [
+        plane(volume_id, channel, z, pixels.astype(np.int8).ravel().tolist())
+        for volume_id, scan in SCANS.items()
+        for channel, pages in zip(("image", "dist"), scan)
+        for z, pixels in enumerate(pages)
+    ]
+    planes = table(spark, "scan_planes", deliveries)
+    with executed_plans() as plans:
+        stored = training_set.build_from_planes(catalogue(spark, SHAPES, "planes"), planes, Frame(3, 3, 5), output)
+    assert "neighbours" not in moved_columns(plans) and not any(output in file for file in stored.inputFiles())
+    by_spark = read_sample_table(spark, f"{output}/samples")
+    assert rows(stored) == rows(by_spark) == expected_samples((3, 3, 5)) and stored.schema == by_spark.schema

@@ -66,3 +66,8 @@ def test_spark_writes_where_tasks_cannot(numbers, output, monkeypatch):
     monkeypatch.delattr(plain_table, "write_data_files")
     write_partitioned(numbers, output, ["name"])
     assert stored(numbers, output) == rows(numbers)
+
+
+def test_tasks_read_back_escaped_and_null_partition_values(numbers, output):
+    listing = write_partitioned(numbers, output, ["name"])
+    assert rows(data_files.read_data_files(listing, output, numbers.schema, listing.count())) == rows(numbers)
