@@ -95,3 +95,11 @@ def test_samples_from_planes_are_stored_unsorted_and_read_without_a_search(spark
     assert "neighbours" not in moved_columns(plans) and not any(output in file for file in stored.inputFiles())
     by_spark = read_sample_table(spark, f"{output}/samples")
     assert rows(stored) == rows(by_spark) == expected_samples((3, 3, 5)) and stored.schema == by_spark.schema
+
+
+@pytest.mark.usefixtures("many_files")
+def test_samples_from_stacks_are_stored_unsorted_and_read_without_a_search(stacks, output):
+    with executed_plans() as plans:
+        stored = training_set.build_from_stacks(*stacks, CUBE, output)
+    assert "neighbours" not in moved_columns(plans) and not any(output in file for file in stored.inputFiles())
+    assert rows(stored) == expected_samples((3, 3, 3))
