@@ -10,7 +10,7 @@ from tests.failures import columns_through, executed_plans
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
 from voxelmill.plans import training_set
-from voxelmill.plans.resume import ResumableFolders
+from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_output
 from voxelmill.sinks import data_files
 from voxelmill.sinks.samples import read_sample_table
@@ -103,3 +103,11 @@ def test_samples_from_stacks_are_stored_unsorted_and_read_without_a_search(stack
         stored = training_set.build_from_stacks(*stacks, CUBE, output)
     assert "neighbours" not in moved_columns(plans) and not any(output in file for file in stored.inputFiles())
     assert rows(stored) == expected_samples((3, 3, 3))
+
+
+@pytest.mark.usefixtures("many_files")
+def test_a_resumable_table_of_many_small_files_is_read_without_a_search(spark, texts, output):
+    job = ResumableTrainingSet(spark, output, CUBE)
+    job.run(*texts)
+    stored = job.samples.history()
+    assert stored.inputFiles() == [] and rows(stored) == [(*sample, 1) for sample in expected_samples((3, 3, 3))]
