@@ -111,3 +111,11 @@ def test_a_resumable_table_of_many_small_files_is_read_without_a_search(spark, t
     job.run(*texts)
     stored = job.samples.history()
     assert stored.inputFiles() == [] and rows(stored) == [(*sample, 1) for sample in expected_samples((3, 3, 3))]
+
+
+@pytest.mark.usefixtures("many_files")
+def test_samples_from_text_are_stored_unsorted_and_read_without_a_search(texts, output):
+    with executed_plans() as plans:
+        stored = training_set.build_from_text(*texts, CUBE, output)
+    assert "neighbours" not in moved_columns(plans) and not any(output in file for file in stored.inputFiles())
+    assert rows(stored) == expected_samples((3, 3, 3))
