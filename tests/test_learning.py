@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -208,3 +208,16 @@ def test_the_area_under_the_curve_is_exact(spark, centre, spread):
     exact = brute_force.area_under_roc(scores, is_foreground)
     measured = rows(evaluation.areas_under_roc(scored, [F.col("score"), -F.col("score")]))
     np.testing.assert_allclose(measured, [(0, 3000, exact), (1, 3000, 1 - exact)], rtol=0, atol=1e-12)
+
+
+def test_clusters_are_fitted_to_all_vectors_in_tasks_of_bounded_size(spark, output, monkeypatch):
+    fit, sizes = KMeans.fit, []
+
+    def noting_tasks(estimator, points):
+        sizes.extend(size for _, size in points.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, points)
+
+    monkeypatch.setattr(KMeans, "fit", noting_tasks)
+    monkeypatch.setattr(jobs, "_CELLS_PER_TASK", 27 * 24)
+    jobs.cluster_neighbourhoods(voxels(spark, random_cells(np.random.default_rng(0), (8, 8, 6))), CUBE, 8, output)
+    assert sum(sizes) == 6 * 6 * 4 and max(sizes) <= 2 * 24

@@ -1,5 +1,7 @@
 """Jobs that train a model on a voxels table and apply it. `held_out` is a condition on volume_id."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,9 +18,12 @@ from voxelmill.operators.samples import neighbourhoods, turned_vectors
 from voxelmill.operators.vectors import Edges
 from voxelmill.operators.voxels import in_channel
 from voxelmill.schema import DIST, IMAGE, VOXEL_KEY
-from voxelmill.session import materialize
+from voxelmill.session import materialize, overridden, small_batches
 from voxelmill.sinks.plain_table import write_table
 
+# K-means holds its points as doubles, in over ten times their stored size. A task gets about this many values.
+_CELLS_PER_TASK = 1 << 23
+
 
 def train_classifier(voxels: DataFrame, frame: Frame) -> LinearModel:
     """Fit the foreground classifier to all labelled voxels."""
@@ -73,12 +78,16 @@ def predict_distance(voxels: DataFrame, frame: Frame, held_out: Column) -> DataF
 
 def cluster_neighbourhoods(voxels: DataFrame, frame: Frame, kinds: int, model_path: str) -> DataFrame:
     """Sort the image voxels whose whole frame is present into `kinds` of texture, and save the cluster centres."""
-    paths.require_new(voxels.sparkSession, model_path)
+    spark, rows_per_task = voxels.sparkSession, math.ceil(_CELLS_PER_TASK / frame.cell_count)
+    paths.require_new(spark, model_path)
     complete = neighbourhoods(voxels, frame, edges=Edges.SKIP).select(*VOXEL_KEY, "label", "neighbours")
-    vectors = materialize(complete, "vectors")
-    if vectors.isEmpty():
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": rows_per_task}), small_batches(spark):
+        vectors = materialize(complete, "vectors")
+    if not (count := vectors.count()):
         return vectors.drop("neighbours").withColumn("cluster_id", F.lit(0))
     points = vectors.withColumn("features", array_to_vector(F.col("neighbours"))).drop("neighbours")
-    model = KMeans(k=kinds, seed=7, maxIter=10, predictionCol="cluster_id").fit(points)
+    tasks = max(math.ceil(count / rows_per_task), spark.sparkContext.defaultParallelism)
+    with overridden(spark, {"spark.sql.files.minPartitionNum": tasks}):
+        model = KMeans(k=kinds, seed=7, maxIter=10, predictionCol="cluster_id").fit(points)
     model.save(model_path)
     return model.transform(points).drop("features")
