@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from tests.builders import table
+from tests.compare import rows
+from tests.failures import columns_through, executed_plans
 from voxelmill.learning import nearest
 from voxelmill.learning.nearest import nearest_background
 from voxelmill.learning.queries import nearest_background_sample
@@ -74,3 +76,19 @@ def test_a_crowd_of_equal_vectors(spark):
 @pytest.mark.parametrize(("foreground", "background"), [([[1, 2]], []), ([], [[1, 2]])])
 def test_no_matches_without_both_classes(spark, foreground, background):
     assert nearest_background(table(spark, SCHEMA, made_up_samples(foreground, background))).collect() == []
+
+
+def test_points_reach_the_same_cells_without_a_shuffle(spark, monkeypatch):
+    vectors = np.random.default_rng(2).integers(0, 256, (300, 9)).tolist()
+    points = table(spark, "cell bigint, id bigint, vector array<int>", [(0, *point) for point in enumerate(vectors)])
+    levels, _ = nearest._build_index(points, cell_size=20, max_fanout=4)
+    with executed_plans() as plans:
+        in_place = rows(nearest._route(points, levels, 3))
+    assert len(levels) == 2 and len(in_place) == 900 and "vector" not in columns_through("Exchange", plans)
+    monkeypatch.setattr(nearest, "_SHARED_VALUES", 0)
+    assert rows(nearest._route(points, levels, 3)) == in_place
+
+
+def test_values_beyond_a_byte_keep_their_gaps(spark):
+    samples = made_up_samples([[-5, 300]], [[0, 44], [-9, 290]])
+    assert share_within(1, nearest_background(table(spark, SCHEMA, samples)), samples) == 1

@@ -9,12 +9,14 @@ A table of points here has the columns `cell`, `id` and `vector`.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from voxelmill.functions.batches import chunks, places_by_value
 from voxelmill.functions.labels import BACKGROUND, FOREGROUND
 from voxelmill.operators.catalogue import broadcast_if_small
 from voxelmill.schema import VOXEL_KEY
@@ -24,6 +26,11 @@ _BLOCK_SIZE = 8192
 _QUERIES_PER_BATCH = 256
 _SAMPLES_PER_CENTRE = 16
 _AUDIT_SIZE = 500
+# Centres are sent to every task while they hold at most this many values, 32 MB.
+_SHARED_VALUES = 1 << 23
+_CHUNK_BYTES = 4 << 20
+_PAIRS_PER_STEP = 1 << 19
+_POINTS_PER_TASK = 1 << 20
 
 
 def nearest_background(
@@ -40,6 +47,7 @@ def nearest_background(
     possible. All vectors must have the same length.
     """
     stored = materialize(samples.select(*VOXEL_KEY, "label", "neighbours"), "vectors")
+    stored = stored.withColumn("neighbours", _narrowed(stored))
 
     def points(rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(0).cast("long"), F.struct(*VOXEL_KEY), "neighbours").toDF("cell", "id", "vector")
@@ -50,12 +58,10 @@ def nearest_background(
     levels, indexed = _build_index(background, cell_size, max_fanout)
 
     def search(queries: DataFrame, probes: int) -> DataFrame:
-        for centres in levels:
-            queries = _descend(_best(_compare(queries, centres, probes), probes))
-        return _best(_compare(queries, indexed, 1).drop("vector"), 1)
+        return _best(_compare(_route(queries, levels, probes), indexed, 1).drop("vector"), 1)
 
     audit = materialize(foreground.orderBy(F.xxhash64("id")).limit(_AUDIT_SIZE), "audit")
-    exact = materialize(_compare(audit, background, 1).groupBy("id").agg(F.min("gap").alias("least_gap")), "audit-gaps")
+    exact = materialize(_least_gaps(audit, background), "audit-gaps")
 
     def passes_audit(probes: int) -> bool:
         close_enough = (F.col("gap") <= tolerance * F.col("least_gap")).cast("int")
@@ -69,6 +75,30 @@ def nearest_background(
     return search(foreground, probes).select("id.*", *partner, F.col("gap").alias("squared_gap"))
 
 
+def _narrowed(samples: DataFrame) -> Column:
+    """`neighbours` in one byte per cell if all values are unsigned bytes. Shifting them to fit changes no gap."""
+    least, most = samples.agg(F.min(F.array_min("neighbours")), F.max(F.array_max("neighbours"))).first()
+    if least is None or least < 0 or most > 255:
+        return F.col("neighbours")
+    return F.transform("neighbours", lambda cell: (cell - 128).cast("tinyint"))
+
+
+def _least_gaps(audit: DataFrame, points: DataFrame) -> DataFrame:
+    """The `least_gap` from each of a few queries to any of `points`, which are compared where they lie."""
+    asked = audit.toArrow()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full(len(asked), np.iinfo(np.int64).max)
+        for batch in batches:
+            if len(asked):
+                questions, answers = _matrix(asked), _matrix(pa.table(batch))
+                least = np.minimum(least, _gaps(questions, answers[_rank(questions, answers, 1).ravel()]))
+        yield from asked.select(["id"]).append_column("gap", [least]).to_batches()
+
+    found = points.select("vector").mapInArrow(scan, audit.select("id").schema.add("gap", "long"))
+    return found.groupBy("id").agg(F.min("gap").alias("least_gap"))
+
+
 def _build_index(points: DataFrame, cell_size: int, max_fanout: int) -> tuple[list[DataFrame], DataFrame]:
     """The centres of each level, as points whose id is the cell they stand for, and the points in their final cells."""
     cells = max(points.count() / cell_size, 1)
@@ -77,7 +107,7 @@ def _build_index(points: DataFrame, cell_size: int, max_fanout: int) -> tuple[li
     levels = []
     for _ in range(depth):
         levels.append(_fit_centres(points, fanout=math.ceil(cells ** (1 / depth))))
-        points = _descend(_compare(points, levels[-1], 1))
+        points = _route(points, levels[-1:], 1)
     return levels, points
 
 
@@ -98,6 +128,54 @@ def _fit_centres(points: DataFrame, fanout: int) -> DataFrame:
     return materialize(sample.groupBy("cell").applyInArrow(fit, "cell bigint, id bigint, vector array<int>"), "centres")
 
 
+def _route(points: DataFrame, levels: Sequence[DataFrame], probes: int) -> DataFrame:
+    """Move points down through `levels`, each into the cells of its `probes` closest centres.
+
+    Centres that are few enough go to the tasks, so that no point is shuffled. Otherwise the two meet cell by cell.
+    """
+    if not levels:
+        return points
+    if sum(centres.agg(F.sum(F.size("vector"))).first()[0] or 0 for centres in levels) > _SHARED_VALUES:
+        for centres in levels:
+            found = _compare(points, centres, probes)
+            points = _descend(_best(found, probes) if probes > 1 else found)
+        return points
+
+    def by_cell(centres: pa.Table) -> dict:
+        ids, vectors = centres["id"].to_numpy(), _matrix(centres)
+        return {cell: (ids[own], vectors[own]) for cell, own in places_by_value(centres["cell"].to_numpy())}
+
+    shared = points.sparkSession.sparkContext.broadcast([by_cell(centres.toArrow()) for centres in levels])
+    step = max(1, _PAIRS_PER_STEP // probes ** min(len(levels), 2))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            for some in (chunk.slice(start, step) for start in range(0, len(chunk), step)):
+                vectors, askers, cells = _matrix(some), np.arange(len(some)), some["cell"].to_numpy()
+                for centres in shared.value:
+                    askers, cells = _closest_children(vectors, askers, cells, centres, probes)
+                yield from some.select(["id", "vector"]).take(askers).append_column("match", [cells]).to_batches()
+
+    routed = _descend(points.mapInArrow(route, points.select("id", "vector").schema.add("match", "long")))
+    shared.unpersist()
+    return routed
+
+
+def _closest_children(vectors: np.ndarray, askers: np.ndarray, cells: np.ndarray, centres: dict, count: int) -> tuple:
+    """From pairs of a row of `vectors` and a cell, to pairs of that row and its `count` closest cells within those."""
+    found = [np.empty((3, 0), np.int64)]
+    for cell, places in places_by_value(cells):
+        if cell in centres:
+            ids, answers = centres[cell]
+            winners = _rank(vectors[askers[places]], answers, count)
+            own, winners = askers[places].repeat(winners.shape[1]), winners.ravel()
+            found.append(np.stack([ids[winners], _gaps(vectors[own], answers[winners]), own]))
+    found = np.hstack(found)
+    cells, _, askers = found[:, np.lexsort(found)]
+    kept = np.arange(len(askers)) - askers.searchsorted(askers) < count
+    return askers[kept], cells[kept]
+
+
 def _descend(found: DataFrame) -> DataFrame:
     """Move points one level down, into the cells of the centres that they were matched with."""
     return materialize(found.select(F.col("match").alias("cell"), "id", "vector"), "routed")
@@ -120,15 +198,18 @@ def _compare(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame
         questions, answers = _matrix(asked), _matrix(offered)
         winners = _rank(questions, answers, count)
         askers = np.arange(len(questions)).repeat(winners.shape[1])
-        gaps = np.square(questions[askers] - answers[winners.ravel()]).sum(axis=1, dtype=np.int64)
+        gaps = _gaps(questions[askers], answers[winners.ravel()])
         found = asked.select(["id", "vector"]).take(askers)
         return found.append_column("match", offered["id"].take(winners.ravel())).append_column("gap", [gaps])
 
     def blocks(points: DataFrame, side: str) -> DataFrame:
-        return points.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias(f"{side}_blocks"))
+        counts = points.groupBy("cell").agg(F.count("*").alias(f"{side}_count"))
+        return counts.withColumn(f"{side}_blocks", F.ceil(F.col(f"{side}_count") / _BLOCK_SIZE))
 
     sizes = materialize(blocks(queries, "query").join(blocks(candidates, "candidate"), "cell"), "cell-sizes")
     key = ["cell", "query_block", "candidate_block"]
+    (moved,) = sizes.selectExpr("sum(query_count * candidate_blocks + candidate_count * query_blocks)").first()
+    tasks = max(task_count(queries.sparkSession), (moved or 0) // _POINTS_PER_TASK)
 
     def grouped(points: DataFrame, side: str, other_side: str) -> GroupedData:
         return (
@@ -136,7 +217,7 @@ def _compare(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame
             .withColumn(f"{side}_block", F.pmod(F.xxhash64("id"), f"{side}_blocks"))
             .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)))
             .select(*key, "id", "vector")
-            .repartition(task_count(points.sparkSession), *key)
+            .repartition(tasks, *key)
             .groupBy(key)
         )
 
@@ -146,7 +227,11 @@ def _compare(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame
 
 
 def _matrix(points: pa.Table) -> np.ndarray:
-    return points["vector"].combine_chunks().flatten().to_numpy().reshape(len(points), -1)
+    return points["vector"].combine_chunks().flatten().to_numpy().reshape(len(points), -1).astype(np.int32, copy=False)
+
+
+def _gaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.square(left - right).sum(axis=1, dtype=np.int64)
 
 
 def _rank(queries: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
