@@ -1,5 +1,7 @@
 """Jobs whose output is far larger than their input do not shuffle or sort that output."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -9,10 +11,10 @@ from tests.compare import rows
 from tests.failures import columns_through, executed_plans
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
-from voxelmill.plans import training_set
+from voxelmill.plans import refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_output
-from voxelmill.sinks import data_files
+from voxelmill.sinks import data_files, load_table
 from voxelmill.sinks.samples import read_sample_table
 
 # Volume 2 is deeper than a tile, so several tasks write its files. All voxels are labelled.
@@ -39,6 +41,17 @@ def stacks(spark, tmp_path):
     return catalogue(spark, SHAPES, "stack"), write_files(tmp_path / "input", files)
 
 
+@pytest.fixture
+def planes(spark):
+    deliveries = [
+        plane(volume_id, channel, z, pixels.astype(np.int8).ravel().tolist())
+        for volume_id, scan in SCANS.items()
+        for channel, pages in zip(("image", "dist"), scan)
+        for z, pixels in enumerate(pages)
+    ]
+    return table(spark, "scan_planes", deliveries)
+
+
 @pytest.fixture
 def many_files(monkeypatch):
     monkeypatch.setattr(data_files, "_MANY_FILES", 8)
@@ -82,14 +95,7 @@ def test_lines_that_are_handed_over_are_written_where_they_are_made(spark, texts
 
 
 @pytest.mark.usefixtures("many_files")
-def test_samples_from_planes_are_stored_unsorted_and_read_without_a_search(spark, output):
-    deliveries = [
-        plane(volume_id, channel, z, pixels.astype(np.int8).ravel().tolist())
-        for volume_id, scan in SCANS.items()
-        for channel, pages in zip(("image", "dist"), scan)
-        for z, pixels in enumerate(pages)
-    ]
-    planes = table(spark, "scan_planes", deliveries)
+def test_samples_from_planes_are_stored_unsorted_and_read_without_a_search(spark, planes, output):
     with executed_plans() as plans:
         stored = training_set.build_from_planes(catalogue(spark, SHAPES, "planes"), planes, Frame(3, 3, 5), output)
     assert "neighbours" not in moved_columns(plans) and not any(output in file for file in stored.inputFiles())
@@ -119,3 +125,14 @@ def test_samples_from_text_are_stored_unsorted_and_read_without_a_search(texts,
         stored = training_set.build_from_text(*texts, CUBE, output)
     assert "neighbours" not in moved_columns(plans) and not any(output in file for file in stored.inputFiles())
     assert rows(stored) == expected_samples((3, 3, 3))
+
+
+def test_a_refresh_compares_only_the_samples_of_planes_that_had_some(spark, planes, output, monkeypatch):
+    monkeypatch.setattr(load_table, "_LEAST_PACKED_ROWS", 100)
+    store, volumes = refresh.SampleStore(spark, output, CUBE), catalogue(spark, SHAPES, "planes")
+    store.refresh(1, planes.where("z < 5"), volumes)
+    with mock.patch.object(refresh, "_differences", wraps=refresh._differences) as compare:
+        store.refresh(2, planes.where("z >= 5"), volumes)
+    assert rows(compare.call_args.args[1], "volume_id", "z") == [(2, 4)] * 6
+    unturned = [(row[0], *row[4:]) for row in expected_samples((3, 3, 3)) if row[1] == "rotate0_nomirror"]
+    assert rows(store.current()) == unturned

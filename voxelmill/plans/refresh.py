@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame
+from voxelmill.operators.catalogue import broadcast_if_small
 from voxelmill.operators.samples import planes_to_samples
 from voxelmill.operators.voxels import in_channel
 from voxelmill.plans.layout import Output
@@ -62,7 +63,9 @@ class SampleStore:
         output, self.frame = Output.continued(spark, folder, f"sample-store-{frame}"), frame
         schema = f"{SAMPLE_SCHEMA}, change_type string"
         self.planes = PlaneStore(spark, folder, file_bytes)
-        self.table = LoadTable(spark, output.samples, schema, key=VOXEL_KEY, locality=BY_PLANE, file_bytes=file_bytes)
+        self.table = LoadTable(
+            spark, output.samples, schema, key=VOXEL_KEY, locality=BY_PLANE, file_bytes=file_bytes, packed=True
+        )
 
     def refresh(self, load: int, deliveries: DataFrame, volumes: DataFrame) -> None:
         """Merge `deliveries` into the planes and apply the inserts, updates and deletes that follow.
@@ -79,8 +82,17 @@ class SampleStore:
         return self.table.rows_of(load).select(*VOXEL_KEY, "change_type", "brightness", "label", "neighbours")
 
     def current(self) -> DataFrame:
-        """The samples that a full rebuild from the current planes would give."""
-        return _without_deleted(self.table.latest())
+        """The samples that a full rebuild from the current planes would give.
+
+        Only a plane that several loads have written to can hold replaced samples, so no other is shuffled.
+        """
+        stored = self.table.history()
+        loads = stored.groupBy(*BY_PLANE).agg((F.min("load") < F.max("load")).alias("several"))
+        revised = broadcast_if_small(materialize(loads.where("several").select(*BY_PLANE), "revised-planes"))
+        if revised.isEmpty():
+            return _without_deleted(stored)
+        written_once = stored.join(revised, list(BY_PLANE), "left_anti")
+        return _without_deleted(self.table.latest(revised).unionByName(written_once))
 
     def compact(self) -> None:
         """Merge all loads of both tables now. Without this, they are merged in groups as they pile up."""
@@ -94,8 +106,14 @@ class SampleStore:
 
         changed = self.planes.table.history(within={"load": (applied[-1] + 1, self.planes.table.next_load())})
         affected = materialize(affected_planes(changed, self.frame), "affected-planes")
-        planes = self.planes.table.latest(needed_planes(affected, self.frame))
-        return _differences(_without_deleted(self.table.latest(affected)), planes_to_samples(planes, self.frame))
+        known = materialize(self.table.history(affected).select(*BY_PLANE).distinct(), "known-planes")
+        # The samples of a plane that had none are all new, and are not shuffled to be compared.
+        new = self._rebuilt(affected.join(known, list(BY_PLANE), "left_anti"))
+        old = _without_deleted(self.table.latest(broadcast_if_small(known)))
+        return _differences(old, self._rebuilt(known)).unionByName(new.withColumn("change_type", F.lit("insert")))
+
+    def _rebuilt(self, affected: DataFrame) -> DataFrame:
+        return planes_to_samples(self.planes.table.latest(needed_planes(affected, self.frame)), self.frame)
 
 
 def affected_planes(changed: DataFrame, frame: Frame) -> DataFrame:
