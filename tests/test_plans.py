@@ -10,6 +10,7 @@ from tests.builders import voxels
 from tests.compare import assert_matches_sql, rows
 from voxelmill.functions.frames import CUBE
 from voxelmill.operators import catalogue, queries, samples, sql, tiles
+from voxelmill.reports import queries as reports
 from voxelmill.sources import queries as sources
 from voxelmill.sources.stacks import check_stacks, paired
 from voxelmill.sources.tables import DataFolder
@@ -64,6 +65,12 @@ def test_planes_become_tiles_in_one_shuffle_and_never_voxels(plan_of):
     assert "posexplode" not in plan and "collect_set" not in plan
 
 
+def test_divergence_shuffles_patches_and_no_row_per_sample(plan_of):
+    plan = plan_of(reports.compat_divergence)
+    assert "Window" not in plan and ["volume_id", "x", "y", "z"] not in shuffle_keys(plan)
+    assert plan.index("partial_collect_set") < plan.index("hashpartitioning")
+
+
 def test_pairing_leaves_the_pages_where_they_were_decoded(spark, small_data_dir, capsys):
     data = DataFolder(spark, small_data_dir)
     with paired(check_stacks(data.volumes(), data.table("stack_files"))) as pairs:

@@ -1,14 +1,11 @@
 """Reports on what the legacy conventions do to a training set. Both take voxels with signed values."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.functions.grid import flat_index, turned_position
-from voxelmill.functions.labels import is_background, is_foreground, is_labelled
-from voxelmill.functions.orientations import VARIANTS, orientation_array
-from voxelmill.functions.values import Mode
-from voxelmill.operators.catalogue import with_shape
-from voxelmill.operators.voxels import align_channels, join_channels
+from voxelmill.functions.labels import FOREGROUND, is_background, is_foreground, is_labelled
+from voxelmill.operators.compat import centre_classes
+from voxelmill.operators.voxels import join_channels
 
 
 def signed_byte_loss(voxels: DataFrame) -> DataFrame:
@@ -26,37 +23,13 @@ def signed_byte_loss(voxels: DataFrame) -> DataFrame:
     )
 
 
-def _cells_and_moved_centres(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Each image voxel of a listed volume once in place and, if it is labelled, once more for each variant.
-
-    Those further rows have `is_centre` set, the variant's index as `turn`, and as x and y the position at
-    which the variant reads its vector.
-    """
-    turn = F.col("turn")
-    turns = F.when(is_labelled(F.col("distance")), F.lit([None, *range(len(VARIANTS))]))
-    x, y = turned_position(orientation_array()[turn], F.col("x"), F.col("y"), Mode.COMPAT)
-    return (
-        with_shape(align_channels(voxels).dropna(subset="brightness"), volumes)
-        .withColumn("turn", F.explode_outer(turns))
-        .withColumns({"x": x, "y": y, "is_centre": turn.isNotNull()})
-    )
-
-
 def compat_divergence(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
     """Per volume and orientation, how each sample's label relates to the voxel at the centre of its vector."""
     # With classes as +1, -1 and 0 for neither, the product of two says whether they agree.
-    distance = F.col("distance")
-    sign = F.when(is_foreground(distance), 1).when(is_background(distance), -1).otherwise(0)
-    x, y, z, is_centre = map(F.col, ("x", "y", "z", "is_centre"))
-    # A storage index is shared by at most one cell and by the few centres that read it.
-    at_index = Window.partitionBy("volume_id", flat_index(x, y, z))
-    on_grid = (x <= F.col("x_dim")) & (y <= F.col("y_dim"))
-    agreement = F.col("agreement")
-    counts = (
-        _cells_and_moved_centres(voxels, volumes)
-        .withColumn("agreement", F.when(on_grid, sign) * F.max(F.when(~is_centre, sign)).over(at_index))
-        .where(is_centre)
-        .groupBy("volume_id", "turn")
+    agreement = F.when(F.col("label") == FOREGROUND, 1).otherwise(-1) * F.col("centre")
+    return (
+        centre_classes(voxels, volumes)
+        .groupBy("volume_id", "variant")
         .agg(
             F.count("*").alias("sample_count"),
             F.count_if(agreement.isNull()).alias("no_centre"),
@@ -65,4 +38,3 @@ def compat_divergence(voxels: DataFrame, volumes: DataFrame) -> DataFrame:
             F.count_if(agreement == 0).alias("unlabelled_centre"),
         )
     )
-    return counts.withColumn("turn", F.lit(list(VARIANTS))[F.col("turn")]).withColumnRenamed("turn", "variant")
