@@ -1,8 +1,10 @@
 """Jobs whose output is far larger than their input do not shuffle or sort that output."""
 
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -11,6 +13,7 @@ from tests.compare import rows
 from tests.failures import columns_through, executed_plans
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
+from voxelmill.operators import profiles
 from voxelmill.plans import refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_output
@@ -136,3 +139,13 @@ def test_a_refresh_compares_only_the_samples_of_planes_that_had_some(spark, plan
     assert rows(compare.call_args.args[1], "volume_id", "z") == [(2, 4)] * 6
     unturned = [(row[0], *row[4:]) for row in expected_samples((3, 3, 3)) if row[1] == "rotate0_nomirror"]
     assert rows(store.current()) == unturned
+
+
+def test_profiles_take_no_tile_outside_their_volume_and_are_stored_with_zstandard(spark, planes, output):
+    with mock.patch.object(profiles, "gather", wraps=profiles.gather) as gather:
+        stored = training_set.build_axis_profiles(catalogue(spark, SHAPES, "planes"), planes, Frame(9, 9, 301), output)
+    tiles = rows(gather.call_args.args[0], "volume_id", "tile_x", "tile_y", "tile_z")
+    assert set(tiles) == {(1, 0, 0, 0), (2, 0, 0, 0), (2, 0, 0, 1)}
+    files = [pq.read_metadata(file) for file in Path(output, "samples").glob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert stored.count() == 432

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame, Offset
 from voxelmill.functions.labels import label_of
+from voxelmill.operators.catalogue import broadcast_if_small
 from voxelmill.operators.samples import plane_patches
 from voxelmill.operators.tiles import DEFAULT_EDGE, Columns, Tile, Tiling, gather, map_rows
 from voxelmill.operators.vectors import CELLS_PER_BATCH, Edges, look_up
 from voxelmill.operators.voxels import in_channel
-from voxelmill.schema import IMAGE, VOXEL_KEY
+from voxelmill.schema import DIST, IMAGE, VOXEL_KEY
 
 # Tile edges grow with the profiles, so that a cell goes to at most this many tiles on either side.
 _TILES_EACH_WAY = 4
@@ -29,11 +30,16 @@ def axis_profiles(planes: DataFrame, lengths: Frame, *, tile_edge: Offset = DEFA
     edge = tuple(1 << (side - 1).bit_length() for side in wanted)
     lines = {"along_x": Frame(lengths.sx, 1, 1), "along_y": Frame(1, lengths.sy, 1), "along_z": Frame(1, 1, lengths.sz)}
     tilings = {name: Tiling(line.radii, edge, aligned=True) for name, line in lines.items()}
+    # A halo reaches far beyond a small volume. Cells are sent only to the tiles that can have a centre.
+    within_x, within_y = ((F.col(f"tile_{n}") * side).between(0, F.col(f"{n}_dim") - 1) for n, side in zip("xy", edge))
+    traced = tilings["along_z"].assign(planes.where(in_channel(DIST)).withColumn("is_centre", F.lit(True)), "z")
+    slabs = broadcast_if_small(traced.select("volume_id", "tile_z").distinct())
 
     def layer(name: str) -> DataFrame:
         # The grids have the same cores, so one of them brings the centres for all.
         sliced = plane_patches(tilings[name], planes if name == "along_z" else planes.where(in_channel(IMAGE)))
-        return tilings[name].assign(sliced, "z").withColumn("layer", F.lit(name))
+        placed = tilings[name].assign(sliced.where(within_x & within_y), "z").withColumn("layer", F.lit(name))
+        return placed.join(slabs, slabs.columns, "left_semi") if name == "along_z" else placed
 
     def read(row: pa.StructScalar) -> Iterator[Columns]:
         tiles = {name: Tile(tiling, row, name) for name, tiling in tilings.items()}
@@ -53,7 +59,7 @@ def axis_profiles(planes: DataFrame, lengths: Frame, *, tile_edge: Offset = DEFA
 
     is_centre = F.col("is_centre")
     layers = {name: ~is_centre & (F.col("layer") == name) for name in lines} | {"centres": is_centre}
-    crossed = gather(functools.reduce(DataFrame.union, map(layer, lines)), layers).where(F.size("centres") > 0)
+    crossed = gather(functools.reduce(DataFrame.unionByName, map(layer, lines)), layers).where(F.size("centres") > 0)
     schema = "x int, y int, z int, brightness int, distance bigint, " + ", ".join(f"{n} array<int>" for n in lines)
     profiles = map_rows(crossed, read, schema, ["volume_id"])
     return profiles.select(*VOXEL_KEY, "brightness", label_of(F.col("distance")).alias("label"), *lines)

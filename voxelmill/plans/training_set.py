@@ -10,7 +10,7 @@ from voxelmill.operators import compat, samples
 from voxelmill.operators.profiles import axis_profiles
 from voxelmill.plans.intake import accepted
 from voxelmill.plans.layout import Output
-from voxelmill.session import cached
+from voxelmill.session import cached, defaults
 from voxelmill.sinks import quarantine
 from voxelmill.sinks.plain_table import write_table
 from voxelmill.sinks.samples import write_legacy_text, write_sample_table
@@ -21,6 +21,9 @@ from voxelmill.sources.plane_feed import check_planes, current_planes
 from voxelmill.sources.records import parse_records, record_voxels
 from voxelmill.sources.sample_text import check_sample_lines, line_samples, read_sample_lines
 
+# The profiles of voxels on one line repeat each other, which Zstandard exploits far better than Spark's default codec.
+_PROFILE_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def _store_table(planes: DataFrame, frame: Frame, output: Output) -> DataFrame:
     turned = samples.augment_planes(planes, frame)
@@ -105,7 +108,8 @@ def build_from_planes(volumes: DataFrame, deliveries: DataFrame, frame: Frame, o
 def build_axis_profiles(volumes: DataFrame, deliveries: DataFrame, lengths: Frame, output_folder: str) -> DataFrame:
     """Turn delivered planes into a table of samples with one long vector along each axis."""
     output = Output.new(volumes.sparkSession, output_folder)
-    with cached(_usable_planes(volumes, deliveries, output)) as planes:
+    planes = _usable_planes(volumes, deliveries, output)
+    with cached(planes), defaults(planes.sparkSession, _PROFILE_SETTINGS):
         return write_table(axis_profiles(planes, lengths), output.samples)
 
 
