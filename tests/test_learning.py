@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import VOXEL_SCHEMA, catalogue, random_cells, table, voxel_rows, voxels
 from tests.compare import rows, run_sql
-from voxelmill import Frame
+from voxelmill import Frame, session
 from voxelmill.functions.frames import CUBE
 from voxelmill.learning import evaluation, jobs, models, queries
-from voxelmill.operators import sql
+from voxelmill.operators import sql, tiles
 from voxelmill.operators.samples import neighbourhoods
 from voxelmill.sources.tables import DataFolder
 
@@ -221,3 +221,21 @@ def test_clusters_are_fitted_to_all_vectors_in_tasks_of_bounded_size(spark, outp
     monkeypatch.setattr(jobs, "_CELLS_PER_TASK", 27 * 24)
     jobs.cluster_neighbourhoods(voxels(spark, random_cells(np.random.default_rng(0), (8, 8, 6))), CUBE, 8, output)
     assert sum(sizes) == 6 * 6 * 4 and max(sizes) <= 2 * 24
+
+
+def test_comparing_frames_hands_python_few_tiles_at_a_time(spark, monkeypatch):
+    map_rows = tiles.map_rows
+
+    def one_at_a_time(batches):
+        for batch in batches:
+            if len(batch) > 1:
+                raise MemoryError("more tiles than fit into a batch")
+            yield batch
+
+    def checked(found, *arguments):
+        return map_rows(found.coalesce(1).mapInArrow(one_at_a_time, found.schema), *arguments)
+
+    monkeypatch.setattr(session, "_BATCH_BYTES", 100)
+    monkeypatch.setattr(tiles, "map_rows", checked)
+    scans = table(spark, VOXEL_SCHEMA, [row for n in range(4) for row in voxel_rows(n, *bright_fibres(n, (6, 6, 3)))])
+    assert evaluation.compare_frames(scans, [CUBE], F.col("volume_id") < 2).first().test_rows > 0

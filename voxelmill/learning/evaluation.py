@@ -20,6 +20,7 @@ from voxelmill.operators import compat
 from voxelmill.operators.catalogue import join_by_volume
 from voxelmill.operators.samples import to_samples, turned_vectors
 from voxelmill.operators.vectors import Edges
+from voxelmill.session import small_batches
 
 # Scores are spread over tasks by bins of this width on a logarithmic scale, so there are never many bins.
 _BIN_WIDTH = 1 / 4096
@@ -57,7 +58,8 @@ def areas_under_roc(samples: DataFrame, log_odds: Sequence[Column]) -> DataFrame
 def _trials(trainings: Sequence[tuple[np.ndarray, Frame]], test: DataFrame, read_with: Frame) -> list[dict]:
     """Fit a classifier to each pair of class moments and frame, and test them in one pass that gives a row each."""
     log_odds = [fit_classifier(moments, frame).response(read_with) for moments, frame in trainings]
-    measured = {row.model: row for row in areas_under_roc(test, log_odds).collect()}
+    with small_batches(test.sparkSession):
+        measured = {row.model: row for row in areas_under_roc(test, log_odds).collect()}
     return [
         {
             "train_rows": sample_count(moments),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.frames import Frame
+from voxelmill.session import small_batches
 
 
 def sum_moments(samples: DataFrame, frame: Frame, group: Column, groups: int) -> np.ndarray:
@@ -35,7 +36,8 @@ def sum_moments(samples: DataFrame, frame: Frame, group: Column, groups: int) ->
 
     grouped = samples.select(group.cast("int").alias("group"), "neighbours")
     per_task = grouped.mapInArrow(accumulate, "entry bigint, value double")
-    totals = per_task.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    with small_batches(samples.sparkSession):
+        totals = per_task.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
     moments = np.zeros(groups * width * width)
     moments[totals["entry"].to_numpy()] = totals["value"].to_numpy()
     return moments.reshape(groups, width, width)
