@@ -1,9 +1,11 @@
 """Jobs whose output is far larger than their input do not shuffle or sort that output."""
 
+import gzip
 from pathlib import Path
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,11 +16,13 @@ from tests.failures import columns_through, executed_plans
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
 from voxelmill.operators import profiles
-from voxelmill.plans import refresh, training_set
+from voxelmill.plans import queries, refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_output
 from voxelmill.sinks import data_files, load_table
 from voxelmill.sinks.samples import read_sample_table
+from voxelmill.sources import gzip_blocks
+from voxelmill.sources.sample_text import read_sample_lines
 
 # Volume 2 is deeper than a tile, so several tasks write its files. All voxels are labelled.
 SHAPES = {1: (3, 2), 2: (3, 2)}
@@ -149,3 +153,38 @@ def test_profiles_take_no_tile_outside_their_volume_and_are_stored_with_zstandar
     files = [pq.read_metadata(file) for file in Path(output, "samples").glob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
     assert stored.count() == 432
+
+
+def unzipped(root):
+    """The text of each folder, which must hold one compressed file and its marker."""
+    folders = list(Path(root).iterdir())
+    assert all({file.name for file in folder.iterdir()} == {"_SUCCESS", "part-00000.gz"} for folder in folders)
+    contents = {folder.name: (folder / "part-00000.gz").read_bytes() for folder in folders}
+    assert contents and all(contents.values())
+    return {name: gzip.decompress(content).decode() for name, content in contents.items()}
+
+
+def unzipped_lines(root):
+    return sorted((folder, line) for folder, text in unzipped(root).items() for line in text.splitlines())
+
+
+@pytest.fixture
+def query_output(output, monkeypatch):
+    monkeypatch.setattr(queries, "fresh_folder", lambda spark, purpose: output)
+    return output
+
+
+def test_exported_lines_are_compressed_for_any_gzip_reader(spark, awkward_data_dir, query_output):
+    lines = rows(queries.write_samples(spark, awkward_data_dir))
+    assert sorted((f"{number}_{variant}", line) for number, variant, line in lines) == unzipped_lines(query_output)
+    assert lines == rows(read_sample_lines(spark, query_output).drop("folder"))
+
+
+@pytest.mark.parametrize("range_bytes", [1, 50])
+def test_each_compressed_block_is_read_by_exactly_one_range(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(gzip_blocks, "RANGE_BYTES", range_bytes)
+    blocks = ["a\n", "", "".join(f"{number}\n" for number in range(100)), "a\n"]
+    size = (tmp_path / "lines.gz").write_bytes(b"".join(gzip_blocks.gzip_block(block.encode()) for block in blocks))
+    listing = spark.createDataFrame([("lines.gz", size)], "file_name string, byte_count bigint")
+    found = gzip_blocks.map_blocks(listing, str(tmp_path), lambda text: pa.array([text.decode()]), "text string")
+    assert sorted(row.text for row in found.collect()) == sorted(blocks)
