@@ -188,3 +188,12 @@ def test_each_compressed_block_is_read_by_exactly_one_range(spark, tmp_path, mon
     listing = spark.createDataFrame([("lines.gz", size)], "file_name string, byte_count bigint")
     found = gzip_blocks.map_blocks(listing, str(tmp_path), lambda text: pa.array([text.decode()]), "text string")
     assert sorted(row.text for row in found.collect()) == sorted(blocks)
+
+
+def test_compressed_folders_from_stacks_hold_the_plain_lines_in_far_less_space(stacks, tmp_path):
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+    expected = training_set.build_from_stacks(*stacks, CUBE, str(plain), Mode.COMPAT)
+    lines = training_set.build_from_stacks(*stacks, CUBE, str(packed), Mode.COMPAT, compressed=True)
+    assert rows(lines) == rows(expected) and unzipped_lines(packed / "samples") == rows(expected, "folder", "line")
+    before, after = (sum(file.stat().st_size for file in root.glob("samples/*/*")) for root in (plain, packed))
+    assert 3 * after < before
