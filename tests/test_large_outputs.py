@@ -197,3 +197,13 @@ def test_compressed_folders_from_stacks_hold_the_plain_lines_in_far_less_space(s
     assert rows(lines) == rows(expected) and unzipped_lines(packed / "samples") == rows(expected, "folder", "line")
     before, after = (sum(file.stat().st_size for file in root.glob("samples/*/*")) for root in (plain, packed))
     assert 3 * after < before
+
+
+def test_a_volume_without_samples_gets_nine_valid_compressed_files(spark, tmp_path, output):
+    files = write_files(tmp_path / "input", {"1_image.txt": "5,~~0,", "2_image.txt": "5,~~2,"})
+    volumes = catalogue(spark, dict.fromkeys((1, 2), (1, 1)), "text")
+    lines = training_set.build_from_text(volumes, files, Frame(1, 1, 1), output, Mode.COMPAT, compressed=True)
+    found = unzipped(f"{output}/samples")
+    assert [text for folder, text in found.items() if folder.startswith("2_")] == [""] * 9
+    assert found["1_neighours"] == "((0,0,0),(5,foreground,List(5)))\n"
+    assert rows(lines, "folder", "line") == unzipped_lines(f"{output}/samples") and len(found) == 18
