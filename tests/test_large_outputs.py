@@ -18,7 +18,7 @@ from voxelmill.functions.values import Mode
 from voxelmill.operators import profiles
 from voxelmill.plans import queries, refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
-from voxelmill.plans.verification import verify_output
+from voxelmill.plans.verification import verify_compressed_files, verify_output
 from voxelmill.sinks import data_files, load_table
 from voxelmill.sinks.samples import read_sample_table
 from voxelmill.sources import gzip_blocks
@@ -207,3 +207,17 @@ def test_a_volume_without_samples_gets_nine_valid_compressed_files(spark, tmp_pa
     assert [text for folder, text in found.items() if folder.startswith("2_")] == [""] * 9
     assert found["1_neighours"] == "((0,0,0),(5,foreground,List(5)))\n"
     assert rows(lines, "folder", "line") == unzipped_lines(f"{output}/samples") and len(found) == 18
+
+
+def test_compressed_files_are_verified_and_never_mixed_with_plain_ones(spark, texts, output):
+    job = ResumableFolders(spark, output, CUBE, compressed=True)
+    job.run(*texts)
+    expected = {folder: (len(text), "ok") for folder, text in unzipped(job.output.samples).items()}
+    # Damage that is made up for the test.
+    damaged = Path(job.output.samples, "2_neighours/part-00000.gz")
+    damaged.write_bytes(damaged.read_bytes()[::-1])
+    verified = verify_compressed_files(job.files(), job.output.samples).collect()
+    found = {row.folder: (row.text_bytes, row.file_status) for row in verified}
+    assert found == expected | {"2_neighours": (None, "wrong_checksum")} and len(verified) == 18
+    with pytest.raises(FileExistsError):
+        ResumableFolders(spark, output, CUBE)
