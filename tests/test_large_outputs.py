@@ -13,12 +13,14 @@ from tests import brute_force
 from tests.builders import catalogue, cells, plane, table, tiff, volume_text, write_files
 from tests.compare import rows
 from tests.failures import columns_through, executed_plans
+from voxelmill.functions.batches import is_mapped, map_batches
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
 from voxelmill.operators import profiles
 from voxelmill.plans import queries, refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_compressed_files, verify_output
+from voxelmill.session import cached
 from voxelmill.sinks import data_files, load_table
 from voxelmill.sinks.samples import read_sample_table
 from voxelmill.sources import gzip_blocks
@@ -221,3 +223,29 @@ def test_compressed_files_are_verified_and_never_mixed_with_plain_ones(spark, te
     assert found == expected | {"2_neighours": (None, "wrong_checksum")} and len(verified) == 18
     with pytest.raises(FileExistsError):
         ResumableFolders(spark, output, CUBE)
+
+
+@pytest.fixture
+def sent_to_python(spark, monkeypatch):
+    """The columns that Spark is asked to convert from rows to batches."""
+    columns, frame_type = set(), type(spark.range(0))
+    original = frame_type.mapInArrow
+
+    def recording(self, *arguments):
+        columns.update(self.columns)
+        return original(self, *arguments)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", recording)
+    return columns
+
+
+def test_samples_from_stacks_are_stored_from_the_batches_in_which_they_are_made(stacks, output, sent_to_python):
+    assert rows(training_set.build_from_stacks(*stacks, CUBE, output)) == expected_samples((3, 3, 3))
+    assert "cells" in sent_to_python and "neighbours" not in sent_to_python
+
+
+def test_cached_batches_are_not_made_again_by_the_next_step(spark):
+    mapped = map_batches(spark.range(3), lambda batches: batches, "id bigint")
+    assert is_mapped(mapped) and not is_mapped(mapped.where("id > 0"))
+    with cached(mapped):
+        assert not is_mapped(mapped)
