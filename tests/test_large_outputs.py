@@ -21,7 +21,7 @@ from voxelmill.plans import queries, refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_compressed_files, verify_output
 from voxelmill.session import cached
-from voxelmill.sinks import data_files, load_table
+from voxelmill.sinks import data_files, load_table, plain_table
 from voxelmill.sinks.samples import read_sample_table
 from voxelmill.sources import gzip_blocks
 from voxelmill.sources.sample_text import read_sample_lines
@@ -249,3 +249,11 @@ def test_cached_batches_are_not_made_again_by_the_next_step(spark):
     assert is_mapped(mapped) and not is_mapped(mapped.where("id > 0"))
     with cached(mapped):
         assert not is_mapped(mapped)
+
+
+@pytest.mark.usefixtures("many_files")
+def test_samples_from_text_are_stored_without_bounds_that_nothing_reads(texts, output, sent_to_python):
+    with mock.patch.object(plain_table, "_revealed", wraps=plain_table._revealed) as reveal:
+        stored = training_set.build_from_text(*texts, CUBE, output)
+    assert rows(stored) == expected_samples((3, 3, 3)) and "neighbours" not in sent_to_python
+    assert not [name for name in reveal.call_args.args[0].columns if name.startswith(("min_", "max_"))]

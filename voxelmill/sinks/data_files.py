@@ -51,19 +51,21 @@ def write_data_files(
     apart_by: Sequence[str] = (),
     sort_key: Sequence[str] = (),
     prefix: str = "",
+    with_bounds: bool = True,
 ) -> DataFrame:
     """A listing with one row per file. Computing it writes each partition of `rows` as files of about `file_bytes`.
 
     No file mixes values of `partition_by`, which become folders, or of `apart_by`. The rows must be sorted by both
     and then by the long columns of `sort_key`, which are not stored. A file is listed with its `name`, `byte_count`,
-    `row_count`, `first_key` and `last_key`, and the `min_` and `max_` of each integer column. Within its
-    folder, a file's name starts with `prefix`.
+    `row_count`, `first_key` and `last_key`, and, `with_bounds`, the `min_` and `max_` of each integer column.
+    Within its folder, a file's name starts with `prefix`.
 
     Without a `sort_key`, the rows need no sorting as long as no more than `OPEN_FILES` values take turns. More than
     that give more and smaller files.
     """
     files = TaskFolder.at(rows.sparkSession, folder)
-    bounded = [field.name for field in rows.drop(*sort_key).schema if isinstance(field.dataType, IntegralType)]
+    integers = [field.name for field in rows.drop(*sort_key).schema if isinstance(field.dataType, IntegralType)]
+    bounded = integers if with_bounds else []
     fields = ["name string, byte_count bigint, row_count bigint, first_key array<bigint>, last_key array<bigint>"]
     listing = StructType.fromDDL(", ".join(fields + [f"min_{name} bigint, max_{name} bigint" for name in bounded]))
     listing_schema, unstored = to_arrow_schema(listing), [*partition_by, *sort_key]
@@ -127,9 +129,9 @@ class _FileSeries:
             self._held, self.held_bytes = last.to_batches(), last.nbytes
 
     def flush(self) -> Iterator[dict]:
-        """Write all the rows that are held."""
-        for group in _row_groups(self._held, self._group_bytes):
-            yield from self._write(group)
+        """Write all the rows that are held, which fill one row group at most."""
+        if self._held:
+            yield from self._write(pa.Table.from_batches(self._held))
         self._held, self.held_bytes = [], 0
 
     def finish(self) -> Iterator[dict]:
@@ -179,21 +181,23 @@ def are_many_and_small(file_count: int, byte_count: int) -> bool:
 def read_data_files(listing: DataFrame, folder: str, schema: StructType, file_count: int) -> DataFrame:
     """The rows of each file whose `name` is in `listing`, with the partition values in that name.
 
-    The tasks open the files straight from the listing, so no folder is searched. All rows and columns are read,
-    whatever filter follows.
+    The tasks open the files straight from the listing, so no folder is searched. All rows of the columns in `schema`
+    are read, whatever filter follows.
     """
     spark = listing.sparkSession
-    files, fields = TaskFolder.at(spark, folder), to_arrow_schema(schema)
+    files, fields, names = TaskFolder.at(spark, folder), to_arrow_schema(schema), schema.names
 
     def read_file(name: str) -> Iterator[pa.RecordBatch]:
         texts = dict(map(_partition_value, name.split("/")[:-1]))
-        values = {n: pa.scalar(text, pa.string()).cast(fields.field(n).type) for n, text in texts.items()}
+        values = {n: _typed(text, fields.field(n).type) for n, text in texts.items() if n in names}
         with files.open(name) as stream:
-            file = pq.ParquetFile(stream)
+            # A small file is fetched in one request instead of one for its footer and one for each column.
+            file = pq.ParquetFile(stream.read_buffer() if stream.size() < _SMALL_FILE_BYTES else stream)
             for group in range(file.num_row_groups):
-                for rows in file.read_row_group(group, use_threads=False).to_batches():
-                    columns = [pa.repeat(values[n], len(rows)) if n in values else rows[n] for n in fields.names]
-                    yield pa.RecordBatch.from_arrays(columns, names=fields.names)
+                stored = file.read_row_group(group, [n for n in names if n not in values], use_threads=False)
+                for rows in stored.to_batches():
+                    columns = [pa.repeat(values[n], len(rows)) if n in values else rows[n] for n in names]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,6 +245,10 @@ def _partition_value(folder: str) -> tuple[str, str | None]:
     return name, None if escaped == _NULL_FOLDER else unquote(escaped)
 
 
+def _typed(text: str | None, kind: pa.DataType) -> pa.Scalar:
+    return pa.scalar(text, pa.string()).cast(kind)
+
+
 def _row_groups(batches: Iterable[pa.RecordBatch], group_bytes: int) -> Iterator[pa.Table]:
     """The rows in tables that take about `group_bytes` of memory."""
     held, size = [], 0.0

@@ -57,7 +57,7 @@ def write_partitioned(
         rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
         return None
     ordered = rows if grouped else rows.sortWithinPartitions(*partition_by)
-    hidden = write_data_files(ordered, path, file_bytes, partition_by=partition_by, prefix=_HIDDEN)
+    hidden = write_data_files(ordered, path, file_bytes, partition_by=partition_by, prefix=_HIDDEN, with_bounds=False)
     listing = _revealed(hidden, files, _unhidden())
     files.create(SUCCESS_MARKER).close()
     return listing
