@@ -20,6 +20,8 @@ from voxelmill.operators import profiles
 from voxelmill.plans import queries, refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_compressed_files, verify_output
+from voxelmill.plans.versions import VersionedTrainingSet
+from voxelmill.reports.vectors import sample_totals
 from voxelmill.session import cached
 from voxelmill.sinks import data_files, load_table, plain_table
 from voxelmill.sinks.samples import read_sample_table
@@ -257,3 +259,29 @@ def test_samples_from_text_are_stored_without_bounds_that_nothing_reads(texts, o
         stored = training_set.build_from_text(*texts, CUBE, output)
     assert rows(stored) == expected_samples((3, 3, 3)) and "neighbours" not in sent_to_python
     assert not [name for name in reveal.call_args.args[0].columns if name.startswith(("min_", "max_"))]
+
+
+def totals_by(key, samples):
+    """The control totals of tuples that end in a label and a vector."""
+    totals = {}
+    for sample in samples:
+        *_, label, vector = sample
+        terms = np.array([1, label == "foreground", len(vector), sum(vector)])
+        totals[key(sample)] = totals.get(key(sample), 0) + terms
+    return sorted((*group, *sums.tolist()) for group, sums in totals.items())
+
+
+def test_versions_are_stored_and_totalled_in_whole_batches(spark, planes, output, sent_to_python):
+    store, volumes = VersionedTrainingSet(spark, output, CUBE), catalogue(spark, SHAPES, "planes")
+    store.commit(1, planes.where("z < 5"), volumes)
+    store.commit(2, planes.where("z >= 5"), volumes)
+    assert rows(store.totals(2)) == totals_by(lambda sample: (sample[0], sample[6]), expected_samples((3, 3, 3)))
+    assert "cells" in sent_to_python and "neighbours" not in sent_to_python
+
+
+def test_totals_pass_over_empty_and_null_vectors(spark):
+    vectors = [[], [2**31 - 1, 2**31 - 1], None, [], [5, None], [-3], []]
+    samples = [(1, "a", "foreground", vector) for vector in vectors] + [(2, None, None, None)]
+    given = spark.createDataFrame(samples, "volume_id bigint, variant string, label string, neighbours array<int>")
+    totals = sample_totals(given.coalesce(1)).collect()
+    assert set(totals) == {(1, "a", 7, 7, 5, 2**32 - 5), (2, None, 1, 0, None, None)}

@@ -8,9 +8,10 @@ from voxelmill.operators.catalogue import broadcast_if_small
 from voxelmill.operators.samples import augment_planes
 from voxelmill.plans.layout import Output
 from voxelmill.plans.refresh import PlaneStore, affected_planes, needed_planes
+from voxelmill.reports.vectors import TOTALLED_COLUMNS, sample_totals
 from voxelmill.schema import ORIENTED_SAMPLE_SCHEMA
 from voxelmill.sinks.commit_log import Part
-from voxelmill.sinks.load_table import LoadTable
+from voxelmill.sinks.load_table import BY_PLANE, LoadTable
 
 
 class VersionedTrainingSet:
@@ -51,7 +52,17 @@ class VersionedTrainingSet:
 
     def read(self, version: int) -> DataFrame:
         """The samples of a committed version: those that a full build from its planes would give."""
-        stored, rebuilt = self.samples.as_of(version).history(), self.rebuilt.as_of(version).history()
+        return self._in_force(self.samples.as_of(version).history(), version).select(self.samples.columns)
+
+    def totals(self, version: int) -> DataFrame:
+        """The `sample_totals` of `read`, per volume and plane, from all the files that the version is stored in."""
+        key = [*BY_PLANE, "load"]
+        stored = self.samples.as_of(version).scan([*key, *TOTALLED_COLUMNS])
+        return self._in_force(sample_totals(stored, key), version).drop("load")
+
+    def _in_force(self, stored: DataFrame, version: int) -> DataFrame:
+        """Leave out the rows of planes that a later load has rebuilt by that version."""
+        rebuilt = self.rebuilt.as_of(version).history()
         newest = F.max("load").over(Window.partitionBy("volume_id", "z"))
         replaced = rebuilt.withColumn("newest", newest).where(F.col("load") < F.col("newest"))
-        return stored.join(broadcast_if_small(replaced), rebuilt.columns, "left_anti").select(self.samples.columns)
+        return stored.join(broadcast_if_small(replaced), rebuilt.columns, "left_anti")

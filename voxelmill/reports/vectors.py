@@ -1,10 +1,14 @@
 """Reports on the size and variety of the training set that a voxels table would give."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxelmill.functions.batches import map_batches
 from voxelmill.functions.frames import Frame
 from voxelmill.functions.labels import FOREGROUND
 from voxelmill.functions.orientations import UNTURNED, VARIANTS
@@ -12,6 +16,10 @@ from voxelmill.operators.box_filters import vector_lengths
 from voxelmill.operators.samples import turned_vectors
 from voxelmill.operators.vectors import Edges
 
+# What `sample_totals` reads besides its key.
+TOTALLED_COLUMNS = ("label", "neighbours")
+
+_TOTALS = ("sample_count", "foreground_count", "cell_count", "cell_sum")
 # 2^15 registers give a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
 # Checksums of vectors up to this length run in compiled code. Array lambdas are interpreted cell by cell.
@@ -71,15 +79,34 @@ def distinct_vectors(voxels: DataFrame, frame: Frame) -> DataFrame:
     )
 
 
-def sample_totals(samples: DataFrame) -> DataFrame:
-    """Control totals of a training set, per volume and variant, to confirm that nothing was lost or doubled."""
-    cell_sum = F.aggregate("neighbours", F.lit(0).cast("long"), lambda total, cell: total + cell)
-    return samples.groupBy("volume_id", "variant").agg(
-        F.count("*").alias("sample_count"),
-        F.count_if(F.col("label") == FOREGROUND).alias("foreground_count"),
-        F.sum(F.size("neighbours")).alias("cell_count"),
-        F.sum(cell_sum).alias("cell_sum"),
-    )
+def sample_totals(samples: DataFrame, key: Sequence[str] = ("volume_id", "variant")) -> DataFrame:
+    """Control totals of a training set, per `key`, to confirm that nothing was lost or doubled.
+
+    Each batch is first totalled by itself in NumPy, because array lambdas are interpreted cell by cell.
+    """
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, foreground = batch["neighbours"], pc.equal(batch["label"], FOREGROUND).fill_null(False)
+            terms = [np.ones(len(batch), np.int8), foreground.cast("int8"), vectors.value_lengths(), _sums(vectors)]
+            rows = pa.table([*batch.select(key).columns, *terms], names=[*key, *_TOTALS])
+            sums = rows.group_by(key, use_threads=False).aggregate([(name, "sum") for name in _TOTALS])
+            yield from sums.rename_columns({f"{name}_sum": name for name in _TOTALS}).to_batches()
+
+    fields = ", ".join([samples.select(*key).schema.toDDL(), *(f"{name} bigint" for name in _TOTALS)])
+    per_batch = map_batches(samples, total, fields, reads=[*key, *TOTALLED_COLUMNS])
+    return per_batch.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
+def _sums(vectors: pa.ListArray) -> pa.Array:
+    """Each vector's sum, which is null if the vector or one of its cells is."""
+    cells, lengths = vectors.flatten(), vectors.value_lengths().fill_null(0).to_numpy()
+    sums, unknown, ends = np.zeros(len(vectors), np.int64), np.array(vectors.is_null()), lengths.cumsum()
+    if cells.null_count:
+        unknown[ends.searchsorted(np.flatnonzero(cells.is_null()), "right")] = True
+        cells = cells.fill_null(0)
+    sums[lengths > 0] = np.add.reduceat(cells.to_numpy(), (ends - lengths)[lengths > 0], dtype=np.int64)
+    return pa.array(sums, mask=unknown)
 
 
 def sample_checksums(samples: DataFrame) -> DataFrame:
