@@ -10,14 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.builders import catalogue, cells, plane, table, tiff, volume_text, write_files
+from tests.builders import catalogue, cells, plane, table, tiff, volume_text, voxels, write_files
 from tests.compare import rows
 from tests.failures import columns_through, executed_plans
 from voxelmill.functions.batches import is_mapped, map_batches
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
 from voxelmill.operators import profiles
-from voxelmill.plans import queries, refresh, training_set
+from voxelmill.plans import launch, queries, refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_compressed_files, verify_output
 from voxelmill.plans.versions import VersionedTrainingSet
@@ -285,3 +285,14 @@ def test_totals_pass_over_empty_and_null_vectors(spark):
     given = spark.createDataFrame(samples, "volume_id bigint, variant string, label string, neighbours array<int>")
     totals = sample_totals(given.coalesce(1)).collect()
     assert set(totals) == {(1, "a", 7, 7, 5, 2**32 - 5), (2, None, 1, 0, None, None)}
+
+
+def test_launched_runs_are_stored_by_the_tasks_that_make_their_samples(spark, output, sent_to_python):
+    requests = table(spark, "run_requests", [(1, ["input", "3", "3", "3", "cube"])])
+    scan, volumes = voxels(spark, *map(cells, SCANS[1])), catalogue(spark, SHAPES)
+    with mock.patch.object(plain_table, "write_data_files", wraps=plain_table.write_data_files) as write:
+        report = launch.launch_runs(requests, scan, volumes, output)
+    expected = [sample for sample in expected_samples((3, 3, 3)) if sample[0] == 1]
+    assert rows(report) == [(1, "done", len(expected), sum(len(sample[-1]) for sample in expected))]
+    assert rows(spark.read.parquet(f"{output}/cube")) == expected and Path(output, "cube/_SUCCESS").exists()
+    assert write.call_count == 1 and "neighbours" not in sent_to_python
