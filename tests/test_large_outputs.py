@@ -27,6 +27,8 @@ from voxelmill.sinks import data_files, load_table, plain_table
 from voxelmill.sinks.samples import read_sample_table
 from voxelmill.sources import gzip_blocks
 from voxelmill.sources.sample_text import read_sample_lines
+from voxelmill.sources.tables import DataFolder
+from voxelmill.streaming.files import TrainingSetStream
 
 # Volume 2 is deeper than a tile, so several tasks write its files. All voxels are labelled.
 SHAPES = {1: (3, 2), 2: (3, 2)}
@@ -296,3 +298,13 @@ def test_launched_runs_are_stored_by_the_tasks_that_make_their_samples(spark, ou
     assert rows(report) == [(1, "done", len(expected), sum(len(sample[-1]) for sample in expected))]
     assert rows(spark.read.parquet(f"{output}/cube")) == expected and Path(output, "cube/_SUCCESS").exists()
     assert write.call_count == 1 and "neighbours" not in sent_to_python
+
+
+def test_streamed_samples_are_stored_and_totalled_in_whole_batches(spark, awkward_data_dir, output, sent_to_python):
+    data = DataFolder(spark, awkward_data_dir)
+    job = TrainingSetStream(data.volumes(), output, CUBE)
+    assert job.totals().isEmpty()
+    sent_to_python.clear()
+    job.catch_up(data.stream("volume_texts"))
+    assert rows(job.totals()) == totals_by(lambda sample: sample[:2], rows(job.result())) != []
+    assert "cells" in sent_to_python and "neighbours" not in sent_to_python

@@ -8,6 +8,7 @@ from voxelmill import paths
 from voxelmill.functions.frames import Frame
 from voxelmill.operators.samples import augment_planes
 from voxelmill.plans.conversion import TEXT_MANIFEST_SCHEMA, with_written_text, write_pairs
+from voxelmill.reports.vectors import TOTALLED_COLUMNS, sample_totals
 from voxelmill.schema import ORIENTED_SAMPLE_SCHEMA
 from voxelmill.session import cached
 from voxelmill.sinks.load_table import LoadTable
@@ -76,6 +77,10 @@ class TrainingSetStream(StreamingJob):
         """The stored samples."""
         return self.samples.history().drop("load")
 
+    def totals(self) -> DataFrame:
+        """The `sample_totals` of the stored samples, per volume and variant."""
+        return sample_totals(self.samples.scan(["volume_id", "variant", *TOTALLED_COLUMNS]))
+
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         return [self._each_batch(parse_texts(stream.join(expected_texts(self.volumes), "path")), "texts", self._store)]
 
