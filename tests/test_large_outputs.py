@@ -16,7 +16,8 @@ from tests.failures import columns_through, executed_plans
 from voxelmill.functions.batches import is_mapped, map_batches
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
-from voxelmill.operators import profiles
+from voxelmill.operators import compat, patches, profiles
+from voxelmill.operators.tiles import Tiling
 from voxelmill.plans import launch, queries, refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_compressed_files, verify_output
@@ -308,3 +309,27 @@ def test_streamed_samples_are_stored_and_totalled_in_whole_batches(spark, awkwar
     job.catch_up(data.stream("volume_texts"))
     assert rows(job.totals()) == totals_by(lambda sample: sample[:2], rows(job.result())) != []
     assert "cells" in sent_to_python and "neighbours" not in sent_to_python
+
+
+def test_legacy_samples_are_finished_in_the_batches_in_which_they_are_read(spark):
+    samples = compat.augment(voxels(spark, {(0, 1, 0): -7}, {(0, 1, 0): 1}), catalogue(spark, {1: (2, 2)}), CUBE)
+    assert is_mapped(samples)
+    assert (1, "rotate270_nomirror", 0, 1, -1, 0, 0, -7, "foreground", [-7, -7]) in rows(samples)
+
+
+@pytest.mark.parametrize("is_centre", [False, True])
+@pytest.mark.parametrize("spread", [1, 20, 100_000])
+def test_packed_voxels_reach_exactly_the_tiles_that_see_them(is_centre, spread):
+    tiling, positions = Tiling((2, 1, 1), (8, 4, 4)), np.random.default_rng(1).integers(0, spread, (3, 200)) - 9
+    packed = tiling.pack_arrays(positions, np.arange(200) - 100, is_centre)
+    found = []
+    for number, tile in enumerate(zip(packed["tile_x"], packed["tile_y"])):
+        places, values = patches.unpack(pa.ListArray.from_arrays([number, number + 1], packed["patch"])[0])
+        found += [(*tile, *place, value) for place, value in zip(places.T, values)]
+    offsets = [(0, 0)] if is_centre else [(dx, dy) for dx in (-2, 2) for dy in (-1, 1)]
+    expected = {
+        ((x + 2 + dx) // 8, (y + 1 + dy) // 4, x, y, z, value)
+        for value, (x, y, z) in enumerate(positions.T, start=-100)
+        for dx, dy in offsets
+    }
+    assert sorted(found) == sorted(expected)
