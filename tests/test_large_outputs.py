@@ -16,8 +16,11 @@ from tests.failures import columns_through, executed_plans
 from voxelmill.functions.batches import is_mapped, map_batches
 from voxelmill.functions.frames import CUBE, Frame
 from voxelmill.functions.values import Mode
+from voxelmill.learning.models import class_moments
 from voxelmill.operators import compat, patches, profiles
+from voxelmill.operators.samples import turned_vectors
 from voxelmill.operators.tiles import Tiling
+from voxelmill.operators.vectors import Edges
 from voxelmill.plans import launch, queries, refresh, training_set
 from voxelmill.plans.resume import ResumableFolders, ResumableTrainingSet
 from voxelmill.plans.verification import verify_compressed_files, verify_output
@@ -333,3 +336,15 @@ def test_packed_voxels_reach_exactly_the_tiles_that_see_them(is_centre, spread):
         for dx, dy in offsets
     }
     assert sorted(found) == sorted(expected)
+
+
+def test_turned_samples_are_reduced_in_the_batches_in_which_they_are_made(spark, sent_to_python):
+    image = np.random.default_rng(1).integers(0, 128, (4, 8, 8))
+    scan, volumes = voxels(spark, cells(image), cells(image % 9)), catalogue(spark, {1: (8, 8)})
+    for samples in turned_vectors(scan, CUBE, edges=Edges.FILL), compat.augment(scan, volumes, CUBE, edges=Edges.FILL):
+        collected = samples.collect()
+        for label, moments in zip(("background", "foreground"), class_moments(samples, CUBE), strict=True):
+            vectors = np.array([row.neighbours for row in collected if row.label == label])
+            features = np.column_stack([vectors, np.sqrt(vectors), np.ones(len(vectors))])
+            np.testing.assert_allclose(moments, features.T @ features, rtol=1e-12)
+    assert "cells" in sent_to_python and "neighbours" not in sent_to_python

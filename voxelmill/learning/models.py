@@ -4,13 +4,14 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.functions.expressions import literal_rows
 from voxelmill.functions.frames import Frame
 from voxelmill.functions.labels import BACKGROUND_START, FOREGROUND, class_name
-from voxelmill.learning.moments import sample_count, sum_moments
+from voxelmill.learning.moments import moments_by, sample_count, sum_moments
 from voxelmill.sinks.plain_table import write_table
 
 # Added to every variance, so that constant or duplicate cells cannot make the fit singular.
@@ -71,7 +72,7 @@ def class_index() -> Column:
 
 def class_moments(samples: DataFrame, frame: Frame) -> np.ndarray:
     """The moments of the background and of the foreground samples."""
-    return sum_moments(samples, frame, class_index(), 2)
+    return moments_by(samples, frame, "label", lambda labels: pc.equal(labels, FOREGROUND).cast("int8"), 2)
 
 
 def fit_classifier(moments: np.ndarray, frame: Frame) -> LinearModel:

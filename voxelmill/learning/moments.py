@@ -5,16 +5,20 @@ times. These sums are all that discriminant analysis and least squares need, and
 so one pass also serves every fold of a cross-validation and every frame inside the one that was read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.functions.batches import map_batches
 from voxelmill.functions.frames import Frame
 from voxelmill.session import small_batches
 
+# The features of this many samples stay in the processor's cache while they are multiplied.
+_BLOCK_ROWS = 1024
+
 
 def sum_moments(samples: DataFrame, frame: Frame, group: Column, groups: int) -> np.ndarray:
     """For each value 0..groups-1 of `group`, the sum of the outer products of the samples' features.
@@ -22,20 +26,31 @@ def sum_moments(samples: DataFrame, frame: Frame, group: Column, groups: int) ->
     The features are the brightness values, then their square roots, in which noise is about equally strong in
     dark and bright cells, and last a constant 1. A matrix's last row thus holds the features' sums and the count.
     """
-    width = 2 * frame.cell_count + 1
+    grouped = samples.select(group.cast("int").alias("group"), "neighbours")
+    return moments_by(grouped, frame, "group", lambda numbers: numbers, groups)
+
+
+def moments_by(
+    samples: DataFrame, frame: Frame, column: str, group_of: Callable[[pa.Array], pa.Array], groups: int
+) -> np.ndarray:
+    """`sum_moments` with groups that the tasks work out from a `column`, in the batches in which samples are made."""
+    cells, width = frame.cell_count, 2 * frame.cell_count + 1
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((groups, width, width))
+        sums, block = np.zeros((groups, width, width)), np.ones((width, _BLOCK_ROWS))
         for batch in batches:
-            brightness = batch["neighbours"].flatten().to_numpy().reshape(len(batch), frame.cell_count)
-            features = np.column_stack([brightness, np.sqrt(brightness), np.ones(len(batch))])
+            brightness = batch["neighbours"].flatten().to_numpy().reshape(len(batch), cells)
+            numbers = group_of(batch[column]).to_numpy()
             for number in range(groups):
-                members = features[batch["group"].to_numpy() == number]
-                sums[number] += members.T @ members
+                members = brightness[numbers == number]
+                for start in range(0, len(members), _BLOCK_ROWS):
+                    features = block[:, : len(members) - start]
+                    features[:cells] = members[start : start + _BLOCK_ROWS].T
+                    np.sqrt(features[:cells], out=features[cells:-1])
+                    sums[number] += features @ features.T
         yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
 
-    grouped = samples.select(group.cast("int").alias("group"), "neighbours")
-    per_task = grouped.mapInArrow(accumulate, "entry bigint, value double")
+    per_task = map_batches(samples, accumulate, "entry bigint, value double", reads=[column, "neighbours"])
     with small_batches(samples.sparkSession):
         totals = per_task.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
     moments = np.zeros(groups * width * width)

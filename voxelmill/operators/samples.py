@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 from voxelmill.functions.batches import map_batches
 from voxelmill.functions.frames import Frame, Offset
 from voxelmill.functions.labels import is_labelled, label_array, label_of
-from voxelmill.functions.orientations import (
-    UNTURNED,
-    VARIANTS,
-    flip_arrays,
-    orientation_array,
-    orientation_batch,
-    swap_arrays,
-)
+from voxelmill.functions.orientations import UNTURNED, VARIANTS, flip_arrays, orientation_batch, swap_arrays
 from voxelmill.functions.values import Mode, read_byte
 from voxelmill.operators.catalogue import with_shape
 from voxelmill.operators.large_frames import PIECE_EDGE, assemble_vectors, plain_tiling
@@ -133,16 +126,21 @@ def grouped_by_volume(frame: Frame) -> bool:
     return tiling_for_turns([frame]).cell_count <= MAX_TILE_CELLS
 
 
-def _as_turned_samples(vectors: DataFrame, variants: Sequence[str]) -> DataFrame:
-    """The frame is turned instead of the volume, so all orientations come from one shuffle of the voxels."""
-    return as_samples(vectors).withColumn("orientation", orientation_array(variants)[F.col("view")])
-
-
 def turned_vectors(voxels: DataFrame, frame: Frame, *, edges: Edges = Edges.OMIT) -> DataFrame:
-    """Each sample's vector in all orientations, at its unturned position. This needs no catalogue."""
+    """Each sample's vector in all orientations, at its unturned position. This needs no catalogue.
+
+    The frame is turned instead of the volume, so all orientations come from one shuffle of the voxels.
+    """
     vectors = frame_vectors(lambda tiling: tiling.cut(labelled_centres(voxels)), frame, VARIANTS, edges=edges)
-    turned = _as_turned_samples(vectors, VARIANTS)
-    return turned.select(*VOXEL_KEY, "orientation.variant", "brightness", "label", "neighbours")
+    variants = pa.array(VARIANTS)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sample in _imaged(batches):
+            key = {name: batch[name] for name in VOXEL_KEY}
+            yield pa.record_batch(key | {"variant": variants.take(batch["view"])} | sample)
+
+    fields = "variant string, brightness int, label string, neighbours array<int>"
+    return map_batches(vectors, finish, f"{vectors.select(*VOXEL_KEY).schema.toDDL()}, {fields}")
 
 
 def augment_tiles(tiling: Tiling, tiles: DataFrame, frame: Frame, variants: Sequence[str] = VARIANTS) -> DataFrame:
